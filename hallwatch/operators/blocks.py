@@ -1,0 +1,92 @@
+"""Model fits that pass over a table hundreds of times and need only a few sums from each pass.
+
+Rows are packed once into blocks of numpy arrays, so a pass costs no row conversion. In a pass every task sums over
+its blocks, Spark adds up the tasks' sums, and only that total, whose size is fixed by the model, comes back.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hallwatch.runtime import materialize
+
+BLOCK_ROWS = 200_000
+_PASSES_PER_SAVE = 30
+
+Block = dict[str, np.ndarray]
+Summary = Callable[[Block], np.ndarray]
+Total = Callable[[Summary], np.ndarray]
+Model = TypeVar("Model")
+
+
+def fit_in_passes(
+    rows: DataFrame,
+    key: str,
+    count: int,
+    pack: Callable[[pd.DataFrame], Block],
+    fit: Callable[[Total], Model],
+    block_rows: int = BLOCK_ROWS,
+) -> Model:
+    """Return ``fit(total)``, where ``total(summary)`` is the sum of ``summary(block)`` over all blocks of ``rows``.
+
+    ``pack`` turns about ``block_rows`` of the ``count`` rows into a block. A summary may leave work in its block
+    for later passes, but must not rely on finding it. If there is only one block, the passes run inside the task
+    that packed it, which saves scheduling a job for each.
+    """
+    blocks = math.ceil(count / block_rows)
+    numbered = rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+    grouped = numbered.repartitionByRange(blocks, "_block").groupBy("_block")
+
+    def pickled(rows_of_block: pd.DataFrame) -> pd.DataFrame:
+        block = pack(rows_of_block.sort_values(key))
+        return pd.DataFrame({"payload": [pickle.dumps(block if blocks > 1 else fit(lambda summary: summary(block)))]})
+
+    packed = grouped.applyInPandas(pickled, "payload binary")
+    if blocks == 1:
+        [fitted] = packed.collect()
+        return pickle.loads(fitted.payload)
+    table = _BlockTable(packed)
+    try:
+        return fit(table.total)
+    finally:
+        table.release()
+
+
+class _BlockTable:
+    """Pickled blocks, stored on shared storage and cached by the executors."""
+
+    def __init__(self, packed: DataFrame):
+        self._passes = 0
+        self._blocks = materialize(packed).persist()
+
+    def total(self, summary: Summary) -> np.ndarray:
+        """One pass. Now and then the blocks are saved with the work that the summary leaves in them."""
+
+        def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
+            return (pickle.loads(payload) for batch in batches for payload in batch["payload"])
+
+        def worked_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for block in blocks(batches):
+                summary(block)
+                yield pd.DataFrame({"payload": [pickle.dumps(block)]})
+
+        def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = np.ravel(sum((summary(block) for block in blocks(batches)), 0.0))
+            yield pd.DataFrame({"slot": np.arange(len(sums)), "part": sums})
+
+        self._passes += 1
+        if self._passes % _PASSES_PER_SAVE == 0:
+            saved = materialize(self._blocks.mapInPandas(worked_on, "payload binary"))
+            self.release()
+            self._blocks = saved.persist()
+        parts = self._blocks.mapInPandas(summed, "slot bigint, part double")
+        return parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow().sort_by("slot")["total"].to_numpy()
+
+    def release(self) -> None:
+        self._blocks.unpersist()
