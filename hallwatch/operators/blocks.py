@@ -37,7 +37,7 @@ def fit_in_passes(
 
     ``pack`` turns about ``block_rows`` of the ``count`` rows into a block. A summary may leave work in its block
     for later passes, but must not rely on finding it. If there is only one block, the passes run inside the task
-    that packed it, which saves scheduling a job for each.
+    that packed it, which saves scheduling a job for each. So ``fit`` must return plain Python or numpy data.
     """
     blocks = math.ceil(count / block_rows)
     numbered = rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))

@@ -85,8 +85,8 @@ def fit_classifier(
             "trees_added": np.zeros((), dtype=int),
         }
 
-    trees = fit_in_passes(rows, key, count, pack, partial(_boost, settings, len(columns), step), block_rows)
-    return Classifier(tuple(columns), tuple(_in_feature_units(tree, edges) for tree in trees), prior)
+    grown = fit_in_passes(rows, key, count, pack, partial(_boost, settings, len(columns), step), block_rows)
+    return Classifier(tuple(columns), tuple(_in_feature_units(Tree.from_record(tree), edges) for tree in grown), prior)
 
 
 def _bin_edges(rows: DataFrame, key: str, columns: Sequence[str], seed: int) -> list[np.ndarray]:
@@ -101,8 +101,8 @@ def _on_grid(values: np.ndarray, step: float) -> np.ndarray:
     return np.rint(values / step) * step
 
 
-def _boost(settings: BoostingSettings, features: int, step: float, total: Total) -> list[Tree]:
-    """Grow the trees level by level. Thresholds are bin numbers here."""
+def _boost(settings: BoostingSettings, features: int, step: float, total: Total) -> list[dict]:
+    """Grow the trees level by level and return their records. Thresholds are bin numbers here."""
     trees: list[Tree] = []
     for _ in range(settings.trees):
         tree = Tree.blank(settings.depth)
@@ -112,7 +112,7 @@ def _boost(settings: BoostingSettings, features: int, step: float, total: Total)
         np.divide(-settings.learning_rate * gradient, curvature + settings.l2, out=tree.value, where=curvature > 0)
         tree.cover[:] = weight
         trees.append(tree)
-    return trees
+    return [tree.to_record(number) for number, tree in enumerate(trees)]
 
 
 def _histograms(finished: list[Tree], growing: Tree, level: int, step: float, block: Block) -> np.ndarray:
