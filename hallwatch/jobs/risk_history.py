@@ -109,6 +109,11 @@ def monthly_integrity_report(
     return history.read(SNAPSHOT_SCHEMA)
 
 
+def risk_snapshot(spark: SparkSession, data_dir: str, output_dir: str, at: datetime) -> DataFrame:
+    """Append one snapshot of all centers to ``<output_dir>/risk_history``, and return it."""
+    return monthly_integrity_report(spark, data_dir, output_dir, [at]).where(F.col("computed_at") == wall_clock(at))
+
+
 def risk_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the index as of every exam date in ``<output_dir>/risk_backfill``, to follow risk over the cycles.
 

@@ -46,6 +46,8 @@ def count_attempts(attempts: DataFrame, window: str = WINDOW, late_after: str =
 class DeviceFailureMonitor:
     """Stored failure counts per device and window. Each micro-batch stores the windows that it touched."""
 
+    extract = "biometric_log"
+
     def __init__(self, store: BatchStore, **options):
         # A window's attempts only grow, so its newest stored row is the one with the most.
         newest = partial(latest_per_key, key=["device_id", "window_start"], version=["attempts"])
@@ -55,7 +57,7 @@ class DeviceFailureMonitor:
         """Start or resume counting a stream: at intervals such as ``"1 minute"``, or until it has caught up."""
         return self._output.follow(count_attempts(stream), self._store_windows, every)
 
-    def failures(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The counts so far, with each window's ``failure_rate``."""
         return self._output.read("windows").selectExpr(
             "device_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hallwatch.plans.star import Star
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.schemas import EXTRACTS
 from hallwatch.streaming.tables import VersionedTable
@@ -13,21 +14,27 @@ SEVERE = ("high", "critical")
 class CurrentComplaints(VersionedTable):
     """A stored table with the version of each complaint that was received last."""
 
+    extract = "complaint"
+
     def __init__(self, store: BatchStore, **options):
-        super().__init__(store, EXTRACTS["complaint"].ddl, ["complaint_id"], "received_at", **options)
+        super().__init__(store, EXTRACTS[self.extract].ddl, ["complaint_id"], "received_at", **options)
+
+    def current(self) -> DataFrame:
+        """One row per complaint so far."""
+        return self.rows()
 
 
 class DailyComplaints(CurrentComplaints):
     """Complaints per state and day. A corrected complaint moves to its new center's state and its new date.
 
-    Keep a store's ``dim_center`` unchanged, since a withdrawal looks its state up again.
+    A withdrawal looks its state up again, so start a new store if centers change their state.
     """
 
-    def __init__(self, store: BatchStore, dim_center: DataFrame, **options):
-        self._states = dim_center.selectExpr("center_id AS exam_center_id", "state_name")
+    def __init__(self, store: BatchStore, star: Star, **options):
+        self._states = star["dim_center"].selectExpr("center_id AS exam_center_id", "state_name")
         super().__init__(store, contributions=self._count, group=["state_name", "complaint_date"], **options)
 
-    def counts(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The number of ``complaints`` and of ``severe`` ones for each state and day that has any."""
         return self.totals().where("complaints > 0")
 

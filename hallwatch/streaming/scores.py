@@ -22,6 +22,8 @@ class CenterScoreMonitor(VersionedTable):
     Who was present where is taken from ``star`` once. Sums are exact, so a re-mark leaves no trace of the old one.
     """
 
+    extract = "score"
+
     def __init__(self, store: BatchStore, star: Star, **options):
         present = star.attendance.where("present > 0").drop("sittings")
         self._present = materialize(with_center_details(present, star))
@@ -30,7 +32,7 @@ class CenterScoreMonitor(VersionedTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         super().absorb(_MARKING.conform(batch.where("candidate_id IS NOT NULL")), batch_id)
 
-    def figures(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """One row per center with a marked sheet of a present candidate."""
         peers = with_totals(with_rates(self.totals()), **behavior_extents())
         return peers.select(
