@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_date_key(date: Column | str) -> Column:
-    """A date as a ``yyyyMMdd`` integer."""
-    return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+def to_date_key(date: str) -> Column:
+    """The date in column ``date`` as a ``yyyyMMdd`` integer."""
+    return F.expr(f"year(`{date}`) * 10000 + month(`{date}`) * 100 + day(`{date}`)")
 
 
 def from_date_key(key: str) -> Column:

@@ -1,46 +1,50 @@
-"""Exact means and deviations of decimal measures, over rows that each stand for a number of observations.
+"""Exact means and deviations of marks, over rows that each stand for a number of observations.
 
-Sums stay decimal until the last division. A result therefore does not depend on how rows are partitioned, and
-groups whose means are equal on paper get equal doubles and share a rank.
+Values have at most three decimals and are summed as whole thousandths. A result therefore does not depend on how
+rows are partitioned, and groups whose means are equal on paper get equal doubles and share a rank. A 64-bit sum
+holds more than ten trillion marks of 540.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """A decimal sum of up to three decimals over its count, as one division of whole numbers. Null for no count."""
-    return F.try_divide((total * 1000).cast("double"), count * 1000)
+def exact_mean(thousandths: str, count: str) -> Column:
+    """The mean from SQL expressions for a sum in thousandths and its count. Null for a count of 0."""
+    return F.expr(f"try_divide({thousandths}, 1000 * {count})")
 
 
 class Moments:
     """Aggregate expressions for the non-null values of ``measure``, each counted ``weight`` times."""
 
     def __init__(self, measure: str, weight: str | None = None):
-        self._value = f"`{measure}`"
-        self._weight = f"`{weight}`" if weight else "1L"
+        value = f"bigint(rint(double(`{measure}`) * 1000))"
+        times = f"`{weight}`" if weight else "1L"
+        self._count = f"coalesce(sum(if(`{measure}` IS NULL, 0L, {times})), 0L)"
+        self._sum = f"sum({value} * {times})"
+        squares = f"sum(CAST({value} * {value} AS decimal(18,0)) * {times})"
+        spread = f"{self._count} * {squares} - CAST({self._sum} AS decimal(19,0)) * {self._sum}"
+        self._squared_deviations = f"try_divide(double({spread}), 1e6 * {self._count})"
 
     @property
     def count(self) -> Column:
-        return F.expr(f"coalesce(sum(if({self._value} IS NULL, 0L, {self._weight})), 0L)")
+        return F.expr(self._count)
 
     @property
-    def total(self) -> Column:
-        return F.expr(f"sum({self._value} * {self._weight})")
+    def thousandths(self) -> Column:
+        """The sum of the values, in thousandths."""
+        return F.expr(self._sum)
 
     @property
     def mean(self) -> Column:
-        return exact_mean(self.total, self.count)
+        return exact_mean(self._sum, self._count)
 
     @property
     def squared_deviations(self) -> Column:
         """The sum of squared distances from the mean."""
-        squares = F.expr(f"sum({self._value} * {self._value} * {self._weight})")
-        count, total = self.count, self.total
-        return F.try_divide(F.abs(count * squares - total * total).cast("double"), count)
+        return F.expr(self._squared_deviations)
 
     @property
     def stddev(self) -> Column:
         """The sample deviation; null with fewer than two values."""
-        count = self.count
-        return F.when(count > 1, F.sqrt(self.squared_deviations / (count - 1)))
+        return F.expr(f"sqrt(try_divide({self._squared_deviations}, {self._count} - 1))")

@@ -42,7 +42,7 @@ def correlation(a: str, b: str) -> Column:
         for one, other in ((a, b), (b, a))
     )
     pair = f"`{a}`, `{b}`"
-    r = "1D" if a == b else f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"
+    r = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"
     return F.when(F.expr(both_vary), clamp(F.expr(r), -1.0, 1.0))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.jobs.workspace import Workspace
-from hallwatch.operators.joins import union_all
+from hallwatch.operators.joins import one_row, union_all
 from hallwatch.plans.facts import EVENT_KINDS, event_fact, fact_exam_performance
 from hallwatch.plans.sittings import is_present
 from hallwatch.plans.star import BUILDERS
@@ -77,7 +77,7 @@ def _load_fact(warehouse: Warehouse, name: str, tables: Tables) -> None:
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of loaded and of rejected rows of each table, counted in the stored files."""
     rows = [warehouse.verdicts(name).withColumn("table_name", F.lit(name)) for name in WAREHOUSE]
-    every_table = rows[0].sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(WAREHOUSE))).alias("table_name"))
+    every_table = one_row(rows[0].sparkSession).select(F.explode(F.lit(list(WAREHOUSE))).alias("table_name"))
     return (
         union_all([*rows, every_table])
         .groupBy("table_name")

@@ -21,7 +21,7 @@ from hallwatch.operators.trees import Tree, sum_of_trees
 from hallwatch.runtime import concurrently
 
 _BINS = 256
-_ROWS_FOR_BIN_EDGES = 50_000
+_ROWS_FOR_BIN_EDGES = 100 * _BINS
 _SMALLEST_GAIN = 1e-6
 
 
@@ -90,11 +90,13 @@ def fit_classifier(
 
 
 def _bin_edges(rows: DataFrame, key: str, columns: Sequence[str], seed: int) -> list[np.ndarray]:
-    """The thresholds that a split may use: quantiles of each feature."""
-    fractions = f"array({', '.join(f'{edge / (_BINS - 1)!r}D' for edge in range(_BINS - 1))})"
+    """The thresholds that a split may use: midpoints between neighboring values, at even quantiles of each feature."""
     sample = draw_rows(rows, key, _ROWS_FOR_BIN_EDGES, seed)
-    quantiles = sample.selectExpr(*(f"percentile(double(`{name}`), {fractions}) AS `{name}`" for name in columns))
-    return [np.unique(edges or []) for edges in quantiles.first()]
+    ordered = ", ".join(f"sort_array(collect_list(double(`{name}`)))" for name in columns)
+    ranks = f"transform(sequence(0, {_BINS - 2}), edge -> int(edge * (size(sorted) - 2) div {_BINS - 2}))"
+    midpoints = f"transform({ranks}, rank -> (sorted[rank] + sorted[rank + 1]) / 2)"
+    edges = sample.selectExpr(f"transform(array({ordered}), sorted -> if(size(sorted) > 1, {midpoints}, NULL))")
+    return [np.unique(cuts or []) for cuts in edges.first()[0]]
 
 
 def _on_grid(values: np.ndarray, step: float) -> np.ndarray:

@@ -40,6 +40,11 @@ def coordinates(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})").alias("x")
 
 
+def ancestor(level: str) -> Column:
+    """The path of a point's cell up to a level of cutting, given in SQL. Level 0 is the point's group."""
+    return F.expr(f"substring_index(cell, '/', {level} + 1)")
+
+
 @dataclass(frozen=True)
 class Points:
     """Points inside a task. ``tag`` is whatever number the step sent along with each."""
@@ -103,38 +108,34 @@ class Cells:
             depth += 1
         return cls(points, dimensions, depth, tasks)
 
-    def ancestor(self, level: Column | int) -> Column:
-        """The path of a point's cell up to a level of cutting; level 0 is its group."""
-        return F.call_function("substring_index", F.col("cell"), F.lit("/"), F.lit(level) + 1)
-
     def visits(self, visitors: DataFrame, residents: DataFrame, outranked_in: str | None = None) -> DataFrame:
         """Repeat each visitor for every other cell of its group that may have residents within its ``radius``.
 
         The search goes down level by level, so a visitor never meets the cells of a far region. With
         ``outranked_in``, it also skips cells where no resident has a higher value than the visitor in that column.
         """
-        axes = range(self.dimensions)
-        summaries = [
-            F.expr(f"array({', '.join(f'min(x[{axis}])' for axis in axes)}) AS low"),
-            F.expr(f"array({', '.join(f'max(x[{axis}])' for axis in axes)}) AS high"),
-        ]
-        gaps = [f"greatest(low[{axis}] - x[{axis}], x[{axis}] - high[{axis}], 0D)" for axis in axes]
-        in_reach = f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= radius * (1 + 1e-12) + 1e-9"
+        # Plain columns keep the generated code of the box test small enough for the JVM to compile.
+        axes = [f"_x{axis}" for axis in range(self.dimensions)]
+        unpacked = {name: F.expr(f"coalesce(x[{axis}], 0D)") for axis, name in enumerate(axes)}
+        summaries = [f"{end}({axis}) AS {end}{axis}" for axis in axes for end in ("min", "max")]
+        gaps = " + ".join(f"pow(greatest(min{axis} - {axis}, {axis} - max{axis}, 0D), 2)" for axis in axes)
+        in_reach = f"sqrt({gaps}) <= radius * (1 + 1e-12) + 1e-9"
         if outranked_in:
-            summaries.append(F.max(outranked_in).alias("best"))
+            summaries.append(f"max(`{outranked_in}`) AS best")
             in_reach = f"best > `{outranked_in}` AND {in_reach}"
         boxes = materialize(
-            residents.withColumn("level", F.explode(F.lit(list(range(1, self.depth + 1)))))
-            .groupBy(
-                "level", self.ancestor(F.col("level") - 1).alias("parent"), self.ancestor(F.col("level")).alias("child")
-            )
-            .agg(*summaries)
+            residents.withColumns(unpacked)
+            .withColumn("level", F.explode(F.lit(list(range(1, self.depth + 1)))))
+            .groupBy("level", ancestor("level - 1").alias("parent"), ancestor("level").alias("child"))
+            .agg(*map(F.expr, summaries))
+        )
+        travelling = visitors.repartition(self.tasks, "id").withColumns(
+            {**unpacked, "home": F.col("cell"), "cell": ancestor("0")}
         )
-        travelling = visitors.withColumns({"home": F.col("cell"), "cell": self.ancestor(0)})
         for level in range(1, self.depth + 1):
             reached = travelling.join(boxes.where(f"level = {level}"), F.expr(f"cell = parent AND {in_reach}"))
             travelling = reached.withColumn("cell", F.col("child")).select(*travelling.columns)
-        return travelling.where("cell <> home").drop("home")
+        return travelling.where("cell <> home").drop("home", *axes)
 
 
 def _cut(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataFrame:

@@ -11,6 +11,7 @@ from hallwatch.operators.cells import (
     CELL_ROWS,
     Cells,
     Points,
+    ancestor,
     coordinates,
     exact_distances,
     map_cells,
@@ -59,7 +60,9 @@ def density_clusters(
     return members.withColumnRenamed("id", key)
 
 
-def _cluster_large_groups(points: DataFrame, dimensions: int, eps: float, min_samples: int, cell_rows: int) -> DataFrame:
+def _cluster_large_groups(
+    points: DataFrame, dimensions: int, eps: float, min_samples: int, cell_rows: int
+) -> DataFrame:
     """Cluster one weighted point for each set of equal rows, and hand its result to all of them."""
     points = points.selectExpr("cell AS origin", "id", "x")
     weighted = points.groupBy("origin", "x").agg(F.min("id").alias("id"), F.count("*").alias("tag"))
@@ -100,9 +103,8 @@ def _link_cores(cells: Cells, cores: DataFrame, eps: float, cell_rows: int) -> D
     in_cell = map_cells(cores, partial(_cluster_group, eps, 1), _MEMBERS, cells.tasks)
     cores = materialize(cores.drop("tag").join(in_cell.selectExpr("id", "cluster_id AS tag"), "id"))
 
-    regions = cores.withColumn("level", F.explode(F.lit(list(range(cells.depth))))).withColumn(
-        "cell", cells.ancestor(F.col("level"))
-    )
+    levels = F.explode(F.lit(list(range(cells.depth))))
+    regions = cores.withColumn("level", levels).withColumn("cell", ancestor("level"))
     scouts = with_totals(regions, ["cell"], size=F.count("*")).where(lottery("cell", "id") * F.col("size") < cell_rows)
     scouted = map_cells(scouts, partial(_link_tags, eps), _EDGES, cells.tasks)
     cores = materialize(relabel(cores, "tag", connected_components(scouted)))

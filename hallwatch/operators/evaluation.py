@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.functions.numbers import ratio_or_zero
-from hallwatch.operators.joins import union_all
+from hallwatch.operators.joins import one_row, union_all
 from hallwatch.operators.ranking import number_rows, top_rows
 
 
@@ -83,7 +83,7 @@ def roc_auc(rows: DataFrame, scores: Sequence[str], label: str, key: str) -> Dat
             ((F.min("position") + F.max("position")) / 2).alias("mean_position"),
         )
     )
-    every_score = rows.sparkSession.range(1).select(F.explode(F.lit(list(scores))).alias("score_name"))
+    every_score = one_row(rows.sparkSession).select(F.explode(F.lit(list(scores))).alias("score_name"))
     return (
         union_all([ties, every_score])
         .groupBy("score_name")

@@ -6,9 +6,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.functions.moments import Moments, exact_mean
+from hallwatch.functions.moments import Moments
 from hallwatch.functions.statistics import chi_square_tail, correlation, f_tail
-from hallwatch.operators.joins import with_totals
+from hallwatch.operators.joins import one_row, union_all, with_totals
 from hallwatch.runtime import materialize
 
 ALPHA = 0.05
@@ -76,7 +76,7 @@ def chi_square_test(cells: DataFrame, row: str, column: str, alpha: float = ALPH
 def one_way_anova(
     rows: DataFrame, group: str, measure: str, weight: str | None = None, alpha: float = ALPHA
 ) -> DataFrame:
-    """Test whether a measure's mean differs between groups: ``n, groups, f_statistic, p_value, significant``.
+    """Test whether mean marks differ between groups: ``n, groups, f_statistic, p_value, significant``.
 
     Rows without a group are left out. The test is undefined with fewer than two groups or no variation within them.
     """
@@ -84,15 +84,14 @@ def one_way_anova(
     groups = materialize(
         rows.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(moments.count.alias("size"), moments.total.alias("total"), moments.squared_deviations.alias("within"))
+        .agg(moments.count.alias("size"), moments.mean.alias("mean"), moments.squared_deviations.alias("within"))
         .where("size > 0")
     )
-    offset = exact_mean(F.col("total"), F.col("size")) - F.col("grand_mean")
-    summed = with_totals(groups, grand_mean=exact_mean(F.sum("total"), F.sum("size"))).agg(
-        F.coalesce(F.sum("size"), F.lit(0)).alias("n"),
-        F.count("*").cast("int").alias("groups"),
-        F.sum(F.col("size") * offset * offset).alias("between"),
-        F.sum("within").alias("within"),
+    summed = with_totals(groups, grand_mean=F.expr("sum(size * mean) / sum(size)")).selectExpr(
+        "coalesce(sum(size), 0L) AS n",
+        "int(count(*)) AS groups",
+        "sum(size * pow(mean - grand_mean, 2)) AS `between`",
+        "sum(`within`) AS `within`",
     )
     statistic = F.expr("if(groups > 1 AND `within` > 0, (`between` / (groups - 1)) / (`within` / (n - groups)), NULL)")
     tested = summed.select("n", "groups", statistic.alias("f_statistic"))
@@ -101,15 +100,16 @@ def one_way_anova(
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r of every ordered pair of columns, each over the ``n`` rows where both are non-null, in one pass."""
-    upper_half = [
-        F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.regr_count(a, b).alias("n"), correlation(a, b).alias("r")
-        )
+    pairs = ", ".join(
+        f"named_struct('a', '{a}', 'b', '{b}', 'x', double(`{a}`), 'y', double(`{b}`))"
         for a, b in combinations_with_replacement(columns, 2)
-    ]
+    )
+    # A row of nulls counts nowhere, but gives every pair its row even if the table is empty.
     return (
-        rows.agg(F.array(*upper_half).alias("pairs"))
-        .select(F.inline("pairs"))
+        union_all([rows.select(*columns), one_row(rows.sparkSession)])
+        .selectExpr(f"inline(array({pairs}))")
+        .groupBy("a", "b")
+        .agg(F.regr_count("x", "y").alias("n"), correlation("x", "y").alias("r"))
         .withColumn("names", F.expr("explode(array_distinct(array(array(a, b), array(b, a))))"))
-        .selectExpr("names[0] AS variable_a", "names[1] AS variable_b", "n", "r AS correlation")
+        .selectExpr("names[0] AS variable_a", "names[1] AS variable_b", "n", "if(a = b, sign(r), r) AS correlation")
     )

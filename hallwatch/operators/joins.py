@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,6 +49,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFr
     return rows.join(groups.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, from which to list the groups that a report shows even when they have no rows."""
+    return spark.range(0, 1, numPartitions=1).select()
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

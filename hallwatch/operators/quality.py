@@ -1,36 +1,31 @@
 """Data-quality checks. Each returns one row per rule with its number of ``violations``, also when that is 0."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from hallwatch.operators.joins import union_all
+from hallwatch.operators.joins import one_row, union_all
 
 
-def _one_row_per_rule(rows: DataFrame, rules: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
+def _one_row_per_rule(rows: DataFrame, rules: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Evaluate all rules in one pass. A rule gives the SQL of each of its output columns."""
+    structs = (", ".join(f"{value} AS {name}" for name, value in rule.items()) for rule in rules)
+    listed = ", ".join(f"struct({fields})" for fields in structs)
+    return rows.selectExpr(f"array({listed}) AS rules").selectExpr("inline(rules)")
 
 
 def check_required(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count null values and empty text. A column that the table lacks is missing in every row."""
-    types = {column.name: column.dataType for column in rows.schema}
-
-    def missing(column: str) -> Column:
-        if column not in types:
-            return F.lit(True)
-        value = F.col(column)
-        return value.isNull() | (value == "") if isinstance(types[column], StringType) else value.isNull()
-
-    rules = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(missing(column)).alias("violations"),
-        )
+    filled = {name: f"nullif(`{name}`, '')" if kind == "string" else f"`{name}`" for name, kind in rows.dtypes}
+    rules = (
+        {
+            "column_name": f"'{column}'",
+            "row_count": "count(*)",
+            "violations": f"count_if({filled.get(column, 'NULL')} IS NULL)",
+        }
         for column in columns
-    ]
+    )
     return _one_row_per_rule(rows, rules)
 
 
@@ -38,67 +33,62 @@ def check_values(
     rows: DataFrame, max_lengths: Mapping[str, int], ranges: Mapping[str, tuple[int, int | None]]
 ) -> DataFrame:
     """Count text that is too long, in code points, and numbers outside a range that includes its ends."""
-    broken = [(column, "max_length", F.length(column) > limit) for column, limit in max_lengths.items()]
+    allowed = [(column, "max_length", f"length(`{column}`) <= {limit}") for column, limit in max_lengths.items()]
     for column, (low, high) in ranges.items():
-        value = F.col(column)
-        broken.append((column, "range", value < low if high is None else ~value.between(low, high)))
-    rules = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(check).alias("check_name"),
-            F.count(column).alias("checked"),
-            F.count_if(condition).alias("violations"),
-        )
-        for column, check, condition in broken
-    ]
-    return _one_row_per_rule(rows, rules)
-
-
-def _count_values(checks: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """How many ``rows`` hold each value of each check's columns. All checks share one shuffle."""
-    values = union_all(
-        rows.selectExpr(f"{number} AS rule", *(f"`{column}` AS value_{place}" for place, column in enumerate(columns)))
-        for number, (rows, columns) in enumerate(checks)
+        bounds = f">= {low}" if high is None else f"BETWEEN {low} AND {high}"
+        allowed.append((column, "range", f"`{column}` {bounds}"))
+    rules = (
+        {
+            "column_name": f"'{column}'",
+            "check_name": f"'{check}'",
+            "checked": f"count(`{column}`)",
+            "violations": f"count_if(NOT ({condition}))",
+        }
+        for column, check, condition in allowed
     )
-    return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
+    return _one_row_per_rule(rows, rules)
 
 
 def _sum_per_rule(counted: DataFrame, names: Mapping[str, Sequence[str]], **measures: str) -> DataFrame:
-    """Sum the SQL expressions ``measures`` per rule, with a row of zeros for a rule that saw no value."""
+    """Sum the SQL expressions ``measures`` per numbered ``rule``, with a row of zeros for a rule that has no rows."""
     rules = len(next(iter(names.values())))
-    every_rule = counted.sparkSession.range(0, rules, 1, 1).selectExpr("int(id) AS rule")
-    sums = [F.expr(f"coalesce(sum({measure}), 0L)").alias(name) for name, measure in measures.items()]
-    labels = [F.lit(list(values))[F.col("rule")].alias(name) for name, values in names.items()]
-    return union_all([counted, every_rule]).groupBy("rule").agg(*sums).select(*labels, *measures)
+    every_rule = one_row(counted.sparkSession).selectExpr(f"explode(sequence(0, {rules - 1})) AS rule")
+    sums = [F.expr(f"coalesce(sum({measure}), 0L) AS {name}") for name, measure in measures.items()]
+    labels = [f"array({', '.join(map(repr, values))})[rule] AS {name}" for name, values in names.items()]
+    return union_all([counted, every_rule]).groupBy("rule").agg(*sums).selectExpr(*labels, *measures)
 
 
 def check_unique(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """For each table name and key, count the rows beyond the first of a key value. Nulls equal each other."""
-    return _sum_per_rule(
-        _count_values([(tables[table], key) for table, key in keys]),
-        {"table_name": [table for table, _ in keys], "key_columns": [",".join(key) for _, key in keys]},
-        row_count="rows",
-        violations="rows - 1",
-        repeated_keys="int(rows > 1)",
+    repeats = union_all(
+        tables[table].groupBy(*key).count().selectExpr(f"{rule} AS rule", "count")
+        for rule, (table, key) in enumerate(keys)
     )
+    names = {"table_name": [table for table, _ in keys], "key_columns": [",".join(key) for _, key in keys]}
+    return _sum_per_rule(repeats, names, row_count="count", violations="count - 1", repeated_keys="int(count > 1)")
 
 
 def check_parents(tables: Mapping[str, DataFrame], links: Sequence[tuple[str, str, str]]) -> DataFrame:
     """For each table name, column and parent table, count the non-null values missing from the parent's first column.
 
-    ``violations`` counts distinct values and ``orphan_rows`` the rows that hold them.
+    ``violations`` counts distinct values and ``orphan_rows`` the rows that hold them. A parent's keys and the values
+    of all its children are counted in one aggregate, so there is no join for a hot value to skew.
     """
     children, columns, parents = zip(*links)
-    parent_names = list(dict.fromkeys(parents))
-    parent_keys = union_all(
-        tables[name].selectExpr(f"{number} AS parent", f"`{tables[name].columns[0]}` AS value_0")
-        for number, name in enumerate(parent_names)
-    )
-    orphans = (
-        _count_values([(tables[child], [column]) for child, column, _ in links])
-        .where("value_0 IS NOT NULL")
-        .withColumn("parent", F.lit([parent_names.index(name) for name in parents])[F.col("rule")])
-        .join(parent_keys.distinct(), ["parent", "value_0"], "left_anti")
-    )
+
+    def orphans(parent: str) -> DataFrame:
+        rules = [rule for rule, name in enumerate(parents) if name == parent]
+        keys = tables[parent].selectExpr("-1 AS rule", f"`{tables[parent].columns[0]}` AS value")
+        uses = [tables[children[rule]].selectExpr(f"{rule} AS rule", f"`{columns[rule]}` AS value") for rule in rules]
+        counts = ", ".join(f"{rule}, count_if(rule = {rule})" for rule in rules)
+        return (
+            union_all([keys, *uses])
+            .groupBy("value")
+            .agg(F.expr("min(rule) < 0 AS is_key"), F.expr(f"map({counts}) AS counts"))
+            .where("value IS NOT NULL AND NOT is_key")
+            .selectExpr("explode(counts) AS (rule, count)")
+        )
+
     names = {"table_name": children, "column_name": columns, "parent_table": parents}
-    return _sum_per_rule(orphans, names, violations="int(rows > 0)", orphan_rows="rows")
+    found = union_all(map(orphans, dict.fromkeys(parents)))
+    return _sum_per_rule(found, names, violations="int(count > 0)", orphan_rows="count")

@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.operators.joins import join_groups
 from hallwatch.runtime import materialize
 
+_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def _window(by: Sequence[str], order: str) -> str:
+    groups = ", ".join(f"`{key}`" for key in by)
+    return f"PARTITION BY {groups} ORDER BY `{order}`" if by else f"ORDER BY `{order}`"
+
 
 def frequencies(rows: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """One row per group and non-null value that occurs, with its number of observations in ``equal``."""
-    observed = rows.where(F.col(column).isNotNull())
-    if weight is None:
-        return observed.groupBy(*by, column).agg(F.count("*").alias("equal"))
-    return observed.where(F.col(weight) > 0).groupBy(*by, column).agg(F.sum(weight).alias("equal"))
+    times = f"`{weight}`" if weight else "1"
+    observed = rows.where(f"`{column}` IS NOT NULL AND {times} > 0")
+    return observed.groupBy(*by, column).agg(F.expr(f"sum({times}) AS equal"))
 
 
 def standings(rows: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -24,10 +31,12 @@ def standings(rows: DataFrame, column: str, by: Sequence[str] = (), weight: str
     fixed precision, rounded scores, or counts (which have at most ``sqrt(2 * total) + 1`` distinct values). Use
     ``number_rows`` for anything else.
     """
-    ascending = Window.partitionBy(*by).orderBy(column)
-    up_to = F.sum("equal").over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("equal").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return frequencies(rows, column, by, weight).withColumns({"below": up_to - F.col("equal"), "above": total - up_to})
+    ascending = _window(by, column)
+    return frequencies(rows, column, by, weight).selectExpr(
+        "*",
+        f"sum(equal) OVER ({ascending} {_SO_FAR}) - equal AS below",
+        f"sum(equal) OVER ({ascending} {_WHOLE_GROUP}) - sum(equal) OVER ({ascending} {_SO_FAR}) AS above",
+    )
 
 
 def with_standings(
@@ -63,23 +72,19 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    in_order = Window.partitionBy(*by).orderBy("_range")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = _window(by, "_range")
     shifts = (
         ranges.groupBy(*by, "_range")
-        .agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-        .select(
+        .agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first_serial"))
+        .selectExpr(
             *by,
             "_range",
-            (F.sum("rows").over(in_order) - F.col("rows") - F.col("first")).alias("_shift"),
-            F.sum("rows").over(whole_group).alias("group_size"),
+            f"sum(size) OVER ({in_order} {_SO_FAR}) - size - first_serial AS _shift",
+            f"sum(size) OVER ({in_order} {_WHOLE_GROUP}) AS group_size",
         )
     )
-    return (
-        join_groups(ranges, shifts, [*by, "_range"])
-        .withColumn("position", F.col("_serial") + F.col("_shift"))
-        .drop("_range", "_serial", "_shift")
-    )
+    numbered = join_groups(ranges, shifts, [*by, "_range"]).withColumn("position", F.expr("_serial + _shift"))
+    return numbered.drop("_range", "_serial", "_shift")
 
 
 def top_rows(rows: DataFrame, score: str, key: str, limit: int) -> DataFrame:

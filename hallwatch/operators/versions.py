@@ -12,6 +12,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     Rows that are equal in key and version must be copies. This is an aggregate and not a window, so a key with
     millions of versions shrinks before the shuffle, and columns that nobody reads are never scanned.
     """
-    order = F.struct(*version) if len(version) > 1 else F.col(version[0])
-    newest = [F.max_by(column, order).alias(column) for column in rows.columns if column not in key]
+    # Several names in parentheses form a struct, which orders by one field after the other.
+    order = ", ".join(f"`{column}`" for column in version)
+    newest = [F.expr(f"max_by(`{column}`, ({order})) AS `{column}`") for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(*newest)

@@ -36,7 +36,9 @@ def fact_exam_performance(extracts: Tables) -> DataFrame:
     centers = registrations(extracts["candidate"]).select("candidate_id", "center_id")
     days = extracts["exam_session"].select("exam_session_id", to_date_key("session_date").alias("session_date_key"))
 
-    sittings = attach(extracts["allocation"].dropDuplicates(["allocation_id"]), centers, "candidate_id")
+    attendance = ("attendance_status", "entry_timestamp", "exit_timestamp")
+    sittings = extracts["allocation"].select("allocation_id", *SHEET_KEY, *attendance).distinct()
+    sittings = attach(sittings, centers, "candidate_id")
     # Marks and identity checks are grouped by the same key, so pairing them needs no shuffle.
     sittings = attach(sittings, sheets.join(last_checks, SHEET_KEY, "full"), SHEET_KEY)
     return FACTS["fact_exam_performance"].conform(

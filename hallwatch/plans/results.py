@@ -1,7 +1,6 @@
 """Candidates' results: the marking that stands, and its rank, percentile and verdict within the session."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +35,13 @@ def grading_scale(sheets: DataFrame, cutoff: float = 0.5) -> DataFrame:
     """
     size = "(below + equal + above)"
     thousandths = f"(100000 * (2 * below + equal + 1) + {size}) div (2 * {size})"
-    reaches_cutoff = F.expr("below + equal - 1") >= F.expr(f"{size} - 1") * F.lit(Decimal(str(cutoff)))
-    return standings(sheets, "total_score", by=["exam_session_id"]).select(
+    reaches_cutoff = f"below + equal - 1 >= ({size} - 1) * {cutoff}"
+    return standings(sheets, "total_score", by=["exam_session_id"]).selectExpr(
         "exam_session_id",
         "total_score",
-        F.expr("above + 1 AS rank"),
-        F.expr(f"CAST(({thousandths}) * 0.001 AS decimal(6,3)) AS percentile"),
-        F.when(reaches_cutoff, QUALIFIED).otherwise("not_qualified").alias("qualification_status"),
+        "above + 1 AS rank",
+        f"CAST(({thousandths}) * 0.001 AS decimal(6,3)) AS percentile",
+        f"if({reaches_cutoff}, '{QUALIFIED}', 'not_qualified') AS qualification_status",
     )
 
 
@@ -51,6 +50,12 @@ def with_results(rows: DataFrame, sheets: DataFrame, cutoff: float = 0.5) -> Dat
     return attach(rows, materialize(grading_scale(sheets, cutoff)), ["exam_session_id", "total_score"])
 
 
+def pass_marks(sheets: DataFrame, cutoff: float = 0.5) -> DataFrame:
+    """Each session's ``pass_mark``, the lowest total that qualifies, as a stored table."""
+    qualifying = grading_scale(sheets, cutoff).where(f"qualification_status = '{QUALIFIED}'")
+    return materialize(qualifying.groupBy("exam_session_id").agg(F.expr("min(total_score) AS pass_mark")))
+
+
 def publish_candidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored candidate's national rank, percentile, and pass or fail against the session's median."""
     sheets = standing_scores(Extracts(spark, data_dir)["score"]).where("total_score IS NOT NULL")

@@ -37,13 +37,13 @@ def tally_attendance(allocation: DataFrame) -> DataFrame:
 
 
 def sitting_totals(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum tallies per group. Each measure that they carry gets a count and an exact sum over present sittings."""
+    """Sum tallies per group. Each measure that they carry gets its count and sum (in thousandths) when present."""
     carried = tallies.columns
     totals = [F.sum(name).alias(name) for name in ("sittings", "present", "passed") if name in carried]
     for measure in MEASURES:
         if measure in carried:
             moments = Moments(measure, "present")
-            totals += [moments.count.alias(f"{measure}_count"), moments.total.alias(f"{measure}_sum")]
+            totals += [moments.count.alias(f"{measure}_count"), moments.thousandths.alias(f"{measure}_sum")]
     return tallies.groupBy(*by).agg(*totals)
 
 
@@ -51,7 +51,7 @@ def with_rates(totals: DataFrame) -> DataFrame:
     """Add the attendance rate, pass rate and means that the totals allow. Each is null with nothing to average."""
     carried = totals.columns
     rates = {
-        mean: exact_mean(F.col(f"{measure}_sum"), F.col(f"{measure}_count"))
+        mean: exact_mean(f"{measure}_sum", f"{measure}_count")
         for measure, mean in MEASURES.items()
         if f"{measure}_sum" in carried
     }

@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.plans import dimensions, facts
-from hallwatch.plans.results import QUALIFIED, SHEET_KEY, standing_scores, with_results
+from hallwatch.plans.results import QUALIFIED, SHEET_KEY, pass_marks, standing_scores
 from hallwatch.plans.sittings import MEASURES, is_present, tally_attendance
 from hallwatch.runtime import materialize
 from hallwatch.sources.batches import BatchStore
@@ -32,10 +32,6 @@ BUILDERS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def _passed() -> Column:
-    return F.when(F.col("qualification_status") == QUALIFIED, F.col("present")).otherwise(0).alias("passed")
-
-
 class Star:
     """The warehouse tables by name, and the sitting tallies that reports aggregate.
 
@@ -75,12 +71,15 @@ class Star:
     @cached_property
     def graded_sittings(self) -> DataFrame:
         """The same with the number of present sittings that ``passed``."""
-        counts = {"sittings": F.lit(1).cast("bigint"), "present": is_present().cast("bigint")}
-        return (
-            self["fact_exam_performance"]
-            .withColumnRenamed("session_id", "exam_session_id")
-            .withColumns(counts)
-            .select(*SHEET_KEY, "center_id", *counts, *MEASURES, _passed())
+        fact = self["fact_exam_performance"].withColumn("present", is_present().cast("bigint"))
+        return fact.selectExpr(
+            "candidate_id",
+            "session_id AS exam_session_id",
+            "center_id",
+            "1L AS sittings",
+            "present",
+            *MEASURES,
+            f"if(qualification_status = '{QUALIFIED}', present, 0L) AS passed",
         )
 
     def centers_with(self, *columns: str) -> DataFrame:
@@ -117,7 +116,8 @@ class DerivedStar(Star):
 
     @cached_property
     def graded_sittings(self) -> DataFrame:
-        return with_results(self.sittings, self._sheets).select(*self.sittings.columns, _passed())
+        graded = self.sittings.join(pass_marks(self._sheets), "exam_session_id", "left")
+        return graded.withColumn("passed", F.expr("if(total_score >= pass_mark, present, 0L)")).drop("pass_mark")
 
     def with_stored_sittings(self) -> Star:
         stored = Star(self.__getitem__)
