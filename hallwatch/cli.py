@@ -5,12 +5,22 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hallwatch import plans
-from hallwatch.jobs import audit_queue, final_risk, model_suite, reporting, risk_history, statistics, warehouse
+from hallwatch.jobs import (
+    audit_queue,
+    conversion,
+    final_risk,
+    model_suite,
+    reporting,
+    risk_history,
+    statistics,
+    warehouse,
+)
 from hallwatch.jobs.workspace import Workspace
 from hallwatch.plans.star import open_star
 from hallwatch.session import build_session
@@ -21,6 +31,7 @@ from hallwatch.streaming.complaints import CurrentComplaints, DailyComplaints
 from hallwatch.streaming.scores import CenterScoreMonitor
 
 UNDATED_JOBS = {
+    "convert": conversion.convert_export,
     "load": warehouse.warehouse_load,
     "append": warehouse.warehouse_append,
     "backfill": risk_history.risk_history_backfill,
@@ -28,7 +39,7 @@ UNDATED_JOBS = {
 }
 DATED_JOBS = {
     "audit": audit_queue.audit_queue,
-    "snapshot": risk_history.risk_snapshot,
+    "snapshot": risk_history.monthly_integrity_report,
     "statistics": statistics.statistics_report,
     "models": model_suite.ml_suite,
     "publish": final_risk.final_risk_publish,
@@ -36,6 +47,10 @@ DATED_JOBS = {
 MONITORS = {"complaints": CurrentComplaints, "devices": DeviceFailureMonitor}
 MONITORS_OF_CENTERS = {"daily-complaints": DailyComplaints, "scores": CenterScoreMonitor}
 
+_DATA_HELP = "a folder of extracts, or a loaded warehouse"
+_TIMESTAMP_HELP = "the timestamp that names the run; the same one resumes it after a stop"
+_OUTPUT_HELP = "the folder in which all jobs keep their results"
+
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every complete query in ``hallwatch.plans``, by name."""
@@ -53,6 +68,11 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 
+def _job(job: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    timestamp = {"at": options.at} if "at" in options else {}
+    return job(spark, options.data_dir, options.output_dir, **timestamp)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reporting.publish_views(spark, open_star(spark, options.data_dir))
     return spark.sql(options.statement)
@@ -69,50 +89,56 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return monitor.current()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hallwatch", description="Decide which test centers to audit first.")
-    parser.add_argument("--save", help="also write the result to this new folder, as CSV if it ends in .csv")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    data_help = "a folder of extracts, or a loaded warehouse"
-
+def _add_jobs(commands) -> None:
     for name, job in {**DATED_JOBS, **UNDATED_JOBS}.items():
         command = commands.add_parser(name, help=_summary(job))
-        command.add_argument("data_dir", help=data_help)
-        command.add_argument("output_dir", help="the folder in which all jobs keep their results")
+        command.add_argument("data_dir", help=_DATA_HELP)
+        command.add_argument("output_dir", help=_OUTPUT_HELP)
         if name in DATED_JOBS:
-            command.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the run's timestamp")
-            command.set_defaults(run=lambda spark, given, job=job: job(spark, given.data_dir, given.output_dir, given.at))
-        else:
-            command.set_defaults(run=lambda spark, given, job=job: job(spark, given.data_dir, given.output_dir))
+            command.add_argument("--at", type=datetime.fromisoformat, required=True, help=_TIMESTAMP_HELP)
+        command.set_defaults(run=partial(_job, job))
 
-    known = reports()
-    report = commands.add_parser(
+
+def _add_reports(commands) -> None:
+    known = dict(sorted(reports().items()))
+    command = commands.add_parser(
         "report",
         help="Run one report or model.",
         formatter_class=argparse.RawDescriptionHelpFormatter,
-        epilog="\n".join(f"{name}: {_summary(function)}" for name, function in sorted(known.items())),
+        epilog="\n".join(f"{name}: {_summary(function)}" for name, function in known.items()),
     )
-    report.add_argument("name", choices=sorted(known), metavar="name")
-    report.add_argument("data_dir", help=data_help)
-    report.set_defaults(run=lambda spark, given: known[given.name](spark, given.data_dir))
+    command.add_argument("name", choices=known, metavar="name")
+    command.add_argument("data_dir", help=_DATA_HELP)
+    command.set_defaults(run=lambda spark, options: known[options.name](spark, options.data_dir))
+
+    command = commands.add_parser("sql", help="Run a SQL statement on the warehouse tables and reporting views.")
+    command.add_argument("data_dir", help=_DATA_HELP)
+    command.add_argument("statement")
+    command.set_defaults(run=_sql)
 
-    sql = commands.add_parser("sql", help="Run a SQL statement on the warehouse tables and reporting views.")
-    sql.add_argument("data_dir", help=data_help)
-    sql.add_argument("statement")
-    sql.set_defaults(run=_sql)
 
+def _add_monitors(commands) -> None:
     follow = commands.add_parser("follow", help="Keep stored figures current as Parquet files arrive.")
     monitors = follow.add_subparsers(required=True, dest="monitor")
     for name, monitor in {**MONITORS, **MONITORS_OF_CENTERS}.items():
         command = monitors.add_parser(name, help=_summary(monitor))
         command.add_argument("inbox", help=f"the folder in which {monitor.extract} files arrive")
         if name in MONITORS_OF_CENTERS:
-            command.add_argument("data_dir", help=data_help)
-        command.add_argument("output_dir")
+            command.add_argument("data_dir", help=_DATA_HELP)
+        command.add_argument("output_dir", help=_OUTPUT_HELP)
         command.add_argument("--every", help='keep running, at intervals such as "1 minute", instead of catching up')
         command.add_argument("--files-per-batch", type=int)
         command.set_defaults(run=_follow)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hallwatch", description="Decide which test centers to audit first.")
+    parser.add_argument("--save", help="also write the result to this new folder, as CSV if it ends in .csv")
+    parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_jobs(commands)
+    _add_reports(commands)
+    _add_monitors(commands)
     return parser
 
 

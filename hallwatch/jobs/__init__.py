@@ -1,5 +1,5 @@
 """Jobs that store their results. Each run becomes visible whole or not at all, and repeating a run changes nothing.
 
 A function that takes ``(spark, data_dir, output_dir)`` runs a job and returns what it stored. Without an
-``output_dir`` it works in a scratch folder that lasts as long as the application.
+``output_dir`` that is a trial run, in a scratch folder that lasts as long as the application.
 """

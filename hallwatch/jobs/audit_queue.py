@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hallwatch.jobs.final_risk import FINAL_RISK, publish_final_risk
 from hallwatch.jobs.statistics import run_statistics
 from hallwatch.jobs.warehouse import load_warehouse
-from hallwatch.jobs.workspace import CURRENT_RUN, Workspace
+from hallwatch.jobs.workspace import Workspace
 from hallwatch.operators.ranking import top_rows
 from hallwatch.plans.blend import FINAL, recovery
 from hallwatch.plans.centers import REPORT_ROWS
@@ -38,7 +38,7 @@ def audit_queue(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    at: datetime = CURRENT_RUN,
+    at: datetime | None = None,
     limit: int = REPORT_ROWS,
 ) -> DataFrame:
     """Load the extracts in ``data_dir``, run statistics, index and models, publish, and return the exported queue.
@@ -47,6 +47,7 @@ def audit_queue(
     stored. After a stop, call it again with the same timestamp: finished stages are skipped.
     """
     workspace = Workspace(spark, output_dir)
+    at = at or workspace.now()
     star = Star(load_warehouse(Extracts(spark, data_dir), workspace.store("warehouse"), run_name(at)).table)
     _, final = concurrently(
         spark,

@@ -10,7 +10,7 @@ from hallwatch.functions.bands import confidence_tier
 from hallwatch.functions.dates import wall_clock
 from hallwatch.jobs.model_suite import REASONS, ModelRun, run_model_suite
 from hallwatch.jobs.risk_history import append_snapshots, newest_snapshots
-from hallwatch.jobs.workspace import CURRENT_RUN, Workspace
+from hallwatch.jobs.workspace import Workspace
 from hallwatch.plans.blend import FINAL, MODEL, STATISTICAL, blend_scores
 from hallwatch.plans.features import LABEL
 from hallwatch.plans.star import Star, open_star
@@ -70,7 +70,8 @@ def final_risk_history(workspace: Workspace) -> DataFrame:
 
 
 def final_risk_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = CURRENT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Score, model and blend all centers, append them to ``<output_dir>/final_risk``, and return the run."""
-    return publish_final_risk(open_star(spark, data_dir), Workspace(spark, output_dir), at)
+    workspace = Workspace(spark, output_dir)
+    return publish_final_risk(open_star(spark, data_dir), workspace, at or workspace.now())

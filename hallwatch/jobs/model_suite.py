@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hallwatch.jobs.workspace import CURRENT_RUN, Workspace
+from hallwatch.jobs.workspace import Workspace
 from hallwatch.operators.forecasting import forecast_summary, linear_forecast
 from hallwatch.plans import fairness
 from hallwatch.plans.classifier import RiskModel
@@ -115,8 +115,9 @@ def run_model_suite(star: Star, store: BatchStore, at: datetime) -> ModelRun:
 
 
 def ml_suite(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = CURRENT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Run the suite into ``<output_dir>/models``, and return every model's verdict on each center."""
-    run = run_model_suite(open_star(spark, data_dir), Workspace(spark, output_dir).store("models"), at)
+    workspace = Workspace(spark, output_dir)
+    run = run_model_suite(open_star(spark, data_dir), workspace.store("models"), at or workspace.now())
     return run.center_outputs().select(*_VERDICTS)

@@ -1,14 +1,12 @@
 """The SQL layer for analysts and dashboards: warehouse tables and two reporting views, by name."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hallwatch.plans.centers import performance_summary
 from hallwatch.plans.risk import watch_list, watch_list_measures
-from hallwatch.plans.star import DerivedStar, Star, open_star
-from hallwatch.runtime import concurrently, materialize
+from hallwatch.plans.star import Star, open_star
 from hallwatch.sources.schemas import WAREHOUSE
 
 VIEW_SOURCES = ("dim_center", "fact_exam_performance", "fact_complaint", "fact_incident")
@@ -27,12 +25,8 @@ def publish_views(spark: SparkSession, star: Star, tables: Iterable[str] = WAREH
 
     Tables that are derived from extracts are stored first, or every dashboard query would rebuild them.
     """
-
-    def publish(name: str) -> None:
-        table = materialize(star[name]) if isinstance(star, DerivedStar) else star[name]
+    for name, table in star.stored({*VIEW_SOURCES, *tables}).items():
         table.createOrReplaceTempView(name)
-
-    concurrently(spark, *(partial(publish, name) for name in {*VIEW_SOURCES, *tables}))
     published = Star(spark.table)
     performance_summary(published).createOrReplaceTempView("vw_center_performance_summary")
     watch_list(watch_list_measures(published)).createOrReplaceTempView("vw_high_risk_centers")

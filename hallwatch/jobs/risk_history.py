@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hallwatch.functions.bands import risk_band
 from hallwatch.functions.dates import from_date_key, wall_clock
 from hallwatch.functions.numbers import round_half_away
-from hallwatch.jobs.workspace import CURRENT_RUN, PREVIOUS_RUN, Workspace
+from hallwatch.jobs.workspace import TRIAL_RUNS, Workspace
 from hallwatch.operators.aggregates import add_up
 from hallwatch.operators.joins import union_all
 from hallwatch.operators.versions import latest_per_key
@@ -98,22 +98,19 @@ def band_movements(history: DataFrame, time: str) -> DataFrame:
 
 
 def monthly_integrity_report(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    runs: Sequence[datetime] = (PREVIOUS_RUN, CURRENT_RUN),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Append a snapshot of all centers to ``<output_dir>/risk_history`` for each run, and return the history."""
-    history = Workspace(spark, output_dir).store("risk_history")
+    """Append a snapshot of all centers to ``<output_dir>/risk_history``, and return the history.
+
+    A trial run without a timestamp appends two months, to show what a history looks like.
+    """
+    workspace = Workspace(spark, output_dir)
+    runs = TRIAL_RUNS if workspace.is_trial and not at else [at or workspace.now()]
+    history = workspace.store("risk_history")
     append_snapshots(open_star(spark, data_dir), history, *runs)
     return history.read(SNAPSHOT_SCHEMA)
 
 
-def risk_snapshot(spark: SparkSession, data_dir: str, output_dir: str, at: datetime) -> DataFrame:
-    """Append one snapshot of all centers to ``<output_dir>/risk_history``, and return it."""
-    return monthly_integrity_report(spark, data_dir, output_dir, [at]).where(F.col("computed_at") == wall_clock(at))
-
-
 def risk_history_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the index as of every exam date in ``<output_dir>/risk_backfill``, to follow risk over the cycles.
 

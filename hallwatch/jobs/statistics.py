@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hallwatch.jobs.workspace import CURRENT_RUN, Workspace
+from hallwatch.jobs.workspace import Workspace
 from hallwatch.operators.joins import union_all
 from hallwatch.plans import distributions, inference
 from hallwatch.plans.star import Star, open_star
@@ -87,7 +87,8 @@ def run_statistics(star: Star, store: BatchStore, at: datetime) -> DataFrame:
 
 
 def statistics_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = CURRENT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Run the baseline into ``<output_dir>/statistics``, and return its findings, one row per metric."""
-    return run_statistics(open_star(spark, data_dir), Workspace(spark, output_dir).store("statistics"), at)
+    workspace = Workspace(spark, output_dir)
+    return run_statistics(open_star(spark, data_dir), workspace.store("statistics"), at or workspace.now())

@@ -38,7 +38,7 @@ def load_warehouse(
     def write(folder: str) -> None:
         warehouse = Warehouse(spark, folder)
         tables = _parse_once(spark, extracts)
-        warehouse.write_validation_report(validation_report(tables))
+        warehouse.write_validation_report(validation_report(spark, tables))
         if enforce:
             _refuse_violations(warehouse.validation_report(), enforce)
         concurrently(spark, *(partial(_load_dimension, warehouse, name, tables) for name in DIMENSIONS))

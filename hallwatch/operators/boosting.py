@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hallwatch.operators.blocks import BLOCK_ROWS, Block, Total, fit_in_passes
 from hallwatch.operators.sampling import SEED, draw_rows
 from hallwatch.operators.trees import Tree, sum_of_trees
-from hallwatch.runtime import concurrently
 
 _BINS = 256
 _ROWS_FOR_BIN_EDGES = 100 * _BINS
@@ -62,14 +61,11 @@ def fit_classifier(
 ) -> Classifier:
     """Learn a boolean label from non-null features. Positives are weighted up until both classes weigh the same."""
     rows = rows.select(key, label, *columns).where(F.col(label).isNotNull())
-    (count, positives), edges = concurrently(
-        rows.sparkSession,
-        rows.agg(F.count("*"), F.count_if(label)).first,
-        partial(_bin_edges, rows, key, columns, settings.seed),
-    )
+    count, positives = rows.selectExpr("count(*)", f"count_if(`{label}`)").first()
     prior = positives / count if count else 0.0
     if positives in (0, count):
         return Classifier(tuple(columns), (), prior)
+    edges = _bin_edges(draw_rows(rows, key, _ROWS_FOR_BIN_EDGES, count, settings.seed), columns)
     positive_weight = (count - positives) / positives
     # Multiples of this step add up without rounding error as far as the total weight.
     step = 2.0 ** (math.ceil(math.log2(2 * count)) - 51)
@@ -89,14 +85,13 @@ def fit_classifier(
     return Classifier(tuple(columns), tuple(_in_feature_units(Tree.from_record(tree), edges) for tree in grown), prior)
 
 
-def _bin_edges(rows: DataFrame, key: str, columns: Sequence[str], seed: int) -> list[np.ndarray]:
+def _bin_edges(sample: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
     """The thresholds that a split may use: midpoints between neighboring values, at even quantiles of each feature."""
-    sample = draw_rows(rows, key, _ROWS_FOR_BIN_EDGES, seed)
     ordered = ", ".join(f"sort_array(collect_list(double(`{name}`)))" for name in columns)
     ranks = f"transform(sequence(0, {_BINS - 2}), edge -> int(edge * (size(sorted) - 2) div {_BINS - 2}))"
     midpoints = f"transform({ranks}, rank -> (sorted[rank] + sorted[rank + 1]) / 2)"
-    edges = sample.selectExpr(f"transform(array({ordered}), sorted -> if(size(sorted) > 1, {midpoints}, NULL))")
-    return [np.unique(cuts or []) for cuts in edges.first()[0]]
+    [edges] = sample.selectExpr(f"transform(array({ordered}), sorted -> {midpoints})").first()
+    return [np.unique(cuts) for cuts in edges]
 
 
 def _on_grid(values: np.ndarray, step: float) -> np.ndarray:

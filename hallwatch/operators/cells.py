@@ -4,7 +4,7 @@ Points are rows of ``id`` and coordinates ``x``. They are cut into cells of boun
 lie. Distances are computed within a cell only. A point that needs more visits just the cells whose bounding box
 comes within its search radius, which keeps results exact without comparing all pairs.
 
-A cell is named by its path, such as ``0/517/730``: the group, then one step for each level of cutting.
+A cell is named by its path, such as ``group/517/730``: its group, then one step for each level of cutting.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -40,6 +40,12 @@ def coordinates(columns: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})").alias("x")
 
 
+def group_cell(by: Sequence[str] = ()) -> Column:
+    """The ``cell`` that a whole group starts in: its key as text, escaped so that it holds no slash."""
+    parts = (f"coalesce(url_encode(string(`{column}`)), '%')" for column in by)
+    return F.concat_ws(",", F.lit("group"), *map(F.expr, parts)).alias("cell")
+
+
 def ancestor(level: str) -> Column:
     """The path of a point's cell up to a level of cutting, given in SQL. Level 0 is the point's group."""
     return F.expr(f"substring_index(cell, '/', {level} + 1)")
@@ -92,7 +98,7 @@ class Cells:
 
     @classmethod
     def split(cls, points: DataFrame, dimensions: int, cell_rows: int = CELL_ROWS) -> "Cells":
-        """Cut until no cell has over ``cell_rows`` points. Column ``cell`` holds each point's group at first.
+        """Cut until no cell has over ``cell_rows`` points. The points start in their ``group_cell``.
 
         Equal points cannot be separated, so the caller must leave at most ``cell_rows`` copies of any.
         """

@@ -14,13 +14,14 @@ from hallwatch.operators.cells import (
     ancestor,
     coordinates,
     exact_distances,
+    group_cell,
     map_cells,
     squared_distances,
 )
 from hallwatch.operators.components import connected_components, relabel
-from hallwatch.operators.joins import attach, with_totals
+from hallwatch.operators.joins import attach, union_all, with_totals
 from hallwatch.operators.sampling import lottery
-from hallwatch.runtime import materialize, materialize_measured, task_count
+from hallwatch.runtime import materialize, task_count
 
 _MEMBERS = "id bigint, is_core boolean, cluster_id bigint"
 _EDGES = "a bigint, b bigint"
@@ -40,33 +41,30 @@ def density_clusters(
     A core has ``min_samples`` rows within ``eps``, itself included. Chains of near cores form a cluster, named by
     its smallest core key. Any other row joins the lowest cluster among its near cores, or is noise and left out.
 
-    Groups of up to ``cell_rows`` rows are clustered inside one task each. Larger ones are cut into cells.
+    Groups of up to ``cell_rows`` rows are clustered inside one task each. Larger ones are cut into cells. ``rows``
+    are read more than once.
     """
-    points = rows.select(*by, F.col(key).cast("bigint").alias("id"), coordinates(columns))
-    grouped, measured = materialize_measured(
-        with_totals(points, by, cell=F.min("id"), size=F.count("*")).where(F.col("size") >= min_samples).drop(*by),
-        small=F.count_if(F.col("size") <= cell_rows),
-        large=F.count_if(F.col("size") > cell_rows),
-    )
-    members = map_cells(
-        grouped.where(F.col("size") <= cell_rows).withColumn("tag", F.lit(1)),
-        partial(_cluster_group, eps, min_samples),
-        _MEMBERS,
-        task_count(rows.sparkSession, measured["small"], cell_rows),
-    )
-    if measured["large"]:
-        large = grouped.where(F.col("size") > cell_rows)
-        members = members.unionByName(_cluster_large_groups(large, len(columns), eps, min_samples, cell_rows))
-    return members.withColumnRenamed("id", key)
+    points = rows.select(group_cell(by), F.col(key).cast("bigint").alias("id"), coordinates(columns))
+    sizes = points.groupBy("cell").count()
+    count, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    parts = []
+    if largest > cell_rows:
+        crowded = materialize(sizes.where(f"count > {cell_rows}").select("cell"))
+        parts.append(_cluster_large_groups(points.join(crowded, "cell"), len(columns), eps, min_samples, cell_rows))
+        points = points.join(crowded, "cell", "left_anti")
+    tasks = task_count(rows.sparkSession, count, cell_rows)
+    cluster = partial(_cluster_group, eps, min_samples)
+    parts.append(map_cells(points.withColumn("tag", F.lit(1)), cluster, _MEMBERS, tasks))
+    return union_all(parts).withColumnRenamed("id", key)
 
 
 def _cluster_large_groups(
     points: DataFrame, dimensions: int, eps: float, min_samples: int, cell_rows: int
 ) -> DataFrame:
     """Cluster one weighted point for each set of equal rows, and hand its result to all of them."""
-    points = points.selectExpr("cell AS origin", "id", "x")
+    points = points.withColumnRenamed("cell", "origin")
     weighted = points.groupBy("origin", "x").agg(F.min("id").alias("id"), F.count("*").alias("tag"))
-    cells = Cells.split(weighted.withColumn("cell", F.col("origin").cast("string")), dimensions, cell_rows)
+    cells = Cells.split(weighted.withColumn("cell", F.col("origin")), dimensions, cell_rows)
     marked = materialize(_mark_cores(cells, eps, min_samples))
     cores = materialize(_link_cores(cells, marked.where("is_core"), eps, cell_rows))
 
@@ -143,9 +141,10 @@ def _spread(eps: float, min_samples: int, points: Points) -> tuple[np.ndarray, n
 
 
 def _cluster_group(eps: float, min_samples: int, points: Points, _: Points) -> Iterator[tuple[np.ndarray, ...]]:
-    is_core, founder = _spread(eps, min_samples, points)
-    clustered = founder >= 0
-    yield points.id[clustered], is_core[clustered], points.id[founder[clustered]]
+    if len(points) >= min_samples:
+        is_core, founder = _spread(eps, min_samples, points)
+        clustered = founder >= 0
+        yield points.id[clustered], is_core[clustered], points.id[founder[clustered]]
 
 
 def _link_tags(eps: float, points: Points, _: Points) -> Iterator[tuple[np.ndarray, ...]]:

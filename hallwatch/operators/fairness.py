@@ -17,10 +17,11 @@ SMALLEST_SPREAD = 1e-6
 def group_correlations(
     rows: DataFrame, attributes: Sequence[str], score: str, limit: float = CORRELATION_LIMIT
 ) -> DataFrame:
-    """Correlate a score with being in each group: ``attribute, group_value, members, mean_score, correlation, flagged``.
+    """Correlate a score with being in each group that an attribute forms.
 
-    Against a 0/1 indicator Pearson's r follows from the group's mean and share, so no indicator columns are built.
-    Rows without a value count as outside every group. ``rows`` are read twice.
+    Returns ``attribute, group_value, members, mean_score, correlation, flagged``. Against a 0/1 indicator Pearson's
+    r follows from the group's mean and share, so no indicator columns are built. Rows without a value count as
+    outside every group. ``rows`` are read twice.
     """
     overall = F.struct(
         F.count("*").alias("n"), F.avg(score).alias("mean"), F.when(varies(score), F.stddev_pop(score)).alias("spread")

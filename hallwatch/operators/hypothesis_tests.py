@@ -64,6 +64,7 @@ def chi_square_test(cells: DataFrame, row: str, column: str, alpha: float = ALPH
         "sum(pow(observed - expected, 2) / expected)"
         " + double(CAST(max(n) AS decimal(18,0)) * max(n) - sum(product)) / max(n) AS plain",
         "max(abs(observed - expected)) AS deviation",
+        # The shares within each level add up to 1, so their sum counts the levels.
         "bigint(round(sum(observed / row_total))) AS row_levels",
         "bigint(round(sum(observed / column_total))) AS column_levels",
     ).withColumn("dof", F.expr("coalesce((row_levels - 1) * (column_levels - 1), 0L)"))

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.operators.sampling import SEED, draw_rows, lottery
+from hallwatch.operators.sampling import SEED, draw_rows, generous_share, lottery
 from hallwatch.operators.trees import TREE_SCHEMA, Tree, feature_matrix, sum_of_trees
 from hallwatch.runtime import parallelism, task_count
 
@@ -55,13 +55,11 @@ def _grow_forest(
 ) -> list[Tree]:
     """Draw one pool of rows in a single pass, let each tree draw its sample from it, and grow the trees in parallel."""
     pool_size = min(count, trees * sample_size)
-    # A tree takes its lowest lots. Sending it twice as many rows as it needs leaves no practical chance of too few.
-    generous_share = (2 * sample_size + 64) / pool_size
     drawn = (
-        draw_rows(rows.select(key, *columns), key, pool_size, seed)
+        draw_rows(rows.select(key, *columns), key, pool_size, count, seed)
         .withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
         .withColumn("_lot", lottery("_tree", key, seed=seed))
-        .where(F.col("_lot") < generous_share)
+        .where(F.col("_lot") < generous_share(sample_size, pool_size))
     )
 
     def grow(offered: pd.DataFrame) -> pd.DataFrame:

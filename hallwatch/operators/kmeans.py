@@ -44,7 +44,8 @@ def kmeans_segments(
     def pack(some: pd.DataFrame) -> Block:
         return {"x": feature_matrix(some[columns]), "weight": some["_weight"].to_numpy(dtype=float)}
 
-    sample = pack(draw_rows(points, key, max(_ROWS_FOR_SEEDING, k), seed).toArrow().to_pandas().sort_values(key))
+    drawn = draw_rows(points, key, max(_ROWS_FOR_SEEDING, k), count, seed)
+    sample = pack(drawn.toArrow().sort_by(key).to_pandas())
     starts = np.stack([_spread_out(sample, k, np.random.default_rng([seed, restart])) for restart in range(restarts)])
     centroids, means = fit_in_passes(points, key, count, pack, partial(_settle, starts), block_rows)
 

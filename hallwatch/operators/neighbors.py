@@ -13,6 +13,7 @@ from hallwatch.operators.cells import (
     Points,
     coordinates,
     exact_distances,
+    group_cell,
     map_cells,
     squared_distances,
 )
@@ -68,7 +69,7 @@ def outlier_factors(
     """
     points = rows.select(F.col(key).cast("bigint").alias("id"), coordinates(columns))
     copy = F.row_number().over(Window.partitionBy("x").orderBy("id"))
-    searched = points.withColumns({"copy": copy, "cell": F.lit("0")}).where(F.col("copy") <= k + 1)
+    searched = points.withColumns({"copy": copy, "cell": group_cell()}).where(F.col("copy") <= k + 1)
     cells = Cells.split(searched, len(columns), max(cell_rows, 2 * (k + 1)))
     pairs = materialize(nearest_neighbors(cells, k, reach))
 

@@ -1,7 +1,5 @@
 """Seeded random choices. They hash a row's key, so row order, partitioning and task retries have no effect."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +8,23 @@ from hallwatch.operators.ranking import number_rows
 SEED = 42
 
 
-def lottery(*key: Column | str, seed: int = SEED) -> Column:
+def lottery(*key: str, seed: int = SEED) -> Column:
     """A number from 0 up to 1 that is uniform over keys and fixed for each."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(2**53)
+    return F.expr(f"shiftrightunsigned(xxhash64({seed}, {', '.join(f'`{part}`' for part in key)}), 11) / {2**53}D")
+
+
+def generous_share(size: int, count: int) -> float:
+    """A share of ``count`` rows whose lots include the ``size`` lowest, but for a chance below 1e-25."""
+    return (2 * size + 64) / max(count, 1)
 
 
-def draw_rows(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """A uniform sample of exactly ``size`` rows without replacement, or all rows if there are fewer."""
-    return rows.withColumn("_lot", lottery(key, seed=seed)).orderBy("_lot", key).limit(size).drop("_lot")
+def draw_rows(rows: DataFrame, key: str, size: int, count: int, seed: int = SEED) -> DataFrame:
+    """A uniform sample of ``size`` of the ``count`` rows without replacement, or all if there are fewer.
+
+    High lots are dropped first. Otherwise every task would send ``size`` rows to the one that picks the lowest.
+    """
+    contenders = rows.withColumn("_lot", lottery(key, seed=seed)).where(F.col("_lot") < generous_share(size, count))
+    return contenders.orderBy("_lot", key).limit(size).drop("_lot")
 
 
 def split_by_class(rows: DataFrame, key: str, label: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
@@ -26,6 +33,6 @@ def split_by_class(rows: DataFrame, key: str, label: str, test_share: float = 0.
     Rows without a label are ``unlabelled``.
     """
     shuffled = number_rows(rows, [lottery(key, seed=seed), key], by=[label])
-    held_out = F.col("position") < F.round(F.col("group_size") * F.lit(Decimal(str(test_share))))
-    split = F.when(F.col(label).isNull(), "unlabelled").when(held_out, "test").otherwise("train")
+    held_out = f"position < round(group_size * {test_share})"
+    split = F.expr(f"CASE WHEN `{label}` IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END")
     return shuffled.withColumn("split", split).drop("position", "group_size")

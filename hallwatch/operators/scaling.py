@@ -27,8 +27,9 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Measure all columns in one pass."""
-        pairs = (f"array(avg(`{name}`), if(min(`{name}`) < max(`{name}`), stddev_pop(`{name}`), 0D))" for name in columns)
-        measured = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns)).selectExpr(*pairs).first()
+        doubles = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
+        pair = "array(avg(`{0}`), if(min(`{0}`) < max(`{0}`), stddev_pop(`{0}`), 0D))"
+        measured = doubles.selectExpr(*map(pair.format, columns)).first()
         return cls({name: (mean or 0.0, deviation) for name, (mean, deviation) in zip(columns, measured)})
 
     def scaled(self, column: str) -> Column:

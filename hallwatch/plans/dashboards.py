@@ -56,13 +56,10 @@ def executive_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_cohort_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance, mean score and pass rate by admission category, gender and disability, in each session."""
     extracts = Extracts(spark, data_dir)
-    star = DerivedStar(extracts)
-    traits = extracts["candidate"].selectExpr(
-        "candidate_id", "category_id", "gender", "pwbd_status_id IS NOT NULL AS has_disability"
-    )
+    star = DerivedStar(extracts, traits=("category_id", "gender", "pwbd_status_id"))
+    sittings = star.graded_sittings.withColumn("has_disability", F.expr("pwbd_status_id IS NOT NULL"))
     totals = sitting_totals(
-        with_center_details(star.graded_sittings.join(traits.dropDuplicates(["candidate_id"]), "candidate_id"), star),
-        ["exam_session_id", "category_id", "gender", "has_disability"],
+        with_center_details(sittings, star), ["exam_session_id", "category_id", "gender", "has_disability"]
     )
     names = extracts["lookup_entry"].selectExpr("entry_id AS category_id", "entry_name AS category_name")
     named = totals.join(names, "category_id", "left").drop("category_id").fillna(UNKNOWN, ["category_name", "gender"])

@@ -23,7 +23,8 @@ KEY_FIGURES_BY_PLACE = f"""
     JOIN (
         SELECT geo_level, places.state_name, places.district_name, count(DISTINCT candidate_id) AS candidates,
                count(allocation_id) AS sittings, avg(CAST(present AS INTEGER)) AS attendance_rate,
-               avg(total_score) FILTER (present) AS avg_score, avg(CAST(passed AS INTEGER)) FILTER (present) AS pass_rate
+               avg(total_score) FILTER (present) AS avg_score,
+               avg(CAST(passed AS INTEGER)) FILTER (present) AS pass_rate
         FROM places LEFT JOIN ({GRADED_SITTINGS}) USING (center_id) GROUP BY ALL
     ) USING (geo_level, state_name, district_name)
 """

@@ -63,6 +63,10 @@ def deal_staff(rooms: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
+def _on_duty(assignments: DataFrame) -> DataFrame:
+    return assignments.where("attendance_status IN ('present', 'late')")
+
+
 def expand_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room's numbered seats, six to a row."""
     return seats_of(Extracts(spark, data_dir)["room"])
@@ -82,6 +86,19 @@ def assign_invigilators(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal_staff(rooms, staff)
 
 
+def invigilator_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invigilators recorded as on duty in several rooms in one session, so that some room went unwatched."""
+    extracts = Extracts(spark, data_dir)
+    duties = _on_duty(extracts["invigilator_assignment"]).select("invigilator_id", "exam_session_id", "room_id")
+    return (
+        duties.distinct()
+        .join(extracts["room"], "room_id", "left")
+        .groupBy("invigilator_id", "exam_session_id")
+        .agg(F.count("room_id").alias("rooms"), F.count_distinct("exam_center_id").alias("centers"))
+        .where("rooms > 1")
+    )
+
+
 def room_staffing_coverage(
     spark: SparkSession, data_dir: str, per_invigilator: int = CANDIDATES_PER_INVIGILATOR
 ) -> DataFrame:
@@ -90,8 +107,7 @@ def room_staffing_coverage(
     room_session = ["room_id", "exam_session_id"]
     seated = extracts["allocation"].groupBy(*room_session).agg(F.count_distinct("allocation_id").alias("allocated"))
     on_duty = (
-        extracts["invigilator_assignment"]
-        .where(F.col("attendance_status").isin("present", "late"))
+        _on_duty(extracts["invigilator_assignment"])
         .groupBy(*room_session)
         .agg(F.count_distinct("invigilator_id").alias("on_duty"))
     )

@@ -28,6 +28,12 @@ DUTY_ROSTER = """
     FROM rooms LEFT JOIN staff USING (exam_center_id, turn)
 """
 
+DOUBLE_DUTIES = """
+    SELECT invigilator_id, exam_session_id, count(DISTINCT room_id) AS rooms, count(DISTINCT exam_center_id) AS centers
+    FROM invigilator_assignment LEFT JOIN room USING (room_id)
+    WHERE attendance_status IN ('present', 'late') GROUP BY ALL HAVING rooms > 1
+"""
+
 ROOM_COVERAGE = """
     SELECT room_id, exam_session_id, exam_center_id AS center_id, capacity, allocated,
            CASE WHEN capacity > 0 THEN allocated / capacity END AS utilization,

@@ -1,6 +1,6 @@
 """The star schema as reports and models see it, whether it has been loaded or is derived from extracts on the fly."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hallwatch.plans import dimensions, facts
 from hallwatch.plans.results import QUALIFIED, SHEET_KEY, pass_marks, standing_scores
 from hallwatch.plans.sittings import MEASURES, is_present, tally_attendance
-from hallwatch.runtime import materialize
+from hallwatch.runtime import concurrently, materialize
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.warehouse import Warehouse
@@ -86,17 +86,25 @@ class Star:
         """The cheapest form of the center dimension that has these columns."""
         return self.centers if set(columns) <= set(self.centers.columns) else self["dim_center"]
 
+    def stored(self, names: Collection[str]) -> Tables:
+        """These tables for a job that reads each many times. Those of a loaded star are stored already."""
+        return {name: self[name] for name in names}
+
     def with_stored_sittings(self) -> "Star":
-        """The same star for a job that reads the tallies many times. Those of a loaded star are stored already."""
+        """The same star for a job that reads the tallies many times."""
         return self
 
 
 class DerivedStar(Star):
-    """The star schema of a set of extracts. Tallies come straight from them, without building the main fact."""
+    """The star schema of a set of extracts. Tallies come straight from them, without building the main fact.
+
+    ``traits`` names further columns of the candidate extract for the tallies to carry.
+    """
 
-    def __init__(self, extracts: Tables):
+    def __init__(self, extracts: Tables, traits: Sequence[str] = ()):
         super().__init__(lambda name: BUILDERS[name](extracts))
         self._extracts = extracts
+        self._traits = traits
 
     @cached_property
     def centers(self) -> DataFrame:
@@ -119,6 +127,12 @@ class DerivedStar(Star):
         graded = self.sittings.join(pass_marks(self._sheets), "exam_session_id", "left")
         return graded.withColumn("passed", F.expr("if(total_score >= pass_mark, present, 0L)")).drop("pass_mark")
 
+    def stored(self, names: Collection[str]) -> Tables:
+        def store(name: str) -> DataFrame:
+            return materialize(self[name])
+
+        return dict(zip(names, concurrently(self.centers.sparkSession, *(partial(store, name) for name in names))))
+
     def with_stored_sittings(self) -> Star:
         stored = Star(self.__getitem__)
         stored.centers, stored.graded_sittings = self.centers, materialize(self.graded_sittings)
@@ -130,7 +144,7 @@ class DerivedStar(Star):
 
     def _at_centers(self, tallies: DataFrame) -> DataFrame:
         registered = facts.registrations(self._extracts["candidate"])
-        return tallies.join(registered.select("candidate_id", "center_id"), "candidate_id")
+        return tallies.join(registered.select("candidate_id", "center_id", *self._traits), "candidate_id")
 
 
 def open_star(spark: SparkSession, data_dir: str) -> Star:

@@ -1,4 +1,7 @@
-"""Checks of the extracts against their declared rules, and of the exam records against each other."""
+"""Checks of tables against their declared rules, and of the exam records against each other."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +10,12 @@ from hallwatch.operators.joins import attach, union_all
 from hallwatch.operators.quality import check_parents, check_required, check_unique, check_values
 from hallwatch.plans.results import SHEET_KEY, SUBJECTS, standing_scores
 from hallwatch.plans.sittings import is_present
+from hallwatch.plans.star import open_star
+from hallwatch.runtime import concurrently, materialize
 from hallwatch.sources.extracts import Extracts, Tables
-from hallwatch.sources.schemas import EXTRACTS
+from hallwatch.sources.schemas import EXTRACTS, WAREHOUSE, Table
+
+Layout = Mapping[str, Table]
 
 _SEAT = ["exam_session_id", "room_id", "seat_no"]
 
@@ -17,45 +24,50 @@ def _of_table(name: str, checks: DataFrame) -> DataFrame:
     return checks.select(F.lit(name).alias("table_name"), "*")
 
 
-def required_column_report(tables: Tables) -> DataFrame:
+def required_column_report(tables: Tables, layout: Layout = EXTRACTS) -> DataFrame:
     """Missing values in each required column."""
     return union_all(
         _of_table(name, check_required(tables[name], table.required))
-        for name, table in EXTRACTS.items()
+        for name, table in layout.items()
         if table.required
     )
 
 
-def primary_key_report(tables: Tables) -> DataFrame:
+def primary_key_report(tables: Tables, layout: Layout = EXTRACTS) -> DataFrame:
     """Repeats of each table's key, and of candidate and session where the main fact joins on them."""
-    keys = [(name, key) for name, table in EXTRACTS.items() for key in ((table.key,), *table.other_keys)]
+    keys = [(name, key) for name, table in layout.items() for key in ((table.key,), *table.other_keys)]
     return check_unique(tables, keys)
 
 
-def foreign_key_report(tables: Tables) -> DataFrame:
+def foreign_key_report(tables: Tables, layout: Layout = EXTRACTS) -> DataFrame:
     """Values of each foreign key that its parent table lacks."""
-    links = [(name, column, parent) for name, table in EXTRACTS.items() for column, parent in table.parents.items()]
+    links = [(name, column, parent) for name, table in layout.items() for column, parent in table.parents.items()]
     return check_parents(tables, links)
 
 
-def value_report(tables: Tables) -> DataFrame:
+def value_report(tables: Tables, layout: Layout = EXTRACTS) -> DataFrame:
     """Values that break each declared text length and numeric range."""
     return union_all(
         _of_table(name, check_values(tables[name], table.max_lengths, table.ranges))
-        for name, table in EXTRACTS.items()
+        for name, table in layout.items()
         if table.max_lengths or table.ranges
     )
 
 
-def validation_report(tables: Tables) -> DataFrame:
-    """All four kinds of check as ``table_name, check_name, column_name, violations``."""
-    reports = [
-        required_column_report(tables).withColumn("check_name", F.lit("required")),
-        primary_key_report(tables).withColumns({"check_name": F.lit("unique"), "column_name": F.col("key_columns")}),
-        foreign_key_report(tables).withColumn("check_name", F.lit("foreign_key")),
-        value_report(tables),
-    ]
-    return union_all(report.select("table_name", "check_name", "column_name", "violations") for report in reports)
+def validation_report(spark: SparkSession, tables: Tables, layout: Layout = EXTRACTS) -> DataFrame:
+    """Run all four kinds of check side by side: ``table_name, check_name, column_name, violations``."""
+    kinds = {
+        required_column_report: ("'required'", "column_name"),
+        primary_key_report: ("'unique'", "key_columns"),
+        foreign_key_report: ("'foreign_key'", "column_name"),
+        value_report: ("check_name", "column_name"),
+    }
+
+    def run(report: Callable[[Tables, Layout], DataFrame], check: str, column: str) -> DataFrame:
+        columns = ("table_name", f"{check} AS check_name", f"{column} AS column_name", "violations")
+        return materialize(report(tables, layout).selectExpr(*columns))
+
+    return union_all(concurrently(spark, *(partial(run, report, *naming) for report, naming in kinds.items())))
 
 
 def validate_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +90,11 @@ def validate_value_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_report(Extracts(spark, data_dir))
 
 
+def validate_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the sixteen warehouse tables for everything that a relational database would have refused to store."""
+    return validation_report(spark, open_star(spark, data_dir).stored(WAREHOUSE), WAREHOUSE)
+
+
 def reconcile_exam_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per sitting and way in which its attendance, seat, identity check and marks contradict each other."""
     extracts = Extracts(spark, data_dir)

@@ -5,10 +5,12 @@ written as JSON text. A field may hold line breaks, so a file is read by one tas
 folder of files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructField, StructType
 
+from hallwatch.sources.schemas import Table
+
 ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
@@ -17,6 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 _NESTED = (ArrayType, MapType, StructType)
 
 
@@ -31,28 +34,31 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, as ``schema``. A header or record that does not fit fails the read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    converted = {column.name: _from_text(column) for column in declared if _is_read_as_text(column)}
-    as_written = StructType(
-        [StructField(column.name, StringType()) if column.name in converted else column for column in declared]
-    )
-    records = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return records.schema(as_written).csv(path).withColumns(converted)
+    as_written = [StructField(column.name, StringType()) if _is_read_as_text(column) else column for column in declared]
+    records = spark.read.csv(path, StructType(as_written), **_DIALECT, **_STRICT_READING)
+    return records.selectExpr(*(f"{_typed(column)} AS `{column.name}`" for column in declared))
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first file in a folder."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+def read_csv_by_name(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a table's columns from files that may hold them in any order, and may have more or lack some."""
+    header = spark.read.csv(path, **_DIALECT).columns or list(table.columns)
+    as_delivered = Table({column: table.columns.get(column, "string") for column in header})
+    lacking = {column: F.lit(None) for column in table.columns if column not in header}
+    return table.conform(read_csv(spark, path, as_delivered.ddl).withColumns(lacking))
 
 
 def _is_read_as_text(column: StructField) -> bool:
     return isinstance(column.dataType, (IntegralType, *_NESTED))
 
 
-def _from_text(column: StructField) -> Column:
-    text = F.col(column.name)
+def _typed(column: StructField) -> str:
+    """SQL for a column's value, converted if it was read as text."""
+    text, kind = f"`{column.name}`", column.dataType.simpleString()
+    if not _is_read_as_text(column):
+        return text
     if isinstance(column.dataType, _NESTED):
-        return F.from_json(text, column.dataType, {"mode": "FAILFAST"})
+        return f"from_json({text}, '{kind}', map('mode', 'FAILFAST'))"
     # Tools that hold nullable integers as floats write 7 as "7.0". Going through a double would lose 64-bit ids.
-    digits = F.when(text.contains("."), F.regexp_replace(text, r"\.0*$", "")).otherwise(text)
-    complaint = F.raise_error(F.concat(F.lit(f"Column {column.name} holds no valid integer: "), text))
-    return F.when(text != "", F.coalesce(digits.try_cast(column.dataType), complaint))
+    digits = f"if(contains({text}, '.'), regexp_replace({text}, '[.]0*$', ''), {text})"
+    failure = f"raise_error('Column {column.name} holds no valid integer: ' || {text})"
+    return f"if({text} <> '', coalesce(try_cast({digits} AS {kind}), {failure}), NULL)"

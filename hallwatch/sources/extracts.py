@@ -3,11 +3,10 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hallwatch.sources.csv_files import read_csv, read_header
+from hallwatch.sources.csv_files import read_csv_by_name
 from hallwatch.sources.folders import Folder
-from hallwatch.sources.schemas import EXTRACTS, Table
+from hallwatch.sources.schemas import EXTRACTS
 
 Tables = Mapping[str, DataFrame]
 
@@ -38,12 +37,9 @@ class Extracts(Tables):
     def _open(self, name: str) -> DataFrame:
         """Columns are found by name. One that the files lack is null, which validation reports if it is required."""
         table, path = EXTRACTS[name], f"{self._folder.location}/{name}"
-        if not self.is_csv(name):
-            return self._spark.read.schema(table.ddl).parquet(f"{path}.parquet")
-        header = read_header(self._spark, f"{path}.csv") or list(table.columns)
-        as_delivered = Table({column: table.columns.get(column, "string") for column in header})
-        lacking = {column: F.lit(None) for column in table.columns if column not in header}
-        return table.conform(read_csv(self._spark, f"{path}.csv", as_delivered.ddl).withColumns(lacking))
+        if self.is_csv(name):
+            return read_csv_by_name(self._spark, f"{path}.csv", table)
+        return self._spark.read.schema(table.ddl).parquet(f"{path}.parquet")
 
 
 def stream_extract(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -247,10 +247,18 @@ DIMENSIONS = {
             "quarter": "smallint",
             "year": "smallint",
             "is_weekend": "boolean",
-        }
+        },
+        required=("full_date",),
+    ),
+    "dim_candidate_category": Table(
+        {"category_id": "bigint", "category_code": "string", "category_name": "string"},
+        required=("category_code", "category_name"),
+        max_lengths={"category_code": 10, "category_name": 50},
+    ),
+    "dim_pwbd_status": Table(
+        {"pwbd_status_id": "bigint", "status_code": "string", "accommodation": "string"},
+        max_lengths={"status_code": 50, "accommodation": 100},
     ),
-    "dim_candidate_category": Table({"category_id": "bigint", "category_code": "string", "category_name": "string"}),
-    "dim_pwbd_status": Table({"pwbd_status_id": "bigint", "status_code": "string", "accommodation": "string"}),
     "dim_candidate": Table(
         {
             "candidate_id": "bigint",
@@ -262,7 +270,9 @@ DIMENSIONS = {
             "national_id_type": "string",
             "national_id_number_hash": "string",
             "registered_at": "timestamp_ntz",
-        }
+        },
+        parents={"category_id": "dim_candidate_category", "pwbd_status_id": "dim_pwbd_status"},
+        max_lengths={"full_name": 150, "gender": 10, "national_id_type": 20},
     ),
     "dim_center": Table(
         {
@@ -283,7 +293,16 @@ DIMENSIONS = {
             "perimeter_security_rating": "smallint",
             "last_audit_date": "date",
             "is_anomalous": "boolean",
-        }
+        },
+        max_lengths={
+            "center_name": 200,
+            "center_code": 20,
+            "address": 250,
+            "building_type": 30,
+            "city_name": 100,
+            "district_name": 100,
+            "state_name": 100,
+        },
     ),
     "dim_session": Table(
         {
@@ -295,13 +314,22 @@ DIMENSIONS = {
             "shift_code": "string",
             "start_time": "string",
             "end_time": "string",
-        }
+        },
+        max_lengths={"examination_name": 100, "shift_code": 20, "start_time": 10, "end_time": 10},
+    ),
+    "dim_invigilator": Table(
+        {"invigilator_id": "bigint", "full_name": "string", "experience_years": "smallint"},
+        max_lengths={"full_name": 150},
+    ),
+    "dim_question_paper_set": Table(
+        {"question_paper_set_id": "bigint", "session_id": "bigint", "set_code": "string"},
+        parents={"session_id": "dim_session"},
+        max_lengths={"set_code": 10},
     ),
-    "dim_invigilator": Table({"invigilator_id": "bigint", "full_name": "string", "experience_years": "smallint"}),
-    "dim_question_paper_set": Table({"question_paper_set_id": "bigint", "session_id": "bigint", "set_code": "string"}),
 }
 
 _EVENT = {"center_event_id": "bigint", "center_id": "bigint", "date_key": "int"}
+_EVENT_PARENTS = {"center_id": "dim_center", "date_key": "dim_date"}
 
 FACTS = {
     "fact_exam_performance": Table(
@@ -326,7 +354,15 @@ FACTS = {
             "percentile": "decimal(6,3)",
             "rank": "bigint",
             "qualification_status": "string",
-        }
+        },
+        parents={
+            "candidate_id": "dim_candidate",
+            "center_id": "dim_center",
+            "session_id": "dim_session",
+            "session_date_key": "dim_date",
+            "question_paper_set_id": "dim_question_paper_set",
+        },
+        max_lengths={"attendance_status": 10, "biometric_match_status": 10, "qualification_status": 20},
     ),
     "fact_complaint": Table(
         {
@@ -336,17 +372,29 @@ FACTS = {
             "complaint_category": "string",
             "severity": "string",
             "investigation_status": "string",
-        }
+        },
+        parents={"center_id": "dim_center", "complaint_date_key": "dim_date"},
+        max_lengths={"complaint_category": 50, "severity": 10, "investigation_status": 30},
+    ),
+    "fact_incident": Table(
+        {**_EVENT, "incident_type": "string", "severity": "string", "description": "string"},
+        parents=_EVENT_PARENTS,
+        max_lengths={"incident_type": 50, "severity": 10},
     ),
-    "fact_incident": Table({**_EVENT, "incident_type": "string", "severity": "string", "description": "string"}),
     "fact_investigation": Table(
-        {**_EVENT, "lead_agency": "string", "inquiry_status": "string", "arrest_count": "smallint"}
+        {**_EVENT, "lead_agency": "string", "inquiry_status": "string", "arrest_count": "smallint"},
+        parents=_EVENT_PARENTS,
+        max_lengths={"lead_agency": 50, "inquiry_status": 20},
     ),
     "fact_social_media_signal": Table(
-        {**_EVENT, "platform": "string", "threat_level": "string", "post_engagement_count": "int"}
+        {**_EVENT, "platform": "string", "threat_level": "string", "post_engagement_count": "int"},
+        parents=_EVENT_PARENTS,
+        max_lengths={"platform": 20, "threat_level": 10},
     ),
     "fact_audit": Table(
-        {"audit_id": "bigint", "center_id": "bigint", "audit_date_key": "int", "audit_trigger": "string"}
+        {"audit_id": "bigint", "center_id": "bigint", "audit_date_key": "int", "audit_trigger": "string"},
+        parents={"center_id": "dim_center", "audit_date_key": "dim_date"},
+        max_lengths={"audit_trigger": 30},
     ),
     "fact_audit_finding": Table(
         {
@@ -357,7 +405,10 @@ FACTS = {
             "finding_no": "int",
             "finding_type": "string",
             "severity": "string",
-        }
+        },
+        required=("audit_finding_id",),
+        parents={"audit_id": "fact_audit"},
+        max_lengths={"finding_type": 50, "severity": 10},
     ),
     "fact_invigilator_assignment": Table(
         {
@@ -366,7 +417,9 @@ FACTS = {
             "center_id": "bigint",
             "session_id": "bigint",
             "attendance_status": "string",
-        }
+        },
+        parents={"invigilator_id": "dim_invigilator", "center_id": "dim_center", "session_id": "dim_session"},
+        max_lengths={"attendance_status": 10},
     ),
 }
 

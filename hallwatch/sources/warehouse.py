@@ -45,7 +45,7 @@ class Warehouse:
         return self._spark.read.parquet(f"{self._folder}/validation_report")
 
     def write_validation_report(self, report: DataFrame) -> None:
-        report.write.parquet(f"{self._folder}/validation_report")
+        report.coalesce(1).write.parquet(f"{self._folder}/validation_report")
 
     def write_dimension(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self._folder}/{name}")

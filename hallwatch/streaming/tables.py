@@ -127,9 +127,12 @@ class VersionedTable:
         """Merge one micro-batch. Older versions, re-sent rows and a replayed batch change nothing."""
 
         def write(save: Save) -> None:
-            changes = save("rows", self._changes(batch))
             if self._contributions:
+                changes = save("rows", self._changes(batch))
                 save("totals", add_up(self._contributions(changes), self._group))
+            else:
+                # With nothing to withdraw, the stored rows need no reading: an older version loses in the merge.
+                save("rows", self._newest(batch.withColumn("sign", F.expr("1L"))))
 
         self._output.commit(batch_id, write)
 
@@ -137,9 +140,14 @@ class VersionedTable:
         return latest_per_key(changes.where("sign > 0"), self._key, [self._version])
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        """Compare the batch with the stored versions of its keys. Other stored rows are scanned but not rewritten."""
+        """Compare the batch with the stored versions of its keys.
+
+        Ids rise over time, so the range of the batch's ids lets the scan skip older files by their statistics.
+        """
         stored = self._output.changes("rows").where("sign > 0").drop("sign")
-        touched = stored.join(batch.select(*self._key).distinct(), self._key, "left_semi")
+        lowest, highest = batch.agg(F.min(self._key[0]), F.max(self._key[0])).first()
+        nearby = stored.where(F.col(self._key[0]).between(lowest, highest))
+        touched = nearby.join(batch.select(*self._key).distinct(), self._key, "left_semi")
         columns = ", ".join(f"`{column}`" for column in stored.columns)
         version = f"`{self._version}`"
         return (

@@ -77,7 +77,8 @@ def shapley_values(trees, row):
             odds = [0, 1] if row[tree.feature[node]] > tree.threshold[node] else [1, 0]
         else:
             odds = [tree.cover[half].sum() / tree.cover[leaves].sum() for half in halves]
-        return sum(odds[side] * expected(tree, known, 2 * node + 1 + side, halves[side]) for side in (0, 1) if odds[side])
+        sides = np.flatnonzero(odds)
+        return sum(odds[side] * expected(tree, known, 2 * node + 1 + side, halves[side]) for side in sides)
 
     count = len(row)
     subsets = [frozenset(known) for size in range(count + 1) for known in combinations(range(count), size)]

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
+            # Tests run thousands of tiny stages, for which compiling takes longer than computing.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with summer time and an odd offset shows any result that depends on the zone.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hallwatch.operators.cells import Cells, coordinates
+from hallwatch.operators.cells import Cells, coordinates, group_cell
 from hallwatch.operators.components import connected_components
 from hallwatch.operators.dbscan import density_clusters
 from hallwatch.operators.isolation_forest import isolation_scores
@@ -29,7 +29,7 @@ def lumpy_cloud(size=900):
 
 def test_cells_are_bounded_and_lose_no_point(spark):
     rows, columns = points(spark, np.random.default_rng(3).lognormal(0, 3, (5000, 2)))
-    cells = Cells.split(rows.select("id", coordinates(columns), F.lit("0").alias("cell")), 2, cell_rows=20)
+    cells = Cells.split(rows.select("id", coordinates(columns), group_cell()), 2, cell_rows=20)
     sizes = frame(cells.points.groupBy("cell").count())["count"]
     assert cells.depth > 1
     assert (sizes.sum(), sizes.max() <= 20) == (5000, True)
@@ -37,7 +37,7 @@ def test_cells_are_bounded_and_lose_no_point(spark):
 
 def test_a_point_visits_few_of_the_cells(spark):
     rows, columns = points(spark, np.random.default_rng(4).random((4000, 2)))
-    cells = Cells.split(rows.select("id", coordinates(columns), F.lit("0").alias("cell")), 2, cell_rows=100)
+    cells = Cells.split(rows.select("id", coordinates(columns), group_cell()), 2, cell_rows=100)
     assert cells.visits(cells.points.withColumn("radius", F.lit(0.02)), cells.points).count() < 4000
 
 

@@ -44,13 +44,14 @@ def test_confidence_follows_the_votes(spark):
 
 
 def test_tiers_hold_their_upper_edge(spark):
-    tiers = applied(spark, lambda value: tier(value, (-1, 2, 5, 100), "lmh"), "int", [-1, 0, 2, 3, 5, 6, 100, 101, None])
+    values = [-1, 0, 2, 3, 5, 6, 100, 101, None]
+    tiers = applied(spark, lambda value: tier(value, (-1, 2, 5, 100), "lmh"), "int", values)
     assert tiers == [None, "l", "l", "m", "m", "h", "h", None, None]
 
 
 def test_date_keys_convert_both_ways(spark):
     days, keys = [date(2026, 5, 3), date(2024, 2, 29), date(1, 1, 1), None], [20260503, 20240229, 10101, None]
-    assert applied(spark, to_date_key, "date", days) == keys
+    assert applied(spark, lambda _: to_date_key("value"), "date", days) == keys
     assert applied(spark, lambda _: from_date_key("value"), "int", keys) == days
 
 
@@ -80,7 +81,7 @@ def test_a_constant_has_its_own_value_as_mean_and_no_deviation(spark):
 
 @pytest.mark.parametrize(
     ("statistic", "dof", "p_value"),
-    [(5.4, 1, 0.020137), (44.39, 54, 0.8214), (0.0, 3, 1.0), (1000.0, 2, math.exp(-500)), (1400.0, 2, 0.0), (1e12, 1, 0.0)],
+    [(5.4, 1, 0.020137), (44.39, 54, 0.8214), (0, 3, 1), (1000, 2, math.exp(-500)), (1400, 2, 0), (1e12, 1, 0)],
 )
 def test_chi_square_tail(spark, statistic, dof, p_value):
     assert evaluated(spark, chi_square_tail(F.lit(statistic), F.lit(dof))) == pytest.approx(p_value, rel=2e-4, abs=0)
@@ -89,7 +90,8 @@ def test_chi_square_tail(spark, statistic, dof, p_value):
 @pytest.mark.parametrize(("statistic", "within"), [(13.0, 6), (444.6, 18731), (0.0, 5), (3.0, 10**9)])
 def test_f_tail_equals_its_closed_form_for_three_groups(spark, statistic, within):
     expected = math.exp(-within / 2 * math.log1p(2 * statistic / within))
-    assert evaluated(spark, f_tail(F.lit(statistic), F.lit(2), F.lit(within))) == pytest.approx(expected, abs=0, rel=1e-6)
+    found = evaluated(spark, f_tail(F.lit(statistic), F.lit(2), F.lit(within)))
+    assert found == pytest.approx(expected, abs=0, rel=1e-6)
 
 
 def test_correlation_is_null_if_a_column_is_constant_among_complete_rows(spark):

@@ -20,11 +20,13 @@ from hallwatch.plans import dimensions_sql, distributions_sql, facts_sql, infere
 from hallwatch.plans.blend import FINAL, MODEL, STATISTICAL, top_k_recovery
 from hallwatch.plans.risk import COMPOSITE, CORRECTED_POLICY
 from hallwatch.plans.star import open_star
+from hallwatch.plans.validation import validate_warehouse_constraints
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts
 from hallwatch.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, frame, run_sql, stop_before_commit, tuples
 
+AT = datetime(2026, 8, 1)
 STAGES = ("warehouse", "statistics", "risk_history", "models", "final_risk", "audit_queue")
 
 
@@ -34,10 +36,10 @@ def audit(spark, sample_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("audit"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_before_commit(patch, lambda root, name: root.endswith("final_risk"))
-        audit_queue(spark, sample_dir, output)
+        audit_queue(spark, sample_dir, output, AT)
     workspace = Workspace(spark, output)
     finished_first = {stage: workspace.store(stage).committed() for stage in STAGES}
-    queue = frame(audit_queue(spark, sample_dir, output), "priority")
+    queue = frame(audit_queue(spark, sample_dir, output, AT), "priority")
     return SimpleNamespace(output=output, workspace=workspace, finished_first=finished_first, queue=queue)
 
 
@@ -64,7 +66,7 @@ def test_final_scores_are_the_same_from_the_warehouse_and_from_the_extracts(spar
     index = f"SELECT center_id, is_anomalous, {COMPOSITE} AS {STATISTICAL} FROM ({risk_sql.RISK_SCORES})"
     assert_matches_sql(direct, sample_dir, index)
 
-    final, models = frame(direct, "center_id"), frame(ml_suite(spark, sample_dir, audit.output), "center_id")
+    final, models = frame(direct, "center_id"), frame(ml_suite(spark, sample_dir, audit.output, AT), "center_id")
     assert final[MODEL].dropna().to_dict() == pytest.approx((100 * models["risk_probability"]).to_dict(), abs=0.05)
     unscored = final.drop(models.index)
     assert unscored[[FINAL, "segment_label", "top_factor_1"]].isna().all(axis=None)
@@ -99,10 +101,10 @@ def test_the_findings_equal_the_single_statistics(spark, sample_dir, audit):
         return result.set_index(list(index)) if index else result
 
     findings = dict(statistics_report(spark, sample_dir).collect())
-    assert findings == pytest.approx(dict(statistics_report(spark, sample_dir, audit.output).collect()))
+    assert findings == pytest.approx(dict(statistics_report(spark, sample_dir, audit.output, AT).collect()))
 
     state_means = sql(distributions_sql.STATE_SUMMARY)["score_mean"]
-    rules = sql(inference_sql.OUTLIER_RULE_METRICS, "rule")
+    rules = sql(inference_sql.OUTLIER_RULE_METRICS, "rule")[["flagged", "precision", "recall"]]
     tests = sql(inference_sql.CHI_SQUARE_STATISTICS, "variable")["statistic"]
     r = sql(inference_sql.INFRASTRUCTURE_CORRELATIONS, "variable_a", "variable_b")["correlation"]["complaint_count"]
     widths = sql(f"SELECT ci_width FROM ({inference_sql.PASS_RATE_INTERVALS}) WHERE small_sample")["ci_width"]
@@ -112,7 +114,7 @@ def test_the_findings_equal_the_single_statistics(spark, sample_dir, audit):
             **sql(distributions_sql.SCORE_SUMMARY).drop(columns="n").iloc[0],
             "state_mean_min": state_means.min(),
             "state_mean_max": state_means.max(),
-            **{f"{rule}_{name}": rules.at[rule, name] for rule in rules.index for name in ("flagged", "precision", "recall")},
+            **{f"{rule}_{name}": rules.at[rule, name] for rule in rules.index for name in rules.columns},
             "category_chi2": tests["complaint_category"],
             "label_chi2": tests["is_anomalous"],
             "anova_f": sql(inference_sql.CAMERA_TIER_STATISTIC).at[0, "f_statistic"],
@@ -152,6 +154,25 @@ def test_a_load_replaces_the_warehouse_whole_or_not_at_all(spark, awkward_dir, m
     assert_matches_sql(row_counts(Warehouse.current(spark, root)), nothing, warehouse_sql.ROW_COUNTS)
 
 
+def test_warehouse_constraints_find_what_a_database_would_refuse(spark, awkward_dir):
+    assert tuples(validate_warehouse_constraints(spark, awkward_dir).where("violations > 0")) == [
+        ("dim_candidate", "foreign_key", "category_id", 1),
+        ("dim_candidate", "foreign_key", "pwbd_status_id", 1),
+        ("dim_candidate_category", "required", "category_code", 2),
+        ("dim_center", "max_length", "center_name", 1),
+        ("fact_audit", "foreign_key", "center_id", 1),
+        ("fact_audit_finding", "required", "audit_finding_id", 1),
+        ("fact_audit_finding", "unique", "audit_finding_id", 1),
+        ("fact_complaint", "foreign_key", "center_id", 1),
+        ("fact_exam_performance", "foreign_key", "candidate_id", 1),
+        ("fact_exam_performance", "foreign_key", "center_id", 1),
+        ("fact_exam_performance", "foreign_key", "session_id", 1),
+        ("fact_incident", "foreign_key", "center_id", 1),
+        ("fact_invigilator_assignment", "foreign_key", "center_id", 1),
+        ("fact_invigilator_assignment", "foreign_key", "session_id", 1),
+    ]
+
+
 def test_a_stopped_append_resumes_with_the_unfinished_session(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_commit(patch, lambda root, name: name == "3")
@@ -192,5 +213,5 @@ def test_the_command_line_runs_and_saves_a_report(spark, awkward_dir, tmp_path,
 
 
 def test_the_command_line_resumes_a_dated_job(spark, sample_dir, audit, capsys):
-    main(["--rows", "1", "audit", sample_dir, audit.output, "--at", "2026-08-01"])
+    main(["--rows", "1", "audit", sample_dir, audit.output, "--at", AT.isoformat()])
     assert str(audit.queue.at[1, "center_id"]) in capsys.readouterr().out

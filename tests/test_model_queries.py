@@ -90,7 +90,8 @@ def test_classifier_is_judged_on_its_held_out_centers(run, scores):
     area = brute_force.roc_area(held_out["risk_probability"], held_out["is_anomalous"])
     assert area > 0.8
     assert report["roc_auc"].tolist() == pytest.approx([area] * 4)
-    assert report["accuracy"].tolist() == pytest.approx([(held_out["predicted"] == held_out["is_anomalous"]).mean()] * 4)
+    correct = held_out["predicted"] == held_out["is_anomalous"]
+    assert report["accuracy"].tolist() == pytest.approx([correct.mean()] * 4)
     assert saved["reloaded_probability"].tolist() == saved["risk_probability"].tolist()
     assert saved["risk_probability"].equals(scores["risk_probability"])
 
@@ -104,8 +105,8 @@ def test_explanations_add_up_to_the_probability(run, known, scores):
     assert (1 / (1 + np.exp(-log_odds))).tolist() == pytest.approx(scores["risk_probability"].tolist())
     values = parts.pivot(columns="feature_index", values="feature_value")
     assert values.to_numpy() == pytest.approx(known.features.to_numpy())
-    strongest = wide.abs().idxmax(axis=1)
-    assert reasons["top_factor_1"].tolist() == [f"{name} ({wide.at[row, name]:+.3f})" for row, name in strongest.items()]
+    strongest = wide.abs().idxmax(axis=1).items()
+    assert reasons["top_factor_1"].tolist() == [f"{name} ({wide.at[row, name]:+.3f})" for row, name in strongest]
     assert importance["mean_abs_attribution"].to_dict() == pytest.approx(wide.abs().mean().to_dict())
 
 
@@ -131,13 +132,15 @@ def test_weak_labels_are_the_investigations(run, known, sample_dir):
 def test_segment_profiles_follow_from_the_segments(run, known):
     members, profiles = run(segments.center_segments, segments.segment_profiles)
     random = np.random.default_rng(0)
-    assert members["squared_distance"].sum() < 1.05 * min(brute_force.kmeans_cost(known.x, 4, random) for _ in range(10))
+    best_cost = min(brute_force.kmeans_cost(known.x, 4, random) for _ in range(10))
+    assert members["squared_distance"].sum() < 1.05 * best_cost
     means = known.features.groupby(members["kmeans_segment"]).mean()
     assert profiles[list(FEATURES)].to_numpy() == pytest.approx(means.to_numpy(), abs=0.050001)
     assert profiles["n_centers"].sum() == len(known.ids)
     few_cameras = profiles["cctv_camera_count"] < profiles["cctv_camera_count"].median()
     labels = np.where(few_cameras, segments.CONSTRAINED, segments.WELL_RESOURCED)
-    assert profiles["segment_label"].tolist() == list(np.where(profiles["pct_anomalous"] > 50, segments.HIGH_RISK, labels))
+    labels = np.where(profiles["pct_anomalous"] > 50, segments.HIGH_RISK, labels)
+    assert profiles["segment_label"].tolist() == labels.tolist()
 
 
 def test_bending_forecast_covers_the_observed_days_and_thirty_more(run):

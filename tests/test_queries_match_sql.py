@@ -73,6 +73,7 @@ STATED_IN_SQL = {
     inference.anova_camera_tiers: inference_sql.CAMERA_TIER_STATISTIC,
     logistics.expand_seats: logistics_sql.SEATS,
     logistics.assign_invigilators: logistics_sql.DUTY_ROSTER,
+    logistics.invigilator_conflicts: logistics_sql.DOUBLE_DUTIES,
     logistics.room_staffing_coverage: logistics_sql.ROOM_COVERAGE,
     logistics.allocate_seats: logistics_sql.SEATED_CANDIDATES,
     results.publish_candidate_results: results_sql.CANDIDATE_RESULTS,

@@ -68,7 +68,8 @@ def test_no_values_have_no_quantile(spark):
 
 
 def test_split_keeps_class_shares_and_ignores_row_order(spark):
-    rows = spark.range(203).selectExpr("id", "CASE WHEN id < 190 THEN 0 WHEN id < 195 THEN 1 WHEN id = 195 THEN 2 END AS y")
+    label = "CASE WHEN id < 190 THEN 0 WHEN id < 195 THEN 1 WHEN id = 195 THEN 2 END AS y"
+    rows = spark.range(203).selectExpr("id", label)
     split = frame(split_by_class(rows, "id", "y"), "id")
     assert split[split["split"] == "test"].groupby("y").size().to_dict() == {0: 57, 1: 2}
     assert set(split[split["y"].isna()]["split"]) == {"unlabelled"}
@@ -114,7 +115,8 @@ def test_a_z_score_of_exactly_two_is_no_outlier(spark):
 )
 def test_chi_square_counts_empty_cells_and_corrects_two_by_two(spark, counts, statistic, dof):
     pairs = [(row, column) for (row, column), count in np.ndenumerate(counts) for _ in range(count)]
-    test = chi_square_test(cross_tabulate(table(spark, "a int, b int", [*pairs, (None, 0)]), "a", "b"), "a", "b").first()
+    rows = table(spark, "a int, b int", [*pairs, (None, 0)])
+    test = chi_square_test(cross_tabulate(rows, "a", "b"), "a", "b").first()
     assert (test.n, test.statistic, test.dof) == (len(pairs), pytest.approx(statistic), dof)
     assert test.significant is (statistic is not None)
 

@@ -17,7 +17,8 @@ from tests.support import Stopped, stop_before_commit, table, tuples
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     # Deliberately hostile text, made up for the test.
-    texts = ["".join(parts) for parts in product(['"', ",", "\\", "\n", "\r", " ", "\t", "é", "#", "null", ""], repeat=3)]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "é", "#", "null", ""]
+    texts = ["".join(parts) for parts in product(pieces, repeat=3)]
     rows = table(spark, "a string, id bigint, b string", [(text, number, text) for number, text in enumerate(texts)])
     write_csv(rows, str(tmp_path / "texts"))
     found = read_csv(spark, str(tmp_path / "texts"), rows.schema).select("id", "a", "b")
@@ -25,7 +26,9 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_every_type_survives_a_csv_round_trip(spark, tmp_path):
-    schema = "id bigint, at timestamp_ntz, day date, mark decimal(6,2), km double, ok boolean, notes array<struct<a: string>>"
+    schema = """
+        id bigint, at timestamp_ntz, day date, mark decimal(6,2), km double, ok boolean, notes array<struct<a: string>>
+    """
     moment = datetime(2025, 10, 5, 2, 15, 0, 123456)
     rows = [
         (2**63 - 1, moment, date(1999, 12, 31), Decimal("-1.05"), 0.1 + 0.2, True, [('say "x",\n',), None, (None,)]),
@@ -42,7 +45,9 @@ def test_integers_may_be_spelled_as_decimals_and_lines_may_end_in_two_characters
     assert tuples(found) == [(None, "c"), (7, "a"), (9007199254740993, "b")]
 
 
-@pytest.mark.parametrize("text", ["id,day\n7.5,\n", "id,day\nseven,\n", "id,day\n7,May\n", "id,day\n7,,\n", "day,id\n,7\n"])
+@pytest.mark.parametrize(
+    "text", ["id,day\n7.5,\n", "id,day\nseven,\n", "id,day\n7,May\n", "id,day\n7,,\n", "day,id\n,7\n"]
+)
 def test_a_file_that_does_not_fit_fails_the_read(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
     with pytest.raises(Exception, match="no valid integer|FAILED_READ_FILE"):
