@@ -1,23 +1,26 @@
 """Model fits that pass over a table hundreds of times and need only a few sums from each pass.
 
-Rows are packed once into blocks of numpy arrays, so a pass costs no row conversion. In a pass every task sums over
-its blocks, Spark adds up the tasks' sums, and only that total, whose size is fixed by the model, comes back.
+Rows are shuffled once into blocks of numpy arrays, so a pass costs no row conversion. In a pass every task sums over
+its blocks and Spark adds up the tasks' sums. Only sums, whose size is fixed by the model, leave the executors.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.runtime import materialize
+from hallwatch.runtime import materialize, task_count
 
 BLOCK_ROWS = 200_000
+
 _PASSES_PER_SAVE = 30
+_MOST_SUMS_FETCHED = 64
+_PICKLED = "payload binary"
 
 Block = dict[str, np.ndarray]
 Summary = Callable[[Block], np.ndarray]
@@ -35,58 +38,70 @@ def fit_in_passes(
 ) -> Model:
     """Return ``fit(total)``, where ``total(summary)`` is the sum of ``summary(block)`` over all blocks of ``rows``.
 
-    ``pack`` turns about ``block_rows`` of the ``count`` rows into a block. A summary may leave work in its block
-    for later passes, but must not rely on finding it. If there is only one block, the passes run inside the task
-    that packed it, which saves scheduling a job for each. So ``fit`` must return plain Python or numpy data.
+    ``pack`` turns up to about ``block_rows`` of the ``count`` rows into a block. A summary may leave work in its
+    block for later passes, but must not rely on finding it. If there is only one block, the passes run inside the
+    task that packed it, which saves scheduling a job for each. So ``fit`` must return plain Python or numpy data.
     """
-    blocks = math.ceil(count / block_rows)
-    numbered = rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
-    grouped = numbered.repartitionByRange(blocks, "_block").groupBy("_block")
 
-    def pickled(rows_of_block: pd.DataFrame) -> pd.DataFrame:
-        block = pack(rows_of_block.sort_values(key))
-        return pd.DataFrame({"payload": [pickle.dumps(block if blocks > 1 else fit(lambda summary: summary(block)))]})
+    def each_block(blocks: int, use: Callable[[Block], Any]) -> DataFrame:
+        numbered = rows.withColumn("_block", F.expr(f"int(pmod(xxhash64(`{key}`), {blocks}))"))
+        grouped = numbered.repartitionById(blocks, "_block").groupBy("_block")
+        return grouped.applyInPandas(lambda some: _pickled(use(pack(some.sort_values(key)))), _PICKLED)
 
-    packed = grouped.applyInPandas(pickled, "payload binary")
-    if blocks == 1:
-        [fitted] = packed.collect()
+    if count <= block_rows:
+        [fitted] = each_block(1, lambda block: fit(lambda summary: summary(block))).collect()
         return pickle.loads(fitted.payload)
-    table = _BlockTable(packed)
+
+    blocks = max(math.ceil(count / block_rows), task_count(rows.sparkSession, count, math.ceil(block_rows / 8)))
+    table = _BlockTable(each_block(blocks, lambda block: block), blocks)
     try:
         return fit(table.total)
     finally:
         table.release()
 
 
+def _pickled(value: Any) -> pd.DataFrame:
+    return pd.DataFrame({"payload": [pickle.dumps(value)]})
+
+
+def _unpickled(batches: Iterable[pd.DataFrame]) -> Iterator[Any]:
+    return (pickle.loads(payload) for batch in batches for payload in batch["payload"])
+
+
 class _BlockTable:
     """Pickled blocks, stored on shared storage and cached by the executors."""
 
-    def __init__(self, packed: DataFrame):
-        self._passes = 0
+    def __init__(self, packed: DataFrame, count: int):
         self._blocks = materialize(packed).persist()
+        self._count = count
+        self._passes = 0
 
     def total(self, summary: Summary) -> np.ndarray:
-        """One pass. Now and then the blocks are saved with the work that the summary leaves in them."""
-
-        def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
-            return (pickle.loads(payload) for batch in batches for payload in batch["payload"])
-
-        def worked_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for block in blocks(batches):
-                summary(block)
-                yield pd.DataFrame({"payload": [pickle.dumps(block)]})
+        """One pass. The sums of very many tasks are added in two steps."""
+        self._passes += 1
+        if self._passes % _PASSES_PER_SAVE == 0:
+            self._save_work_of(summary)
 
         def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = np.ravel(sum((summary(block) for block in blocks(batches)), 0.0))
-            yield pd.DataFrame({"slot": np.arange(len(sums)), "part": sums})
+            yield _pickled(sum(map(summary, _unpickled(batches))))
 
-        self._passes += 1
-        if self._passes % _PASSES_PER_SAVE == 0:
-            saved = materialize(self._blocks.mapInPandas(worked_on, "payload binary"))
-            self.release()
-            self._blocks = saved.persist()
-        parts = self._blocks.mapInPandas(summed, "slot bigint, part double")
-        return parts.groupBy("slot").agg(F.sum("part").alias("total")).toArrow().sort_by("slot")["total"].to_numpy()
+        sums = self._blocks.mapInPandas(summed, _PICKLED)
+        if self._count > _MOST_SUMS_FETCHED:
+            bundles = sums.withColumn("bundle", F.spark_partition_id() % _MOST_SUMS_FETCHED).groupBy("bundle")
+            sums = bundles.applyInPandas(lambda bundle: _pickled(sum(_unpickled([bundle]))), _PICKLED)
+        return sum(pickle.loads(part.payload) for part in sums.collect())
 
     def release(self) -> None:
         self._blocks.unpersist()
+
+    def _save_work_of(self, summary: Summary) -> None:
+        """Store the blocks anew with what a summary leaves in them, so that later passes need not redo it."""
+
+        def worked_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for block in _unpickled(batches):
+                summary(block)
+                yield _pickled(block)
+
+        saved = materialize(self._blocks.mapInPandas(worked_on, _PICKLED))
+        self.release()
+        self._blocks = saved.persist()

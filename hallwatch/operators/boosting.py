@@ -81,7 +81,7 @@ def fit_classifier(
             "trees_added": np.zeros((), dtype=int),
         }
 
-    grown = fit_in_passes(rows, key, count, pack, partial(_boost, settings, len(columns), step), block_rows)
+    grown = fit_in_passes(rows, key, count, pack, partial(_boost, settings, step), block_rows)
     return Classifier(tuple(columns), tuple(_in_feature_units(Tree.from_record(tree), edges) for tree in grown), prior)
 
 
@@ -98,14 +98,14 @@ def _on_grid(values: np.ndarray, step: float) -> np.ndarray:
     return np.rint(values / step) * step
 
 
-def _boost(settings: BoostingSettings, features: int, step: float, total: Total) -> list[dict]:
+def _boost(settings: BoostingSettings, step: float, total: Total) -> list[dict]:
     """Grow the trees level by level and return their records. Thresholds are bin numbers here."""
     trees: list[Tree] = []
     for _ in range(settings.trees):
         tree = Tree.blank(settings.depth)
         for level in range(settings.depth):
-            histograms = total(partial(_histograms, trees, tree, level, step)).reshape(3, features, 2**level, _BINS)
-            gradient, curvature, weight = _split_level(tree, level, histograms.swapaxes(1, 2), settings)
+            histograms = total(partial(_histograms, trees, tree, level, step))
+            gradient, curvature, weight = _split_level(tree, level, histograms, settings)
         np.divide(-settings.learning_rate * gradient, curvature + settings.l2, out=tree.value, where=curvature > 0)
         tree.cover[:] = weight
         trees.append(tree)
@@ -113,7 +113,7 @@ def _boost(settings: BoostingSettings, features: int, step: float, total: Total)
 
 
 def _histograms(finished: list[Tree], growing: Tree, level: int, step: float, block: Block) -> np.ndarray:
-    """A block's gradient, curvature and weight per feature, node of ``level`` and bin."""
+    """A block's gradient, curvature and weight per node of ``level``, feature and bin."""
     bins = block["bins"]
     for tree in finished[block["trees_added"] :]:
         block["log_odds"] += tree.value.take(tree.descend(bins))
@@ -131,7 +131,7 @@ def _histograms(finished: list[Tree], growing: Tree, level: int, step: float, bl
         slots = first_slot + bins[:, feature]
         for sums, measure in zip(histograms, measures):
             sums[feature] = np.bincount(slots, measure, histograms.shape[2])
-    return histograms
+    return histograms.reshape(3, -1, 2**level, _BINS).swapaxes(1, 2)
 
 
 def _split_level(tree: Tree, level: int, histograms: np.ndarray, settings: BoostingSettings) -> np.ndarray:

@@ -31,7 +31,7 @@ DISTANCE_DECIMALS = 12
 _CUTS_PER_LEVEL = 9
 _MOST_PIECES = 128
 _SAMPLE_PER_PIECE = 48
-_MATRIX_ROWS = 128
+_MATRIX_ROWS = 64
 _OUTPUT_ROWS = 10_000
 
 
@@ -70,16 +70,16 @@ Kernel = Callable[[Points, Points], Iterator[tuple[np.ndarray, ...]]]
 
 
 def squared_distances(visitors: Points, residents: Points) -> Iterator[tuple[Points, np.ndarray, float]]:
-    """For a few visitors at a time: their squared distances to all residents, and the largest possible error."""
-    lengths = np.einsum("ij,ij->i", residents.x, residents.x)
-    doubled = -2.0 * residents.x.T
+    """For a few visitors at a time: their squared distances to all residents, and the largest possible error.
+
+    ``|v|² - 2 v·r + |r|²`` is a single matrix product, cut small enough to stay in the processor's cache.
+    """
+    visitor_lengths, resident_lengths = (visitors.x**2).sum(axis=1), (residents.x**2).sum(axis=1)
+    left = np.column_stack([visitor_lengths, visitors.x, np.ones(len(visitors))])
+    right = np.vstack([np.ones(len(residents)), -2 * residents.x.T, resident_lengths])
     for start in range(0, len(visitors), _MATRIX_ROWS):
-        some = visitors[start : start + _MATRIX_ROWS]
-        own_lengths = np.einsum("ij,ij->i", some.x, some.x)
-        squared = some.x @ doubled
-        squared += lengths
-        squared += own_lengths[:, None]
-        yield some, squared, 1e-11 * (1.0 + lengths.max() + own_lengths.max())
+        some = slice(start, start + _MATRIX_ROWS)
+        yield visitors[some], left[some] @ right, 1e-11 * (1 + visitor_lengths[some].max() + resident_lengths.max())
 
 
 def exact_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -86,7 +86,7 @@ def _settle(starts: np.ndarray, total: Total) -> tuple[np.ndarray, np.ndarray]:
     moving = np.arange(len(starts))
     for _ in range(_MOST_PASSES):
         centroids[moving] = means[moving]
-        sums = total(partial(_member_sums, centroids[moving])).reshape(len(moving), starts.shape[1], -1)
+        sums = total(partial(_member_sums, centroids[moving]))
         weight, cost, coordinates = sums[:, :, :1], sums[:, :, 1], sums[:, :, 2:]
         means[moving] = np.divide(coordinates, weight, out=centroids[moving], where=weight > 0)
         movement = ((means[moving] - centroids[moving]) ** 2).sum(axis=2)

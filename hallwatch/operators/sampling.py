@@ -8,9 +8,10 @@ from hallwatch.operators.ranking import number_rows
 SEED = 42
 
 
-def lottery(*key: str, seed: int = SEED) -> Column:
-    """A number from 0 up to 1 that is uniform over keys and fixed for each."""
-    return F.expr(f"shiftrightunsigned(xxhash64({seed}, {', '.join(f'`{part}`' for part in key)}), 11) / {2**53}D")
+def lottery(*key: str, seed: int = SEED, purpose: str = "") -> Column:
+    """A number from 0 up to 1 that is uniform over keys and fixed for each. Each ``purpose`` draws independently."""
+    columns = ", ".join(f"`{part}`" for part in key)
+    return F.expr(f"shiftrightunsigned(xxhash64({seed}, '{purpose}', {columns}), 11) / {2**53}D")
 
 
 def generous_share(size: int, count: int) -> float:
@@ -23,8 +24,8 @@ def draw_rows(rows: DataFrame, key: str, size: int, count: int, seed: int = SEED
 
     High lots are dropped first. Otherwise every task would send ``size`` rows to the one that picks the lowest.
     """
-    contenders = rows.withColumn("_lot", lottery(key, seed=seed)).where(F.col("_lot") < generous_share(size, count))
-    return contenders.orderBy("_lot", key).limit(size).drop("_lot")
+    drawn = rows.withColumn("_lot", lottery(key, seed=seed, purpose="sample"))
+    return drawn.where(F.col("_lot") < generous_share(size, count)).orderBy("_lot", key).limit(size).drop("_lot")
 
 
 def split_by_class(rows: DataFrame, key: str, label: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
@@ -32,7 +33,7 @@ def split_by_class(rows: DataFrame, key: str, label: str, test_share: float = 0.
 
     Rows without a label are ``unlabelled``.
     """
-    shuffled = number_rows(rows, [lottery(key, seed=seed), key], by=[label])
+    shuffled = number_rows(rows, [lottery(key, seed=seed, purpose="split"), key], by=[label])
     held_out = f"position < round(group_size * {test_share})"
     split = F.expr(f"CASE WHEN `{label}` IS NULL THEN 'unlabelled' WHEN {held_out} THEN 'test' ELSE 'train' END")
     return shuffled.withColumn("split", split).drop("position", "group_size")

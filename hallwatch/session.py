@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of ids compress so well that a megabyte of shuffle data is already worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing instead of sorting where every partition has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The identity-check monitor remembers every attempt, which is more than fits on an executor's heap.

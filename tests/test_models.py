@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from hallwatch.operators.blocks import fit_in_passes
 from hallwatch.operators.boosting import BoostingSettings, fit_classifier
 from hallwatch.operators.changepoints import changepoint_forecast
 from hallwatch.operators.explanations import base_value, feature_importance, shapley_values, with_top_factors
@@ -34,6 +35,16 @@ def model(noisy_problem):
     return fit_classifier(rows.where("id < 2000"), "id", columns, "label")
 
 
+def test_a_pass_over_very_many_blocks_sees_every_row_once(spark):
+    def pack(some):
+        return {"id": some["id"].to_numpy()}
+
+    def fit(total):
+        return total(lambda block: np.array([1, len(block["id"]), block["id"].sum()]))
+
+    assert fit_in_passes(spark.range(2100), "id", 2100, pack, fit, block_rows=30).tolist() == [70, 2100, 1050 * 2099]
+
+
 def test_classifier_ranks_held_out_rows_well(noisy_problem, model):
     rows, _, _, label = noisy_problem
     scores = frame(rows.select("id", model.probability().alias("p")), "id")["p"]

@@ -15,7 +15,7 @@ from hallwatch.operators.outliers import iqr_outliers, zscore_outliers
 from hallwatch.operators.quality import check_parents, check_required, check_unique, check_values
 from hallwatch.operators.quantiles import exact_quantiles
 from hallwatch.operators.ranking import number_rows, percent_rank, with_standings
-from hallwatch.operators.sampling import split_by_class
+from hallwatch.operators.sampling import draw_rows, split_by_class
 from hallwatch.operators.scaling import Scaler
 from hallwatch.plans.blend import FINAL, blend_scores
 from hallwatch.plans.results import with_results, with_subject_total
@@ -77,6 +77,11 @@ def test_split_keeps_class_shares_and_ignores_row_order(spark):
     assert frame(split_by_class(rows.repartition(5), "id", "y"), "id").equals(split)
 
 
+def test_a_sample_of_the_training_rows_is_independent_of_the_split(spark):
+    training = split_by_class(spark.range(10_000).withColumn("y", F.lit(True)), "id", "y").where("split = 'train'")
+    assert draw_rows(training, "id", size=100, count=7000).count() == 100
+
+
 def test_scaler_uses_the_population_deviation_and_zeroes_a_constant(spark):
     rows, columns = points(spark, [[1, 0.1], [2, 0.1], [3, 0.1]])
     scaled = frame(Scaler.fit(rows, columns).transform(rows), "id")
