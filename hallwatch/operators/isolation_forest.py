@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.operators.sampling import SEED, draw_rows, generous_share, lottery
+from hallwatch.operators.sampling import SEED, generous_share, lottery
 from hallwatch.operators.trees import TREE_SCHEMA, Tree, feature_matrix, sum_of_trees
 from hallwatch.runtime import parallelism, task_count
 
@@ -53,13 +53,18 @@ def isolation_scores(
 def _grow_forest(
     rows: DataFrame, key: str, columns: list[str], trees: int, sample_size: int, seed: int, count: int
 ) -> list[Tree]:
-    """Draw one pool of rows in a single pass, let each tree draw its sample from it, and grow the trees in parallel."""
-    pool_size = min(count, trees * sample_size)
+    """Draw the samples of all trees in one pass, and grow the trees in parallel.
+
+    A band of trees shares one lottery, in which each tree owns a stretch of the lots. So a row is looked at once per
+    band and not once per tree, and a large table needs only one band.
+    """
+    stretch = generous_share(sample_size, count)
+    band = min(max(int(1 / stretch), 1), trees)
     drawn = (
-        draw_rows(rows.select(key, *columns), key, pool_size, count, seed)
-        .withColumn("_tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("_lot", lottery("_tree", key, seed=seed))
-        .where(F.col("_lot") < generous_share(sample_size, pool_size))
+        rows.select(key, *columns, F.expr(f"explode(sequence(0, {trees - 1}, {band})) AS _first_tree"))
+        .withColumn("_lot", lottery("_first_tree", key, seed=seed, purpose="forest"))
+        .withColumn("_tree", F.expr(f"_first_tree + floor(_lot / {stretch!r}D)"))
+        .where(f"_tree < least(_first_tree + {band}, {trees})")
     )
 
     def grow(offered: pd.DataFrame) -> pd.DataFrame:

@@ -59,6 +59,12 @@ def _nearest(k: int, residents: Points, visitors: Points) -> Iterator[tuple[np.n
         yield some.id[rows[best]], residents.id[columns[best]], distances[best]
 
 
+def first_copies(points: DataFrame, count: int) -> DataFrame:
+    """The ``count`` lowest ids among equal points, numbered by ``copy``. Spark applies the limit before the shuffle."""
+    copy = F.row_number().over(Window.partitionBy("x").orderBy("id"))
+    return points.withColumn("copy", copy).where(F.col("copy") <= count)
+
+
 def outlier_factors(
     rows: DataFrame, key: str, columns: Sequence[str], k: int = 15, reach: float = 1.0, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
@@ -68,8 +74,7 @@ def outlier_factors(
     those enter the search, however many copies there are.
     """
     points = rows.select(F.col(key).cast("bigint").alias("id"), coordinates(columns))
-    copy = F.row_number().over(Window.partitionBy("x").orderBy("id"))
-    searched = points.withColumns({"copy": copy, "cell": group_cell()}).where(F.col("copy") <= k + 1)
+    searched = first_copies(points, k + 1).withColumn("cell", group_cell())
     cells = Cells.split(searched, len(columns), max(cell_rows, 2 * (k + 1)))
     pairs = materialize(nearest_neighbors(cells, k, reach))
 

@@ -8,7 +8,7 @@ renamed, overwritten or deleted, so this also holds on object stores. A store ha
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,25 +32,27 @@ class BatchStore:
         self._root = Folder(spark, root)
         self._markers = Folder(spark, f"{root}/_committed")
 
-    def committed(self) -> dict[str, str]:
-        """The folder of every complete batch by name, oldest first."""
-        folders: dict[str, str] = {}
-        for marker in self._markers.names():
+    def newest_first(self) -> Iterator[tuple[str, str]]:
+        """The name and folder of each complete batch, starting with the one completed last."""
+        for marker in self._markers.names_descending():
             _, name, attempt = marker.split("~")
-            folders.setdefault(name, self._folder(name, attempt))
-        return folders
+            yield name, self._folder(name, attempt)
+
+    def committed(self) -> dict[str, str]:
+        """The folder of every complete batch by name."""
+        return dict(self.newest_first())
 
     def latest(self) -> str:
         """The folder of the batch that was completed last."""
-        folders = list(self.committed().values())
-        if not folders:
-            raise FileNotFoundError(f"No complete batch in {self._root.location}")
-        return folders[-1]
+        for _, folder in self.newest_first():
+            return folder
+        raise FileNotFoundError(f"No complete batch in {self.root}")
 
     def commit(self, name: str, attempt: str) -> None:
         """Make a fully written batch visible."""
         self._root.make_child(f"{attempt}/batch={name}")
-        self._markers.touch(f"{len(self._markers.names()):010d}~{name}~{attempt}")
+        number = int(next(self._markers.names_descending(), "0").partition("~")[0]) + 1
+        self._markers.touch(f"{number:010d}~{name}~{attempt}")
 
     def write_once(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new folder and commit it, unless the batch is complete. Returns its folder."""

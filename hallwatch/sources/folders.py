@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark reads from: local disk, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,11 +22,10 @@ class Folder:
         """Whether a file or folder of this name lies in the folder."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names_descending(self) -> Iterator[str]:
+        """The names of the folder's entries, last in order first. Each is fetched from the JVM only when needed."""
+        entries = self._files.globStatus(self._child("*")) or []
+        return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
 
     def touch(self, name: str) -> None:
         """Create an empty file. It is an error if the file exists."""

@@ -43,9 +43,12 @@ class StreamOutput:
 
     def changes(self, part: str) -> DataFrame:
         """A table's last snapshot and all changes since, not yet merged."""
-        folders: list[str] = []
-        for name, folder in self._store.committed().items():
-            folders = [f"{folder}/{part}{_SNAPSHOT}"] if name.endswith(_SNAPSHOT) else [*folders, f"{folder}/{part}"]
+        folders = []
+        for name, folder in self._store.newest_first():
+            if name.endswith(_SNAPSHOT):
+                folders.append(f"{folder}/{part}{_SNAPSHOT}")
+                break
+            folders.append(f"{folder}/{part}")
         return read_folders(self._store.spark, folders, self._parts[part].schema)
 
     def read(self, part: str) -> DataFrame:
@@ -54,7 +57,8 @@ class StreamOutput:
 
     def commit(self, batch_id: int, write: Callable[[Save], object]) -> bool:
         """Store a micro-batch, or return false if it is stored. ``write`` gets a function to save a table's changes."""
-        if any(name.removesuffix(_SNAPSHOT) == str(batch_id) for name in self._store.committed()):
+        newest = next((int(name.removesuffix(_SNAPSHOT)) for name, _ in self._store.newest_first()), -1)
+        if batch_id <= newest:
             return False
         is_snapshot = (batch_id + 1) % self._batches_per_snapshot == 0
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hallwatch.operators.joins import attach, with_totals
+from hallwatch.operators.neighbors import first_copies
 from hallwatch.plans import centers, distributions, facts, features, logistics, risk, validation
 from hallwatch.sources.extracts import Extracts
 
@@ -60,6 +61,12 @@ def test_no_forced_broadcast_no_cross_join_and_no_python(spark, awkward_dir, que
     assert not re.search("Broadcast|Cartesian|Python|InPandas|InArrow", plan_of(query(spark, awkward_dir)))
 
 
+def test_copies_of_a_point_are_thinned_before_they_are_shuffled(spark):
+    copies = spark.range(0, 1000, 1, 4).selectExpr("id", "array(double(id % 2)) AS x")
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(first_copies(copies, 3)))
+    assert first_copies(copies, 3).count() == 6
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, awkward_dir):
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(distributions.state_score_summary(spark, awkward_dir)))
     assert "score_id:bigint,candidate_id:bigint,exam_session_id:bigint,total_score:decimal(6,2)" in scans

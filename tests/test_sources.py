@@ -17,7 +17,7 @@ from tests.support import Stopped, stop_before_commit, table, tuples
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     # Deliberately hostile text, made up for the test.
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "é", "#", "null", ""]
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "é", "#", "null", "\0", "﻿", " ", ""]
     texts = ["".join(parts) for parts in product(pieces, repeat=3)]
     rows = table(spark, "a string, id bigint, b string", [(text, number, text) for number, text in enumerate(texts)])
     write_csv(rows, str(tmp_path / "texts"))
