@@ -1,8 +1,8 @@
 """Class-weighted gradient-boosted trees with second-order steps on log loss (Chen and Guestrin, 2016).
 
-MLlib's boosting takes first-order steps, and which of two equally good splits it picks depends on the order in
-which tasks finish. Here each tree level is one pass that sums gradients per node, feature and bin. Gradients lie
-on a grid on which sums are exact, so the same rows give the same model on any cluster.
+MLlib's boosting takes first-order steps without a penalty on leaves, which gives quite different probabilities. Here
+each tree level is one pass that sums gradients per node, feature and bin. Gradients lie on a grid on which sums are
+exact, so the model does not depend on how rows are partitioned or on the order in which tasks finish.
 """
 
 import math

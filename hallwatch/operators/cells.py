@@ -9,6 +9,7 @@ A cell is named by its path, such as ``group/517/730``: its group, then one step
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -114,34 +115,43 @@ class Cells:
             depth += 1
         return cls(points, dimensions, depth, tasks)
 
-    def visits(self, visitors: DataFrame, residents: DataFrame, outranked_in: str | None = None) -> DataFrame:
-        """Repeat each visitor for every other cell of its group that may have residents within its ``radius``.
+    def visits(self, visitors: DataFrame) -> DataFrame:
+        """Repeat each visitor for every other cell of its group that may have points within its ``radius``."""
+        return self._descend(visitors, self._boxes_of_all_points, "true")
 
-        The search goes down level by level, so a visitor never meets the cells of a far region. With
-        ``outranked_in``, it also skips cells where no resident has a higher value than the visitor in that column.
-        """
-        # Plain columns keep the generated code of the box test small enough for the JVM to compile.
-        axes = [f"_x{axis}" for axis in range(self.dimensions)]
-        unpacked = {name: F.expr(f"coalesce(x[{axis}], 0D)") for axis, name in enumerate(axes)}
-        summaries = [f"{end}({axis}) AS {end}{axis}" for axis in axes for end in ("min", "max")]
-        gaps = " + ".join(f"pow(greatest(min{axis} - {axis}, {axis} - max{axis}, 0D), 2)" for axis in axes)
-        in_reach = f"sqrt({gaps}) <= radius * (1 + 1e-12) + 1e-9"
-        if outranked_in:
-            summaries.append(f"max(`{outranked_in}`) AS best")
-            in_reach = f"best > `{outranked_in}` AND {in_reach}"
-        boxes = materialize(
-            residents.withColumns(unpacked)
+    def upward_visits(self, points: DataFrame, rank: str) -> DataFrame:
+        """The same among some of the points, each of which visits only cells in which one has a higher ``rank``."""
+        return self._descend(points, self._boxes(points, f"max(`{rank}`) AS highest"), f"highest > `{rank}`")
+
+    @cached_property
+    def _axes(self) -> dict[str, Column]:
+        """The coordinates as plain columns, which keep the code of the box test small enough for the JVM to compile."""
+        return {f"_x{axis}": F.expr(f"coalesce(x[{axis}], 0D)") for axis in range(self.dimensions)}
+
+    @cached_property
+    def _boxes_of_all_points(self) -> DataFrame:
+        return self._boxes(self.points)
+
+    def _boxes(self, points: DataFrame, *summaries: str) -> DataFrame:
+        """The bounding box of every cell and of every region above it."""
+        corners = [f"{end}({axis}) AS {end}{axis}" for axis in self._axes for end in ("min", "max")]
+        return materialize(
+            points.withColumns(self._axes)
             .withColumn("level", F.explode(F.lit(list(range(1, self.depth + 1)))))
             .groupBy("level", ancestor("level - 1").alias("parent"), ancestor("level").alias("child"))
-            .agg(*map(F.expr, summaries))
-        )
-        travelling = visitors.repartition(self.tasks, "id").withColumns(
-            {**unpacked, "home": F.col("cell"), "cell": ancestor("0")}
+            .agg(*map(F.expr, [*corners, *summaries]))
         )
+
+    def _descend(self, visitors: DataFrame, boxes: DataFrame, wanted: str) -> DataFrame:
+        """Go down level by level, so that a visitor never meets the cells of a far region."""
+        gaps = " + ".join(f"pow(greatest(min{axis} - {axis}, {axis} - max{axis}, 0D), 2)" for axis in self._axes)
+        enters = F.expr(f"cell = parent AND {wanted} AND sqrt({gaps}) <= radius * (1 + 1e-12) + 1e-9")
+        start = {**self._axes, "home": F.col("cell"), "cell": ancestor("0")}
+        travelling = visitors.repartition(self.tasks, "id").withColumns(start)
         for level in range(1, self.depth + 1):
-            reached = travelling.join(boxes.where(f"level = {level}"), F.expr(f"cell = parent AND {in_reach}"))
+            reached = travelling.join(boxes.where(f"level = {level}"), enters)
             travelling = reached.withColumn("cell", F.col("child")).select(*travelling.columns)
-        return travelling.where("cell <> home").drop("home", *axes)
+        return travelling.where("cell <> home").drop("home", *self._axes)
 
 
 def _cut(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataFrame:

@@ -69,7 +69,7 @@ def _cluster_large_groups(
     cores = materialize(_link_cores(cells, marked.where("is_core"), eps, cell_rows))
 
     others = marked.where("NOT is_core").withColumn("radius", F.lit(eps))
-    visits = others.unionByName(cells.visits(others, cores))
+    visits = others.unionByName(cells.visits(others))
     offers = map_cells(cores, partial(_lowest_near_tag, eps), "id bigint, tag bigint", cells.tasks, visits)
     borders = others.drop("tag", "radius").join(offers.groupBy("id").agg(F.min("tag").alias("tag")), "id")
     clustered = cores.unionByName(borders).selectExpr("origin", "x", "is_core", "tag AS cluster_id")
@@ -83,7 +83,7 @@ def _mark_cores(cells: Cells, eps: float, min_samples: int) -> DataFrame:
         cells.points.join(map_cells(cells.points, count, "id bigint, at_home bigint", cells.tasks), "id")
     )
     lonely = counted.where(F.col("at_home") < min_samples).withColumn("radius", F.lit(eps))
-    visited = map_cells(counted, count, "id bigint, away bigint", cells.tasks, cells.visits(lonely, counted))
+    visited = map_cells(counted, count, "id bigint, away bigint", cells.tasks, cells.visits(lonely))
     return (
         counted.join(visited.groupBy("id").agg(F.sum("away").alias("away")), "id", "left")
         .withColumn("is_core", F.expr(f"at_home + coalesce(away, 0) >= {min_samples}"))
@@ -110,7 +110,7 @@ def _link_cores(cells: Cells, cores: DataFrame, eps: float, cell_rows: int) -> D
     ranked = with_totals(cores, ["tag"], size=F.count("*")).withColumns(
         {"precedence": F.struct("size", "tag"), "radius": F.lit(eps)}
     )
-    visits = cells.visits(ranked, ranked, outranked_in="precedence")
+    visits = cells.upward_visits(ranked, "precedence")
     missing = map_cells(cores, partial(_near_tags, eps), _EDGES, cells.tasks, visits)
     return relabel(cores, "tag", connected_components(missing))
 

@@ -38,7 +38,7 @@ def nearest_neighbors(cells: Cells, k: int, reach: float = 1.0) -> DataFrame:
     at_home = materialize(at_home)
     bounds = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
     searching = points.join(bounds, "id", "left").withColumn("tag", F.coalesce("bound", "tag"))
-    visits = cells.visits(searching.withColumn("radius", reach * F.col("tag")), points)
+    visits = cells.visits(searching.withColumn("radius", reach * F.col("tag")))
     found = at_home.union(map_cells(points, search, _PAIRS, cells.tasks, visits))
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor"))
     return found.withColumn("place", place).where(F.col("place") <= k).drop("place")

@@ -38,7 +38,7 @@ def test_cells_are_bounded_and_lose_no_point(spark):
 def test_a_point_visits_few_of_the_cells(spark):
     rows, columns = points(spark, np.random.default_rng(4).random((4000, 2)))
     cells = Cells.split(rows.select("id", coordinates(columns), group_cell()), 2, cell_rows=100)
-    assert cells.visits(cells.points.withColumn("radius", F.lit(0.02)), cells.points).count() < 4000
+    assert cells.visits(cells.points.withColumn("radius", F.lit(0.02))).count() < 4000
 
 
 @pytest.mark.parametrize("cell_rows", [12, 4096])
