@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -65,7 +66,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _summary(documented: object) -> str:
-    return inspect.getdoc(documented).splitlines()[0]
+    return inspect.getdoc(documented).splitlines()[0].replace("``", "")
 
 
 def _job(job: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -145,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one, and print the first rows of its result."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("hallwatch").setLevel(logging.INFO)
     result = options.run(SparkSession.getActiveSession() or build_session(), options)
     (store_table(result, options.save) if options.save else result).show(options.rows, truncate=False)
 

@@ -7,6 +7,7 @@ renamed, overwritten or deleted, so this also holds on object stores. A store ha
     <root>/_committed/<number>~<name>~<attempt>   its marker
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from hallwatch.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 def run_name(at: datetime) -> str:
     """The batch name of the run with this timestamp."""
@@ -53,11 +56,13 @@ class BatchStore:
         self._root.make_child(f"{attempt}/batch={name}")
         number = int(next(self._markers.names_descending(), "0").partition("~")[0]) + 1
         self._markers.touch(f"{number:010d}~{name}~{attempt}")
+        log.info("Stored %s", self._folder(name, attempt))
 
     def write_once(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new folder and commit it, unless the batch is complete. Returns its folder."""
         complete = self.committed()
         if name in complete:
+            log.info("Already stored: %s", complete[name])
             return complete[name]
         attempt = uuid.uuid4().hex
         write(self._folder(name, attempt))
