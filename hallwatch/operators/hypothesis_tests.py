@@ -12,6 +12,7 @@ from hallwatch.operators.joins import one_row, union_all, with_totals
 from hallwatch.runtime import materialize
 
 ALPHA = 0.05
+_LEVELS_PER_BUNDLE = 1000
 
 
 def cross_tabulate(rows: DataFrame, row: str, column: str) -> DataFrame:
@@ -26,12 +27,21 @@ def _margin(cells: DataFrame, variable: str, name: str) -> DataFrame:
 def complete_table(cells: DataFrame, row: str, column: str) -> DataFrame:
     """Add the empty cells to a cross-tabulation, and the count ``expected`` under independence.
 
-    The levels of ``row`` are listed beside each level of ``column``, so ``row`` must be the variable that comes
-    from a short master list.
+    The result has a row for every pair of levels. To build it, the levels of ``row`` are bundled into lists of about
+    a thousand, and each level of ``column`` unpacks every list.
     """
-    row_levels = _margin(cells, row, "row_total").agg(F.collect_list(F.struct(row, "row_total"))).scalar()
+    row_totals = _margin(cells, row, "row_total")
+    bundles = row_totals.count() // _LEVELS_PER_BUNDLE + 1
+    bundled = row_totals.groupBy(F.pmod(F.hash(row), F.lit(bundles)).alias("bundle")).agg(
+        F.collect_list(F.struct(row, "row_total")).alias("levels")
+    )
+    grid = (
+        _margin(cells, column, "column_total")
+        .withColumn("bundle", F.expr(f"explode(sequence(0, {bundles - 1}))"))
+        .join(bundled, "bundle")
+        .select(column, "column_total", F.inline("levels"))
+    )
     grand_total = cells.agg(F.sum("observed")).scalar()
-    grid = _margin(cells, column, "column_total").withColumn("levels", row_levels).select("*", F.inline("levels"))
     return grid.join(cells, [row, column], "left").select(
         row,
         column,

@@ -15,6 +15,7 @@ from hallwatch.runtime import materialize
 def state_leaning(star: Star, scores: DataFrame) -> DataFrame:
     """Correlate ``risk_probability`` with being in each state, and mark the state for which that is strongest."""
     located = materialize(with_center_details(scores.select("center_id", "risk_probability"), star, "state_name"))
+    # This window sees one row per state of the master list.
     strongest_first = Window.orderBy(F.round(F.abs("correlation"), 12).desc_nulls_last(), "group_value")
     return group_correlations(located, ["state_name"], "risk_probability").select(
         F.col("group_value").alias("state_name"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hallwatch.operators.evaluation import classification_report, flag_metrics, roc_auc
 from hallwatch.operators.fairness import flag_independence, group_correlations, proxy_confound
 from hallwatch.operators.histograms import histogram
-from hallwatch.operators.hypothesis_tests import chi_square_test, cross_tabulate, one_way_anova
+from hallwatch.operators.hypothesis_tests import chi_square_test, complete_table, cross_tabulate, one_way_anova
 from hallwatch.operators.joins import attach, with_totals
 from hallwatch.operators.outliers import iqr_outliers, zscore_outliers
 from hallwatch.operators.quality import check_parents, check_required, check_unique, check_values
@@ -126,6 +126,13 @@ def test_chi_square_counts_empty_cells_and_corrects_two_by_two(spark, counts, st
     assert test.significant is (statistic is not None)
 
 
+def test_a_table_with_very_many_levels_is_completed(spark):
+    cells = cross_tabulate(spark.range(2500).selectExpr("id AS a", "id % 2 AS b"), "a", "b")
+    completed = frame(complete_table(cells, "a", "b"), "a", "b")
+    assert completed["observed"].tolist() == [1, 0, 0, 1] * 1250
+    assert set(completed["expected"]) == {0.5}
+
+
 def test_anova(spark):
     groups = {"a": [1, 2, 3], "b": [2, 3, 4], "c": [5, 6, 7], "d": [None], None: [99]}
     rows = table(spark, "team string, value int", [(team, value) for team in groups for value in groups[team]])
