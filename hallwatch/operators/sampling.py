@@ -28,6 +28,12 @@ def draw_rows(rows: DataFrame, key: str, size: int, count: int, seed: int = SEED
     return drawn.where(F.col("_lot") < generous_share(size, count)).orderBy("_lot", key).limit(size).drop("_lot")
 
 
+def fold_by_class(rows: DataFrame, key: str, label: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` from 0, dealing each shuffled class over the folds in turn."""
+    shuffled = number_rows(rows, [lottery(key, seed=seed, purpose="fold"), key], by=[label])
+    return shuffled.withColumn("fold", F.expr(f"int(position % {folds})")).drop("position", "group_size")
+
+
 def split_by_class(rows: DataFrame, key: str, label: str, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Add ``split``: exactly ``test_share`` of each class, halves rounded up, is ``test`` and the rest ``train``.
 

@@ -1,6 +1,7 @@
 """The supervised risk model: training, hold-out evaluation, explanations and reuse."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from hallwatch.operators.boosting import BoostingSettings, Classifier, fit_classifier
 from hallwatch.operators.evaluation import classification_report, roc_auc
 from hallwatch.operators.explanations import base_value, feature_importance, shapley_values, with_top_factors
-from hallwatch.operators.joins import attach_counts
-from hallwatch.operators.sampling import split_by_class
+from hallwatch.operators.joins import attach_counts, union_all
+from hallwatch.operators.sampling import fold_by_class, split_by_class
 from hallwatch.plans.features import FEATURES, LABEL, CenterFeatures, feature_table
 from hallwatch.plans.star import open_star, with_center_details
-from hallwatch.runtime import materialize, scratch_folder
+from hallwatch.runtime import concurrently, materialize, scratch_folder
 from hallwatch.sources.models import ModelBundle
 
 
@@ -86,6 +87,22 @@ def risk_model_weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return RiskModel.train(labelled, "investigated").scores().drop("predicted")
 
 
+def risk_model_out_of_fold_scores(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Score each labelled center with a model that never saw its label.
+
+    Anomalous centers are so few that one hold-out set judges the model on a handful of them; this uses them all. A
+    center labelled normal that still scores high deserves a second look at its label.
+    """
+    labelled = materialize(feature_table(open_star(spark, data_dir)).where(f"{LABEL} IS NOT NULL"))
+    centers = materialize(fold_by_class(labelled, "center_id", LABEL, folds))
+
+    def scores_of(fold: int) -> DataFrame:
+        probability = fit_classifier(centers.where(f"fold <> {fold}"), "center_id", FEATURES, LABEL).probability()
+        return centers.where(f"fold = {fold}").select("center_id", LABEL, "fold", probability.alias("risk_probability"))
+
+    return union_all(concurrently(spark, *(partial(scores_of, fold) for fold in range(folds))))
+
+
 def risk_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per center and feature. A center's attributions and the base value add up to its log-odds."""
     model = _trained_on(spark, data_dir)

@@ -96,6 +96,15 @@ def test_classifier_is_judged_on_its_held_out_centers(run, scores):
     assert saved["risk_probability"].equals(scores["risk_probability"])
 
 
+def test_out_of_fold_scores_cover_each_labelled_center_once(run, scores):
+    [folded] = run(classifier.risk_model_out_of_fold_scores)
+    assert folded.index.equals(scores.index[scores["is_anomalous"].notna()])
+    sizes = pd.crosstab(folded["fold"], folded["is_anomalous"])
+    assert sizes.index.tolist() == [0, 1, 2, 3, 4]
+    assert (sizes.max() - sizes.min()).max() <= 1
+    assert 0.8 < brute_force.roc_area(folded["risk_probability"], folded["is_anomalous"]) < 1
+
+
 def test_explanations_add_up_to_the_probability(run, known, scores):
     parts, reasons, importance = run(
         classifier.risk_attributions, classifier.top_risk_factors, classifier.global_feature_importance
