@@ -46,19 +46,26 @@ def exact_quantiles(
 
 def _values_at(values: DataFrame, count: int, ranks: list[int], sortable: int) -> list[float]:
     """The values at neighboring zero-based ranks."""
-    if not ranks:
-        return []
     if count <= sortable:
         ordered = values.agg(F.sort_array(F.collect_list("value")).alias("ordered"))
         return list(ordered.select(*(F.col("ordered")[rank] for rank in ranks)).first())
     margin = 2 * _SKETCH_ERROR
     bracket = [max(ranks[0] / count - margin, 0.0), min((ranks[-1] + 1) / count + margin, 1.0)]
     low, high = values.approxQuantile("value", bracket, _SKETCH_ERROR)
-    inside = (F.col("value") > low) & (F.col("value") < high)
-    before, between = values.agg(F.count_if(F.col("value") <= low), F.count_if(inside)).first()
-    inner_ranks = [rank - before for rank in ranks if before <= rank < before + between]
-    return [
-        *(low for rank in ranks if rank < before),
-        *_values_at(values.where(inside), between, inner_ranks, sortable),
-        *(high for rank in ranks if rank >= before + between),
+    # The five stretches that the bracket cuts the values into, each with its value if it holds only one.
+    value = F.col("value")
+    stretches = [
+        (value < low, None),
+        (value == low, low),
+        ((value > low) & (value < high), None),
+        ((value > low) & (value == high), high),
+        (value > high, None),
     ]
+    sizes = values.agg(*(F.count_if(holds) for holds, _ in stretches)).first()
+    found, before = [], 0
+    for (holds, only), size in zip(stretches, sizes):
+        inner = [rank - before for rank in ranks if before <= rank < before + size]
+        if inner:
+            found += _values_at(values.where(holds), size, inner, sortable) if only is None else [only] * len(inner)
+        before += size
+    return found
