@@ -4,6 +4,7 @@ from hallwatch.plans.centers_sql import CENTER_MEANS, CENTERS_WITH_EVENT_COUNTS
 from hallwatch.plans.dimensions_sql import CENTER_DIMENSION
 from hallwatch.plans.facts_sql import COMPLAINT_FACT
 from hallwatch.plans.inference import INFRASTRUCTURE
+from hallwatch.plans.risk import COMPOSITE, WEIGHTS
 from hallwatch.plans.risk_sql import RISK_SCORES
 from hallwatch.plans.sittings_sql import GRADED_SITTINGS, PRESENT_SCORES
 
@@ -106,5 +107,6 @@ RISK_INDEX_AREAS = f"""
                count(*) FILTER (NOT is_anomalous) OVER (PARTITION BY score_name, value) AS normal_tied
         FROM (UNPIVOT ({RISK_SCORES}) ON COLUMNS('_index$|_score$') INTO NAME score_name VALUE value)
     )
+    RIGHT JOIN (SELECT unnest({[*WEIGHTS, COMPOSITE]}) AS score_name) USING (score_name)
     GROUP BY score_name
 """

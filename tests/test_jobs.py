@@ -212,6 +212,11 @@ def test_the_command_line_runs_and_saves_a_report(spark, awkward_dir, tmp_path,
     assert list((tmp_path / "sessions.csv").glob("*.csv"))
 
 
+def test_the_command_line_answers_sql_on_any_warehouse_table(spark, audit, capsys):
+    main(["sql", f"{audit.output}/warehouse", "SELECT concat(count(*), ' sessions') FROM dim_session"])
+    assert "7 sessions" in capsys.readouterr().out
+
+
 def test_the_command_line_resumes_a_dated_job(spark, sample_dir, audit, capsys):
     main(["--rows", "1", "audit", sample_dir, audit.output, "--at", AT.isoformat()])
     assert str(audit.queue.at[1, "center_id"]) in capsys.readouterr().out

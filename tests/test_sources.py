@@ -93,6 +93,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_local_session_gets_a_folder_only_if_it_names_none(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "shared"}, sparkContext=context)) == "shared"
+    assert chosen == [None]
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(str(tmp_path))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     unset = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
