@@ -61,7 +61,10 @@ def density_clusters(
 def _cluster_large_groups(
     points: DataFrame, dimensions: int, eps: float, min_samples: int, cell_rows: int
 ) -> DataFrame:
-    """Cluster one weighted point for each set of equal rows, and hand its result to all of them."""
+    """Cluster one weighted point for each set of equal rows, and hand its result to all of them.
+
+    A point's ``tag`` is its weight until the cores are known, and its cluster from then on.
+    """
     points = points.withColumnRenamed("cell", "origin")
     weighted = points.groupBy("origin", "x").agg(F.min("id").alias("id"), F.count("*").alias("tag"))
     cells = Cells.split(weighted.withColumn("cell", F.col("origin")), dimensions, cell_rows)

@@ -30,6 +30,7 @@ def nearest_neighbors(cells: Cells, k: int, reach: float = 1.0) -> DataFrame:
     that bound. A ``reach`` below 1 skips cells beyond that share of the bound: it is faster, and no neighbor found
     is more than ``1 / reach`` times as far as the true one.
     """
+    # A point's tag is the distance within which its neighbors are known to lie.
     points = cells.points.withColumn("tag", F.lit(float("inf")))
     search = partial(_nearest, k)
     at_home = map_cells(points, search, _PAIRS, cells.tasks)
@@ -54,6 +55,7 @@ def _nearest(k: int, residents: Points, visitors: Points) -> Iterator[tuple[np.n
         others = some.id[rows] != residents.id[columns]
         rows, columns = rows[others], columns[others]
         distances = exact_distances(some.x[rows], residents.x[columns])
+        # The sort is stable and residents are in id order, so ties go to the lower id.
         order = np.lexsort((distances, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         yield some.id[rows[best]], residents.id[columns[best]], distances[best]
