@@ -51,17 +51,20 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = [batch.to_numpy() for batch in batches]
-    if not parts:
-        return
-    ids, ends = np.unique(np.concatenate(parts), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(ids))
+def smallest_reachable(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` vertices, the smallest one that the edges, one per row of ``ends``, connect it to."""
+    root = np.arange(size)
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pd.DataFrame({"id": ids, "component": ids[root]})
+    return root
+
+
+def _finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = [batch.to_numpy() for batch in batches]
+    if parts:
+        ids, ends = np.unique(np.concatenate(parts), return_inverse=True)
+        yield pd.DataFrame({"id": ids, "component": ids[smallest_reachable(ends.reshape(-1, 2), len(ids))]})
