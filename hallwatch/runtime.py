@@ -1,10 +1,13 @@
 """Intermediate tables that outlive an executor, and side-by-side execution of independent Spark actions."""
 
+import contextlib
 import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +18,12 @@ from hallwatch.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit reached its limit of steps before it had settled."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -29,8 +38,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder on shared storage. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary_child(f"hallwatch-{purpose}")
+    """Make a new, empty folder on shared storage. It is removed when its scope, or else the application, ends."""
+    location, remove = Folder(spark, shared_folder(spark)).make_temporary_child(f"hallwatch-{purpose}")
+    if scope := _scope.get():
+        scope.callback(remove)
+    return location
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables that are made within, at the end. Yields a function to materialize what must last."""
+    outside = copy_context()
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield partial(outside.run, materialize)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -71,5 +92,5 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -35,9 +35,9 @@ class BatchStore:
         self._root = Folder(spark, root)
         self._markers = Folder(spark, f"{root}/_committed")
 
-    def newest_first(self) -> Iterator[tuple[str, str]]:
-        """The name and folder of each complete batch, starting with the one completed last."""
-        for marker in self._markers.names_descending():
+    def newest_first(self, pattern: str = "*") -> Iterator[tuple[str, str]]:
+        """The name and folder of each complete batch whose name matches, starting with the one completed last."""
+        for marker in self._markers.names_descending(f"*~{pattern}~*"):
             _, name, attempt = marker.split("~")
             yield name, self._folder(name, attempt)
 
@@ -55,15 +55,14 @@ class BatchStore:
         """Make a fully written batch visible."""
         self._root.make_child(f"{attempt}/batch={name}")
         number = int(next(self._markers.names_descending(), "0").partition("~")[0]) + 1
-        self._markers.touch(f"{number:010d}~{name}~{attempt}")
+        self._markers.write_text(f"{number:010d}~{name}~{attempt}", "")
         log.info("Stored %s", self._folder(name, attempt))
 
     def write_once(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill a new folder and commit it, unless the batch is complete. Returns its folder."""
-        complete = self.committed()
-        if name in complete:
-            log.info("Already stored: %s", complete[name])
-            return complete[name]
+        for _, folder in self.newest_first(name):
+            log.info("Already stored: %s", folder)
+            return folder
         attempt = uuid.uuid4().hex
         write(self._folder(name, attempt))
         self.commit(name, attempt)

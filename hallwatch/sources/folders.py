@@ -1,7 +1,7 @@
 """Folder operations on whatever file system Spark reads from: local disk, HDFS or an object store."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,23 +22,40 @@ class Folder:
         """Whether a file or folder of this name lies in the folder."""
         return self._files.exists(self._child(name))
 
-    def names_descending(self) -> Iterator[str]:
-        """The names of the folder's entries, last in order first. Each is fetched from the JVM only when needed."""
-        entries = self._files.globStatus(self._child("*")) or []
+    def names_descending(self, pattern: str = "*") -> Iterator[str]:
+        """The names that match a pattern, last in order first. Each is fetched from the JVM only when needed."""
+        entries = self._files.globStatus(self._child(pattern)) or []
         return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file. It is an error if the file exists."""
-        self._files.create(self._child(name), False).close()
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file. It is an error if the file exists."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def make_child(self, name: str) -> str:
         """Create a subfolder unless it exists, and return its location."""
         self._files.mkdirs(self._child(name))
         return f"{self.location}/{name}"
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a subfolder with a fresh name, to be removed when the application ends."""
+    def make_temporary_child(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """Create a subfolder with a fresh name, to be removed when the application ends or by the function returned."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        location = self.make_child(name)
-        self._files.deleteOnExit(self._child(name))
-        return location
+        location, child = self.make_child(name), self._child(name)
+        self._files.deleteOnExit(child)
+
+        def remove() -> None:
+            self._files.delete(child, True)
+            self._files.cancelDeleteOnExit(child)
+
+        return location, remove

@@ -42,6 +42,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Extracts of 2,000 centers, enough to judge a model on held-out ones."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(make_extracts):
     """A few hand-made rows with every kind of dirt."""

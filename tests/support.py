@@ -1,6 +1,7 @@
 """Comparing Spark results with SQL and with each other."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -10,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hallwatch.sources.batches import BatchStore
-from hallwatch.sources.schemas import EXTRACTS
 
 
 class Stopped(Exception):
@@ -55,10 +55,10 @@ def tuples(rows):
 
 
 def run_sql(data_dir, sql):
-    """The result of a DuckDB query over the extracts in a folder."""
+    """The result of a DuckDB query over the Parquet tables in a folder."""
     with duckdb.connect() as database:
-        for name in EXTRACTS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = database.sql(sql)
         return pd.DataFrame(result.fetchall(), columns=result.columns, dtype=object)
 
