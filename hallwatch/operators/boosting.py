@@ -1,38 +1,39 @@
 """Class-weighted gradient-boosted trees with second-order steps on log loss (Chen and Guestrin, 2016).
 
-MLlib's boosting takes first-order steps without a penalty on leaves, which gives quite different probabilities. Here
-each tree level is one pass that sums gradients per node, feature and bin. Gradients lie on a grid on which sums are
-exact, so the model does not depend on how rows are partitioned or on the order in which tasks finish.
+MLlib's boosting takes first-order steps without a penalty on leaves, which gives quite different probabilities.
+Labels come from audits and are scarce, so the trees are grown in one place, on at most ``rows_per_class`` labelled
+rows of each class. Spark draws those rows, and scores all rows.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.operators.blocks import BLOCK_ROWS, Block, Total, fit_in_passes
 from hallwatch.operators.sampling import SEED, draw_rows
-from hallwatch.operators.trees import Tree, sum_of_trees
+from hallwatch.operators.trees import Tree, feature_matrix, sum_of_trees
 
 _BINS = 256
-_ROWS_FOR_BIN_EDGES = 100 * _BINS
 _SMALLEST_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``l2`` shrinks leaf values, and a split must leave ``min_child_weight`` of curvature on either side."""
+    """``l2`` shrinks leaf values, and a split must leave ``min_child_weight`` of curvature on either side.
+
+    A class with more than ``rows_per_class`` training rows is represented by that many, drawn by ``seed``. This is
+    the only bound: every row drawn informs the thresholds and all trees.
+    """
 
     trees: int = 150
     depth: int = 3
     learning_rate: float = 0.1
     l2: float = 1.0
     min_child_weight: float = 1.0
+    rows_per_class: int = 250_000
     seed: int = SEED
 
 
@@ -52,86 +53,64 @@ class Classifier:
 
 
 def fit_classifier(
-    rows: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    label: str,
-    settings: BoostingSettings = BoostingSettings(),
-    block_rows: int = BLOCK_ROWS,
+    rows: DataFrame, key: str, columns: Sequence[str], label: str, settings: BoostingSettings = BoostingSettings()
 ) -> Classifier:
-    """Learn a boolean label from non-null features. Positives are weighted up until both classes weigh the same."""
-    rows = rows.select(key, label, *columns).where(F.col(label).isNotNull())
-    count, positives = rows.selectExpr("count(*)", f"count_if(`{label}`)").first()
-    prior = positives / count if count else 0.0
-    if positives in (0, count):
+    """Learn a boolean label from non-null features. Positives are weighted until both classes weigh the same."""
+    rows = rows.select(key, label, *columns)
+    positives, negatives = rows.selectExpr(f"count_if(`{label}`)", f"count_if(NOT `{label}`)").first()
+    prior = positives / max(positives + negatives, 1)
+    if not positives or not negatives:
         return Classifier(tuple(columns), (), prior)
-    edges = _bin_edges(draw_rows(rows, key, _ROWS_FOR_BIN_EDGES, count, settings.seed), columns)
-    positive_weight = (count - positives) / positives
-    # Multiples of this step add up without rounding error as far as the total weight.
-    step = 2.0 ** (math.ceil(math.log2(2 * count)) - 51)
-
-    def pack(some: pd.DataFrame) -> Block:
-        truth = some[label].to_numpy(dtype=bool)
-        bins = [np.searchsorted(cuts, some[column].to_numpy(dtype=float)) for column, cuts in zip(columns, edges)]
-        return {
-            "bins": np.stack(bins, axis=1).astype(np.uint8),
-            "truth": truth,
-            "weight": _on_grid(np.where(truth, positive_weight, 1.0), step),
-            "log_odds": np.zeros(len(some)),
-            "trees_added": np.zeros((), dtype=int),
-        }
-
-    grown = fit_in_passes(rows, key, count, pack, partial(_boost, settings, step), block_rows)
-    return Classifier(tuple(columns), tuple(_in_feature_units(Tree.from_record(tree), edges) for tree in grown), prior)
-
-
-def _bin_edges(sample: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-    """The thresholds that a split may use: midpoints between neighboring values, at even quantiles of each feature."""
-    ordered = ", ".join(f"sort_array(collect_list(double(`{name}`)))" for name in columns)
-    ranks = f"transform(sequence(0, {_BINS - 2}), edge -> int(edge * (size(sorted) - 2) div {_BINS - 2}))"
-    midpoints = f"transform({ranks}, rank -> (sorted[rank] + sorted[rank + 1]) / 2)"
-    [edges] = sample.selectExpr(f"transform(array({ordered}), sorted -> {midpoints})").first()
-    return [np.unique(cuts) for cuts in edges]
-
-
-def _on_grid(values: np.ndarray, step: float) -> np.ndarray:
-    return np.rint(values / step) * step
-
-
-def _boost(settings: BoostingSettings, step: float, total: Total) -> list[dict]:
-    """Grow the trees level by level and return their records. Thresholds are bin numbers here."""
-    trees: list[Tree] = []
+
+    def drawn(value: bool, count: int) -> DataFrame:
+        return draw_rows(rows.where(F.col(label) == value), key, settings.rows_per_class, count, settings.seed)
+
+    training = drawn(True, positives).union(drawn(False, negatives)).toArrow().to_pandas()
+    x = feature_matrix(training[list(columns)])
+    edges = [bin_edges(values) for values in x.T]
+    bins = np.column_stack([cuts.searchsorted(values) for cuts, values in zip(edges, x.T)]).astype(np.uint8)
+    trees = _boost(bins, training[label].to_numpy(dtype=bool), settings)
+    return Classifier(tuple(columns), tuple(_in_feature_units(tree, edges) for tree in trees), prior)
+
+
+def bin_edges(values: np.ndarray) -> np.ndarray:
+    """The thresholds that a split may use: midpoints between neighboring values, at even quantiles of a feature."""
+    ordered = np.sort(values)
+    ranks = np.arange(_BINS - 1) * (len(ordered) - 2) // (_BINS - 2)
+    return np.unique((ordered[ranks] + ordered[ranks + 1]) / 2)
+
+
+def _boost(bins: np.ndarray, truth: np.ndarray, settings: BoostingSettings) -> Iterator[Tree]:
+    """Grow the trees level by level. Thresholds are bin numbers here."""
+    # Multiples of this step add up without rounding error, so splits that are equally good on paper tie.
+    step = 2.0 ** (math.ceil(math.log2(2 * len(truth))) - 51)
+
+    def on_grid(values: np.ndarray) -> np.ndarray:
+        return np.rint(values / step) * step
+
+    weight = on_grid(np.where(truth, (~truth).sum() / truth.sum(), 1.0))
+    log_odds = np.zeros(len(truth))
     for _ in range(settings.trees):
+        probability = 1 / (1 + np.exp(-log_odds))
+        measures = on_grid(weight * (probability - truth)), on_grid(weight * probability * (1 - probability)), weight
         tree = Tree.blank(settings.depth)
         for level in range(settings.depth):
-            histograms = total(partial(_histograms, trees, tree, level, step))
-            gradient, curvature, weight = _split_level(tree, level, histograms, settings)
+            histograms = _histograms(bins, tree.descend(bins, level), 2**level, measures)
+            gradient, curvature, cover = _split_level(tree, level, histograms, settings)
         np.divide(-settings.learning_rate * gradient, curvature + settings.l2, out=tree.value, where=curvature > 0)
-        tree.cover[:] = weight
-        trees.append(tree)
-    return [tree.to_record(number) for number, tree in enumerate(trees)]
-
-
-def _histograms(finished: list[Tree], growing: Tree, level: int, step: float, block: Block) -> np.ndarray:
-    """A block's gradient, curvature and weight per node of ``level``, feature and bin."""
-    bins = block["bins"]
-    for tree in finished[block["trees_added"] :]:
-        block["log_odds"] += tree.value.take(tree.descend(bins))
-        block["trees_added"] += 1
-    probability = 1 / (1 + np.exp(-block["log_odds"]))
-    measures = [
-        _on_grid(block["weight"] * (probability - block["truth"]), step),
-        _on_grid(block["weight"] * probability * (1 - probability), step),
-    ]
-    if level == growing.depth - 1:
-        measures.append(block["weight"])
-    first_slot = growing.descend(bins, level) * _BINS
-    histograms = np.zeros((3, bins.shape[1], 2**level * _BINS))
+        tree.cover[:] = cover
+        log_odds += tree.value.take(tree.descend(bins))
+        yield tree
+
+
+def _histograms(bins: np.ndarray, node: np.ndarray, nodes: int, measures: Sequence[np.ndarray]) -> np.ndarray:
+    """The sum of each measure per node, feature and bin."""
+    histograms = np.zeros((len(measures), bins.shape[1], nodes * _BINS))
     for feature in range(bins.shape[1]):
-        slots = first_slot + bins[:, feature]
+        slots = node * _BINS + bins[:, feature]
         for sums, measure in zip(histograms, measures):
             sums[feature] = np.bincount(slots, measure, histograms.shape[2])
-    return histograms.reshape(3, -1, 2**level, _BINS).swapaxes(1, 2)
+    return histograms.reshape(len(measures), -1, nodes, _BINS).swapaxes(1, 2)
 
 
 def _split_level(tree: Tree, level: int, histograms: np.ndarray, settings: BoostingSettings) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from hallwatch.operators.forecasting import HORIZON_DAYS, MIN_HISTORY_DAYS
 from hallwatch.operators.sampling import SEED
+from hallwatch.runtime import NotConverged
 
 _RESULT = "ds date, y bigint, trend double, weekly double, yhat double, yhat_lower double, yhat_upper double"
 
@@ -21,7 +22,7 @@ _LINE_PRIOR = 5.0
 _WEEKLY_PRIOR = 10.0
 _WEEKLY_WAVES = 3
 _SIMULATIONS = 1000
-_MOST_STEPS = 500
+_MOST_STEPS = 100_000
 
 
 def changepoint_forecast(
@@ -105,5 +106,5 @@ def _most_probable(terms: np.ndarray, y: np.ndarray, bends: int, flexibility: fl
         noise = max(np.sqrt(np.mean((y - terms @ weights) ** 2)), 1e-6)
         variance[:bends] = flexibility * np.maximum(np.abs(weights[:bends]), 1e-10)
         if np.abs(weights - previous).max() < 1e-7:
-            break
-    return weights, noise
+            return weights, noise
+    raise NotConverged(f"The trend's weights were still moving after {_MOST_STEPS} steps.")

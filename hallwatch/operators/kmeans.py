@@ -1,22 +1,20 @@
-"""K-means with restarts. All restarts advance in the same pass, so ten cost no more reading than one."""
+"""K-means with restarts, as Spark aggregates over all rows. All restarts advance in the same pass over the table."""
 
+import json
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.operators.blocks import BLOCK_ROWS, Block, Total, fit_in_passes
-from hallwatch.operators.sampling import SEED, draw_rows
-from hallwatch.operators.trees import feature_matrix
-from hallwatch.runtime import materialize_counted, materialize_measured
+from hallwatch.operators.sampling import SEED, lottery
+from hallwatch.runtime import NotConverged, materialize_counted, materialize_measured
 
-_ROWS_FOR_SEEDING = 1024
-_MOST_PASSES = 300
+MOST_PASSES = 300
+
+_ROWS_PER_TASK = 50_000
 # A restart has settled once its centroids' squared movement is below this share of the mean squared distance.
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-4
 
 
 def kmeans_segments(
@@ -26,67 +24,82 @@ def kmeans_segments(
     k: int = 4,
     restarts: int = 10,
     seed: int = SEED,
-    block_rows: int = BLOCK_ROWS,
+    most_passes: int = MOST_PASSES,
 ) -> DataFrame:
     """Each row's ``segment`` in the restart with the lowest cost, and its ``squared_distance`` to the segment's mean.
 
     Segments are numbered from 0 in the order of their smallest key. There are fewer than ``k`` only if there are
-    fewer distinct rows. Equal rows are fitted as one weighted point.
+    fewer distinct rows. Equal rows are fitted as one weighted point. Raises ``NotConverged`` if a restart is still
+    moving after ``most_passes``.
     """
-    columns = list(columns)
-    points, count = materialize_counted(
-        rows.groupBy(*columns).agg(F.min(key).alias(key), F.count("*").alias("_weight"))
-    )
+    axes = [f"x{axis}" for axis in range(len(columns))]
+    rows = rows.select(key, *(F.col(column).cast("double") for column in columns)).toDF("id", *axes)
+    points, count = materialize_counted(rows.groupBy(*axes).agg(F.min("id").alias("id"), F.count("*").alias("weight")))
     if not count:
-        return rows.select(key, F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance"))
+        return rows.selectExpr(f"id AS `{key}`", "0 AS segment", "0D AS squared_distance")
     k = min(k, count)
 
-    def pack(some: pd.DataFrame) -> Block:
-        return {"x": feature_matrix(some[columns]), "weight": some["_weight"].to_numpy(dtype=float)}
-
-    drawn = draw_rows(points, key, max(_ROWS_FOR_SEEDING, k), count, seed)
-    sample = pack(drawn.toArrow().sort_by(key).to_pandas())
-    starts = np.stack([_spread_out(sample, k, np.random.default_rng([seed, restart])) for restart in range(restarts)])
-    centroids, means = fit_in_passes(points, key, count, pack, partial(_settle, starts), block_rows)
-
-    @F.pandas_udf("nearest int, squared_distance double")
-    def assign(features: pd.DataFrame) -> pd.DataFrame:
-        x = feature_matrix(features)
-        nearest = _squared_distances(x, centroids).argmin(axis=0)
-        return pd.DataFrame({"nearest": nearest, "squared_distance": ((x - means[nearest]) ** 2).sum(axis=1)})
-
-    assigned, first_keys = materialize_measured(
-        rows.select(key, assign(F.struct(*columns)).alias("fit")).select(key, "fit.*"),
-        **{str(number): F.min(F.when(F.col("nearest") == number, F.col(key))) for number in range(k)},
+    points = points.coalesce(-(-count // _ROWS_PER_TASK)).persist()
+    try:
+        centroids, means = _settle(points, _spread_out(points, axes, k, restarts, seed), most_passes)
+    finally:
+        points.unpersist()
+
+    own_mean = f"from_json('{json.dumps(means.tolist())}', 'array<array<double>>')[nearest] AS mean"
+    assigned, first_ids = materialize_measured(
+        _with_nearest(rows, centroids[None])
+        .selectExpr("*", own_mean)
+        .selectExpr("id", "nearest", f"{_squared_distance('mean', 0, len(axes))} AS squared_distance"),
+        **{str(number): F.min(F.when(F.col("nearest") == number, F.col("id"))) for number in range(k)},
     )
-    used = sorted((first, int(number)) for number, first in first_keys.items() if first is not None)
+    used = sorted((first, int(number)) for number, first in first_ids.items() if first is not None)
     segment = F.array_position(F.lit([number for _, number in used]), F.col("nearest")) - 1
-    return assigned.select(key, segment.cast("int").alias("segment"), "squared_distance")
+    return assigned.select(F.col("id").alias(key), segment.cast("int").alias("segment"), "squared_distance")
+
 
+def _squared_distance(array: str, start: int, dimensions: int) -> str:
+    return " + ".join(f"pow(x{axis} - get({array}, {start + axis}), 2)" for axis in range(dimensions))
 
-def _squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    offsets = (x - centroid for centroid in centroids)
-    return np.stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
 
+def _with_nearest(points: DataFrame, restarts: np.ndarray) -> DataFrame:
+    """Each point once per ``restart``, with the number of its ``nearest`` centroid and the squared ``distance``."""
+    count, k, dimensions = restarts.shape
+    # As one constant, the centroids stay out of the generated code, which every pass can then reuse.
+    listed = f"from_json('{json.dumps(restarts.reshape(count, -1).tolist())}', 'array<array<double>>')"
+    distances = ", ".join(_squared_distance("centroids", number * dimensions, dimensions) for number in range(k))
+    return (
+        points.selectExpr("*", f"posexplode({listed}) AS (restart, centroids)")
+        .selectExpr("*", f"array({distances}) AS distances")
+        .selectExpr("*", "array_min(distances) AS distance", "int(array_position(distances, distance)) - 1 AS nearest")
+    )
 
-def _spread_out(sample: Block, k: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centroids by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    x, odds = sample["x"], sample["weight"]
-    chosen: list[int] = []
-    for _ in range(k):
-        chosen.append(random.choice(len(x), p=odds / odds.sum()))
-        odds = sample["weight"] * _squared_distances(x, x[chosen]).min(axis=0)
-    return x[chosen]
 
+def _spread_out(points: DataFrame, axes: list[str], k: int, restarts: int, seed: int) -> np.ndarray:
+    """Starting centroids by k-means++ (Arthur and Vassilvitskii, 2007), drawn from all points for each restart.
 
-def _settle(starts: np.ndarray, total: Total) -> tuple[np.ndarray, np.ndarray]:
+    A weighted draw is a race: every point gets an exponential waiting time, shorter for higher odds.
+    """
+    chosen = np.zeros((restarts, 0, len(axes)))
+    for draw in range(k):
+        if draw:
+            entrants = _with_nearest(points, chosen)
+        else:
+            entrants = points.selectExpr("*", f"explode(sequence(0, {restarts - 1})) AS restart", "1D AS distance")
+        waiting = -F.log1p(-lottery("id", "restart", seed=seed, purpose=f"centroid {draw}"))
+        winner = F.max_by(F.array(*axes), F.try_divide(F.col("weight") * F.col("distance"), waiting))
+        winners = sorted(entrants.groupBy("restart").agg(winner).collect())
+        chosen = np.concatenate([chosen, [[point] for _, point in winners]], axis=1)
+    return chosen
+
+
+def _settle(points: DataFrame, starts: np.ndarray, most_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's iteration for all restarts. Returns the best one's last centroids and the means of their members."""
     centroids, means = starts.copy(), starts.copy()
     costs, empty = np.zeros(len(starts)), np.zeros(len(starts), dtype=int)
     moving = np.arange(len(starts))
-    for _ in range(_MOST_PASSES):
+    for _ in range(most_passes):
         centroids[moving] = means[moving]
-        sums = total(partial(_member_sums, centroids[moving]))
+        sums = _member_sums(points, centroids[moving])
         weight, cost, coordinates = sums[:, :, :1], sums[:, :, 1], sums[:, :, 2:]
         means[moving] = np.divide(coordinates, weight, out=centroids[moving], where=weight > 0)
         movement = ((means[moving] - centroids[moving]) ** 2).sum(axis=2)
@@ -94,17 +107,16 @@ def _settle(starts: np.ndarray, total: Total) -> tuple[np.ndarray, np.ndarray]:
         empty[moving] = (weight == 0).sum(axis=(1, 2))
         moving = moving[movement.sum(axis=1) > _TOLERANCE * np.abs(costs[moving]) / weight[0].sum()]
         if not len(moving):
-            break
-    best = np.lexsort((costs.astype(np.float32), empty))[0]
-    return centroids[best], means[best]
+            best = np.lexsort((costs.astype(np.float32), empty))[0]
+            return centroids[best], means[best]
+    raise NotConverged(f"{len(moving)} restarts of k-means were still moving after {most_passes} passes.")
 
 
-def _member_sums(restarts: np.ndarray, block: Block) -> np.ndarray:
+def _member_sums(points: DataFrame, restarts: np.ndarray) -> np.ndarray:
     """For each restart and centroid: its members' weight, squared distance and coordinates, summed."""
-    x, sums = block["x"], []
-    lengths = np.einsum("ij,ij->i", x, x)
-    for centroids in restarts:
-        distances = (centroids**2).sum(axis=1)[:, None] - 2 * centroids @ x.T + lengths
-        members = (distances.argmin(axis=0) == np.arange(len(centroids))[:, None]) * block["weight"]
-        sums.append(np.column_stack([members.sum(axis=1), np.einsum("ij,ij->i", members, distances), members @ x]))
-    return np.stack(sums)
+    measures = ["1D", "distance", *(f"x{axis}" for axis in range(restarts.shape[2]))]
+    totals = F.expr(f"array({', '.join(f'sum(weight * {measure})' for measure in measures)})")
+    sums = np.zeros((*restarts.shape[:2], len(measures)))
+    for restart, nearest, values in _with_nearest(points, restarts).groupBy("restart", "nearest").agg(totals).collect():
+        sums[restart, nearest] = values
+    return sums

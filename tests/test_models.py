@@ -5,13 +5,13 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from hallwatch.operators.blocks import fit_in_passes
 from hallwatch.operators.boosting import BoostingSettings, fit_classifier
 from hallwatch.operators.changepoints import changepoint_forecast
 from hallwatch.operators.explanations import base_value, feature_importance, shapley_values, with_top_factors
 from hallwatch.operators.forecasting import daily_counts, forecast_summary, linear_forecast
 from hallwatch.operators.kmeans import kmeans_segments
 from hallwatch.operators.scaling import Scaler
+from hallwatch.runtime import NotConverged
 from hallwatch.sources.models import ModelBundle
 from tests import brute_force
 from tests.support import frame, points, table, tuples
@@ -35,16 +35,6 @@ def model(noisy_problem):
     return fit_classifier(rows.where("id < 2000"), "id", columns, "label")
 
 
-def test_a_pass_over_very_many_blocks_sees_every_row_once(spark):
-    def pack(some):
-        return {"id": some["id"].to_numpy()}
-
-    def fit(total):
-        return total(lambda block: np.array([1, len(block["id"]), block["id"].sum()]))
-
-    assert fit_in_passes(spark.range(2100), "id", 2100, pack, fit, block_rows=30).tolist() == [70, 2100, 1050 * 2099]
-
-
 def test_classifier_ranks_held_out_rows_well(noisy_problem, model):
     rows, _, _, label = noisy_problem
     scores = frame(rows.select("id", model.probability().alias("p")), "id")["p"]
@@ -57,12 +47,22 @@ def test_both_classes_weigh_the_same(noisy_problem, model):
     assert model.trees[-1].cover.sum() == pytest.approx(2 * (~label[:2000]).sum())
 
 
-def test_many_blocks_give_the_very_model_of_one_block(noisy_problem):
-    rows, columns, _, _ = noisy_problem
-    settings = BoostingSettings(trees=11)
+@pytest.mark.parametrize("rows_per_class", [100, 250_000])
+def test_the_model_does_not_depend_on_partitioning(noisy_problem, rows_per_class):
+    rows, columns, _, label = noisy_problem
+    settings = BoostingSettings(trees=11, rows_per_class=rows_per_class)
     whole = fit_classifier(rows, "id", columns, "label", settings)
-    spread = fit_classifier(rows.repartition(5), "id", columns, "label", settings, block_rows=1000)
+    spread = fit_classifier(rows.repartition(5), "id", columns, "label", settings)
     assert [tree.to_record(0) for tree in spread.trees] == [tree.to_record(0) for tree in whole.trees]
+    assert whole.trees[0].cover.sum() == pytest.approx(2 * min(rows_per_class, (~label).sum()))
+
+
+def test_every_training_row_informs_the_thresholds(spark):
+    values = np.random.default_rng(3).permutation(60_000)
+    border = 100 * (len(values) - 2) // 254
+    rows, columns = points(spark, values, label=values > border)
+    [stump] = fit_classifier(rows, "id", columns, "label", BoostingSettings(trees=1, depth=1)).trees
+    assert stump.threshold.tolist() == [border + 0.5]
 
 
 def test_separable_classes_stop_where_the_curvature_runs_out(spark):
@@ -110,12 +110,11 @@ def test_ties_between_factors_go_to_the_later_feature(spark):
     assert importance["mean_abs_attribution"].tolist() == pytest.approx([2.70405, 0.25, 0, 0])
 
 
-@pytest.mark.parametrize("block_rows", [300, 200_000])
-def test_segments_are_a_good_fixed_point(spark, block_rows):
+def test_segments_are_a_good_fixed_point(spark):
     random = np.random.default_rng(10)
     x = np.concatenate([random.normal(size=(600, 3)) + 9 * random.integers(0, 4, (600, 1)), np.ones((300, 3))])
     rows, columns = points(spark, x)
-    found = frame(kmeans_segments(rows, "id", columns, block_rows=block_rows), "id")
+    found = frame(kmeans_segments(rows, "id", columns), "id")
     means = np.array([x[found["segment"] == segment].mean(axis=0) for segment in range(4)])
     squared = ((x[:, None] - means) ** 2).sum(axis=2)
     assert found["segment"].drop_duplicates().tolist() == [0, 1, 2, 3]
@@ -124,6 +123,25 @@ def test_segments_are_a_good_fixed_point(spark, block_rows):
     assert found["squared_distance"].sum() <= 1.001 * min(brute_force.kmeans_cost(x, 4, random) for _ in range(10))
 
 
+def test_a_tiny_distant_group_among_many_rows_gets_its_own_segment(spark):
+    random = np.random.default_rng(13)
+    x = np.concatenate([random.normal(size=(60_000, 3)) + 7 * random.integers(0, 3, (60_000, 1)), np.eye(3) + 300])
+    rows, columns = points(spark, x)
+    found = frame(kmeans_segments(rows, "id", columns), "id")
+    assert found.index[found["segment"] == 3].tolist() == [60_000, 60_001, 60_002]
+    best = min(brute_force.kmeans_cost(x, 4, random) for _ in range(10))
+    assert found["squared_distance"].sum() <= 1.0001 * best
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, monkeypatch):
+    rows, columns = points(spark, np.random.default_rng(14).normal(size=(300, 2)))
+    with pytest.raises(NotConverged, match="after 2 passes"):
+        kmeans_segments(rows, "id", columns, most_passes=2)
+    monkeypatch.setattr("hallwatch.operators.changepoints._MOST_STEPS", 1)
+    with pytest.raises(Exception, match="still moving"):
+        changepoint_forecast(series(spark, bent={day: abs(day - 20) for day in range(40)}), ["name"]).collect()
+
+
 def test_few_distinct_rows_give_few_segments(spark):
     rows, columns = points(spark, [5, 1, 5, 1, 5])
     assert tuples(kmeans_segments(rows, "id", columns)) == [(number, number % 2, 0.0) for number in range(5)]
