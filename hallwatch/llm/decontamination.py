@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import list_array, ranges, text_slices
-from hallwatch.llm.tables import settle
 from hallwatch.llm.templates import NAME, PRONOUN, WORD, TemplateReader, Tokens
 from hallwatch.llm.words import window_hashes
 from hallwatch.runtime import materialize_measured
@@ -80,7 +79,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     )
     tokens = (
         matched.selectExpr("*", "posexplode(arrays_zip(kinds, fillers, found)) AS (step, token)")
-        .selectExpr("doc_id", "item_id", "templated", "length", "at - position AS shift", "position + step AS place", "token.*")
+        .withColumns({"shift": F.expr("at - position"), "place": F.expr("position + step")})
+        .select("doc_id", "item_id", "templated", "length", "shift", "place", "token.*")
         .distinct()
     )
     return (

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import bounds_of, list_array, list_values, scramble
-from hallwatch.llm.links import CHUNK_ROWS, classes_of, collapse_copies, verify_buckets
-from hallwatch.llm.tables import settle
+from hallwatch.llm.links import CHUNK_ROWS, Measure, classes_of, collapse_copies, verify_buckets
+from hallwatch.llm.tables import in_steps
 from hallwatch.operators.sampling import SEED
+from hallwatch.runtime import materialize, materialize_counted
 
 THRESHOLD = 0.95
 RECALL = 0.9999
@@ -40,28 +41,28 @@ def similar_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
     digest = f"CASE WHEN {_HAS_DIRECTION} THEN concat(hex(xxhash64(content)), '-', hex(xxhash64(1, content))) END"
-    members = settle(
+    rows = (
         vectors.where("vec_id IS NOT NULL")
         .groupBy(F.col("vec_id").cast("bigint").alias("id"))
         .agg(F.min("embedding").alias("content"))
         .withColumn("digest", F.expr(digest))
     )
-    originals = settle(collapse_copies(members, "content"))
-    tables, bits = hashing_plan(originals.count(), threshold, recall)
+    measure = Measure(_cosines, threshold, math.cos(math.acos(threshold) / 2))
+    with in_steps(vectors.sparkSession) as keep:
+        members, usable = materialize_counted(rows, "digest")
+        tables, bits = hashing_plan(usable, threshold, recall)
 
-    def buckets(contents: pa.Array) -> pa.Array:
-        return _buckets(contents, tables, bits, seed)
+        def buckets(contents: pa.Array) -> pa.Array:
+            return _buckets(contents, tables, bits, seed)
 
-    def related(contents: pa.ChunkedArray) -> np.ndarray:
-        return _cosines(list_values(contents)[0].reshape(len(contents), -1)) >= threshold
-
-    items = originals.withColumns(
-        {"buckets": F.arrow_udf(buckets, "array<bigint>")("content"), "size": 4 * F.size("content")}
-    )
-    found = verify_buckets(settle(items), related, chunk_rows, math.ceil(tables / _TABLES_PER_PASS))
-    return classes_of(members, originals, found).selectExpr(
-        "id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"
-    )
+        items = materialize(
+            collapse_copies(members, "content").withColumns(
+                {"buckets": F.arrow_udf(buckets, "array<bigint>")("content"), "size": 4 * F.size("content")}
+            )
+        )
+        found = verify_buckets(items, measure, chunk_rows, math.ceil(tables / _TABLES_PER_PASS))
+        classes = keep(classes_of(members, items, found))
+    return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
 
 
 def hashing_plan(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
@@ -92,7 +93,7 @@ def _scaled(points: np.ndarray) -> np.ndarray:
     return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
 
 
-def _cosines(points: np.ndarray) -> np.ndarray:
-    points = _scaled(points)
+def _cosines(contents: pa.ChunkedArray) -> np.ndarray:
+    points = _scaled(list_values(contents)[0].reshape(len(contents), -1))
     products = points @ points.T
     return products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))

@@ -17,6 +17,7 @@ _BLOCKS = PARAGRAPHS | frozenset(
     "address article aside blockquote body center dd details dialog div dl fieldset figure footer form header hgroup "
     "hr li main menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
+CONTAINERS = frozenset("article body center div form main section td".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -45,10 +46,12 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element, and the lines from ``first`` up to ``stop`` that lie in it."""
+    """An element, the ``container`` around it, and the lines from ``first`` up to ``stop`` that lie in it."""
 
     tag: str
     first: int
+    container: "Element | None" = None
+    classes: str = ""
     furniture: bool = False
     unseen: bool = False
     stop: int = 0
@@ -81,6 +84,7 @@ class _LineReader(HTMLParser):
         self._depth = Counter()
         self._pieces: list[str] = []
         self._unseen = self._tags = self._linked = 0
+        self._after_break = False
 
     def handle_starttag(self, tag, attrs):
         self._tags += 1
@@ -93,13 +97,21 @@ class _LineReader(HTMLParser):
                 self._close(self._open_blocks[-1].tag)
             self._end_line()
         elif tag == "br":
-            self._pieces.append(" ")
+            self._break_line()
         elif tag == "a" and self._depth["a"]:
             self._close("a")
         if tag in _VOID:
             return
-        furniture, hidden = _marks(dict(attrs)) if attrs else (False, False)
-        element = Element(tag, len(self.lines), furniture or tag in _FURNITURE_TAGS, hidden or tag in _UNSEEN)
+        attributes, around = dict(attrs), self._open_blocks[-1]
+        furniture, hidden = _marks(attributes) if attributes else (False, False)
+        element = Element(
+            tag,
+            len(self.lines),
+            around if around.tag in CONTAINERS else around.container,
+            attributes.get("class") or "",
+            furniture or tag in _FURNITURE_TAGS,
+            hidden or tag in _UNSEEN,
+        )
         if tag in _BLOCKS:
             self._open_blocks.append(element)
         elif not self._depth["pre"] and not self._depth["code"]:
@@ -118,6 +130,7 @@ class _LineReader(HTMLParser):
     def handle_data(self, data):
         if not self._unseen:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             if self._depth["a"]:
                 self._linked += len(" ".join(data.split()))
 
@@ -146,6 +159,13 @@ class _LineReader(HTMLParser):
             if element.tag == tag:
                 return
 
+    def _break_line(self) -> None:
+        """A break is white space, but outside of paragraph elements two in a row separate paragraphs."""
+        if self._after_break and self._open_blocks[-1].tag in CONTAINERS:
+            self._end_line()
+        self._pieces.append(" ")
+        self._after_break = True
+
     def _end_line(self) -> None:
         if self._pieces and not self._unseen:
             if text := " ".join("".join(self._pieces).split()):

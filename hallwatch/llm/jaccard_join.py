@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import bounds_of, owners_of, ranges, runs, text_slices
-from hallwatch.llm.links import CHUNK_ROWS, classes_of, collapse_copies, overlaps, verify_buckets
-from hallwatch.llm.lsh_forest import LshForest
-from hallwatch.llm.tables import settle
+from hallwatch.llm.links import CHUNK_ROWS, Measure, classes_of, collapse_copies, overlaps, verify_buckets
+from hallwatch.llm.lsh_forest import LshForest, neighborhoods
+from hallwatch.llm.tables import in_steps
 from hallwatch.llm.words import split_words, window_hashes
+from hallwatch.runtime import materialize
 
 SHINGLE_WORDS = 5
 
@@ -44,21 +45,25 @@ def similar_documents(
                 rows = batch[part].drop_columns("content").append_column("elements", _distinct_counts(hashes, counts))
                 yield rows.append_column("signature", forest.signatures(hashes, counts))
 
-    def related(contents: pa.ChunkedArray) -> np.ndarray:
+    def similarities(contents: pa.ChunkedArray) -> np.ndarray:
         hashes, counts = shingles(contents, words)
         shared = overlaps(hashes, owners_of(counts), len(counts))
-        return shared / (shared.diagonal()[:, None] + shared.diagonal() - shared) >= forest.threshold
+        return shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
 
     signed = texts.mapInArrow(sign, "id bigint, digest binary, elements bigint, signature binary")
     first_of_id = F.min(F.struct("digest", "elements", "signature")).alias("first")
-    members = settle(signed.groupBy("id").agg(first_of_id).select("id", "first.*"))
-    originals = settle(collapse_copies(members, "elements", "signature"))
-    candidates = settle(forest.neighborhoods(originals).join(originals.select("id", "digest", "copies"), "id"))
-    items = texts.join(candidates, ["id", "digest"]).dropDuplicates(["id", "digest"])
-    found = verify_buckets(settle(items.withColumn("size", F.octet_length("content"))), related, chunk_rows)
-    return classes_of(members, originals, found).selectExpr(
-        "id AS doc_id", "class_id", "n_links", "id = class_id AS kept"
-    )
+    measure = Measure(similarities, forest.threshold, (1 + forest.threshold) / 2)
+    with in_steps(documents.sparkSession) as keep:
+        members = materialize(signed.groupBy("id").agg(first_of_id).select("id", "first.*"))
+        originals = materialize(collapse_copies(members, "elements", "signature"))
+        candidates = materialize(neighborhoods(originals, forest).join(originals.select("id", "digest", "copies"), "id"))
+        items = materialize(
+            texts.join(candidates, ["id", "digest"])
+            .dropDuplicates(["id", "digest"])
+            .withColumn("size", F.octet_length("content"))
+        )
+        classes = keep(classes_of(members, originals, verify_buckets(items, measure, chunk_rows)))
+    return classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
 
 
 def shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:

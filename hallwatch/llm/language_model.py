@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from hallwatch.llm.arrays import GOLDEN, bounds_of, list_array, text_slices
 from hallwatch.llm.backoff_automaton import BackoffAutomaton, Ngrams
 from hallwatch.llm.key_totals import REQUESTS, KeyTotals, pack, unpack
-from hallwatch.llm.tables import settle
+from hallwatch.llm.tables import in_steps
 from hallwatch.llm.words import split_words, window_hashes
 from hallwatch.operators.joins import union_all
+from hallwatch.runtime import materialize
 
 ORDER = 3
 PRIOR = 500.0
@@ -58,7 +59,12 @@ def score_texts(
     learned = F.coalesce(learn_from, F.lit(False)).alias("learned")
     rows = documents.select(F.col("doc_id").cast("bigint"), learned, "text")
     # Hashing one long is one to one, so blocks keep distinct numbers.
-    blocks = settle(rows.mapInArrow(tokenize, _BLOCKS).withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    blocks = rows.mapInArrow(tokenize, _BLOCKS).withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
+    with in_steps(documents.sparkSession) as keep:
+        return keep(_score_blocks(materialize(blocks), order, prior))
+
+
+def _score_blocks(blocks: DataFrame, order: int, prior: float) -> DataFrame:
     block_count, train_tokens = blocks.agg(F.count("*"), F.expr("coalesce(sum(train_tokens), 0)")).first()
 
     counts = KeyTotals(block_count, (np.add,))
@@ -83,7 +89,7 @@ def _count_ngrams(blocks: DataFrame, counts: KeyTotals, length: int) -> DataFram
             for row, number in enumerate(batch["block"].to_pylist()):
                 yield from counts.request(number, *_Block(batch[row : row + 1]).own_counts(length)).to_batches()
 
-    return settle(counts.replies(blocks.mapInArrow(request, REQUESTS)).withColumn("length", F.lit(length)))
+    return materialize(counts.replies(blocks.mapInArrow(request, REQUESTS)).withColumn("length", F.lit(length)))
 
 
 def _tokenized(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -3,26 +3,40 @@
 Equal contents are collapsed first. A bucket's members are then compared as one matrix; a crowded bucket is cut into
 chunks, and every two chunks are compared in a task of their own. A task returns one row per linked member, with its
 number of links and one edge of a spanning forest.
+
+What crowds a bucket is mostly near copies of one item. Those within half the linking distance of a pivot are all
+linked to each other, by the triangle inequality. Such a clique is counted and not compared, so its cost is linear.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import list_values, owners_of, runs
-from hallwatch.llm.tables import settle
 from hallwatch.operators.components import connected_components, smallest_reachable
-from hallwatch.operators.joins import attach, union_all
+from hallwatch.operators.joins import attach, union_all, with_totals
+from hallwatch.runtime import materialize, materialize_counted
 
 CHUNK_ROWS = 512
 
 _CHUNK_BYTES = 4 << 20
 _COLUMNS_AT_ONCE = 4096
+_PLACE_IN_TILE = ("chunk", "low", "high")
+
+
+class Measure(NamedTuple):
+    """``similarities`` turns contents into a symmetric matrix, in which ``linked`` or more is a link.
 
-Related = Callable[[pa.ChunkedArray], np.ndarray]
+    Two contents that are each more similar than ``close`` to a third must be linked.
+    """
+
+    similarities: Callable[[pa.ChunkedArray], np.ndarray]
+    linked: float
+    close: float
 
 
 def overlaps(values: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
@@ -50,38 +64,99 @@ def collapse_copies(members: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def verify_buckets(items: DataFrame, related: Related, chunk_rows: int = CHUNK_ROWS, passes: int = 1) -> DataFrame:
+def verify_buckets(items: DataFrame, measure: Measure, chunk_rows: int = CHUNK_ROWS, passes: int = 1) -> DataFrame:
     """Compare the ``items`` (id, copies, buckets, size, content) that share a bucket.
 
-    ``related`` turns contents into the symmetric matrix of which are linked. A pair counts in the lowest bucket that
-    it shares. The result has rows of an ``id``, some of its ``links`` and a ``root`` that it is connected to.
-    Contents are shuffled once per bucket, so the buckets can be taken in several ``passes`` to save disk.
+    A pair counts in its clique, or else in the lowest bucket that it shares. The result has rows of an ``id``, some
+    of its ``links`` and a ``root`` that it is connected to. Contents are shuffled once per bucket, so the buckets can
+    be taken in several ``passes`` to save disk.
     """
-    placed = items.select("id", "copies", "buckets", "size", "content", F.explode("buckets").alias("bucket"))
-    chunks = F.expr(f"least(count(*), ceil(greatest(count(*) / {chunk_rows}, sum(size) / {_CHUNK_BYTES}))) AS chunks")
-    crowded = settle(placed.groupBy("bucket").agg(chunks).where("chunks > 1"))
-    tiled = (
-        attach(placed, crowded, "bucket")
-        .fillna(1, "chunks")
-        .withColumn("chunk", F.expr("pmod(xxhash64(id), chunks)"))
-        .withColumn("other", F.expr("explode(sequence(0, chunks - 1))"))
+    items = items.withColumn("load", F.expr(f"least(greatest(1 / {chunk_rows}, size / {_CHUNK_BYTES}), 1)"))
+    crowded, any_crowded = materialize_counted(
+        _in_buckets(items).groupBy("bucket").agg(_chunks(F.sum("load")).alias("chunks")).where("chunks > 1")
+    )
+    if not any_crowded:
+        whole = _in_buckets(items).withColumns({"clique": F.col("id"), **dict.fromkeys(_PLACE_IN_TILE, F.lit(0))})
+        return _verify_tiles(whole, measure, passes)
+    cliques = materialize(_cliques(items, crowded, measure))
+    items = items.join(cliques.select("id", "root"), "id", "left").withColumn("clique", F.coalesce("root", "id"))
+    return _verify_tiles(_tiles(_in_buckets(items), crowded), measure, passes).unionByName(cliques)
+
+
+def _in_buckets(items: DataFrame) -> DataFrame:
+    return items.withColumn("bucket", F.explode("buckets"))
+
+
+def _chunks(load: Column) -> Column:
+    return F.ceil(F.round(load, 6))
+
+
+def _cliques(items: DataFrame, crowded: DataFrame, measure: Measure) -> DataFrame:
+    """The items that are close to the pivot of their most crowded bucket, with their links among each other."""
+    in_crowds = attach(_in_buckets(items), crowded, "bucket", "inner")
+    homes = in_crowds.groupBy("id").agg(F.expr("max((chunks, bucket)) AS home"))
+    members = items.join(homes, "id").select("id", "copies", "content", "home.*")
+    pivots = members.groupBy("bucket", "chunks").agg(F.expr("max_by(content, (copies, xxhash64(id))) AS content"))
+
+    def close_to_pivot(rows):
+        is_pivot = rows["id"].is_null().to_numpy()
+        is_close = measure.similarities(rows["content"])[is_pivot.argmax()] > measure.close + 1e-9
+        return rows.select(["id", "copies", "bucket"]).filter(is_close & ~is_pivot)
+
+    close = (
+        members.withColumn("chunk", F.expr("pmod(xxhash64(id), chunks)"))
+        .unionByName(pivots.withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))")), allowMissingColumns=True)
+        .groupBy("bucket", "chunk")
+        .applyInArrow(close_to_pivot, "id bigint, copies bigint, bucket bigint")
+    )
+    cliques = with_totals(materialize(close), ["bucket"], size=F.sum("copies"), root=F.min("id"))
+    return cliques.selectExpr("id", "size - copies AS links", "root")
+
+
+def _tiles(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Send each member of a bucket to the pairs of chunks that its own chunk is in.
+
+    The bucket's largest clique has the last chunks, which are paired only with the ``open`` ones of all the others.
+    """
+    layouts = (
+        attach(placed, crowded, "bucket", "inner")
+        .groupBy("bucket", "clique")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(clique, (load, clique)) AS largest"),
+            _chunks(F.max("load")).alias("closed"),
+            _chunks(F.sum("load") - F.max("load")).alias("open"),
+        )
+    )
+    chunk = "if(clique = largest, open + pmod(xxhash64(id), closed), pmod(xxhash64(id), open))"
+    return (
+        attach(placed, materialize(layouts), "bucket")
+        .fillna({"open": 1, "closed": 0})
+        .where("open > 0")
+        .withColumn("chunk", F.expr(chunk))
+        .withColumn("other", F.expr("explode(sequence(0, open - 1 + if(chunk < open, closed, 0)))"))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-        .drop("size", "chunks", "other")
     )
 
+
+def _verify_tiles(tiled: DataFrame, measure: Measure, passes: int) -> DataFrame:
     def verify(key, rows):
         bucket, low, high = (part.as_py() for part in key)
-        return _verify_tile(rows, related, bucket, low != high)
+        return _verify_tile(rows, measure, bucket, low != high)
+
+    def one_pass(turn: int) -> DataFrame:
+        rows = tiled.select("id", "copies", "clique", "buckets", "content", "bucket", *_PLACE_IN_TILE)
+        tiles = rows.where(f"pmod(bucket, {passes}) = {turn}").groupBy("bucket", "low", "high")
+        return materialize(tiles.applyInArrow(verify, "id bigint, links bigint, root bigint"))
 
-    tiles = (tiled.where(f"pmod(bucket, {passes}) = {turn}").groupBy("bucket", "low", "high") for turn in range(passes))
-    return union_all(settle(tile.applyInArrow(verify, "id bigint, links bigint, root bigint")) for tile in tiles)
+    return union_all(map(one_pass, range(passes)))
 
 
-def _verify_tile(rows: pa.Table, related: Related, bucket: int, across_chunks: bool) -> pa.Table:
-    linked = related(rows["content"])
-    np.fill_diagonal(linked, False)
+def _verify_tile(rows: pa.Table, measure: Measure, bucket: int, across_chunks: bool) -> pa.Table:
+    clique, chunk = rows["clique"].to_numpy(), rows["chunk"].to_numpy()
+    linked = (measure.similarities(rows["content"]) >= measure.linked) & (clique[:, None] != clique)
     if across_chunks:
-        chunk = rows["chunk"].to_numpy()
         linked &= chunk[:, None] != chunk
     involved = np.flatnonzero(linked.any(axis=1))
     rows, linked = rows.select(["id", "copies", "buckets"]).take(involved), linked[np.ix_(involved, involved)]

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import bounds_of, hash_spans, owners_of, ranges, text_bytes
-from hallwatch.llm.tables import settle
 from hallwatch.operators.joins import attach
 from hallwatch.operators.sampling import SEED
+from hallwatch.runtime import materialize
 
 _SMALL_SET = 32
 
@@ -68,23 +68,6 @@ class LshForest:
         similarities = np.arange(1, size + 1)[:, None] / unions
         return float(similarities[similarities >= self.threshold].min())
 
-    def neighborhoods(self, sets: DataFrame) -> DataFrame:
-        """For each of the ``sets`` (id, elements, signature) that meets another, the ``buckets`` to compare it in.
-
-        Similar sets meet in many trees. A bucket unites the nodes that have the same smallest member, so that they
-        need to be brought together only once or a few times.
-        """
-        width = 2 * (1 + self.depth)
-        leaves = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree")).selectExpr(
-            f"substring(signature, tree * {width} + 1, {width}) AS label", "id", "elements"
-        )
-        # Ranges of equal size spread a crowded subtree over many tasks.
-        tries = leaves.repartitionByRange("label", "id").sortWithinPartitions("label")
-        reached = settle(tries.mapInArrow(self._ascend, "node bigint, id bigint"))
-        nodes = reached.groupBy("node").agg(F.min("id").alias("bucket"), F.count("*").alias("members"))
-        meetings = attach(reached, nodes.where("members > 1"), "node", "inner")
-        return meetings.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-
     def _stops(self) -> tuple[np.ndarray, np.ndarray]:
         """By size from 1 and tree, the prefix length at which a set stops, and the longest at which a partner may.
 
@@ -95,7 +78,7 @@ class LshForest:
         partners = [own[max(int(size * self.threshold) - 1, 0) : math.ceil(size / self.threshold)] for size in sizes]
         return own, np.array([lengths.max(axis=0) for lengths in partners])
 
-    def _ascend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ascend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The nodes that each of the sorted leaves passes on its way up, where it may meet a partner."""
         own, of_partners = self._stops()
         for batch in batches:
@@ -112,3 +95,21 @@ class LshForest:
             leaf = owners_of(passed)
             nodes = hash_spans(data, leaf * labels.strides[0], 2 * (1 + ranges(shortest, passed)))
             yield pa.record_batch({"node": nodes.view(np.int64), "id": batch["id"].take(leaf)})
+
+
+def neighborhoods(sets: DataFrame, forest: LshForest) -> DataFrame:
+    """For each of the ``sets`` (id, elements, signature) that meets another, the ``buckets`` to compare it in.
+
+    Similar sets meet in many trees. A bucket unites the nodes that have the same smallest member, so that they
+    need to be brought together only once or a few times.
+    """
+    width = 2 * (1 + forest.depth)
+    leaves = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")).selectExpr(
+        f"substring(signature, tree * {width} + 1, {width}) AS label", "id", "elements"
+    )
+    # Ranges of equal size spread a crowded subtree over many tasks.
+    tries = leaves.repartitionByRange("label", "id").sortWithinPartitions("label")
+    reached = materialize(tries.mapInArrow(forest.ascend, "node bigint, id bigint"))
+    nodes = reached.groupBy("node").agg(F.min("id").alias("bucket"), F.count("*").alias("members"))
+    meetings = attach(reached, nodes.where("members > 1"), "node", "inner")
+    return meetings.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))

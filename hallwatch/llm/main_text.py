@@ -1,17 +1,19 @@
 """The main text of web pages, by the ratio of text to tags (after Weninger, Hsu and Han, 2010)."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import bounds_of, text_bytes
-from hallwatch.llm.html_lines import HEADINGS, Element, Line, read_lines
+from hallwatch.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Line, read_lines
 
 SIGMA = 1.5
 
-_REGION_TAGS = ("article", "body", "center", "div", "form", "main", "section", "td")
-_REGION_SHARE = 0.85
+# The article begins in the first container that has this share of the content of the fullest one.
+_LEADING_SHARE = 0.3
 _LINK_LIST_SHARE = 0.7
 
 
@@ -33,8 +35,8 @@ def extract_text(html: str, sigma: float = SIGMA) -> str:
     """The main text of one page.
 
     A line's ratio is its characters per tag, where links and marked furniture are no text. Lines whose smoothed
-    ratio falls into the upper of two clusters are content. The element that holds most of that is the article, and
-    all its prose is kept, so that a heading or a short last paragraph is not lost for being short.
+    ratio falls into the upper of two clusters are content. Content selects the containers that make up the
+    article, and all their prose is kept, so that a heading or a short last paragraph is not lost for being short.
     """
     lines, blocks = read_lines(html.removeprefix("\ufeff"))
     if not lines:
@@ -46,9 +48,9 @@ def extract_text(html: str, sigma: float = SIGMA) -> str:
     if not characters.any():
         return ""
     ratios = np.sqrt(_smooth(characters / np.maximum(tags, 1), sigma))
-    content = characters * (ratios >= _threshold(ratios))
-    article = _region(lines, blocks, content if content.any() else characters, is_prose)
-    return "\n\n".join(lines[number].text for number in range(article.first, article.stop) if is_prose[number])
+    content = characters * (ratios >= _threshold(ratios)) * ~is_heading
+    kept = is_prose & _article(lines, blocks, content if content.any() else characters, is_prose)
+    return "\n\n".join(lines[number].text for number in np.flatnonzero(kept))
 
 
 def _in_furniture(lines: list[Line], blocks: list[Element], characters: np.ndarray) -> np.ndarray:
@@ -58,7 +60,7 @@ def _in_furniture(lines: list[Line], blocks: list[Element], characters: np.ndarr
     mains = [block for block in blocks if block.tag == "main"][:1]
 
     def wraps_article(block: Element) -> bool:
-        has_most_text = 2 * (text[block.stop] - text[block.first]) > text[-1] and block.tag in _REGION_TAGS
+        has_most_text = 2 * (text[block.stop] - text[block.first]) > text[-1] and block.tag in CONTAINERS
         has_main = any(block.first <= main.first and main.stop <= block.stop for main in mains)
         return has_main or has_most_text and titles[block.stop] > titles[block.first]
 
@@ -91,21 +93,58 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _region(lines: list[Line], blocks: list[Element], content: np.ndarray, is_prose: np.ndarray) -> Element:
-    """The innermost element with nearly all content, unless the page declares an article with much of it."""
-    before, prose = bounds_of(content), bounds_of(is_prose)
-    titles = bounds_of(is_prose & [line.block.tag == "h1" for line in lines])
+def _container(line: Line) -> Element:
+    """The container whose own text a line is. One that holds a single line only stands in for a paragraph."""
+    block = line.block
+    return block if block.tag in CONTAINERS and block.stop - block.first > 1 else block.container or block
+
 
-    def share(block: Element) -> float:
-        return (before[block.stop] - before[block.first]) / before[-1]
+def _scope(blocks: list[Element], content: np.ndarray, is_title: np.ndarray) -> Element:
+    """The article or main element that has a title or most of the content, or else the whole body."""
+    before, titles = bounds_of(content), bounds_of(is_title)
 
-    def has_title(block: Element) -> bool:
-        return titles[block.stop] > titles[block.first]
+    def claim(block: Element) -> tuple[bool, float]:
+        share = (before[block.stop] - before[block.first]) / before[-1]
+        return titles[block.stop] > titles[block.first], share
 
     for tag in ("article", "main"):
-        declared = [block for block in blocks if block.tag == tag and prose[block.stop] > prose[block.first]]
-        best = max(declared, key=lambda block: (has_title(block), share(block)), default=None)
-        if best and (has_title(best) or share(best) > 0.5):
+        best = max((block for block in blocks if block.tag == tag), key=claim, default=None)
+        if best and claim(best) > (False, 0.5):
             return best
-    holders = [block for block in blocks if block.tag in _REGION_TAGS and share(block) >= _REGION_SHARE]
-    return next((block for block in holders if has_title(block) and block.tag != "body"), holders[0])
+    return blocks[-1]
+
+
+def _article(lines: list[Line], blocks: list[Element], content: np.ndarray, is_prose: np.ndarray) -> np.ndarray:
+    """Which lines lie in the article: its title, and the stretch of the containers that its text runs through.
+
+    A thread of comments or teasers has its text one level further down, so the container around it has no content
+    of its own, and is left out even where nothing marks it.
+    """
+    is_title = is_prose & [line.block.tag == "h1" for line in lines]
+    scope = _scope(blocks, content, is_title)
+    inside = range(scope.first, scope.stop)
+    containers = {number: _container(lines[number]) for number in inside if is_prose[number]}
+    own = Counter()
+    for number, container in containers.items():
+        own[container] += content[number]
+    least = _LEADING_SHARE * max(own.values())
+    leading = [number for number in containers if own[containers[number]] >= least and (content[number] or not least)]
+    first_title = next((number for number in inside if is_title[number]), 0)
+    start = next((number for number in leading if number >= first_title), leading[0])
+    title = next((number for number in reversed(range(scope.first, start + 1)) if is_title[number]), start)
+    main = containers[start]
+
+    hosts = {main, scope} if scope.tag == "article" else {main}
+    may_have_siblings = main.classes or main.tag == "section" or title < main.first
+
+    def belongs(number: int) -> bool:
+        container = containers[number]
+        if container in hosts:
+            return container.tag != "body" or lines[number].block.tag in PARAGRAPHS or content[number] > 0
+        is_sibling = (container.container, container.tag, container.classes) == (main.container, main.tag, main.classes)
+        return own[container] > 0 and (container.container in hosts or is_sibling and may_have_siblings)
+
+    stretch = list(filter(belongs, containers))
+    kept = np.zeros(len(lines), bool)
+    kept[[title, *range(min(stretch, default=start), max(stretch, default=start) + 1)]] = True
+    return kept

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import concatenated, integers_at_each_byte, owners_of, ranges, runs, scramble, text_bytes
 from hallwatch.llm.key_totals import REQUESTS, KeyTotals
-from hallwatch.llm.tables import settle
+from hallwatch.runtime import materialize
 
 BLOCK_BYTES = 8 << 20
 CROWD = 64
@@ -63,7 +63,7 @@ def _route(texts: DataFrame, routing: _Routing) -> DataFrame:
         return _Block(rows, routing).passages(*anchors.totals(replies))
 
     replies = anchors.replies(blocks().applyInArrow(count_anchors, REQUESTS))
-    return settle(blocks().cogroup(replies.groupBy("sender")).applyInArrow(cut_passages, _PASSAGES))
+    return materialize(blocks().cogroup(replies.groupBy("sender")).applyInArrow(cut_passages, _PASSAGES))
 
 
 class _Block:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import concatenated, list_array, list_values, owners_of, runs, text_bytes, text_slices
 from hallwatch.llm.factorization_machine import FactorizationMachine, Features, Training, fit_machine
-from hallwatch.llm.tables import settle
+from hallwatch.llm.tables import in_steps
 from hallwatch.llm.words import Words, split_words, window_hashes
 from hallwatch.operators.sampling import SEED, draw_rows
+from hallwatch.runtime import materialize, materialize_counted
 
 MAX_LABELS = 32_768
 
+_EXAMPLES = "id bigint, label double, numbers array<int>, values array<float>"
 _BYTES_AT_ONCE = 1 << 20
 _BYTE_CLASSES = [
     bytes(byte in members for byte in range(256))
@@ -74,25 +76,31 @@ def fit_quality_model(
     for one id the lowest stands, and of several texts one. Without labels, every score is 0.5.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
-    marked = settle(known.agg(F.min("quality").cast("double").alias("label")).join(documents, "doc_id", "semi"))
-    sample = draw_rows(marked, "doc_id", max_labels, marked.count(), seed)
-    texts = documents.select("doc_id", "text", _hashed(metadata).alias("metadata")).join(F.broadcast(sample), "doc_id")
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], _BYTES_AT_ONCE):
-                numbers, values, counts = _features(batch["text"][part], batch["metadata"][part])
-                rows = {"id": batch["doc_id"][part].cast(pa.int64()), "label": batch["label"][part]}
-                yield pa.record_batch(
-                    {**rows, "numbers": list_array(numbers, counts), "values": list_array(values, counts)}
-                )
-
-    described = texts.mapInArrow(describe, "id bigint, label double, numbers array<int>, values array<float>")
-    examples = described.groupBy("id", "label").agg(F.min(F.struct("numbers", "values")).alias("features"))
-    machine = fit_machine(settle(examples.select("id", "label", "features.*")), _WIDTH, training, seed)
+    lowest = known.agg(F.min("quality").cast("double").alias("label"))
+    texts = documents.select("doc_id", "text", _hashed(metadata).alias("metadata"))
+    with in_steps(documents.sparkSession):
+        marked, count = materialize_counted(lowest.join(documents, "doc_id", "semi"))
+        sample = F.broadcast(draw_rows(marked, "doc_id", max_labels, count, seed))
+        described = texts.join(sample, "doc_id").mapInArrow(_describe, _EXAMPLES)
+        examples = described.groupBy("id", "label").agg(F.min(F.struct("numbers", "values")).alias("features"))
+        machine = fit_machine(materialize(examples.select("id", "label", "features.*")), _WIDTH, training, seed)
     return QualityModel(machine, metadata)
 
 
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch["text"], _BYTES_AT_ONCE):
+            numbers, values, counts = _features(batch["text"][part], batch["metadata"][part])
+            yield pa.record_batch(
+                {
+                    "id": batch["doc_id"][part].cast(pa.int64()),
+                    "label": batch["label"][part],
+                    "numbers": list_array(numbers, counts),
+                    "values": list_array(values, counts),
+                }
+            )
+
+
 def _hashed(metadata: Sequence[Column | str]) -> Column:
     return F.array(*(F.xxhash64(F.lit(field), value) for field, value in enumerate(metadata))).cast("array<bigint>")
 

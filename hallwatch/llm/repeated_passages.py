@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hallwatch.llm.arrays import bounds_of, concatenated, integers_at_each_byte, owners_of, runs, slices_of, text_bytes
 from hallwatch.llm.passage_shards import BLOCK_BYTES, CROWD, shard_passages
 from hallwatch.llm.suffix_array import suffix_arrays
-from hallwatch.llm.tables import settle
+from hallwatch.llm.tables import in_steps
 
 MIN_BYTES = 50
 
@@ -43,7 +43,8 @@ def remove_repeated_passages(
         F.lit(0).cast("bigint").alias("start"),
         content.alias("content"),
     )
-    found = settle(_maximal_spans(_repeated_spans(shard_passages(texts, min_bytes, crowd, block_bytes), min_bytes)))
+    with in_steps(documents.sparkSession) as keep:
+        found = keep(_maximal_spans(_repeated_spans(shard_passages(texts, min_bytes, crowd, block_bytes), min_bytes)))
 
     rows = documents.drop("removed_spans")
     spans = F.coalesce(found.spans, F.array()).alias("removed_spans")

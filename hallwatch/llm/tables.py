@@ -1,13 +1,14 @@
 """The corpus tables, and the intermediate tables between the steps of an operator."""
 
-from collections.abc import Iterable
+import contextlib
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hallwatch.runtime import materialize
+from hallwatch.runtime import scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,15 +30,17 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, declared))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table on shared storage, and have Spark free the shuffle files that it took.
+@contextlib.contextmanager
+def in_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For an operator that materializes its steps. Yields a function to materialize the result, which alone is kept.
 
-    They would otherwise stay until a garbage collection, and the steps of an operator would add up on disk.
+    Spark frees each step's shuffle files as soon as its table is written. They would otherwise stay until a garbage
+    collection, and add up on disk.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        with scratch_scope() as keep:
+            yield keep
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

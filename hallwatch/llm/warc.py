@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from hallwatch.llm.arrays import slices_of
 from hallwatch.llm.capture_index import BLOCK_LINES, look_up, url_key, write_index
 from hallwatch.llm.shared_files import range_reader, write_file
-from hallwatch.llm.tables import arrow_schema, settle
+from hallwatch.llm.tables import arrow_schema, in_steps
 from hallwatch.operators.joins import attach
+from hallwatch.runtime import materialize
 
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 50_000
@@ -61,14 +62,15 @@ def write_archive(
             name = write_file(f"{folder}/warc", ".warc.gz", _compressed_records(of_file, date, captures))
             yield pa.RecordBatch.from_pylist([{**row, "place": (name, *row["place"])} for row in captures], schema)
 
-    written = settle(_with_originals(pages, revisit_bytes).mapInArrow(write_files, _WRITTEN))
-    revisited = written.where("refers_to = page_id").groupBy("digest").agg(F.min("place").alias("original"))
-    captures = attach(written, revisited, "digest").select(
-        url_key("url").alias("key"),
-        *("page_id", "digest", "size", "place"),
-        F.when(F.col("refers_to") != F.col("page_id"), F.col("original")).alias("original"),
-    )
-    write_index(settle(captures), f"{folder}/index", block_lines)
+    with in_steps(pages.sparkSession):
+        written = materialize(_with_originals(pages, revisit_bytes).mapInArrow(write_files, _WRITTEN))
+        revisited = written.where("refers_to = page_id").groupBy("digest").agg(F.min("place").alias("original"))
+        captures = attach(written, revisited, "digest").select(
+            url_key("url").alias("key"),
+            *("page_id", "digest", "size", "place"),
+            F.when(F.col("refers_to") != F.col("page_id"), F.col("original")).alias("original"),
+        )
+        write_index(materialize(captures), f"{folder}/index", block_lines)
 
 
 def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
@@ -113,7 +115,7 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .where("first < last.page_id")
         .selectExpr("digest", "last.page_id AS refers_to", "last.url AS refers_to_url")
     )
-    return attach(rows, settle(originals), "digest")
+    return attach(rows, materialize(originals), "digest")
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:

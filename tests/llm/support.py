@@ -1,10 +1,8 @@
-"""Made-up corpora for the tests, and comparison with SQL over a folder of corpus tables."""
+"""Made-up corpora for the tests."""
 
 import random
 
-import duckdb
-
-from tests.support import assert_same_rows, table
+from tests.support import table
 
 
 def prose(words, seed):
@@ -23,11 +21,3 @@ def documents(spark, texts, *clashing):
 def by_id(rows):
     """The rows of a result by their first column."""
     return {row[0]: row for row in rows.collect()}
-
-
-def assert_matches_sql(rows, data_dir, name, sql):
-    """The result has the rows of the SQL over table ``name``, in all of that query's columns."""
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(sql)
-        assert_same_rows(rows.select(*expected.columns).collect(), expected.fetchall())

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm import queries, queries_sql
 from hallwatch.llm.language_model import score_texts
-from tests.llm.support import assert_matches_sql, by_id, documents
-from tests.support import assert_same_rows
+from tests.llm.support import by_id, documents
+from tests.support import assert_matches_sql, assert_same_rows
 
 END = b" "
 
@@ -81,4 +81,4 @@ def test_without_training_rows_all_scores_are_zero(spark):
 
 def test_the_unigram_columns_match_their_sql(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
-    assert_matches_sql(scores, sample_dir, "documents", queries_sql.UNIGRAM_SCORES)
+    assert_matches_sql(scores, sample_dir, queries_sql.UNIGRAM_SCORES)

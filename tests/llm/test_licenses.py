@@ -5,7 +5,8 @@ import pytest
 from hallwatch.llm import queries, queries_sql
 from hallwatch.llm.license_templates import NOTICES
 from hallwatch.llm.licenses import scan_licenses
-from tests.llm.support import assert_matches_sql, by_id, documents, prose
+from tests.llm.support import by_id, documents, prose
+from tests.support import assert_matches_sql
 
 MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -66,6 +67,6 @@ def test_an_empty_table_stays_empty_and_an_empty_template_is_refused(spark):
 
 def test_the_report_matches_its_sql_and_runs_no_python(spark, sample_dir):
     report = queries.license_report(spark, sample_dir)
-    assert_matches_sql(report, sample_dir, "documents", queries_sql.LICENSE_PHRASES)
+    assert_matches_sql(report, sample_dir, queries_sql.LICENSE_PHRASES)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))

@@ -29,6 +29,13 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Made in 2026</table>",
     "long comments": f'<article>{STORY}</article><section id="comments">{REMARKS}</section>',
     "unmarked comments": f"<article>{STORY}</article><section>{REMARKS}</section>",
+    "meaningless classes": f'<div class="a1">{LINKS}</div><div class="a2"><div class="a3">{OTHER * 2}</div>'
+    f'<div class="a4">{STORY}</div><div class="a5"><h3>Readers</h3>{REMARKS.replace("article", "div")}</div></div>',
+    "comments inside": f"<article>{STORY}<section>{REMARKS}</section></article>",
+    "sections": f"<div><h1>{BLOCKS[0]}</h1><section><p>{BLOCKS[1]}<p>{BLOCKS[2]}</section>"
+    f"<section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section></div><div>{OTHER * 2}</div>",
+    "divisions": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{OTHER * 2}</div>",
+    "breaks": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1>{'<br> <br>'.join(BLOCKS[1:])}</div><div>Made in 2026</div>",
     "wrapped": f'<form><div class="page sidebar-left"><nav>{LINKS}</nav><div class="has-ads">{STORY}</div></div></form>',
     "interrupted": "<article>"
     + STORY.replace("<p>Short", f'<div class="ad">{OTHER}</div><form><label>Mail</label></form>{LINKS}<p>Short')

@@ -13,9 +13,10 @@ from hallwatch.llm import queries, queries_sql
 from hallwatch.llm.arrays import text_bytes
 from hallwatch.llm.embedding_dedup import hashing_plan, similar_vectors
 from hallwatch.llm.jaccard_join import similar_documents
+from hallwatch.llm.links import Measure, verify_buckets
 from hallwatch.llm.lsh_forest import LshForest
-from tests.llm.support import assert_matches_sql, documents, prose
-from tests.support import table, tuples
+from tests.llm.support import documents, prose
+from tests.support import assert_matches_sql, table, tuples
 
 
 def classes_by_all_pairs(items, linked):
@@ -129,7 +130,7 @@ def test_the_components_match_their_sql(spark, tmp_path):
     rows = pa.table({"vec_id": list(vectors), "embedding": pa.array(vectors.values(), pa.list_(pa.float32()))})
     pq.write_table(rows, tmp_path / "embeddings.parquet")
     found = queries.embedding_components(spark, str(tmp_path))
-    assert_matches_sql(found, tmp_path, "embeddings", queries_sql.COSINE_COMPONENTS)
+    assert_matches_sql(found, tmp_path, queries_sql.COSINE_COMPONENTS)
 
 
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**6, 10**10])
@@ -139,6 +140,21 @@ def test_the_hashing_plan_keeps_its_recall_at_any_size(vectors):
     assert vectors / 2**bits <= 128
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def similarities(contents):
+        compared.add(len(contents))
+        return -np.abs(contents.to_numpy()[:, None] - contents.to_numpy())
+
+    items = spark.range(20_010).selectExpr(
+        "id", "1L AS copies", "array(7L) AS buckets", "8 AS size", "if(id < 20000, id / 1e6, 10 * id) AS content"
+    )
+    found = verify_buckets(items, Measure(similarities, -1, -0.5), chunk_rows=50)
+    assert tuples(found.groupBy("links", "root").count()) == [(19_999, 0, 20_000)]
+    assert compared.value < 3 * 20_000
+
+
 def test_empty_tables_stay_empty(spark):
     assert similar_documents(documents(spark, [])).collect() == []
     assert similar_vectors(table(spark, "vec_id bigint, embedding array<float>", [])).collect() == []

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hallwatch.llm.tables import read_table, settle
+from hallwatch.llm.tables import read_table
+from hallwatch.runtime import materialize
 from tests.llm.support import by_id
 from tests.support import table, tuples
 
@@ -36,7 +37,7 @@ def test_each_stage_removes_its_own_cases(spark, sample_dir, clean_texts):
     docs = docs.selectExpr("*", *(f"'extra' AS {name}" for name in ("kept", "row", "number", "kept_text", "slot")))
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        result = settle(stage(spark, docs, sample_dir))
+        result = materialize(stage(spark, docs, sample_dir))
         assert result.dtypes == docs.dtypes
         docs = result
         kept.append([doc_id for (doc_id,) in tuples(docs.select("doc_id"))])

@@ -15,7 +15,8 @@ from hallwatch.llm.key_totals import REQUESTS, KeyTotals
 from hallwatch.llm.passage_shards import shard_passages
 from hallwatch.llm.repeated_passages import remove_repeated_passages
 from hallwatch.llm.suffix_array import suffix_arrays
-from tests.llm.support import assert_matches_sql, by_id, documents, prose
+from tests.llm.support import by_id, documents, prose
+from tests.support import assert_matches_sql
 
 TEXTS = st.one_of(st.binary(max_size=60), st.lists(st.sampled_from([b"a", b"b", b"ab", b"\0", b"aab"])).map(b"".join))
 
@@ -116,4 +117,4 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_report_matches_its_sql(spark, sample_dir):
     report = queries.repeated_passage_report(spark, sample_dir)
-    assert_matches_sql(report, sample_dir, "documents", queries_sql.REMOVED_BYTES)
+    assert_matches_sql(report, sample_dir, queries_sql.REMOVED_BYTES)

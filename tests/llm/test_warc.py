@@ -13,8 +13,8 @@ from hallwatch.llm import queries, queries_sql
 from hallwatch.llm.capture_index import look_up, url_key, write_index
 from hallwatch.llm.shared_files import write_file
 from hallwatch.llm.warc import find_captures, read_records, write_archive
-from tests.llm.support import assert_matches_sql, prose
-from tests.support import table, tuples
+from tests.llm.support import prose
+from tests.support import assert_matches_sql, table, tuples
 
 SCHEMA = "page_id bigint, url string, html string"
 PAGES = [
@@ -117,4 +117,4 @@ def test_repeated_rows_and_missing_ids_are_all_stored(spark, tmp_path):
 def test_the_round_trip_matches_its_sql(spark, tmp_path, pages):
     pq.write_table(pa.table(table(spark, SCHEMA, pages).toArrow()), tmp_path / "pages.parquet")
     found = queries.archive_round_trip(spark, str(tmp_path))
-    assert_matches_sql(found, tmp_path, "pages", queries_sql.ARCHIVE_RECORDS)
+    assert_matches_sql(found, tmp_path, queries_sql.ARCHIVE_RECORDS)
