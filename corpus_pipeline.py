@@ -13,7 +13,8 @@ from hallwatch.llm.jaccard_join import similar_documents
 from hallwatch.llm.mixing import mix_sources, tempered_shares
 from hallwatch.llm.queries import QUALITY_CUTOFF, quality_model
 from hallwatch.llm.repeated_passages import remove_repeated_passages
-from hallwatch.llm.tables import read_table, settle
+from hallwatch.llm.tables import in_steps, read_table
+from hallwatch.runtime import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of similar texts. One row of each id stays, and none without an id."""
-    copies = settle(similar_documents(docs).where("NOT kept").select("doc_id"))
+    copies = materialize(similar_documents(docs).where("NOT kept").select("doc_id"))
     rows = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "anti")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     return rows.select(F.struct(docs["*"]).alias("row"), number.alias("number")).where("number = 1").select("row.*")
@@ -42,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of an id whose text holds a benchmark item."""
-    leaked = settle(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    leaked = materialize(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
     return docs.join(leaked, docs.doc_id == leaked.doc_id, "anti")
 
 
@@ -70,5 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with in_steps(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
