@@ -18,7 +18,7 @@ from hallwatch.llm.capture_index import BLOCK_LINES, look_up, url_key, write_ind
 from hallwatch.llm.shared_files import range_reader, write_file
 from hallwatch.llm.tables import arrow_schema, in_steps
 from hallwatch.operators.joins import attach
-from hallwatch.runtime import materialize
+from hallwatch.runtime import materialize, parallelism
 
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 50_000
@@ -28,6 +28,7 @@ _WRITTEN = f"page_id bigint, url string, digest string, size bigint, refers_to b
 _CAPTURES = f"page_id bigint, digest string, size bigint, place {_PLACE}, original {_PLACE}"
 _RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
 _BYTES_AT_ONCE = 8 << 20
+_STRETCH_BYTES = 64 << 10
 _GZIP = 16 + zlib.MAX_WBITS
 
 # Fixed values of the WARC 1.1 standard.
@@ -95,7 +96,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                         record["payload"] = _parse(read_original(**capture["original"]))["payload"]
                 yield pa.RecordBatch.from_pylist(records, schema)
 
-    return captures.select("size", "place", "original").sortWithinPartitions("place").mapInArrow(fetch, _RECORDS)
+    # Captures are tiny beside their records, so the number of tasks is not left to Spark.
+    tasks, stretch = parallelism(captures.sparkSession), F.expr(f"place.offset DIV {_STRETCH_BYTES}")
+    spread = captures.select("size", "place", "original").repartition(tasks, "place.name", stretch)
+    return spread.sortWithinPartitions("place").mapInArrow(fetch, _RECORDS)
 
 
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
