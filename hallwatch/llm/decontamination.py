@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import list_array, ranges, text_slices
+from hallwatch.llm.bloom_filter import BloomFilter
 from hallwatch.llm.templates import NAME, PRONOUN, WORD, TemplateReader, Tokens
 from hallwatch.llm.words import window_hashes
 from hallwatch.runtime import materialize_measured
 
 _BYTES_AT_ONCE = 1 << 19
-_MOST_FILTER_WORDS = 1 << 22
 _WINDOWS = (
     "id bigint, templated boolean, hash bigint, position bigint, length bigint, "
     "fillers array<bigint>, kinds array<tinyint>"
@@ -70,9 +70,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
         count=F.count("*"),
         widths=F.collect_set(F.size("fillers")),
     )
-    sieve = documents.sparkSession.sparkContext.broadcast(_bloom_filter(items, index["count"]))
+    sieve = BloomFilter(items, F.col("hash"), index["count"])
     widths = list(index["widths"])
-    candidates = _windows(documents, "doc_id", lambda tokens: _document_windows(tokens, widths, sieve.value))
+    candidates = _windows(documents, "doc_id", lambda tokens: _document_windows(tokens, widths, sieve))
 
     matched = candidates.selectExpr("id AS doc_id", "templated", "hash", "position AS at", "fillers AS found").join(
         items.withColumnRenamed("id", "item_id"), ["templated", "hash"]
@@ -162,25 +162,10 @@ def _item_windows(tokens: Tokens, matching: Matching) -> Iterator[tuple]:
         yield width, starts, _hashes(tokens, width)[starts]
 
 
-def _document_windows(tokens: Tokens, widths: list[int], sieve: np.ndarray) -> Iterator[tuple]:
+def _document_windows(tokens: Tokens, widths: list[int], sieve: BloomFilter) -> Iterator[tuple]:
     """The windows of documents that pass the benchmark's filter. Only these become rows and are joined."""
     for width in widths:
         hashes = _hashes(tokens, width)
-        bits = _filter_bits(hashes)
-        starts = np.flatnonzero(sieve[hashes.view(np.int64) & len(sieve) - 1] & bits == bits)
+        starts = np.flatnonzero(sieve.passes(hashes))
         starts = starts[tokens.text[starts] == tokens.text[starts + width - 1]]
         yield width, starts, hashes[starts]
-
-
-def _filter_bits(hashes: np.ndarray) -> np.ndarray:
-    return 1 << (hashes >> 58) | 1 << (hashes >> 52 & 63) | 1 << (hashes >> 46 & 63)
-
-
-def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:
-    """Three bits in one of up to four million words for each hash. A huge benchmark only makes it pass more."""
-    size = min(1 << (2 * count).bit_length(), _MOST_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in (58, 52, 46))
-    words = windows.groupBy(F.expr(f"hash & {size - 1} AS word")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    sieve = np.zeros(size, np.int64)
-    sieve[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return sieve.view(np.uint64)
