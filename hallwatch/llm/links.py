@@ -8,6 +8,7 @@ What crowds a bucket is mostly near copies of one item. Those within half the li
 linked to each other, by the triangle inequality. Such a clique is counted and not compared, so its cost is linear.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from hallwatch.llm.arrays import list_values, owners_of, runs
 from hallwatch.operators.components import connected_components, smallest_reachable
 from hallwatch.operators.joins import attach, union_all, with_totals
-from hallwatch.runtime import materialize, materialize_counted
+from hallwatch.runtime import materialize, materialize_counted, parallelism
 
-CHUNK_ROWS = 512
+CHUNK_ROWS = 128
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
+_LARGEST_CHUNK = 4
 _COLUMNS_AT_ONCE = 4096
 _PLACE_IN_TILE = ("chunk", "low", "high")
 
@@ -73,7 +75,7 @@ def verify_buckets(items: DataFrame, measure: Measure, chunk_rows: int = CHUNK_R
     """
     items = items.withColumn("load", F.expr(f"least(greatest(1 / {chunk_rows}, size / {_CHUNK_BYTES}), 1)"))
     crowded, any_crowded = materialize_counted(
-        _in_buckets(items).groupBy("bucket").agg(_chunks(F.sum("load")).alias("chunks")).where("chunks > 1")
+        _in_buckets(items).groupBy("bucket").agg(_chunks(items, F.sum("load")).alias("chunks")).where("chunks > 1")
     )
     if not any_crowded:
         whole = _in_buckets(items).withColumns({"clique": F.col("id"), **dict.fromkeys(_PLACE_IN_TILE, F.lit(0))})
@@ -87,8 +89,10 @@ def _in_buckets(items: DataFrame) -> DataFrame:
     return items.withColumn("bucket", F.explode("buckets"))
 
 
-def _chunks(load: Column) -> Column:
-    return F.ceil(F.round(load, 6))
+def _chunks(rows: DataFrame, load: Column) -> Column:
+    """Chunks are small until their pairs are enough to keep all tasks busy. From there on they grow, up to a bound."""
+    small, enough = F.round(load, 6), math.isqrt(2 * parallelism(rows.sparkSession))
+    return F.greatest(F.least(F.ceil(small), F.lit(enough + 1)), F.ceil(small / _LARGEST_CHUNK))
 
 
 def _cliques(items: DataFrame, crowded: DataFrame, measure: Measure) -> DataFrame:
@@ -125,8 +129,8 @@ def _tiles(placed: DataFrame, crowded: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.expr("max_by(clique, (load, clique)) AS largest"),
-            _chunks(F.max("load")).alias("closed"),
-            _chunks(F.sum("load") - F.max("load")).alias("open"),
+            _chunks(placed, F.max("load")).alias("closed"),
+            _chunks(placed, F.sum("load") - F.max("load")).alias("open"),
         )
     )
     chunk = "if(clique = largest, open + pmod(xxhash64(id), closed), pmod(xxhash64(id), open))"
