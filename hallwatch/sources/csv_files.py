@@ -2,13 +2,18 @@
 
 Null and empty text are an empty field, quotes inside a quoted field are doubled, blanks are data, and a list is
 written as JSON text. A field may hold line breaks, so a file is read by one task: deliver a large extract as a
-folder of files.
+folder of files. Records end in LF or CRLF.
 """
 
+import csv
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, StringType, StructField, StructType
 
+from hallwatch.sources.folders import first_lines
 from hallwatch.sources.schemas import Table
 
 ROWS_PER_FILE = 2_000_000
@@ -29,25 +34,44 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     nested = {column.name: F.to_json(column.name) for column in rows.schema if isinstance(column.dataType, _NESTED)}
     rows.withColumns(nested).write.options(
         **_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(folder)
+    ).csv(folder, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, as ``schema``. A header or record that does not fit fails the read."""
+    return _by_header(spark, path, lambda header, files: _read(spark, header, files, schema))
+
+
+def read_csv_by_name(spark: SparkSession, path: str, table: Table, needed: Iterable[str] = ()) -> DataFrame:
+    """Read a table's columns from files that may hold them in any order, have more, or lack those not ``needed``."""
+
+    def read(header: str, files: list[str]) -> DataFrame:
+        names = next(csv.reader([header])) or list(table.columns)
+        if missing := [column for column in needed if column not in names]:
+            raise ValueError(f"{files[0]} lacks the column {', '.join(missing)}.")
+        as_delivered = Table({column: table.columns.get(column, "string") for column in names})
+        lacking = {column: F.lit(None) for column in table.columns if column not in names}
+        return table.conform(_read(spark, header, files, as_delivered.ddl).withColumns(lacking))
+
+    return _by_header(spark, path, read)
+
+
+def _by_header(spark: SparkSession, path: str, read: Callable[[str, list[str]], DataFrame]) -> DataFrame:
+    groups = first_lines(spark, path)
+    if len(groups) < 2:
+        return read(next(iter(groups), ""), [path])
+    return reduce(DataFrame.unionByName, (read(header, files) for header, files in groups.items()))
+
+
+def _read(spark: SparkSession, header: str, files: list[str], schema: str | StructType) -> DataFrame:
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     as_written = [StructField(column.name, StringType()) if _is_read_as_text(column) else column for column in declared]
-    records = spark.read.csv(path, StructType(as_written), **_DIALECT, **_STRICT_READING)
+    # Left to guess how records end, the parser would also rewrite that ending inside quotes.
+    line_end = "\r\n" if header.endswith("\r\n") else "\n"
+    records = spark.read.csv(files, StructType(as_written), lineSep=line_end, **_DIALECT, **_STRICT_READING)
     return records.selectExpr(*(f"{_typed(column)} AS `{column.name}`" for column in declared))
 
 
-def read_csv_by_name(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read a table's columns from files that may hold them in any order, and may have more or lack some."""
-    header = spark.read.csv(path, **_DIALECT).columns or list(table.columns)
-    as_delivered = Table({column: table.columns.get(column, "string") for column in header})
-    lacking = {column: F.lit(None) for column in table.columns if column not in header}
-    return table.conform(read_csv(spark, path, as_delivered.ddl).withColumns(lacking))
-
-
 def _is_read_as_text(column: StructField) -> bool:
     return isinstance(column.dataType, (IntegralType, *_NESTED))
 

@@ -2,9 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_HEAD_BYTES = 1 << 15
+
 
 class Folder:
     """A folder, which need not exist yet, reached through the session's Hadoop configuration."""
@@ -59,3 +62,26 @@ class Folder:
             self._files.cancelDeleteOnExit(child)
 
         return location, remove
+
+
+def first_lines(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The non-empty text files at a path, grouped by their first line with its ending. Only their heads are read."""
+    java, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+    path_type, uri_type = getattr(java, "org.apache.hadoop.fs.Path"), getattr(java, "java.net.URI")
+    codecs = getattr(java, "org.apache.hadoop.io.compress.CompressionCodecFactory")(configuration)
+
+    def head(uri: str) -> tuple[str, str]:
+        file = path_type(uri_type(uri))
+        stream, codec = file.getFileSystem(configuration).open(file), codecs.getCodec(file)
+        try:
+            text = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(_HEAD_BYTES))
+        finally:
+            stream.close()
+        return "".join(text.decode("utf-8-sig", "replace").lstrip("\r\n").partition("\n")[:2]), file.toString()
+
+    files, groups = spark.read.text(path).inputFiles(), {}
+    with ThreadPoolExecutor(min(len(files) // 100 + 1, 64)) as pool:
+        for line, file in pool.map(head, files):
+            if line:
+                groups.setdefault(line, []).append(file)
+    return groups

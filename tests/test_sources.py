@@ -3,12 +3,13 @@
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from hallwatch.plans.validation import validate_required_columns
-from hallwatch.runtime import materialize_counted, shared_folder
+from hallwatch.runtime import concurrently, materialize, materialize_counted, scratch_scope, shared_folder
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.csv_files import read_csv, write_csv
 from hallwatch.sources.extracts import Extracts
@@ -45,6 +46,16 @@ def test_integers_may_be_spelled_as_decimals_and_lines_may_end_in_two_characters
     assert tuples(found) == [(None, "c"), (7, "a"), (9007199254740993, "b")]
 
 
+def test_quoted_line_breaks_are_kept_whichever_way_records_end(spark, tmp_path):
+    texts = ["".join(parts) for parts in product(["\r\n", "\n", "\r", "a", '"'], repeat=3)]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    records = ["first,id,last", *(f"{text},{number},{text}" for number, text in enumerate(quoted)), ""]
+    for name, ending in {"unix": "\n", "windows": "\r\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(records).encode())
+    found = read_csv(spark, str(tmp_path), "first string, id bigint, last string").select("id", "first", "last")
+    assert tuples(found) == [(number, text, text) for number, text in enumerate(texts) for _ in range(2)]
+
+
 @pytest.mark.parametrize(
     "text", ["id,day\n7.5,\n", "id,day\nseven,\n", "id,day\n7,May\n", "id,day\n7,,\n", "day,id\n,7\n"]
 )
@@ -93,6 +104,18 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope() as keep:
+        [inner] = concurrently(spark, lambda: materialize(spark.range(2)))
+        kept = keep(inner.union(before))
+    assert [exists(rows) for rows in (before, inner, kept)] == [True, False, True]
+    assert kept.count() == 3
+
+
 def test_a_local_session_gets_a_folder_only_if_it_names_none(tmp_path, monkeypatch):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     chosen = [None]
