@@ -22,13 +22,14 @@ from pyspark.sql.types import StructType
 
 from hallwatch.operators.joins import attach
 from hallwatch.operators.sampling import lottery
-from hallwatch.runtime import materialize, materialize_counted, task_count
+from hallwatch.runtime import materialize, materialize_counted, materialize_measured, task_count
 
 CELL_ROWS = 4096
 
 # Distances are compared at this many decimals, so that points which are equally far on paper tie.
 DISTANCE_DECIMALS = 12
 
+_MOST_BROADCAST_CORNERS = 1_000_000
 _CUTS_PER_LEVEL = 9
 _MOST_PIECES = 128
 _SAMPLE_PER_PIECE = 48
@@ -115,13 +116,17 @@ class Cells:
             depth += 1
         return cls(points, dimensions, depth, tasks)
 
-    def visits(self, visitors: DataFrame) -> DataFrame:
-        """Repeat each visitor for every other cell of its group that may have points within its ``radius``."""
-        return self._descend(visitors, self._boxes_of_all_points, "true")
+    def visits(self, visitors: DataFrame, where: str = "true") -> DataFrame:
+        """Repeat each visitor for every other cell of its group that may have points within its ``radius``.
+
+        ``where`` may narrow this by the ``gap``, the visitor's distance from the cell's bounding box.
+        """
+        return self._descend(visitors, self._boxes_of_all_points, "true").where(where).drop("gap")
 
     def upward_visits(self, points: DataFrame, rank: str) -> DataFrame:
         """The same among some of the points, each of which visits only cells in which one has a higher ``rank``."""
-        return self._descend(points, self._boxes(points, f"max(`{rank}`) AS highest"), f"highest > `{rank}`")
+        levels = self._boxes(points, f"max(`{rank}`) AS highest")
+        return self._descend(points, levels, f"highest > `{rank}`").drop("gap")
 
     @cached_property
     def _axes(self) -> dict[str, Column]:
@@ -129,28 +134,40 @@ class Cells:
         return {f"_x{axis}": F.expr(f"coalesce(x[{axis}], 0D)") for axis in range(self.dimensions)}
 
     @cached_property
-    def _boxes_of_all_points(self) -> DataFrame:
+    def _boxes_of_all_points(self) -> list[tuple[DataFrame, int]]:
         return self._boxes(self.points)
 
-    def _boxes(self, points: DataFrame, *summaries: str) -> DataFrame:
-        """The bounding box of every cell and of every region above it."""
+    def _boxes(self, points: DataFrame, *summaries: str) -> list[tuple[DataFrame, int]]:
+        """For each level of cutting, the bounding boxes of its regions and their number."""
         corners = [f"{end}({axis}) AS {end}{axis}" for axis in self._axes for end in ("min", "max")]
-        return materialize(
+        levels = range(1, self.depth + 1)
+        boxes, counts = materialize_measured(
             points.withColumns(self._axes)
-            .withColumn("level", F.explode(F.lit(list(range(1, self.depth + 1)))))
+            .withColumn("level", F.explode(F.lit(list(levels))))
             .groupBy("level", ancestor("level - 1").alias("parent"), ancestor("level").alias("child"))
-            .agg(*map(F.expr, [*corners, *summaries]))
+            .agg(*map(F.expr, [*corners, *summaries])),
+            **{str(level): F.count_if(F.col("level") == level) for level in range(self.depth + 1)},
         )
+        return [(boxes.where(f"level = {level}"), counts[str(level)]) for level in levels]
 
-    def _descend(self, visitors: DataFrame, boxes: DataFrame, wanted: str) -> DataFrame:
-        """Go down level by level, so that a visitor never meets the cells of a far region."""
+    def _descend(self, visitors: DataFrame, levels: list[tuple[DataFrame, int]], wanted: str) -> DataFrame:
+        """Go down level by level, so that a visitor never meets the cells of a far region.
+
+        All visitors of a group start in one region, so they are never shuffled by region alone. A level with few
+        boxes is sent to them. A larger one is repeated for as many lanes as a region has pieces at most.
+        """
         gaps = " + ".join(f"pow(greatest(min{axis} - {axis}, {axis} - max{axis}, 0D), 2)" for axis in self._axes)
         enters = F.expr(f"cell = parent AND {wanted} AND sqrt({gaps}) <= radius * (1 + 1e-12) + 1e-9")
-        start = {**self._axes, "home": F.col("cell"), "cell": ancestor("0")}
+        start = {**self._axes, "home": F.col("cell"), "cell": ancestor("0"), "gap": F.lit(0.0)}
         travelling = visitors.repartition(self.tasks, "id").withColumns(start)
-        for level in range(1, self.depth + 1):
-            reached = travelling.join(boxes.where(f"level = {level}"), enters)
-            travelling = reached.withColumn("cell", F.col("child")).select(*travelling.columns)
+        for boxes, count in levels:
+            if count * 2 * self.dimensions <= _MOST_BROADCAST_CORNERS:
+                reached = travelling.join(F.broadcast(boxes), enters)
+            else:
+                lanes = boxes.withColumn("lane", F.expr(f"explode(sequence(0L, {_MOST_PIECES - 1}L))"))
+                reached = travelling.join(lanes, enters & F.expr(f"lane = pmod(xxhash64(id), {_MOST_PIECES})"))
+            arrival = {"cell": F.col("child"), "gap": F.expr(f"sqrt({gaps})")}
+            travelling = reached.withColumns(arrival).select(*travelling.columns)
         return travelling.where("cell <> home").drop("home", *self._axes)
 
 

@@ -21,28 +21,38 @@ from hallwatch.operators.joins import attach
 from hallwatch.runtime import materialize
 
 _PAIRS = "id bigint, neighbor bigint, distance double"
+# Cells within this share of a point's first bound are searched before the others.
+_NEAREST_SHARE = 0.4
 
 
 def nearest_neighbors(cells: Cells, k: int, reach: float = 1.0) -> DataFrame:
     """Each point's ``k`` nearest other points as ``id, neighbor, distance``, ties to the lower id.
 
-    The neighbors in a point's own cell bound how far the true ones can be, and other cells are searched within
-    that bound. A ``reach`` below 1 skips cells beyond that share of the bound: it is faster, and no neighbor found
-    is more than ``1 / reach`` times as far as the true one.
+    The neighbors in a point's own cell bound how far the true ones can be. The nearest other cells tighten that
+    bound, and the rest are searched within it. A ``reach`` below 1 skips cells beyond that share of the bound: it is
+    faster, and no neighbor found is more than ``1 / reach`` times as far as the true one. Points that fit one cell
+    have no other cells to skip, so their neighbors are exact at any reach.
     """
     # A point's tag is the distance within which its neighbors are known to lie.
     points = cells.points.withColumn("tag", F.lit(float("inf")))
     search = partial(_nearest, k)
-    at_home = map_cells(points, search, _PAIRS, cells.tasks)
+    found = map_cells(points, search, _PAIRS, cells.tasks)
     if not cells.depth:
-        return at_home
-    at_home = materialize(at_home)
-    bounds = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
-    searching = points.join(bounds, "id", "left").withColumn("tag", F.coalesce("bound", "tag"))
-    visits = cells.visits(searching.withColumn("radius", reach * F.col("tag")))
-    found = at_home.union(map_cells(points, search, _PAIRS, cells.tasks, visits))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor"))
-    return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
+        return found
+
+    def bounded(searching: DataFrame, pairs: DataFrame) -> DataFrame:
+        bounds = pairs.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
+        return searching.join(bounds, "id", "left").withColumn("tag", F.coalesce("bound", "tag")).drop("bound")
+
+    def improved(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor"))
+        offered = pairs.union(map_cells(points, search, _PAIRS, cells.tasks, visits))
+        return offered.withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+    found = materialize(found)
+    searching = bounded(points, found).withColumn("near", min(reach, _NEAREST_SHARE) * F.col("tag"))
+    found = materialize(improved(found, cells.visits(searching.withColumn("radius", F.col("near")), "gap <= near")))
+    return improved(found, cells.visits(bounded(searching, found).withColumn("radius", reach * F.col("tag")), "gap > near"))
 
 
 def _nearest(k: int, residents: Points, visitors: Points) -> Iterator[tuple[np.ndarray, ...]]:
