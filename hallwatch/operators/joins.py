@@ -49,6 +49,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFr
     return rows.join(groups.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
 
 
+def frequent_keys(tables: Iterable[DataFrame], key: str, rows: int) -> DataFrame:
+    """The values of ``key``, null included, that have about ``rows`` rows or more. They are counted in a sample.
+
+    This is for choosing a plan, and must not decide a result.
+    """
+    share = min(1.0, 100 / rows)
+    sample = union_all(table.select(key) for table in tables).sample(share, seed=0)
+    return sample.groupBy(key).count().where(F.col("count") >= share * rows).drop("count")
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """One row without columns, from which to list the groups that a report shows even when they have no rows."""
     return spark.range(0, 1, numPartitions=1).select()

@@ -1,12 +1,13 @@
 """The eight fact tables of the star schema, built from the extracts. Re-sent rows count once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hallwatch.functions.dates import to_date_key
-from hallwatch.operators.joins import attach
+from hallwatch.operators.joins import attach, frequent_keys
 from hallwatch.operators.versions import latest_per_key
-from hallwatch.plans.results import SHEET_KEY, standing_scores, with_results
+from hallwatch.plans.results import SHEET_KEY, grading_scale, standing_scores
+from hallwatch.runtime import concurrently, materialize, materialize_counted
 from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.schemas import FACTS
 
@@ -17,6 +18,12 @@ EVENT_KINDS = {
     "fact_social_media_signal": "social_signal",
 }
 
+HOT_CANDIDATE_ROWS = 200_000
+
+_OF_CANDIDATES = ("allocation", "candidate", "score", "biometric_log")
+_SITTING = ("allocation_id", *SHEET_KEY, "attendance_status", "entry_timestamp", "exit_timestamp")
+_CHECK_ORDER = ["capture_timestamp", "biometric_log_id"]
+
 
 def current_complaints(complaint: DataFrame) -> DataFrame:
     """The version of each complaint that was received last."""
@@ -28,27 +35,60 @@ def registrations(candidate: DataFrame) -> DataFrame:
     return candidate.withColumnRenamed("assigned_center_id", "center_id").dropDuplicates(["candidate_id"])
 
 
-def fact_exam_performance(extracts: Tables) -> DataFrame:
-    """One row per sitting, with its center, attendance, last identity check, standing marks and result."""
-    sheets = standing_scores(extracts["score"])
-    attempts = extracts["biometric_log"].where("candidate_id IS NOT NULL")
-    last_checks = latest_per_key(attempts, SHEET_KEY, ["capture_timestamp", "biometric_log_id"])
-    centers = registrations(extracts["candidate"]).select("candidate_id", "center_id")
-    days = extracts["exam_session"].select("exam_session_id", to_date_key("session_date").alias("session_date_key"))
+def fact_exam_performance(extracts: Tables, hot_rows: int = HOT_CANDIDATE_ROWS) -> DataFrame:
+    """One row per sitting, with its center, attendance, last identity check, standing marks and result.
+
+    Each table is shuffled once, by candidate. Ids with about ``hot_rows`` rows or more, such as a placeholder, are
+    set aside and take a longer way on which they are split over many tasks.
+    """
+    tables = {name: extracts[name] for name in _OF_CANDIDATES}
+    (hot, any_hot), scale = concurrently(
+        tables["score"].sparkSession,
+        lambda: materialize_counted(frequent_keys(tables.values(), "candidate_id", hot_rows).toDF("hot_id")),
+        lambda: materialize(grading_scale(standing_scores(tables["score"]))),
+    )
 
-    attendance = ("attendance_status", "entry_timestamp", "exit_timestamp")
-    sittings = extracts["allocation"].select("allocation_id", *SHEET_KEY, *attendance).distinct()
-    sittings = attach(sittings, centers, "candidate_id")
-    # Marks and identity checks are grouped by the same key, so pairing them needs no shuffle.
-    sittings = attach(sittings, sheets.join(last_checks, SHEET_KEY, "full"), SHEET_KEY)
+    def part(how: str) -> Tables:
+        return {name: rows.join(hot, F.expr("candidate_id <=> hot_id"), how) for name, rows in tables.items()}
+
+    if any_hot:
+        sittings = _sittings_by_candidate(part("anti")).unionByName(_sittings_of_hot_candidates(part("semi")))
+    else:
+        sittings = _sittings_by_candidate(tables)
+    days = extracts["exam_session"].select("exam_session_id", to_date_key("session_date").alias("session_date_key"))
     return FACTS["fact_exam_performance"].conform(
-        with_results(sittings, sheets).join(days, "exam_session_id", "left"),
+        attach(sittings, scale, ["exam_session_id", "total_score"]).join(days, "exam_session_id", "left"),
         session_id="exam_session_id",
         biometric_match_status="match_status",
         biometric_match_score="match_score",
     )
 
 
+def _sittings_by_candidate(tables: Tables) -> DataFrame:
+    def standing(name: str, order: list[str]) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*SHEET_KEY).orderBy(*map(F.desc, order)))
+        rows = tables[name].where("candidate_id IS NOT NULL").repartition("candidate_id")
+        newest = rows.withColumn("age", age).where("age = 1").drop("age")
+        return newest.withColumnsRenamed({"candidate_id": "of_candidate", "exam_session_id": "in_session"})
+
+    # Were the sessions compared by equality, they would become part of the join key and call for new shuffles.
+    same_sheet = F.expr("candidate_id = of_candidate AND exam_session_id BETWEEN in_session AND in_session")
+    centers = registrations(tables["candidate"].select("candidate_id", "assigned_center_id").repartition("candidate_id"))
+    sittings = tables["allocation"].select(*_SITTING).repartition("candidate_id").distinct()
+    sittings = sittings.join(centers, "candidate_id", "left")
+    for details in (standing("score", ["score_id"]), standing("biometric_log", _CHECK_ORDER)):
+        sittings = sittings.join(details, same_sheet, "left").drop("of_candidate", "in_session")
+    return sittings
+
+
+def _sittings_of_hot_candidates(tables: Tables) -> DataFrame:
+    """Versions are reduced before they are shuffled, and the joins are of the kind that Spark can split."""
+    last_checks = latest_per_key(tables["biometric_log"].where("candidate_id IS NOT NULL"), SHEET_KEY, _CHECK_ORDER)
+    centers = registrations(tables["candidate"]).select("candidate_id", "center_id")
+    sittings = attach(tables["allocation"].select(*_SITTING).distinct(), centers, "candidate_id")
+    return attach(sittings, standing_scores(tables["score"]).join(last_checks, SHEET_KEY, "full"), SHEET_KEY)
+
+
 def fact_complaint(extracts: Tables) -> DataFrame:
     """One row per complaint, from its current version."""
     dated = current_complaints(extracts["complaint"]).withColumn("complaint_date_key", to_date_key("complaint_date"))

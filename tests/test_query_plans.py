@@ -2,13 +2,16 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hallwatch.operators.cells import Cells, coordinates, group_cell
 from hallwatch.operators.joins import attach, with_totals
 from hallwatch.operators.neighbors import first_copies
 from hallwatch.plans import centers, distributions, facts, features, logistics, risk, validation
 from hallwatch.sources.extracts import Extracts
+from tests.support import points, tuples
 
 
 def plan_of(rows):
@@ -75,3 +78,24 @@ def test_a_report_reads_only_the_columns_it_needs(spark, awkward_dir):
 
 def test_an_event_fact_filters_in_the_scan(spark, awkward_dir):
     assert "EqualTo(event_kind,incident)" in plan_of(facts.event_fact("fact_incident", Extracts(spark, awkward_dir)))
+
+
+def test_the_main_fact_shuffles_each_large_table_once(spark, awkward_dir):
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(facts.build_fact_exam_performance(spark, awkward_dir)))
+    assert len([key for key in keys if "candidate" in key]) == 4
+
+
+def test_points_are_never_shuffled_by_their_region_alone(spark, monkeypatch):
+    rows, columns = points(spark, np.random.default_rng(0).normal(size=(600, 3)))
+    cells = Cells.split(rows.select("id", coordinates(columns), group_cell()), 3, cell_rows=40)
+
+    def visits():
+        found = cells.visits(cells.points.withColumn("radius", F.lit(0.5))).select("id", "cell")
+        return re.findall(r"Exchange (?:hashpartitioning|SinglePartition)(.*)", plan_of(found)), tuples(found)
+
+    exchanges, by_broadcast = visits()
+    assert by_broadcast and all(keys.startswith("(id#") for keys in exchanges)
+    monkeypatch.setattr("hallwatch.operators.cells._MOST_BROADCAST_CORNERS", 0)
+    exchanges, in_lanes = visits()
+    assert len(exchanges) > 1 and all(re.search(r"\(id#|lane#", keys) for keys in exchanges)
+    assert in_lanes == by_broadcast
