@@ -92,13 +92,14 @@ def one_way_anova(
     Rows without a group are left out. The test is undefined with fewer than two groups or no variation within them.
     """
     moments = Moments(measure, weight)
-    groups = materialize(
+    groups = (
         rows.where(F.col(group).isNotNull())
         .groupBy(group)
         .agg(moments.count.alias("size"), moments.mean.alias("mean"), moments.squared_deviations.alias("within"))
         .where("size > 0")
     )
-    summed = with_totals(groups, grand_mean=F.expr("sum(size * mean) / sum(size)")).selectExpr(
+    # This window sees one row per group.
+    summed = groups.withColumn("grand_mean", F.expr("sum(size * mean) OVER () / sum(size) OVER ()")).selectExpr(
         "coalesce(sum(size), 0L) AS n",
         "int(count(*)) AS groups",
         "sum(size * pow(mean - grand_mean, 2)) AS `between`",

@@ -7,7 +7,6 @@ from hallwatch.functions.moments import Moments
 from hallwatch.functions.numbers import round_half_away
 from hallwatch.operators.joins import attach_counts
 from hallwatch.operators.ranking import percent_rank, top_rows, with_standings
-from hallwatch.plans.sittings import center_rates
 from hallwatch.plans.star import Star, open_star, with_center_details
 from hallwatch.runtime import materialize, materialize_counted
 
@@ -16,7 +15,7 @@ REPORT_ROWS = 20
 
 def center_means(star: Star, *details: str) -> DataFrame:
     """The mean total of present candidates, ``avg_score``, for each center that has one."""
-    means = center_rates(star.sittings).select("center_id", "avg_score").where("avg_score IS NOT NULL")
+    means = star.center_rates(star.sittings).select("center_id", "avg_score").where("avg_score IS NOT NULL")
     return with_center_details(means, star, *details)
 
 

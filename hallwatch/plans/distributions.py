@@ -12,7 +12,6 @@ from hallwatch.operators.forecasting import daily_counts
 from hallwatch.operators.histograms import histogram
 from hallwatch.operators.quantiles import quantile_of_standings
 from hallwatch.operators.ranking import standings
-from hallwatch.plans.sittings import center_rates
 from hallwatch.plans.star import Star, open_star, with_center_details
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
@@ -35,13 +34,14 @@ def describe_scores(star: Star) -> DataFrame:
 
 
 def describe_states(star: Star) -> DataFrame:
-    """The mean, sample deviation and number of scores in each state."""
+    """The mean, sample deviation and number of scores in each state, highest mean first."""
     moments = Moments("total_score", "present")
     return (
         present_scores(star, "state_name")
         .where("state_name IS NOT NULL")
         .groupBy("state_name")
         .agg(moments.mean.alias("score_mean"), moments.stddev.alias("score_stddev"), moments.count.alias("n"))
+        .orderBy(F.desc("score_mean"), "state_name")
     )
 
 
@@ -59,7 +59,7 @@ def bin_scores_by_label(star: Star, bins: int = 30) -> DataFrame:
 def bin_attendance(star: Star, bins: int = 25) -> DataFrame:
     """The histogram of the centers' attendance, in percent at one decimal."""
     percent = round_half_away(100 * F.col("attendance_rate")).cast("decimal(4,1)")
-    rates = with_center_details(center_rates(star.attendance), star).select(percent.alias("percent"))
+    rates = with_center_details(star.center_rates(star.attendance), star).select(percent.alias("percent"))
     return histogram(rates, "percent", bins).drop("density").withColumnRenamed("n", "centers")
 
 

@@ -6,7 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hallwatch.functions.moments import Moments
 from hallwatch.operators.joins import attach_counts
 from hallwatch.operators.scaling import Scaler
 from hallwatch.plans.star import Star, open_star
@@ -32,20 +31,16 @@ LABEL = "is_anomalous"
 
 def feature_table(star: Star) -> DataFrame:
     """One row per center with somebody present: ``n_present``, the features (0 where missing) and the label."""
-    totals = Moments("total_score", "present")
-    behavior = (
-        star.sittings.where("present > 0")
-        .groupBy("center_id")
-        .agg(
-            F.sum("present").alias("n_present"),
-            totals.mean.alias("avg_score"),
-            totals.stddev.alias("score_std"),
-            Moments("response_time_variance", "present").mean.alias("avg_response_time_variance"),
-            Moments("changed_answer_correct_rate", "present").mean.alias("avg_changed_answer_rate"),
-        )
+    behavior = star.center_rates(star.sittings).selectExpr(
+        "center_id",
+        "present AS n_present",
+        "avg_score",
+        "score_std",
+        "avg_rt_variance AS avg_response_time_variance",
+        "avg_changed_correct_rate AS avg_changed_answer_rate",
     )
     centers = attach_counts(
-        behavior.join(star.centers, "center_id"),
+        behavior.where("n_present > 0").join(star.centers, "center_id"),
         "center_id",
         complaint_count=star["fact_complaint"],
         incident_count=star["fact_incident"],

@@ -20,7 +20,6 @@ from hallwatch.operators.outliers import iqr_outliers, zscore_outliers
 from hallwatch.plans.centers import center_means
 from hallwatch.plans.distributions import present_scores
 from hallwatch.plans.risk import COMPOSITE, WEIGHTS, risk_scores
-from hallwatch.plans.sittings import center_rates
 from hallwatch.plans.star import Star, open_star, with_center_details
 from hallwatch.runtime import concurrently, materialize_counted
 
@@ -73,7 +72,7 @@ def pass_rates(star: Star, small_sample: int = SMALL_SAMPLE) -> DataFrame:
     """Each center's pass rate among present candidates, with a 95 percent interval that is not clipped to 0 and 1."""
     rate = F.col("pass_rate")
     margin = wald_margin(rate, F.col("present"))
-    return with_center_details(center_rates(star.graded_sittings).where("present > 0"), star).select(
+    return with_center_details(star.center_rates(star.graded_sittings).where("present > 0"), star).select(
         "center_id",
         F.col("present").alias("n_candidates"),
         rate,

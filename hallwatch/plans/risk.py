@@ -15,7 +15,6 @@ from hallwatch.operators.joins import attach_counts, with_totals
 from hallwatch.operators.ranking import percent_rank, top_rows, with_standings
 from hallwatch.operators.scaling import extent, min_max_scaled
 from hallwatch.plans.centers import REPORT_ROWS, complaint_standings
-from hallwatch.plans.sittings import center_rates
 from hallwatch.plans.star import Star, open_star, with_center_details
 from hallwatch.runtime import materialize
 
@@ -99,8 +98,12 @@ def _equipment_part() -> Column:
     return 100 * (1 - F.try_divide("equipment", "most_equipment"))
 
 
+def _exact_sum(parts: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+    return sum(weight * F.zeroifnull(parts[name]) for name, weight in weights.items())
+
+
 def _weighted_sum(parts: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
-    return round_half_away(sum(weight * F.zeroifnull(parts[name]) for name, weight in weights.items()))
+    return round_half_away(_exact_sum(parts, weights))
 
 
 def _published(parts: Mapping[str, Column]) -> list[Column]:
@@ -113,15 +116,11 @@ def infrastructure(centers: DataFrame, *details: str) -> DataFrame:
     return centers.selectExpr("center_id", *details, "internet_reliability_score", equipment)
 
 
-def _finding_counts(star: Star) -> DataFrame:
-    return star["fact_audit_finding"].groupBy("center_id").agg(F.count("*").alias("finding_count"))
-
-
 def _measures(star: Star, *details: str) -> DataFrame:
     """One row per center with everything that the parts need to know of the center itself."""
-    rates = center_rates(star.sittings).select("center_id", "attendance_rate", *_BEHAVIOR)
+    rates = star.center_rates(star.sittings).select("center_id", "attendance_rate", *_BEHAVIOR)
     centers = infrastructure(star.centers_with(*details), *details)
-    joined = centers.join(rates, "center_id", "left").join(_finding_counts(star), "center_id", "left")
+    joined = centers.join(rates, "center_id", "left").join(star.finding_counts, "center_id", "left")
     return attach_counts(joined, "center_id", complaint_count=star["fact_complaint"])
 
 
@@ -148,10 +147,15 @@ def risk_scores(star: Star, *details: str, policy: RiskPolicy = RiskPolicy()) ->
     return scores_under(policy, among_peers(_measures(star, *details)), *details)
 
 
+def unrounded_composites(star: Star, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+    """Every center's composite before rounding."""
+    return among_peers(_measures(star)).select("center_id", _exact_sum(policy.parts(), policy.weights).alias(COMPOSITE))
+
+
 def watch_list_measures(star: Star) -> DataFrame:
     """One row per center with what the watch list needs."""
     centers = star["dim_center"].select("center_id", *_SHOWN_DETAILS)
-    joined = centers.join(center_rates(star.sittings).select("center_id", *_BEHAVIOR), "center_id", "left")
+    joined = centers.join(star.center_rates(star.sittings).select("center_id", *_BEHAVIOR), "center_id", "left")
     return attach_counts(joined, "center_id", complaint_count=star["fact_complaint"])
 
 
@@ -167,10 +171,20 @@ def watch_list(measures: DataFrame) -> DataFrame:
     )
 
 
+def ranked_watch_list(star: Star) -> DataFrame:
+    """The watch list with the highest quick score first, ties to the lower id."""
+    return materialize(watch_list(materialize(watch_list_measures(star)))).orderBy(*highest_quick_score_first())
+
+
+def highest_quick_score_first() -> tuple[Column, Column]:
+    """The order in which people read the watch list."""
+    return F.desc("quick_risk_score"), F.asc("center_id")
+
+
 def score_anomaly_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each center with a present candidate on even pacing and on answers changed to correct ones."""
     star = open_star(spark, data_dir)
-    behavior = center_rates(star.sittings).where("present > 0").select("center_id", *_BEHAVIOR)
+    behavior = star.center_rates(star.sittings).where("present > 0").select("center_id", *_BEHAVIOR)
     peers = with_totals(materialize(with_center_details(behavior, star)), **behavior_extents())
     return peers.select("center_id", *_BEHAVIOR, score_anomaly_part().alias("score_anomaly_index"))
 
@@ -185,7 +199,7 @@ def complaint_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_index(spark: SparkSession, data_dir: str, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Score each center with a sitting by how close its attendance is to the expected rate."""
     star = open_star(spark, data_dir)
-    return with_center_details(center_rates(star.attendance), star).select(
+    return with_center_details(star.center_rates(star.attendance), star).select(
         "center_id", "sittings", "attendance_rate", policy.attendance_part().alias("attendance_index")
     )
 
@@ -201,7 +215,7 @@ def infrastructure_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_risk_index(spark: SparkSession, data_dir: str, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Score each center that has audit findings by where their number stands among those centers."""
     star = open_star(spark, data_dir)
-    audited = materialize(with_center_details(_finding_counts(star), star))
+    audited = materialize(with_center_details(star.finding_counts, star))
     return with_standings(audited, finding_standing="finding_count").select(
         "center_id", "finding_count", policy.historical_part().alias("historical_risk_index")
     )
@@ -216,8 +230,8 @@ def composite_risk_top(
 
 
 def high_risk_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The watch list: every center whose score anomaly or complaint index passes its alert level."""
-    return watch_list(materialize(watch_list_measures(open_star(spark, data_dir))))
+    """The watch list: every center whose score anomaly or complaint index passes its alert level, highest first."""
+    return ranked_watch_list(open_star(spark, data_dir))
 
 
 def risk_policy_comparison(

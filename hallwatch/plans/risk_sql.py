@@ -68,6 +68,10 @@ RISK_SCORES = f"""
     FROM ({_UNROUNDED_PARTS})
 """
 
+UNROUNDED_COMPOSITES = f"""
+    SELECT center_id, undisputed + 0.15 * attendance + 0.10 * history AS composite FROM ({_UNROUNDED_PARTS})
+"""
+
 RISKIEST_CENTERS = f"""
     SELECT * EXCLUDE (building_type) FROM ({RISK_SCORES})
     ORDER BY composite_integrity_risk_score DESC, center_id LIMIT 20

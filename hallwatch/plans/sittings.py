@@ -36,7 +36,7 @@ def tally_attendance(allocation: DataFrame) -> DataFrame:
     )
 
 
-def sitting_totals(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def sitting_totals(tallies: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
     """Sum tallies per group. Each measure that they carry gets its count and sum (in thousandths) when present."""
     carried = tallies.columns
     totals = [F.sum(name).alias(name) for name in ("sittings", "present", "passed") if name in carried]
@@ -44,7 +44,7 @@ def sitting_totals(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
         if measure in carried:
             moments = Moments(measure, "present")
             totals += [moments.count.alias(f"{measure}_count"), moments.thousandths.alias(f"{measure}_sum")]
-    return tallies.groupBy(*by).agg(*totals)
+    return tallies.groupBy(*by).agg(*totals, *others)
 
 
 def with_rates(totals: DataFrame) -> DataFrame:
@@ -63,5 +63,6 @@ def with_rates(totals: DataFrame) -> DataFrame:
 
 
 def center_rates(tallies: DataFrame) -> DataFrame:
-    """Totals, rates and means for each ``center_id`` in the tallies, known or not."""
-    return with_rates(sitting_totals(tallies, ["center_id"]))
+    """Totals, rates and means for each ``center_id`` in the tallies, known or not, and the ``score_std``."""
+    spread = [Moments("total_score", "present").stddev.alias("score_std")] if "total_score" in tallies.columns else []
+    return with_rates(sitting_totals(tallies, ["center_id"], *spread))

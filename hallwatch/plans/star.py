@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.plans import dimensions, facts
 from hallwatch.plans.results import QUALIFIED, SHEET_KEY, pass_marks, standing_scores
-from hallwatch.plans.sittings import MEASURES, is_present, tally_attendance
+from hallwatch.plans.sittings import MEASURES, center_rates, is_present, tally_attendance
 from hallwatch.runtime import concurrently, materialize
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts, Tables
@@ -42,6 +42,7 @@ class Star:
     def __init__(self, table: Callable[[str], DataFrame]):
         self._table = table
         self._opened: dict[str, DataFrame] = {}
+        self._stored_rates: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -82,6 +83,19 @@ class Star:
             f"if(qualification_status = '{QUALIFIED}', present, 0L) AS passed",
         )
 
+    @cached_property
+    def finding_counts(self) -> DataFrame:
+        """The ``finding_count`` of each ``center_id`` that has audit findings."""
+        return self["fact_audit_finding"].groupBy("center_id").agg(F.count("*").alias("finding_count"))
+
+    def center_rates(self, tallies: DataFrame) -> DataFrame:
+        """Totals, rates and means per center, with at least the columns that one of this star's tallies gives."""
+        return center_rates(tallies) if self._stored_rates is None else self._stored_rates
+
+    def store_center_rates(self) -> None:
+        """Reduce the sittings to centers once, for a job in which the index, the models and the statistics need it."""
+        self._stored_rates = materialize(center_rates(self.graded_sittings))
+
     def centers_with(self, *columns: str) -> DataFrame:
         """The cheapest form of the center dimension that has these columns."""
         return self.centers if set(columns) <= set(self.centers.columns) else self["dim_center"]
@@ -127,6 +141,13 @@ class DerivedStar(Star):
         graded = self.sittings.join(pass_marks(self._sheets), "exam_session_id", "left")
         return graded.withColumn("passed", F.expr("if(total_score >= pass_mark, present, 0L)")).drop("pass_mark")
 
+    @cached_property
+    def finding_counts(self) -> DataFrame:
+        audits = self._extracts["center_audit"].selectExpr(
+            "audit_id", "exam_center_id AS center_id", "size(array_compact(findings)) AS findings"
+        )
+        return audits.where("findings > 0").distinct().groupBy("center_id").agg(F.expr("sum(findings) AS finding_count"))
+
     def stored(self, names: Collection[str]) -> Tables:
         def store(name: str) -> DataFrame:
             return materialize(self[name])
@@ -149,7 +170,7 @@ class DerivedStar(Star):
 
 def open_star(spark: SparkSession, data_dir: str) -> Star:
     """The star schema in ``data_dir``, which holds either a loaded warehouse or raw extracts."""
-    if BatchStore(spark, data_dir).committed():
+    if any(BatchStore(spark, data_dir).newest_first()):
         return Star(Warehouse.current(spark, data_dir).table)
     return DerivedStar(Extracts(spark, data_dir))
 

@@ -11,7 +11,7 @@ from hallwatch.operators.quality import check_parents, check_required, check_uni
 from hallwatch.plans.results import SHEET_KEY, SUBJECTS, standing_scores
 from hallwatch.plans.sittings import is_present
 from hallwatch.plans.star import open_star
-from hallwatch.runtime import concurrently, materialize
+from hallwatch.runtime import concurrently
 from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.schemas import EXTRACTS, WAREHOUSE, Table
 
@@ -63,9 +63,10 @@ def validation_report(spark: SparkSession, tables: Tables, layout: Layout = EXTR
         value_report: ("check_name", "column_name"),
     }
 
+    # A report has one row per declared rule, so it is fetched instead of stored.
     def run(report: Callable[[Tables, Layout], DataFrame], check: str, column: str) -> DataFrame:
         columns = ("table_name", f"{check} AS check_name", f"{column} AS column_name", "violations")
-        return materialize(report(tables, layout).selectExpr(*columns))
+        return spark.createDataFrame(report(tables, layout).selectExpr(*columns).toArrow())
 
     return union_all(concurrently(spark, *(partial(run, report, *naming) for report, naming in kinds.items())))
 
