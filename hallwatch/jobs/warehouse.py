@@ -1,6 +1,7 @@
-"""Loading the warehouse: in full from a delivery of extracts, or session by session into the main fact."""
+"""Loading the warehouse: in full from a delivery of extracts, or by appending the sessions that it lacks."""
 
 import uuid
+from collections import ChainMap
 from collections.abc import Sequence
 from functools import partial
 
@@ -8,16 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.jobs.workspace import Workspace
-from hallwatch.operators.joins import one_row, union_all
+from hallwatch.operators.joins import attach_counts, one_row, union_all
+from hallwatch.plans.dimensions import calendar_of, newest_assignments
 from hallwatch.plans.facts import EVENT_KINDS, event_fact, fact_exam_performance
+from hallwatch.plans.risk import COMPOSITE, risk_scores
 from hallwatch.plans.sittings import is_present
-from hallwatch.plans.star import BUILDERS
+from hallwatch.plans.star import BUILDERS, Star
 from hallwatch.plans.validation import validation_report
-from hallwatch.runtime import concurrently, materialize
+from hallwatch.runtime import concurrently, materialize, materialize_counted, scratch_scope
+from hallwatch.sources.appends import AppendLog
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.schemas import DIMENSIONS, FACTS, WAREHOUSE
-from hallwatch.sources.warehouse import LOADED, Warehouse
+from hallwatch.sources.warehouse import LOADED, SESSION_FACTS, Warehouse
+
+# The extracts whose rows each belong to one session, and those that an append looks things up in.
+PER_SESSION = ("allocation", "biometric_log", "score", "invigilator_assignment")
+_LOOKED_UP = ("exam_session", "candidate", "room", "lookup_entry")
 
 
 class InvalidDelivery(ValueError):
@@ -37,23 +45,32 @@ def load_warehouse(
 
     def write(folder: str) -> None:
         warehouse = Warehouse(spark, folder)
-        tables = _parse_once(spark, extracts)
-        warehouse.write_validation_report(validation_report(spark, tables))
-        if enforce:
-            _refuse_violations(warehouse.validation_report(), enforce)
-        concurrently(spark, *(partial(_load_dimension, warehouse, name, tables) for name in DIMENSIONS))
-        concurrently(spark, *(partial(_load_fact, warehouse, name, tables) for name in FACTS))
+        with scratch_scope():
+            tables = _parse_once(spark, extracts, list(extracts))
+            warehouse.write_table("validation_report", validation_report(spark, tables).coalesce(1))
+            if enforce:
+                _refuse_violations(warehouse.validation_report(), enforce)
+            builders = {**BUILDERS, "dim_invigilator": newest_assignments, "sessions": _sessions_in}
+
+            def load(name: str) -> None:
+                if name in FACTS:
+                    warehouse.write_fact(name, _judged(warehouse, name, tables))
+                else:
+                    warehouse.write_table(name, builders[name](tables))
+
+            load("dim_center")
+            concurrently(spark, *(partial(load, name) for name in builders if name != "dim_center"))
 
     return Warehouse(spark, store.write_once(run or uuid.uuid4().hex, write))
 
 
-def _parse_once(spark: SparkSession, extracts: Extracts) -> Tables:
+def _parse_once(spark: SparkSession, extracts: Extracts, names: Sequence[str]) -> Tables:
     """Checks and builders read each extract several times, so CSV files are turned into typed tables first."""
 
     def typed(name: str) -> DataFrame:
         return materialize(extracts[name]) if extracts.is_csv(name) else extracts[name]
 
-    return dict(zip(extracts, concurrently(spark, *(partial(typed, name) for name in extracts))))
+    return dict(zip(names, concurrently(spark, *(partial(typed, name) for name in names))))
 
 
 def _refuse_violations(report: DataFrame, checks: Sequence[str]) -> None:
@@ -63,15 +80,16 @@ def _refuse_violations(report: DataFrame, checks: Sequence[str]) -> None:
         raise InvalidDelivery("Violations in " + "; ".join(sorted(rules)))
 
 
-def _load_dimension(warehouse: Warehouse, name: str, tables: Tables) -> None:
-    warehouse.write_dimension(name, BUILDERS[name](tables))
-
-
-def _load_fact(warehouse: Warehouse, name: str, tables: Tables) -> None:
+def _judged(warehouse: Warehouse, name: str, tables: Tables) -> DataFrame:
+    """The rows of a fact, each with its ``verdict`` against the stored centers."""
     known = warehouse.table("dim_center").selectExpr("center_id", "true AS known")
     verdict = F.when(F.col("center_id").isNull() | F.col("known"), LOADED).otherwise("unknown_center")
     judged = BUILDERS[name](tables).join(known, "center_id", "left").withColumn("verdict", verdict)
-    warehouse.write_fact(name, judged.select(*FACTS[name].columns, "verdict"))
+    return judged.select(*FACTS[name].columns, "verdict")
+
+
+def _sessions_in(tables: Tables, names: Sequence[str] = ("allocation", "invigilator_assignment")) -> DataFrame:
+    return union_all(tables[name].select("exam_session_id") for name in names).dropna().distinct()
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
@@ -88,33 +106,82 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def append_sessions(extracts: Tables, store: BatchStore) -> list[int]:
-    """Append the sittings of every session that the store lacks, one batch each, and return those sessions.
+def append_sessions(extracts: Extracts, warehouse: Warehouse) -> Warehouse:
+    """Append every session that has sittings or duties in the extracts and none in the warehouse, by date and id.
 
-    Results depend on a session's own rows only, so stored sessions are filtered out as the extracts are scanned.
+    A session enters both of its facts or neither, by the rules of a full load. It brings along the candidates,
+    paper sets and calendar rows that the warehouse lacks, and newer details of invigilators. Stored files are not
+    touched, and after a stop the same call appends what is still missing. Returns the warehouse as it then stands.
     """
-    offered = sorted(session for (session,) in extracts["allocation"].select("exam_session_id").distinct().collect())
-
-    def sittings_of(sessions: list[int]) -> DataFrame:
-        per_session = ("exam_session", "allocation", "biometric_log", "score")
-        wanted = {name: extracts[name].where(F.col("exam_session_id").isin(sessions)) for name in per_session}
-        return fact_exam_performance({**wanted, "candidate": extracts["candidate"]})
-
-    return store.append_missing("session_id", offered, sittings_of)
+    warehouse.appended.refresh()
+    with scratch_scope():
+        tables = _parse_once(warehouse.appended.spark, extracts, (*PER_SESSION, *_LOOKED_UP))
+        pending, count = materialize_counted(_sessions_in(tables).join(warehouse.sessions(), "exam_session_id", "anti"))
+        if count:
+            tables = _of_sessions(tables, pending, (*PER_SESSION, "exam_session"))
+            batch = F.col("session_id")
+            facts = {name: _judged(warehouse, name, tables).withColumn("batch", batch) for name in SESSION_FACTS}
+            in_order = (
+                pending.join(tables["exam_session"], "exam_session_id", "left")
+                .withColumnRenamed("exam_session_id", "batch")
+                .orderBy(F.asc_nulls_last("session_date"), "batch")
+            )
+            warehouse.appended.append(in_order, {**facts, **_dimension_additions(warehouse, tables)})
+    return warehouse.reopened()
+
+
+def _of_sessions(tables: Tables, sessions: DataFrame, names: Sequence[str]) -> Tables:
+    """Results depend on a session's own rows only, so the others are dropped as the extracts are scanned."""
+    return ChainMap({name: tables[name].join(sessions, "exam_session_id", "semi") for name in names}, tables)
+
+
+def _dimension_additions(warehouse: Warehouse, tables: Tables) -> Tables:
+    """The dimension rows that each ``batch`` needs and the warehouse lacks."""
+    days = tables["exam_session"].selectExpr("exam_session_id AS batch", "session_date AS full_date")
+    sitters = tables["allocation"].selectExpr("exam_session_id AS batch", "candidate_id").distinct()
+    sessions = days.selectExpr("batch", "batch AS session_id")
+    needed = {
+        "dim_session": BUILDERS["dim_session"](tables).join(sessions, "session_id"),
+        "dim_question_paper_set": BUILDERS["dim_question_paper_set"](tables).join(sessions, "session_id"),
+        "dim_date": calendar_of(days).join(days, "full_date"),
+        "dim_candidate": BUILDERS["dim_candidate"](tables).join(sitters, "candidate_id"),
+    }
+    lacking = {name: rows.join(warehouse.table(name), DIMENSIONS[name].key, "anti") for name, rows in needed.items()}
+    details = newest_assignments(tables, "exam_session_id").withColumnRenamed("exam_session_id", "batch")
+    return {**lacking, "dim_invigilator": details}
+
+
+def append_sittings(extracts: Tables, log: AppendLog) -> None:
+    """Append the sessions that ``log`` lacks to a main fact that stands alone, by id. No row is rejected."""
+    log.refresh()
+    with scratch_scope():
+        stored = log.batches().toDF("exam_session_id")
+        pending = materialize(_sessions_in(extracts, ["allocation"]).join(stored, "exam_session_id", "anti"))
+        sittings = fact_exam_performance(_of_sessions(extracts, pending, ("allocation", "biometric_log", "score")))
+        batches = pending.toDF("batch").orderBy("batch")
+        log.append(batches, {"sittings": sittings.withColumn("batch", F.col("session_id"))})
+
+
+def appended_sittings(log: AppendLog) -> DataFrame:
+    """The main fact that ``append_sittings`` has stored."""
+    return log.read("sittings", FACTS["fact_exam_performance"].ddl)
+
+
+def session_totals(sittings: DataFrame) -> DataFrame:
+    """Control totals of the main fact, one row per session."""
+    return sittings.groupBy("session_id").agg(
+        F.count("*").alias("sittings"),
+        F.count_if(is_present()).alias("present"),
+        F.count("total_score").alias("scored"),
+        F.sum(F.col("total_score").cast("decimal(10,2)")).alias("score_sum"),
+    )
 
 
-def session_totals(store: BatchStore) -> DataFrame:
-    """Control totals of the appended main fact, one row per session."""
-    return (
-        store.read(FACTS["fact_exam_performance"].ddl)
-        .groupBy("session_id")
-        .agg(
-            F.count("*").alias("sittings"),
-            F.count_if(is_present()).alias("present"),
-            F.count("total_score").alias("scored"),
-            F.sum(F.col("total_score").cast("decimal(10,2)")).alias("score_sum"),
-        )
-    )
+def center_standing(star: Star) -> DataFrame:
+    """Each center's stored ``sittings`` and ``duties``, with its risk score and the two parts that sessions move."""
+    scores = risk_scores(star).select("center_id", "score_anomaly_index", "attendance_index", COMPOSITE)
+    rows = {"sittings": star["fact_exam_performance"], "duties": star["fact_invigilator_assignment"]}
+    return attach_counts(scores, "center_id", **rows).select("center_id", *rows, *scores.columns[1:])
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,11 +189,10 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return row_counts(load_warehouse(Extracts(spark, data_dir), Workspace(spark, output_dir).store("warehouse")))
 
 
-def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append new sessions to ``<output_dir>/session_facts``, and return the control totals of all stored ones."""
-    store = Workspace(spark, output_dir).store("session_facts")
-    append_sessions(Extracts(spark, data_dir), store)
-    return session_totals(store)
+def warehouse_append(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Append new sessions to ``<output_dir>/warehouse``, and return the control totals of all its sessions."""
+    loaded = Warehouse.current(spark, Workspace(spark, output_dir).store("warehouse").root)
+    return session_totals(append_sessions(Extracts(spark, data_dir), loaded).table("fact_exam_performance"))
 
 
 def build_event_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

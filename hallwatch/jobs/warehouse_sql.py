@@ -1,6 +1,6 @@
 """What the warehouse jobs store, in plain SQL."""
 
-from hallwatch.plans import dimensions_sql, facts_sql
+from hallwatch.plans import dimensions_sql, facts_sql, risk_sql
 
 EVENT_FACTS = """
     WITH events AS (
@@ -25,6 +25,14 @@ SESSION_TOTALS = f"""
     FROM ({facts_sql.PERFORMANCE_FACT}) GROUP BY session_id
 """
 
+CENTER_STANDING = f"""
+    SELECT center_id, coalesce(sittings, 0) AS sittings, coalesce(duties, 0) AS duties,
+           score_anomaly_index, attendance_index, composite_integrity_risk_score
+    FROM ({risk_sql.RISK_SCORES})
+    LEFT JOIN (SELECT center_id, count(*) AS sittings FROM ({facts_sql.PERFORMANCE_FACT}) GROUP BY 1) USING (center_id)
+    LEFT JOIN (SELECT center_id, count(*) AS duties FROM ({facts_sql.STAFFING_FACT}) GROUP BY 1) USING (center_id)
+"""
+
 _DIMENSION_ROWS = {
     "dim_date": dimensions_sql.DATE_DIMENSION,
     "dim_center": dimensions_sql.CENTER_DIMENSION,

@@ -10,17 +10,22 @@ from hallwatch.operators.versions import latest_per_key
 from hallwatch.plans.facts import current_complaints
 from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.schemas import DIMENSIONS
+from hallwatch.sources.warehouse import DETAILS_AS_OF
 
 
 def dim_date(extracts: Tables) -> DataFrame:
-    """One row for each day on which a session, complaint, event or audit took place. Monday is day 0 of the week."""
+    """One row for each day on which a session, complaint, event or audit took place."""
     dated = [
         (extracts["exam_session"], "session_date"),
         (extracts["center_event"], "event_date"),
         (extracts["center_audit"], "audit_date"),
         (current_complaints(extracts["complaint"]), "complaint_date"),
     ]
-    days = union_all(table.select(F.col(column).alias("full_date")) for table, column in dated).dropna().distinct()
+    return calendar_of(union_all(table.select(F.col(column).alias("full_date")) for table, column in dated))
+
+
+def calendar_of(days: DataFrame) -> DataFrame:
+    """The calendar row of each ``full_date`` that occurs. Monday is day 0 of the week."""
     calendar = {
         "date_key": to_date_key("full_date"),
         "day_of_week": F.weekday("full_date"),
@@ -31,7 +36,7 @@ def dim_date(extracts: Tables) -> DataFrame:
         "year": F.year("full_date"),
         "is_weekend": F.weekday("full_date") >= 5,
     }
-    return DIMENSIONS["dim_date"].conform(days.withColumns(calendar))
+    return DIMENSIONS["dim_date"].conform(days.select("full_date").dropna().distinct().withColumns(calendar))
 
 
 def dim_center(extracts: Tables) -> DataFrame:
@@ -62,10 +67,15 @@ def dim_candidate(extracts: Tables) -> DataFrame:
     return DIMENSIONS["dim_candidate"].conform(masked)
 
 
+def newest_assignments(extracts: Tables, *by: str) -> DataFrame:
+    """Each invigilator's details and the id of the assignment that they are from: the newest in each group ``by``."""
+    details = extracts["invigilator_assignment"].select(*DIMENSIONS["dim_invigilator"].columns, DETAILS_AS_OF, *by)
+    return latest_per_key(details, ["invigilator_id", *by], [DETAILS_AS_OF])
+
+
 def dim_invigilator(extracts: Tables) -> DataFrame:
     """One row per invigilator, with the details on their newest assignment."""
-    newest = latest_per_key(extracts["invigilator_assignment"], ["invigilator_id"], ["invigilator_assignment_id"])
-    return DIMENSIONS["dim_invigilator"].conform(newest)
+    return newest_assignments(extracts).drop(DETAILS_AS_OF)
 
 
 def _master_list(extracts: Tables, kind: str) -> DataFrame:

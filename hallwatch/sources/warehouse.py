@@ -1,21 +1,36 @@
-"""The files of one warehouse load.
+"""The files of one warehouse load, and of the sessions that were appended to it.
 
 Each table is a Parquet folder. Facts are partitioned by ``verdict``: ``loaded``, or the reason for which a row was
 quarantined. One pass over a fact therefore writes both its rows and its rejects, and readers skip the rejects
 without opening them.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hallwatch.operators.versions import latest_per_key
+from hallwatch.sources.appends import AppendLog
 from hallwatch.sources.batches import BatchStore
+from hallwatch.sources.folders import Folder
 from hallwatch.sources.schemas import FACTS, WAREHOUSE
 
 LOADED = "loaded"
 
+# The tables that an appended session adds rows to.
+SESSION_FACTS = ("fact_exam_performance", "fact_invigilator_assignment")
+SESSION_DIMENSIONS = ("dim_session", "dim_date", "dim_question_paper_set", "dim_candidate", "dim_invigilator")
+
+# An invigilator's details are stored with the assignment that they come from, so that a newer one can replace them.
+DETAILS_AS_OF = "invigilator_assignment_id"
+
 
 class Warehouse:
-    """The sixteen tables, the quarantine and the validation report in one load's folder."""
+    """The sixteen tables, the quarantine and the validation report in one load's folder.
+
+    Its tables include the sessions that had been appended when the first of them was read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -24,7 +39,19 @@ class Warehouse:
     @classmethod
     def current(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The load that was completed last. A failed or running load is never seen."""
-        return cls(spark, BatchStore(spark, root).latest())
+        folder = BatchStore(spark, root).latest()
+        if not Folder(spark, folder).contains("dim_center"):
+            raise ValueError(f"{root} holds the results of another job, not a warehouse.")
+        return cls(spark, folder)
+
+    @cached_property
+    def appended(self) -> AppendLog:
+        """The appended sessions, one batch each."""
+        return AppendLog(self._spark, f"{self._folder}/appended")
+
+    def reopened(self) -> "Warehouse":
+        """The same load with all sessions appended by now."""
+        return Warehouse(self._spark, self._folder)
 
     def table(self, name: str) -> DataFrame:
         """The loaded rows of a dimension or fact."""
@@ -40,14 +67,17 @@ class Warehouse:
         """The ``verdict`` of every stored row of a table. Dimension rows are never rejected."""
         return self._stored(name).select(F.col("verdict") if name in FACTS else F.lit(LOADED).alias("verdict"))
 
+    def sessions(self) -> DataFrame:
+        """The ``exam_session_id`` of every session whose sittings or duties were loaded or appended."""
+        loaded = self._spark.read.schema("exam_session_id bigint").parquet(f"{self._folder}/sessions")
+        return loaded.union(self.appended.batches())
+
     def validation_report(self) -> DataFrame:
         """Every rule that the extracts were checked against, with its number of violations."""
         return self._spark.read.parquet(f"{self._folder}/validation_report")
 
-    def write_validation_report(self, report: DataFrame) -> None:
-        report.coalesce(1).write.parquet(f"{self._folder}/validation_report")
-
-    def write_dimension(self, name: str, rows: DataFrame) -> None:
+    def write_table(self, name: str, rows: DataFrame) -> None:
+        """Write a dimension, the ``sessions`` or the ``validation_report``."""
         rows.write.parquet(f"{self._folder}/{name}")
 
     def write_fact(self, name: str, judged: DataFrame) -> None:
@@ -57,5 +87,13 @@ class Warehouse:
         ordered.write.partitionBy(*partitions).parquet(f"{self._folder}/{name}")
 
     def _stored(self, name: str) -> DataFrame:
-        schema = WAREHOUSE[name].ddl + (", verdict string" if name in FACTS else "")
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
+        table = WAREHOUSE[name]
+        extra = ", verdict string" if name in FACTS else f", {DETAILS_AS_OF} bigint" * (name == "dim_invigilator")
+        loaded = self._spark.read.schema(table.ddl + extra).parquet(f"{self._folder}/{name}")
+        if name not in (*SESSION_FACTS, *SESSION_DIMENSIONS) or self.appended.is_empty:
+            return loaded
+        appended = self.appended.read(name, table.ddl + extra)
+        if name == "dim_invigilator":
+            return latest_per_key(loaded.unionByName(appended), [table.key], [DETAILS_AS_OF])
+        # Sessions that were appended together may each have brought the same candidate or date.
+        return loaded.unionByName(appended if name in FACTS else appended.dropDuplicates([table.key]))
