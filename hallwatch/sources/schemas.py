@@ -5,7 +5,7 @@ here and checked by the validation jobs.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -406,7 +406,6 @@ FACTS = {
             "finding_type": "string",
             "severity": "string",
         },
-        required=("audit_finding_id",),
         parents={"audit_id": "fact_audit"},
         max_lengths={"finding_type": 50, "severity": 10},
     ),
@@ -423,4 +422,7 @@ FACTS = {
     ),
 }
 
-WAREHOUSE = {**DIMENSIONS, **FACTS}
+# As in a relational database, a warehouse table's key may never be null.
+WAREHOUSE = {
+    name: replace(table, required=(table.key, *table.required)) for name, table in {**DIMENSIONS, **FACTS}.items()
+}
