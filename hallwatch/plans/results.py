@@ -22,9 +22,9 @@ def standing_scores(score: DataFrame) -> DataFrame:
 
 
 def with_subject_total(sheets: DataFrame, subjects: Sequence[str] = SUBJECTS) -> DataFrame:
-    """Set ``total_score`` to the sum of the subjects at one decimal, for a board whose markers report no total."""
+    """Set ``total_score`` to the sum of the subjects at one decimal, halves to even. Null if one is missing."""
     total = F.bround(F.expr(" + ".join(f"`{subject}`" for subject in subjects)), 1)
-    return sheets.withColumn("total_score", total.cast("decimal(6,2)"))
+    return sheets.withColumn("total_score", total.cast("decimal(7,2)"))
 
 
 def grading_scale(sheets: DataFrame, cutoff: float = 0.5) -> DataFrame:
@@ -56,8 +56,32 @@ def pass_marks(sheets: DataFrame, cutoff: float = 0.5) -> DataFrame:
     return materialize(qualifying.groupBy("exam_session_id").agg(F.expr("min(total_score) AS pass_mark")))
 
 
-def publish_candidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scored candidate's national rank, percentile, and pass or fail against the session's median."""
-    sheets = standing_scores(Extracts(spark, data_dir)["score"]).where("total_score IS NOT NULL")
-    totals = materialize(sheets.select(*SHEET_KEY, "total_score"))
+def publish_candidate_results(spark: SparkSession, data_dir: str, from_subjects: bool = False) -> DataFrame:
+    """Every scored candidate's national rank, percentile, and pass or fail against the session's median.
+
+    With ``from_subjects``, totals are added up from the subject marks instead of being taken as reported.
+    """
+    sheets = standing_scores(Extracts(spark, data_dir)["score"])
+    sheets = with_subject_total(sheets) if from_subjects else sheets
+    totals = materialize(sheets.select(*SHEET_KEY, "total_score").where("total_score IS NOT NULL"))
     return with_results(totals, totals)
+
+
+def results_from_subject_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results from the sum of the subject marks. ``status_changed`` shows whom the reported totals judge otherwise."""
+    sheets = standing_scores(Extracts(spark, data_dir)["score"]).withColumn("reported_total", F.col("total_score"))
+    totals = materialize(with_subject_total(sheets).select(*SHEET_KEY, "total_score", "reported_total"))
+    reported = pass_marks(totals.selectExpr("exam_session_id", "reported_total AS total_score"))
+    return (
+        with_results(totals.where("total_score IS NOT NULL"), totals)
+        .join(reported, "exam_session_id", "left")
+        .selectExpr(
+            *SHEET_KEY,
+            "total_score",
+            "rank",
+            "percentile",
+            "qualification_status",
+            "reported_total",
+            f"(qualification_status = '{QUALIFIED}') <> (reported_total >= pass_mark) AS status_changed",
+        )
+    )
