@@ -1,12 +1,15 @@
-"""The tables behind the executive and candidate dashboards."""
+"""The tables behind the executive, candidate and operations dashboards."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hallwatch.functions.dates import to_date_key
 from hallwatch.operators.aggregates import add_up
-from hallwatch.operators.joins import union_all
+from hallwatch.operators.joins import attach, attach_counts, union_all
+from hallwatch.plans.facts import event_fact, registrations
+from hallwatch.plans.results import SHEET_KEY
 from hallwatch.plans.risk import watch_list
-from hallwatch.plans.sittings import sitting_totals, with_rates
+from hallwatch.plans.sittings import is_present, sitting_totals, with_rates
 from hallwatch.plans.star import DerivedStar, open_star, with_center_details
 from hallwatch.runtime import materialize
 from hallwatch.sources.extracts import Extracts
@@ -81,3 +84,44 @@ def state_session_trend(spark: SparkSession, data_dir: str, sessions: int = 3) -
         "avg_score",
         F.avg("avg_score").over(recent).alias("moving_avg_score"),
     )
+
+
+def operations_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance, seat use, staffing, identity-check errors and incidents of each center in each session it held.
+
+    Identity checks count at the candidate's center, allocated or not. Sessions on one day share its incidents.
+    """
+    extracts = Extracts(spark, data_dir)
+    rooms = extracts["room"].withColumnRenamed("exam_center_id", "center_id")
+    held = ["center_id", "exam_session_id"]
+
+    attempts = extracts["biometric_log"].selectExpr("biometric_log_id", *SHEET_KEY, "match_status <=> 'error' AS failed")
+    checks = attempts.distinct().selectExpr(*SHEET_KEY, "1L AS checks", "bigint(failed) AS check_errors")
+    places = extracts["allocation"].select("allocation_id", *SHEET_KEY, is_present().alias("came"))
+    sittings = places.distinct().selectExpr(*SHEET_KEY, "1L AS sittings", "bigint(came) AS present")
+    centers = registrations(extracts["candidate"]).select("candidate_id", "center_id")
+    tallies = add_up(attach(union_all([sittings, checks]), centers, "candidate_id", "inner").drop("candidate_id"), held)
+
+    seats = rooms.where("capacity > 0").groupBy("center_id").agg(F.sum("capacity").alias("seats"))
+    duties = extracts["invigilator_assignment"].where("attendance_status IN ('present', 'late')").join(rooms, "room_id")
+    staff = duties.groupBy(*held).agg(F.count_distinct("invigilator_id").alias("invigilators"))
+    figures = (
+        with_center_details(tallies.where("sittings > 0"), DerivedStar(extracts))
+        .join(staff, held, "left")
+        .join(seats, "center_id", "left")
+        .join(extracts["exam_session"].withColumn("date_key", to_date_key("session_date")), "exam_session_id")
+    )
+    counted = attach_counts(figures, ["center_id", "date_key"], incidents=event_fact("fact_incident", extracts))
+    return counted.fillna(0, ["invigilators", "checks", "check_errors"]).selectExpr(
+        *held,
+        "session_date",
+        "shift_code",
+        "sittings",
+        "present / sittings AS attendance_rate",
+        "sittings / seats AS utilization",
+        "invigilators",
+        "try_divide(sittings, invigilators) AS sittings_per_invigilator",
+        "checks",
+        "check_errors",
+        "incidents",
+    )

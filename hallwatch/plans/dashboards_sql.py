@@ -2,7 +2,7 @@
 
 from hallwatch.plans.centers_sql import CENTERS_WITH_EVENT_COUNTS
 from hallwatch.plans.risk_sql import WATCH_LIST
-from hallwatch.plans.sittings_sql import GRADED_SITTINGS, PRESENT_SCORES
+from hallwatch.plans.sittings_sql import GRADED_SITTINGS, PRESENT_SCORES, SITTINGS
 
 KEY_FIGURES_BY_PLACE = f"""
     WITH centers AS (
@@ -49,3 +49,32 @@ STATE_TRENDS = f"""
         WHERE state_name IS NOT NULL GROUP BY ALL
     )
 """
+
+SESSION_OPERATIONS = f"""
+    SELECT center_id, exam_session_id, session_date, shift_code, sittings, attendance_rate,
+           sittings / seats AS utilization, coalesce(staff, 0) AS invigilators,
+           sittings / staff AS sittings_per_invigilator, coalesce(attempts, 0) AS checks,
+           coalesce(errors, 0) AS check_errors, coalesce(events, 0) AS incidents
+    FROM (
+        SELECT center_id, exam_session_id, count(*) AS sittings, avg(CAST(present AS INTEGER)) AS attendance_rate
+        FROM ({SITTINGS}) GROUP BY ALL
+    )
+    JOIN exam_session USING (exam_session_id)
+    LEFT JOIN (
+        SELECT exam_center_id AS center_id, sum(capacity) AS seats FROM room WHERE capacity > 0 GROUP BY ALL
+    ) USING (center_id)
+    LEFT JOIN (
+        SELECT exam_center_id AS center_id, exam_session_id, count(DISTINCT invigilator_id) AS staff
+        FROM invigilator_assignment JOIN room USING (room_id)
+        WHERE attendance_status IN ('present', 'late') GROUP BY ALL
+    ) USING (center_id, exam_session_id)
+    LEFT JOIN (
+        SELECT assigned_center_id AS center_id, exam_session_id, count(DISTINCT biometric_log_id) AS attempts,
+               count(DISTINCT biometric_log_id) FILTER (match_status = 'error') AS errors
+        FROM biometric_log JOIN candidate USING (candidate_id) GROUP BY ALL
+    ) USING (center_id, exam_session_id)
+    LEFT JOIN (
+        SELECT exam_center_id AS center_id, event_date AS session_date, count(DISTINCT center_event_id) AS events
+        FROM center_event WHERE event_kind = 'incident' GROUP BY ALL
+    ) USING (center_id, session_date)
+"""
