@@ -4,15 +4,37 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hallwatch.operators.joins import attach
+from hallwatch.plans.facts import registrations
+from hallwatch.plans.star import DerivedStar
 from hallwatch.plans.validation import primary_key_report
 from hallwatch.runtime import concurrently
-from hallwatch.sources.extracts import Extracts
+from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.normalized import NormalizedExport
+from hallwatch.sources.schemas import EXTRACTS
+
+
+def store_extracts(spark: SparkSession, export_dir: str, output_dir: str) -> Extracts:
+    """Write the twelve extracts of an export to a new folder. Nothing is written if a file or column is missing."""
+    export = NormalizedExport(spark, export_dir)
+    tables = concurrently(spark, *(partial(export.extract, name) for name in EXTRACTS))
+    writes = (partial(rows.write.parquet, f"{output_dir}/{name}.parquet") for name, rows in zip(EXTRACTS, tables))
+    concurrently(spark, *writes)
+    return Extracts(spark, output_dir)
+
+
+def trace_sittings(extracts: Tables) -> DataFrame:
+    """Each sitting with a value from the far end of every link that a conversion makes, to compare with the source."""
+    star = DerivedStar(extracts)
+    centers = star["dim_center"].select("center_id", "state_name", "cctv_camera_count")
+    centers = centers.join(star.finding_counts, "center_id", "left").fillna(0, "finding_count")
+    candidates = registrations(extracts["candidate"]).select("candidate_id", "device_fingerprint", "center_id")
+    sittings = extracts["allocation"].select(
+        "allocation_id", "candidate_id", "exam_session_id", "attendance_status", "entry_timestamp", "room_id", "seat_no"
+    )
+    return attach(attach(sittings.distinct(), candidates, "candidate_id"), centers, "center_id")
 
 
 def convert_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the twelve extracts of a per-entity CSV export to a new folder, and return their row and key counts."""
-    extracts = NormalizedExport(spark, data_dir).extracts()
-    writes = (partial(rows.write.parquet, f"{output_dir}/{name}.parquet") for name, rows in extracts.items())
-    concurrently(spark, *writes)
-    return primary_key_report(Extracts(spark, output_dir))
+    return primary_key_report(store_extracts(spark, data_dir, output_dir))

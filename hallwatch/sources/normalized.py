@@ -2,7 +2,8 @@
 
 The twelve extracts fold such files together: infrastructure into centers, seats and attendance into allocations,
 findings into audits, three kinds of event into one feed and eight master lists into one lookup table. Ids that come
-to share a table are kept apart by one more digit, so state 4 becomes entry 41 and district 4 becomes entry 42.
+to share a table are kept apart by one more digit, so state 4 becomes entry 41 and district 4 becomes entry 42. An
+id that has no room for another digit is hashed with it.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from hallwatch.operators.joins import attach, union_all
 from hallwatch.operators.versions import latest_per_key
 from hallwatch.sources.csv_files import read_csv_by_name
-from hallwatch.sources.extracts import Tables
 from hallwatch.sources.schemas import EXTRACTS, Table
 
 
@@ -28,7 +28,8 @@ class _Kind:
     parent: str | None = None
 
     def shared_id(self, column: str) -> str:
-        return f"{column} * 10 + {self.digit}"
+        appended = f"try_add(try_multiply({column}, 10), {self.digit})"
+        return f"if({column} IS NULL, NULL, coalesce({appended}, xxhash64({column}, {self.digit})))"
 
 
 _LISTS = {
@@ -49,6 +50,8 @@ _LISTS = {
     "paper_set": _Kind(8, "question_paper_set", "question_paper_set_id", {"entry_code": "set_code"}),
 }
 
+_NAMED_BY_CODE = ("disability", "paper_set")
+
 _EVENTS = {
     "incident": _Kind(1, "incident_log", "incident_id", {"event_date": "incident_date"}),
     "investigation": _Kind(
@@ -58,36 +61,68 @@ _EVENTS = {
 }
 
 
+# The columns without which a file's rows cannot be identified, linked or put to their use. Other columns that a
+# file lacks are null.
+_NEEDED = {
+    "dim_exam_session": ("exam_session_id", "session_date"),
+    "exam_center": ("exam_center_id", "city_id"),
+    "center_infrastructure": ("exam_center_id", "cctv_camera_count"),
+    "room": ("room_id", "exam_center_id"),
+    "seat": ("seat_id", "room_id", "seat_number"),
+    "candidate": ("candidate_id", "assigned_center_id"),
+    "application": ("application_id", "candidate_id", "device_fingerprint"),
+    "allocation": ("allocation_id", "candidate_id", "exam_session_id", "seat_id"),
+    "attendance": ("allocation_id", "attendance_status", "entry_timestamp"),
+    "invigilator": ("invigilator_id",),
+    "invigilator_assignment": ("invigilator_assignment_id", "invigilator_id", "room_id", "exam_session_id"),
+    "biometric_verification_log": ("biometric_log_id", "candidate_id", "capture_timestamp"),
+    "score": ("score_id", "candidate_id", "total_score"),
+    "complaint": ("complaint_id", "exam_center_id", "complaint_date"),
+    "audit": ("audit_id", "exam_center_id"),
+    "audit_finding": ("audit_finding_id", "audit_id"),
+    **{kind.file: (kind.key, "exam_center_id", *kind.columns.values()) for kind in _EVENTS.values()},
+    **{
+        kind.file: (kind.key, *kind.columns.values(), *([_LISTS[kind.parent].key] if kind.parent else []))
+        for kind in _LISTS.values()
+    },
+}
+
+
 class NormalizedExport:
-    """A folder of such CSV files. It covers one session, since marks and identity checks do not name theirs."""
+    """A folder of such CSV files. In an export of one session, marks and identity checks need not name theirs."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-
-    def extracts(self) -> Tables:
-        """The twelve extracts. Ranks and results in the export are left out, because they are derived anew."""
-        sessions = self._read("dim_exam_session", "exam_session")
-        only_session = sessions.select("exam_session_id").scalar()
-        tables = {
-            "lookup_entry": union_all(self._master_list(name, kind) for name, kind in _LISTS.items()),
-            "exam_session": sessions,
-            "exam_center": self._centers(),
-            "room": self._read("room", "room"),
-            "candidate": self._candidates(),
-            "allocation": self._allocations(),
-            "invigilator_assignment": self._assignments(),
-            "biometric_log": self._read("biometric_verification_log", "biometric_log").withColumns(
-                {"exam_session_id": only_session, "received_at": F.col("capture_timestamp")}
+        self._needed = dict(_NEEDED)
+        self._sessions = self._read("dim_exam_session", "exam_session")
+        first, last = self._sessions.agg(F.min("exam_session_id"), F.max("exam_session_id")).first()
+        self._session = F.coalesce("exam_session_id", F.lit(first if first == last else None))
+        if first != last:
+            for file in ("score", "biometric_verification_log"):
+                self._needed[file] += ("exam_session_id",)
+
+    def extract(self, name: str) -> DataFrame:
+        """One of the twelve extracts. Ranks and results in the export are left out, because they are derived anew."""
+        readers = {
+            "lookup_entry": lambda: union_all(self._master_list(name, kind) for name, kind in _LISTS.items()),
+            "exam_session": lambda: self._sessions,
+            "exam_center": self._centers,
+            "room": lambda: self._read("room", "room"),
+            "candidate": self._candidates,
+            "allocation": self._allocations,
+            "invigilator_assignment": self._assignments,
+            "biometric_log": lambda: self._read("biometric_verification_log", "biometric_log").withColumns(
+                {"exam_session_id": self._session, "received_at": F.coalesce("received_at", "capture_timestamp")}
             ),
-            "score": self._read("score", "score").withColumn("exam_session_id", only_session),
-            "complaint": self._read("complaint", "complaint").withColumn(
-                "received_at", F.expr("coalesce(complaint_date, DATE '1970-01-01')")
+            "score": lambda: self._read("score", "score").withColumn("exam_session_id", self._session),
+            "complaint": lambda: self._read("complaint", "complaint").withColumn(
+                "received_at", F.expr("coalesce(received_at, complaint_date, DATE '1970-01-01')")
             ),
-            "center_event": union_all(self._events(name, kind) for name, kind in _EVENTS.items()),
-            "center_audit": self._audits(),
+            "center_event": lambda: union_all(self._events(name, kind) for name, kind in _EVENTS.items()),
+            "center_audit": self._audits,
         }
-        return {name: EXTRACTS[name].conform(_with_shared_ids(rows)) for name, rows in tables.items()}
+        return EXTRACTS[name].conform(_with_shared_ids(readers[name]()))
 
     def _read(self, file: str, extract: str, **sources: str) -> DataFrame:
         """A file as the columns of an extract. ``sources`` names those that the file calls otherwise."""
@@ -95,7 +130,7 @@ class NormalizedExport:
         return self._columns(file, **{sources.get(name, name): kind for name, kind in columns.items()}).toDF(*columns)
 
     def _columns(self, file: str, **columns: str) -> DataFrame:
-        return read_csv_by_name(self._spark, f"{self._folder}/{file}.csv", Table(columns))
+        return read_csv_by_name(self._spark, f"{self._folder}/{file}.csv", Table(columns), self._needed[file])
 
     def _master_list(self, name: str, kind: _Kind) -> DataFrame:
         parent = _LISTS.get(kind.parent)
@@ -105,7 +140,7 @@ class NormalizedExport:
                 "entry_id": F.expr(kind.shared_id("entry_id")),
                 "entry_kind": F.lit(name),
                 "parent_id": F.expr(parent.shared_id("parent_id") if parent else "parent_id"),
-                "entry_name": F.coalesce("entry_name", "entry_code"),
+                "entry_name": F.coalesce("entry_name", "entry_code") if name in _NAMED_BY_CODE else F.col("entry_name"),
             }
         )
 

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from hallwatch.jobs.conversion import convert_export
 from hallwatch.plans.star import open_star
 from hallwatch.plans.validation import validate_foreign_keys
@@ -58,3 +60,20 @@ def test_an_export_becomes_consistent_extracts(spark, tmp_path):
     assert tuples(star["dim_invigilator"]) == [(3, "Jo", 12)]
     assert tuples(extracts["allocation"].select("room_id", "seat_no")) == [(5, 7)]
     assert tuples(extracts["candidate"].select("pwbd_status_id", "device_fingerprint")) == [(17, "new")]
+
+
+@pytest.mark.parametrize(
+    ("changes", "message"),
+    [
+        ({"seat": None}, "seat.csv"),
+        ({"seat": "seat_id,room_id\n70,5"}, "seat.csv lacks the column seat_number"),
+        ({"dim_exam_session": "exam_session_id,session_date\n1,2026-05-03\n2,2026-05-04"}, "column exam_session_id"),
+    ],
+)
+def test_an_incomplete_export_is_refused_by_name(spark, tmp_path, changes, message):
+    for name, text in {**EXPORT, **changes}.items():
+        if text:
+            (tmp_path / f"{name}.csv").write_text(text)
+    with pytest.raises(Exception, match=message):
+        convert_export(spark, str(tmp_path), str(tmp_path / "extracts"))
+    assert not (tmp_path / "extracts").exists()
