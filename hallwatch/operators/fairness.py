@@ -1,8 +1,10 @@
 """Checks of whether a score or a flag leans on a group or on a proxy for poverty."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.functions.numbers import clamp, without_noise
@@ -41,6 +43,45 @@ def group_correlations(
     )
 
 
+def partial_correlations(
+    rows: DataFrame, key: str, controls: Sequence[str], scores: Sequence[str], exposures: DataFrame
+) -> DataFrame:
+    """Correlate what ``controls`` leave unexplained of each score with what they leave of each exposure.
+
+    ``exposures`` has the ``key``, an ``exposure`` and columns that name its group; rows that it lacks count as 0, so
+    no column per group is built. Controls should be standard scores, and may be constant or redundant. Returns each
+    group with its ``members`` and a correlation under each score's name, null where either residual hardly varies.
+    """
+    columns = [*controls, *scores]
+    products = ", ".join(f"covar_pop(`{a}`, `{b}`)" for a, b in combinations_with_replacement(columns, 2))
+    count, means, upper = rows.agg(F.count("*"), F.array(*map(F.avg, columns)), F.expr(f"array({products})")).first()
+    covariance = np.zeros((len(columns), len(columns)))
+    covariance[np.triu_indices(len(columns))] = upper if count else 0
+    covariance += np.triu(covariance, 1).T
+
+    # Uncorrelated axes of deviation 1 span the controls. A fit on the controls is the sum of the fits on each axis.
+    variances, directions = np.linalg.eigh(covariance[: len(controls), : len(controls)])
+    spanning = variances > 1e-12 * max(variances.max(), 1)
+    axes = np.pad(directions[:, spanning] / np.sqrt(variances[spanning]), ((0, len(scores)), (0, 0)))
+    residuals = (np.eye(len(columns)) - axes @ axes.T @ covariance)[:, len(controls) :]
+
+    def covariance_with(weights: np.ndarray) -> str:
+        terms = (f"{weight:.17e}D * (`{name}` - {mean or 0:.17e}D)" for weight, name, mean in zip(weights, columns, means))
+        return f"sum(exposure * ({' + '.join(terms)})) / {count}"
+
+    explained = "".join(f" - pow({covariance_with(axis)}, 2)" for axis in axes.T)
+    spread = F.expr(f"sqrt(greatest(sum(pow(exposure, 2)) / {count} - pow(sum(exposure) / {count}, 2){explained}, 0))")
+
+    def correlation_with(residual: np.ndarray) -> Column:
+        deviation = float(np.sqrt(max(residual @ covariance @ residual, 0)))
+        r = clamp(F.try_divide(F.expr(covariance_with(residual)), spread * deviation), -1.0, 1.0)
+        return F.when(F.least(spread, F.lit(deviation)) >= SMALLEST_SPREAD, r)
+
+    groups = exposures.join(rows.select(key, *columns), key).groupBy(*exposures.drop(key, "exposure").columns)
+    correlations = (correlation_with(residual).alias(score) for score, residual in zip(scores, residuals.T))
+    return groups.agg(F.count("*").alias("members"), *correlations)
+
+
 def flag_independence(rows: DataFrame, group: str, flag: str, alpha: float = ALPHA) -> DataFrame:
     """Each group's ``members`` and ``flagged`` rows, beside the chi-square test of the flag against the group."""
     cells = cross_tabulate(rows, group, flag)

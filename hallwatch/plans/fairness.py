@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallwatch.operators.fairness import flag_independence, group_correlations, proxy_confound
+from hallwatch.functions.numbers import without_noise
+from hallwatch.operators.fairness import (
+    CORRELATION_LIMIT,
+    flag_independence,
+    group_correlations,
+    partial_correlations,
+    proxy_confound,
+)
 from hallwatch.plans.classifier import RiskModel
 from hallwatch.plans.detection import detect
-from hallwatch.plans.features import LABEL, CenterFeatures
-from hallwatch.plans.risk import COMPOSITE, risk_scores
-from hallwatch.plans.star import Star, open_star, with_center_details
-from hallwatch.runtime import materialize
+from hallwatch.plans.facts import registrations
+from hallwatch.plans.features import FEATURES, LABEL, CenterFeatures
+from hallwatch.plans.risk import COMPOSITE, risk_scores, unrounded_composites
+from hallwatch.plans.star import DerivedStar, Star, open_star, with_center_details
+from hallwatch.runtime import concurrently, materialize
+from hallwatch.sources.extracts import Extracts, Tables
 
 
 def state_leaning(star: Star, scores: DataFrame) -> DataFrame:
@@ -64,3 +73,29 @@ def risk_index_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = ("state_name", "building_type")
     scores = materialize(risk_scores(open_star(spark, data_dir), *attributes).select(*attributes, COMPOSITE))
     return group_correlations(scores, attributes, COMPOSITE).withColumnRenamed("members", "centers")
+
+
+def _exposures(star: Star, extracts: Tables) -> DataFrame:
+    """Each center's state and building type at ``exposure`` 1, and its candidates' categories at their shares."""
+    traits = star["dim_center"].selectExpr(
+        "center_id", "stack(2, 'state', state_name, 'building_type', building_type) AS (attribute, level)", "1D AS exposure"
+    )
+    names = extracts["lookup_entry"].selectExpr("entry_id AS category_id", "entry_name AS level")
+    counts = registrations(extracts["candidate"]).join(names, "category_id", "left").groupBy("center_id", "level").count()
+    shares = counts.selectExpr("center_id", "'category'", "level", "count / sum(count) OVER (PARTITION BY center_id)")
+    return traits.union(shares).where("level IS NOT NULL")
+
+
+def fairness_controlled_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the index or the model leans on a state, building type or category, the ten features held equal."""
+    extracts = Extracts(spark, data_dir)
+    star = DerivedStar(extracts)
+    features = CenterFeatures.of(star)
+    index, model = concurrently(spark, lambda: unrounded_composites(star), lambda: RiskModel.train(features.table))
+    scores = index.join(model.scores(), "center_id").selectExpr(
+        "center_id", f"{COMPOSITE} AS index_r", "risk_probability AS model_r"
+    )
+    centers = materialize(features.standardized.join(scores, "center_id"))
+    leanings = partial_correlations(centers, "center_id", FEATURES, ["index_r", "model_r"], _exposures(star, extracts))
+    strongest = without_noise(F.expr("greatest(abs(index_r), abs(model_r), 0D)"))
+    return leanings.withColumnRenamed("members", "centers").withColumn("flagged", strongest > CORRELATION_LIMIT)

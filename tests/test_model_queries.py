@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, on realistic extracts, against brute force and against each other."""
 
+from decimal import Decimal
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,6 +13,8 @@ from hallwatch.plans.features import FEATURES
 from hallwatch.plans.features_sql import CENTER_FEATURES, STANDARDIZED_FEATURES
 from hallwatch.plans.logistics_sql import SEATS
 from hallwatch.plans.results_sql import STANDING_SCORES
+from hallwatch.plans.risk_sql import UNROUNDED_COMPOSITES
+from hallwatch.plans.sittings import MEASURES
 from hallwatch.runtime import concurrently
 from tests import brute_force
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -81,7 +84,7 @@ def test_detectors_and_their_vote(run, known):
     assert by_state["flagged"].to_dict() == (votes >= 2).groupby(known.centers["state_name"]).sum().to_dict()
 
 
-def test_classifier_is_judged_on_its_held_out_centers(run, scores):
+def test_classifier_is_judged_on_its_held_out_centers(run, known, scores):
     split, report, saved = run(
         classifier.stratified_split, classifier.risk_model_holdout_report, classifier.saved_model_scoring
     )
@@ -94,6 +97,72 @@ def test_classifier_is_judged_on_its_held_out_centers(run, scores):
     assert report["accuracy"].tolist() == pytest.approx([correct.mean()] * 4)
     assert saved["reloaded_probability"].tolist() == saved["risk_probability"].tolist()
     assert saved["risk_probability"].equals(scores["risk_probability"])
+    assert saved["scaled_avg_score"].to_numpy() == pytest.approx(known.x[:, 0])
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "allowance"),
+    [(classifier.risk_model_scores, "is_anomalous", 0.05), (classifier.risk_model_weak_labels, "investigated", 0.1)],
+)
+def test_held_out_centers_are_ranked_about_as_well_as_by_the_mean_score(spark, large_dir, query, label, allowance):
+    held_out = frame(query(spark, large_dir).where("split = 'test'"), "center_id")
+    assert held_out[label].value_counts().min() >= 20
+    means = run_sql(large_dir, CENTER_FEATURES).set_index("center_id")["avg_score"][held_out.index]
+    model, mean_alone = (brute_force.roc_area(score, held_out[label]) for score in (held_out["risk_probability"], means))
+    assert model >= mean_alone - allowance
+
+
+def test_approximate_outlier_factors_stay_close_over_many_cells(spark, make_extracts):
+    random, ids = np.random.default_rng(5), range(9000)
+    survey = ("cctv_camera_count", "biometric_device_count", "perimeter_security_rating", "internet_reliability_score")
+
+    def marks(*columns):
+        return {column: Decimal(int(random.normal(500, 100))) / 100 for column in columns}
+
+    folder = make_extracts(
+        exam_center=[dict(exam_center_id=id_, **dict(zip(survey, random.poisson(20, 4)))) for id_ in ids],
+        candidate=[dict(candidate_id=id_, assigned_center_id=id_) for id_ in ids],
+        allocation=[dict(allocation_id=id_, candidate_id=id_, exam_session_id=1, attendance_status="present") for id_ in ids],
+        score=[dict(score_id=id_, candidate_id=id_, exam_session_id=1, **marks(*MEASURES)) for id_ in ids],
+    )
+    exact = frame(detection.local_outlier_factor(spark, folder), "center_id")
+    approximate = frame(detection.approx_local_outlier_factor(spark, folder), "center_id")
+    errors = (approximate["lof_score"] / exact["lof_score"] - 1).abs()
+    assert errors.max() > 0
+    assert (errors <= 0.05).mean() >= 0.95
+    assert approximate["lof_anomaly"][exact["lof_anomaly"]].mean() >= 0.8
+
+
+def test_controlled_leanings_are_correlations_of_least_squares_residuals(spark, sample_dir, known, scores):
+    def residual(values):
+        values = values.reindex(known.ids).fillna(0).to_numpy(dtype=float)
+        design = np.column_stack([np.ones(len(values)), known.features])
+        return values - design @ np.linalg.lstsq(design, values)[0]
+
+    candidates = run_sql(
+        sample_dir,
+        "SELECT DISTINCT candidate_id, assigned_center_id, entry_name FROM candidate "
+        "LEFT JOIN lookup_entry ON entry_id = category_id",
+    )
+    exposures = {
+        "state": pd.get_dummies(known.centers["state_name"]),
+        "building_type": pd.get_dummies(known.centers["building_type"]),
+        "category": pd.get_dummies(candidates["entry_name"]).groupby(candidates["assigned_center_id"]).mean(),
+    }
+    index = run_sql(sample_dir, UNROUNDED_COMPOSITES).set_index("center_id")["composite"].astype(float)
+    expected = []
+    for attribute, table in exposures.items():
+        for level, exposure in table.astype(float).items():
+            r = [np.corrcoef(residual(exposure), residual(score))[0, 1] for score in (index, scores["risk_probability"])]
+            centers = int((exposure.reindex(known.ids) > 0).sum())
+            expected.append((attribute, level, centers, *map(float, r), bool(np.abs(r).max() > 0.3)))
+    assert_same_rows(fairness.fairness_controlled_audit(spark, sample_dir).collect(), expected)
+
+
+def test_with_fewer_centers_than_features_nothing_is_left_to_lean(spark, awkward_dir, make_extracts):
+    leanings = fairness.fairness_controlled_audit(spark, awkward_dir).select("index_r", "model_r", "flagged")
+    assert set(tuples(leanings)) == {(None, None, False)}
+    assert fairness.fairness_controlled_audit(spark, make_extracts()).isEmpty()
 
 
 def test_out_of_fold_scores_cover_each_labelled_center_once(run, scores):
