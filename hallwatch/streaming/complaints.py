@@ -1,6 +1,6 @@
 """Monitors on the stream of new and revised complaints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.plans.star import Star
@@ -38,7 +38,7 @@ class DailyComplaints(CurrentComplaints):
         """The number of ``complaints`` and of ``severe`` ones for each state and day that has any."""
         return self.totals().where("complaints > 0")
 
-    def _count(self, changes: DataFrame) -> DataFrame:
+    def _count(self, changes: DataFrame, _: Column) -> DataFrame:
         return (
             changes.where("complaint_date IS NOT NULL")
             .join(self._states, "exam_center_id", "left")

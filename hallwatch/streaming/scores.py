@@ -1,6 +1,6 @@
 """Screening centers while answer sheets are still being marked and re-marked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.operators.joins import with_totals
@@ -8,8 +8,9 @@ from hallwatch.plans.results import SHEET_KEY
 from hallwatch.plans.risk import behavior_extents, score_anomaly_part
 from hallwatch.plans.sittings import MEASURES, sitting_totals, with_rates
 from hallwatch.plans.star import Star, with_center_details
-from hallwatch.runtime import materialize
+from hallwatch.runtime import scratch_folder
 from hallwatch.sources.batches import BatchStore
+from hallwatch.sources.key_ranges import write_in_key_order
 from hallwatch.sources.schemas import EXTRACTS, Table
 from hallwatch.streaming.tables import VersionedTable
 
@@ -25,8 +26,10 @@ class CenterScoreMonitor(VersionedTable):
     extract = "score"
 
     def __init__(self, store: BatchStore, star: Star, **options):
-        present = star.attendance.where("present > 0").drop("sittings")
-        self._present = materialize(with_center_details(present, star))
+        present = with_center_details(star.attendance.where("present > 0").drop("sittings"), star)
+        folder = scratch_folder(store.spark, "attendance")
+        write_in_key_order(present, "candidate_id", folder)
+        self._present = store.spark.read.schema(present.schema).parquet(folder)
         super().__init__(store, _MARKING.ddl, SHEET_KEY, "score_id", self._total, group=["center_id"], **options)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +45,6 @@ class CenterScoreMonitor(VersionedTable):
             score_anomaly_part().alias("score_anomaly_index"),
         )
 
-    def _total(self, changes: DataFrame) -> DataFrame:
-        signed = changes.join(self._present, SHEET_KEY).withColumn("present", F.col("present") * F.col("sign"))
+    def _total(self, changes: DataFrame, nearby: Column) -> DataFrame:
+        signed = changes.join(self._present.where(nearby), SHEET_KEY).withColumn("present", F.expr("present * sign"))
         return sitting_totals(signed, ["center_id"])

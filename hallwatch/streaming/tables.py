@@ -1,15 +1,17 @@
 """Tables that a stream keeps up to date, exactly once.
 
-A micro-batch stores only what it changed, as one committed batch, and readers merge the batches. Now and then a
-micro-batch also stores the merged tables, so that readers never have many to merge. A micro-batch that Spark
-replays after a stop finds its batch committed and does nothing.
+A micro-batch stores only what it changed, as one committed batch, and readers merge the batches. Every sixteen
+batches are also stored merged, as are every sixteen of those, and so on. So readers never have many to merge, and a
+row is rewritten only a few times however long the stream runs. A micro-batch that Spark replays after a stop finds
+its batch committed and does nothing.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,38 +20,40 @@ from hallwatch.operators.aggregates import add_up
 from hallwatch.operators.versions import latest_per_key
 from hallwatch.runtime import concurrently
 from hallwatch.sources.batches import BatchStore, read_folders
+from hallwatch.sources.folders import Folder
+from hallwatch.sources.key_ranges import near_keys, write_in_key_order
 
 BATCHES_PER_SNAPSHOT = 16
-_SNAPSHOT = "-snapshot"
+_SEGMENTS = "segments.json"
 
 Save = Callable[[str, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Part:
-    """One table of a stream's output: its schema, and how its stored changes merge into its current rows."""
+    """One table of a stream's output: its schema, and how its stored changes merge into its current rows.
+
+    A table in which batches look rows up is stored in the order of its ``key``.
+    """
 
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    key: str | None = None
 
 
 class StreamOutput:
     """The tables of one stream in one store, which also holds the stream's checkpoint."""
 
     def __init__(self, store: BatchStore, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT, **parts: Part):
+        if batches_per_snapshot < 2:
+            raise ValueError("A snapshot merges at least two batches.")
         self._store = store
         self._batches_per_snapshot = batches_per_snapshot
         self._parts = parts
 
     def changes(self, part: str) -> DataFrame:
-        """A table's last snapshot and all changes since, not yet merged."""
-        folders = []
-        for name, folder in self._store.newest_first():
-            if name.endswith(_SNAPSHOT):
-                folders.append(f"{folder}/{part}{_SNAPSHOT}")
-                break
-            folders.append(f"{folder}/{part}")
-        return read_folders(self._store.spark, folders, self._parts[part].schema)
+        """A table's snapshots and all changes since, not yet merged."""
+        return self._stored([folder for folder, _ in self._newest()[1]], part)
 
     def read(self, part: str) -> DataFrame:
         """A table's current rows."""
@@ -57,17 +61,23 @@ class StreamOutput:
 
     def commit(self, batch_id: int, write: Callable[[Save], object]) -> bool:
         """Store a micro-batch, or return false if it is stored. ``write`` gets a function to save a table's changes."""
-        newest = next((int(name.removesuffix(_SNAPSHOT)) for name, _ in self._store.newest_first()), -1)
+        newest, segments = self._newest()
         if batch_id <= newest:
             return False
-        is_snapshot = (batch_id + 1) % self._batches_per_snapshot == 0
 
         def fill(folder: str) -> None:
             write(partial(self._save, folder))
-            if is_snapshot:
-                concurrently(self._store.spark, *(partial(self._snapshot, folder, part) for part in self._parts))
-
-        self._store.write_once(f"{batch_id}{_SNAPSHOT}" if is_snapshot else str(batch_id), fill)
+            merged, level, others = [folder], 0, self._batches_per_snapshot - 1
+            while [found for _, found in segments[-others:]] == [level] * others:
+                merged += [segments.pop()[0] for _ in range(others)]
+                level += 1
+            target = f"{folder}/snapshot" if level else folder
+            if level:
+                concurrently(self._store.spark, *(partial(self._merge, merged, target, part) for part in self._parts))
+            listed = [(path.removeprefix(self._store.root.rstrip("/")), n) for path, n in [*segments, (target, level)]]
+            Folder(self._store.spark, folder).write_text(_SEGMENTS, json.dumps(listed))
+
+        self._store.write_once(str(batch_id), fill)
         return True
 
     def follow(self, stream: DataFrame, absorb: Callable[[DataFrame, int], None], every: str | None) -> StreamingQuery:
@@ -76,16 +86,25 @@ class StreamOutput:
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(absorb).start()
 
-    def _saved(self, folder: str, part: str) -> DataFrame:
-        return read_folders(self._store.spark, [f"{folder}/{part}"], self._parts[part].schema)
+    def _newest(self) -> tuple[int, list[tuple[str, int]]]:
+        """The id of the last batch, and the folders that then held all rows, each with how often it was merged."""
+        for name, folder in self._store.newest_first():
+            listed = json.loads(Folder(self._store.spark, folder).read_text(_SEGMENTS))
+            return int(name), [(self._store.root.rstrip("/") + path, level) for path, level in listed]
+        return -1, []
+
+    def _stored(self, folders: Sequence[str], part: str) -> DataFrame:
+        return read_folders(self._store.spark, [f"{folder}/{part}" for folder in folders], self._parts[part].schema)
 
     def _save(self, folder: str, part: str, changes: DataFrame) -> DataFrame:
-        changes.write.parquet(f"{folder}/{part}")
-        return self._saved(folder, part)
+        if key := self._parts[part].key:
+            write_in_key_order(changes, key, f"{folder}/{part}")
+        else:
+            changes.write.parquet(f"{folder}/{part}")
+        return self._stored([folder], part)
 
-    def _snapshot(self, folder: str, part: str) -> None:
-        merged = self._parts[part].merge(self.changes(part).unionByName(self._saved(folder, part)))
-        merged.write.parquet(f"{folder}/{part}{_SNAPSHOT}")
+    def _merge(self, folders: Sequence[str], target: str, part: str) -> None:
+        self._save(target, part, self._parts[part].merge(self._stored(folders, part)))
 
 
 class VersionedTable:
@@ -94,6 +113,8 @@ class VersionedTable:
     A micro-batch stores each version that it accepts with ``sign`` 1 and the version that this replaces with -1.
     ``contributions`` turns such rows into signed measures, which are summed per ``group``. A correction thereby
     withdraws exactly what the earlier version counted, and the totals are never recomputed from all rows.
+
+    A batch reads only the stored rows near its own keys. ``contributions`` gets the same filter for its lookups.
     """
 
     def __init__(
@@ -102,17 +123,17 @@ class VersionedTable:
         schema: str,
         key: Sequence[str],
         version: str,
-        contributions: Callable[[DataFrame], DataFrame] | None = None,
+        contributions: Callable[[DataFrame, Column], DataFrame] | None = None,
         group: Sequence[str] = (),
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
     ):
         self._key, self._version = list(key), version
         self._contributions, self._group = contributions, list(group)
         signed = StructType.fromDDL(f"{schema}, sign bigint")
-        parts = {"rows": Part(signed, self._newest)}
+        parts = {"rows": Part(signed, self._newest, self._key[0] if contributions else None)}
         if contributions:
             no_rows = read_folders(store.spark, [], signed)
-            parts["totals"] = Part(contributions(no_rows).schema, partial(add_up, by=self._group))
+            parts["totals"] = Part(contributions(no_rows, F.lit(True)).schema, partial(add_up, by=self._group))
         self._output = StreamOutput(store, batches_per_snapshot, **parts)
 
     def rows(self) -> DataFrame:
@@ -132,8 +153,9 @@ class VersionedTable:
 
         def write(save: Save) -> None:
             if self._contributions:
-                changes = save("rows", self._changes(batch))
-                save("totals", add_up(self._contributions(changes), self._group))
+                nearby = near_keys(batch, self._key[0])
+                changes = save("rows", self._changes(batch, nearby))
+                save("totals", add_up(self._contributions(changes, nearby), self._group))
             else:
                 # With nothing to withdraw, the stored rows need no reading: an older version loses in the merge.
                 save("rows", self._newest(batch.withColumn("sign", F.expr("1L"))))
@@ -143,15 +165,10 @@ class VersionedTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes.where("sign > 0"), self._key, [self._version])
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """Compare the batch with the stored versions of its keys.
-
-        Ids rise over time, so the range of the batch's ids lets the scan skip older files by their statistics.
-        """
-        stored = self._output.changes("rows").where("sign > 0").drop("sign")
-        lowest, highest = batch.agg(F.min(self._key[0]), F.max(self._key[0])).first()
-        nearby = stored.where(F.col(self._key[0]).between(lowest, highest))
-        touched = nearby.join(batch.select(*self._key).distinct(), self._key, "left_semi")
+    def _changes(self, batch: DataFrame, nearby: Column) -> DataFrame:
+        """Compare the batch with the stored versions of its keys."""
+        stored = self._output.changes("rows").where(nearby).where("sign > 0").drop("sign")
+        touched = stored.join(batch.select(*self._key).distinct(), self._key, "left_semi")
         columns = ", ".join(f"`{column}`" for column in stored.columns)
         version = f"`{self._version}`"
         return (

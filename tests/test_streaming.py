@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hallwatch.cli import main
 from hallwatch.plans.facts_sql import CURRENT_COMPLAINTS
-from hallwatch.plans.star import open_star
+from hallwatch.plans.star import Star, open_star
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts, stream_extract
 from hallwatch.sources.schemas import EXTRACTS
@@ -17,6 +17,7 @@ from hallwatch.streaming import monitors_sql
 from hallwatch.streaming.biometrics import DeviceFailureMonitor
 from hallwatch.streaming.complaints import CurrentComplaints, DailyComplaints
 from hallwatch.streaming.scores import CenterScoreMonitor
+from hallwatch.streaming.tables import StreamOutput
 from tests.support import Stopped, assert_matches_sql, table, tuples
 
 EXPECTED = {
@@ -84,6 +85,53 @@ def test_a_re_mark_withdraws_the_old_marks_of_every_sitting(spark, awkward_dir,
     assert_matches_sql(monitor.current(), awkward_dir, EXPECTED[CenterScoreMonitor])
 
 
+def test_a_small_batch_scans_no_more_as_the_history_grows(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    save, scanned = StreamOutput._save, []
+
+    def measured(output, folder, part, changes):
+        changes.collect()
+        scans = changes._jdf.queryExecution().executedPlan().collectLeaves()
+        scanned.extend(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+        return save(output, folder, part, changes)
+
+    def rows_scanned(kind, history):
+        ids = spark.range(history)
+        star = Star(lambda _: spark.sql("SELECT 1L AS center_id, 'North' AS state_name"))
+        star.attendance = ids.selectExpr("id AS candidate_id", "1L AS exam_session_id", "1L AS center_id", "1L AS present")
+
+        def versions(rows, number):
+            values = dict.fromkeys(["complaint_id", "candidate_id"], "id") | {
+                "exam_session_id": "1",
+                "score_id": f"id + {number * history}",
+                "complaint_date": f"'2026-01-0{number}'",
+                "received_at": f"'2026-02-0{number}'",
+            }
+            columns = EXTRACTS[kind.extract].columns.items()
+            return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in columns))
+
+        monitor = kind(BatchStore(spark, f"{tmp_path}/{kind.__name__}-{history}"), star)
+        monitor.absorb(versions(ids, 1), 0)
+        scanned.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(StreamOutput, "_save", measured)
+            monitor.absorb(versions(spark.range(7, history, history // 3), 2), 1)
+        assert monitor.current().selectExpr(f"sum({'scored' if kind is CenterScoreMonitor else 'complaints'})").first()[0] == history
+        return sum(scanned)
+
+    for kind in (DailyComplaints, CenterScoreMonitor):
+        assert 0 < rows_scanned(kind, 300_000) <= 1.2 * rows_scanned(kind, 30_000) < 10_000
+
+
+def test_snapshots_are_merged_in_tiers(spark, tmp_path):
+    monitor = CurrentComplaints(BatchStore(spark, str(tmp_path)), batches_per_snapshot=2)
+    for batch in range(7):
+        monitor.absorb(table(spark, EXTRACTS["complaint"].ddl, [(batch, *[None] * 5, datetime(2025, 1, 1))]), batch)
+    assert tuples(monitor.current().select("complaint_id")) == [(batch,) for batch in range(7)]
+    sizes = [spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("*/batch=*/snapshot/rows")]
+    assert sorted(sizes) == [2, 2, 4]
+
+
 def test_windows_ignore_the_time_zone(spark, awkward_dir, tmp_path):
     inbox = deliver(awkward_dir, "biometric_log", tmp_path / "inbox")
     main(["--save", str(tmp_path / "windows"), "follow", "devices", inbox, str(tmp_path / "output")])
