@@ -15,6 +15,7 @@ from hallwatch import plans
 from hallwatch.jobs import (
     audit_queue,
     conversion,
+    exports,
     final_risk,
     model_suite,
     reporting,
@@ -26,7 +27,7 @@ from hallwatch.jobs.workspace import Workspace
 from hallwatch.plans.star import open_star
 from hallwatch.session import build_session
 from hallwatch.sources.extracts import stream_extract
-from hallwatch.sources.reports import store_table
+from hallwatch.sources.reports import in_file_order, store_table
 from hallwatch.streaming.biometrics import DeviceFailureMonitor
 from hallwatch.streaming.complaints import CurrentComplaints, DailyComplaints
 from hallwatch.streaming.scores import CenterScoreMonitor
@@ -37,6 +38,8 @@ UNDATED_JOBS = {
     "append": warehouse.warehouse_append,
     "backfill": risk_history.risk_history_backfill,
     "movements": risk_history.latest_risk_movement,
+    "export": exports.ranked_report_export,
+    "dashboard": reporting.risk_dashboard,
 }
 DATED_JOBS = {
     "audit": audit_queue.audit_queue,
@@ -76,6 +79,8 @@ def _job(job: Callable[..., DataFrame], spark: SparkSession, options: argparse.N
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reporting.publish_views(spark, open_star(spark, options.data_dir))
+    if options.results:
+        reporting.publish_results(Workspace(spark, options.results))
     return spark.sql(options.statement)
 
 
@@ -115,6 +120,7 @@ def _add_reports(commands) -> None:
     command = commands.add_parser("sql", help="Run a SQL statement on the warehouse tables and reporting views.")
     command.add_argument("data_dir", help=_DATA_HELP)
     command.add_argument("statement")
+    command.add_argument("--results", help="an output folder whose risk history and final scores to query as well")
     command.set_defaults(run=_sql)
 
 
@@ -149,7 +155,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hallwatch").setLevel(logging.INFO)
     result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    (store_table(result, options.save) if options.save else result).show(options.rows, truncate=False)
+    if options.save:
+        result = in_file_order(store_table(result, options.save))
+    result.show(options.rows, truncate=False)
 
 
 if __name__ == "__main__":

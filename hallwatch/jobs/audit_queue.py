@@ -1,7 +1,6 @@
 """The whole chain in one restartable call: from raw extracts to the queue of centers to audit first."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from hallwatch.operators.ranking import top_rows
 from hallwatch.plans.blend import FINAL, recovery
 from hallwatch.plans.centers import REPORT_ROWS
 from hallwatch.plans.star import Star
-from hallwatch.runtime import concurrently
+from hallwatch.runtime import concurrently, scratch_scope
 from hallwatch.sources.batches import run_name
 from hallwatch.sources.csv_files import read_csv, write_csv
 from hallwatch.sources.extracts import Extracts
@@ -44,23 +43,31 @@ def audit_queue(
     """Load the extracts in ``data_dir``, run statistics, index and models, publish, and return the exported queue.
 
     Every stage stores its result in ``output_dir`` under the timestamp ``at``, and reads only what earlier stages
-    stored. After a stop, call it again with the same timestamp: finished stages are skipped.
+    stored. After a stop, call it again with the same timestamp: finished stages are skipped. A stage removes
+    its intermediate tables when it ends.
     """
     workspace = Workspace(spark, output_dir)
-    at = at or workspace.now()
-    star = Star(load_warehouse(Extracts(spark, data_dir), workspace.store("warehouse"), run_name(at)).table)
-    _, final = concurrently(
-        spark,
-        partial(run_statistics, star, workspace.store("statistics"), at),
-        partial(publish_final_risk, star, workspace, at),
-    )
+    at = at or datetime.now()
 
     def export(folder: str) -> None:
-        concurrently(
-            spark,
-            lambda: write_csv(audit_priority(final, limit), f"{folder}/audit_queue.csv"),
-            lambda: recovery(final).write.parquet(f"{folder}/top_recovery"),
-        )
+        star = Star(load_warehouse(Extracts(spark, data_dir), workspace.store("warehouse"), run_name(at)).table)
+
+        def describe() -> None:
+            with scratch_scope():
+                run_statistics(star, workspace.store("statistics"), at)
+
+        def rank() -> None:
+            with scratch_scope():
+                final = publish_final_risk(star, workspace, at)
+            concurrently(
+                spark,
+                lambda: write_csv(audit_priority(final, limit), f"{folder}/audit_queue.csv"),
+                lambda: recovery(final).write.parquet(f"{folder}/top_recovery"),
+            )
+
+        with scratch_scope():
+            star.store_center_rates()
+            concurrently(spark, rank, describe)
 
     folder = workspace.store("audit_queue").write_once(run_name(at), export)
     return read_csv(spark, f"{folder}/audit_queue.csv", QUEUE.ddl)

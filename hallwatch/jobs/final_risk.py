@@ -46,22 +46,28 @@ def final_risk_rows(centers: DataFrame, snapshots: DataFrame, models: ModelRun,
     return FINAL_RISK.conform(blended.withColumns(stamps))
 
 
+def append_final_risk(star: Star, workspace: Workspace, models: ModelRun, at: datetime) -> DataFrame:
+    """Blend ``models`` with the newest snapshots up to ``at``, append that run unless it exists, and return it."""
+
+    def write(folder: str) -> None:
+        snapshots = newest_snapshots(workspace.store("risk_history"), until=at)
+        final_risk_rows(star.centers, snapshots, models, at).write.parquet(folder)
+
+    folder = workspace.store("final_risk").write_once(run_name(at), write)
+    return workspace.spark.read.schema(FINAL_RISK.ddl).parquet(folder)
+
+
 def publish_final_risk(star: Star, workspace: Workspace, at: datetime) -> DataFrame:
     """Append the run ``at`` to the final risk table and return its rows.
 
     The run's risk snapshot and model results are made first, unless the workspace has them already.
     """
-    spark, history = workspace.spark, workspace.store("risk_history")
     _, models = concurrently(
-        spark,
-        partial(append_snapshots, star, history, at),
+        workspace.spark,
+        partial(append_snapshots, star, workspace.store("risk_history"), at),
         partial(run_model_suite, star, workspace.store("models"), at),
     )
-
-    def write(folder: str) -> None:
-        final_risk_rows(star.centers, newest_snapshots(history, until=at), models, at).write.parquet(folder)
-
-    return spark.read.schema(FINAL_RISK.ddl).parquet(workspace.store("final_risk").write_once(run_name(at), write))
+    return append_final_risk(star, workspace, models, at)
 
 
 def final_risk_history(workspace: Workspace) -> DataFrame:
@@ -74,4 +80,4 @@ def final_risk_publish(
 ) -> DataFrame:
     """Score, model and blend all centers, append them to ``<output_dir>/final_risk``, and return the run."""
     workspace = Workspace(spark, output_dir)
-    return publish_final_risk(open_star(spark, data_dir), workspace, at or workspace.now())
+    return publish_final_risk(open_star(spark, data_dir), workspace, at or datetime.now())

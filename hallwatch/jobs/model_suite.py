@@ -119,5 +119,5 @@ def ml_suite(
 ) -> DataFrame:
     """Run the suite into ``<output_dir>/models``, and return every model's verdict on each center."""
     workspace = Workspace(spark, output_dir)
-    run = run_model_suite(open_star(spark, data_dir), workspace.store("models"), at or workspace.now())
+    run = run_model_suite(open_star(spark, data_dir), workspace.store("models"), at or datetime.now())
     return run.center_outputs().select(*_VERDICTS)

@@ -1,11 +1,17 @@
-"""The SQL layer for analysts and dashboards: warehouse tables and two reporting views, by name."""
+"""The SQL layer for analysts and dashboards: warehouse tables, two reporting views and all stored runs, by name."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hallwatch.jobs.final_risk import final_risk_history
+from hallwatch.jobs.risk_history import SNAPSHOT_SCHEMA
+from hallwatch.jobs.workspace import Workspace
+from hallwatch.operators.ranking import number_rows
+from hallwatch.plans.blend import FINAL
 from hallwatch.plans.centers import performance_summary
-from hallwatch.plans.risk import watch_list, watch_list_measures
+from hallwatch.plans.risk import highest_quick_score_first, watch_list, watch_list_measures
 from hallwatch.plans.star import Star, open_star
 from hallwatch.sources.schemas import WAREHOUSE
 
@@ -19,6 +25,16 @@ WATCH_LIST_REQUEST = """
     JOIN vw_center_performance_summary AS summary USING (center_id)
 """
 
+RISK_TREND_REQUEST = """
+    SELECT center_id, scored_at AS run_at, center_name, state_name, district_name, composite_integrity_risk_score,
+           round(composite_integrity_risk_score - lag(composite_integrity_risk_score) OVER runs, 1) AS score_change,
+           ml_risk_score_0_100, final_integrity_risk_score, risk_band, top_factor_1
+    FROM fact_final_risk_score
+    JOIN (SELECT *, computed_at AS scored_at FROM fact_risk_score_history) USING (center_id, scored_at)
+    JOIN dim_center USING (center_id)
+    WINDOW runs AS (PARTITION BY center_id ORDER BY scored_at)
+"""
+
 
 def publish_views(spark: SparkSession, star: Star, tables: Iterable[str] = WAREHOUSE) -> None:
     """Create or replace session views of ``tables``, ``vw_center_performance_summary`` and ``vw_high_risk_centers``.
@@ -29,10 +45,32 @@ def publish_views(spark: SparkSession, star: Star, tables: Iterable[str] = WAREH
         table.createOrReplaceTempView(name)
     published = Star(spark.table)
     performance_summary(published).createOrReplaceTempView("vw_center_performance_summary")
-    watch_list(watch_list_measures(published)).createOrReplaceTempView("vw_high_risk_centers")
+    watched = watch_list(watch_list_measures(published)).orderBy(*highest_quick_score_first())
+    watched.createOrReplaceTempView("vw_high_risk_centers")
+
+
+def publish_results(workspace: Workspace) -> None:
+    """Create or replace the views ``fact_risk_score_history`` and ``fact_final_risk_score`` of all complete runs.
+
+    They need only the stored folders, so any later session can publish them without scoring again.
+    """
+    workspace.store("risk_history").read(SNAPSHOT_SCHEMA).createOrReplaceTempView("fact_risk_score_history")
+    final_risk_history(workspace).createOrReplaceTempView("fact_final_risk_score")
 
 
 def sql_reporting_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views, and read through them the watch list with each center's summary."""
     publish_views(spark, open_star(spark, data_dir), VIEW_SOURCES)
     return spark.sql(WATCH_LIST_REQUEST)
+
+
+def risk_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Every center's scores, change since the run before and audit ``priority`` in each run stored in ``output_dir``.
+
+    Priorities go by the final score, missing ones last and ties to the lower id.
+    """
+    open_star(spark, data_dir)["dim_center"].createOrReplaceTempView("dim_center")
+    publish_results(Workspace(spark, output_dir))
+    trend = spark.sql(RISK_TREND_REQUEST)
+    ranked = number_rows(trend, [F.desc(FINAL), "center_id"], by=["run_at"])
+    return ranked.selectExpr(*trend.columns, "position + 1 AS priority")

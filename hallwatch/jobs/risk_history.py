@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hallwatch.functions.bands import risk_band
 from hallwatch.functions.dates import from_date_key, wall_clock
 from hallwatch.functions.numbers import round_half_away
-from hallwatch.jobs.workspace import TRIAL_RUNS, Workspace
+from hallwatch.jobs.workspace import Workspace
 from hallwatch.operators.aggregates import add_up
 from hallwatch.operators.joins import union_all
 from hallwatch.operators.versions import latest_per_key
@@ -35,6 +35,16 @@ def append_snapshots(star: Star, history: BatchStore, *runs: datetime, policy: R
         history.write_once(run_name(at), partial(write, at))
 
 
+def append_past_snapshot(star: Star, history: BatchStore, at: datetime, policy: RiskPolicy = RiskPolicy()) -> None:
+    """Append the snapshot that a run at ``at`` would have taken: from the data dated up to that day."""
+
+    def write(folder: str) -> None:
+        scores = scores_as_of(star, [at.date()], policy).drop("as_of")
+        scores.withColumn("computed_at", wall_clock(at)).write.parquet(folder)
+
+    history.write_once(run_name(at), write)
+
+
 def newest_snapshots(history: BatchStore, until: datetime | None = None) -> DataFrame:
     """Each center's newest row in the history, or its newest up to ``until``."""
     snapshots = history.read(SNAPSHOT_SCHEMA)
@@ -50,7 +60,7 @@ def _per_day(fact: DataFrame, date_key: str, name: str) -> DataFrame:
 def scores_as_of(star: Star, dates: Sequence[date], policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Every center's index on each of ``dates``, from the sittings, complaints and audits dated up to then.
 
-    Each fact is read once and reduced to totals per center and day. Only those totals are repeated for the dates.
+    Each fact is read once. A day counts towards the first of the dates that it precedes, and running sums do the rest.
     """
     sittings = sitting_totals(star.sittings.drop("total_score"), ["center_id", "exam_session_id"])
     dated = [
@@ -58,11 +68,17 @@ def scores_as_of(star: Star, dates: Sequence[date], policy: RiskPolicy = RiskPol
         _per_day(star["fact_complaint"], "complaint_date_key", "complaint_count"),
         _per_day(star["fact_audit_finding"], "audit_date_key", "finding_count"),
     ]
-    each_date = F.explode(F.lit(list(dates)))
-    counted = union_all(dated).withColumn("as_of", each_date).where("day <= as_of").drop("day", "exam_session_id")
-    run = ["center_id", "as_of"]
-    centers = infrastructure(star.centers).withColumn("as_of", each_date)
-    measures = centers.join(with_rates(add_up(counted, run)), run, "left").fillna(0, ["complaint_count"])
+    listed, run = F.lit(sorted(dates)), ["center_id", "as_of"]
+    first_date = F.get(F.filter(listed, lambda as_of: F.col("day") <= as_of), 0)
+    added = add_up(union_all(dated).withColumn("as_of", first_date).drop("day", "exam_session_id"), run)
+    so_far = Window.partitionBy("center_id").orderBy("as_of")
+    totals = (
+        infrastructure(star.centers)
+        .withColumn("as_of", F.explode(listed))
+        .join(added, run, "left")
+        .withColumns({name: F.sum(name).over(so_far) for name in added.columns if name not in run})
+    )
+    measures = with_rates(totals).fillna(0, ["complaint_count"])
     return scores_under(policy, among_peers(measures, by=["as_of"]), "as_of")
 
 
@@ -100,14 +116,9 @@ def band_movements(history: DataFrame, time: str) -> DataFrame:
 def monthly_integrity_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Append a snapshot of all centers to ``<output_dir>/risk_history``, and return the history.
-
-    A trial run without a timestamp appends two months, to show what a history looks like.
-    """
-    workspace = Workspace(spark, output_dir)
-    runs = TRIAL_RUNS if workspace.is_trial and not at else [at or workspace.now()]
-    history = workspace.store("risk_history")
-    append_snapshots(open_star(spark, data_dir), history, *runs)
+    """Append a snapshot of all centers to ``<output_dir>/risk_history``, and return the history."""
+    history = Workspace(spark, output_dir).store("risk_history")
+    append_snapshots(open_star(spark, data_dir), history, at or datetime.now())
     return history.read(SNAPSHOT_SCHEMA)
 
 

@@ -5,11 +5,7 @@ from hallwatch.plans.facts_sql import AUDIT_FINDINGS, CURRENT_COMPLAINTS
 from hallwatch.plans.risk_sql import INFRASTRUCTURE_INDEXES, RISK_SCORES
 from hallwatch.plans.sittings_sql import SITTINGS
 
-MONTHLY_SNAPSHOTS = f"""
-    SELECT center_id, unnest([TIMESTAMP '2026-07-01', TIMESTAMP '2026-08-01']) AS computed_at,
-           * EXCLUDE (center_id, center_name, state_name, building_type, is_anomalous)
-    FROM ({RISK_SCORES})
-"""
+SNAPSHOT_SCORES = f"SELECT * EXCLUDE (center_name, state_name, building_type, is_anomalous) FROM ({RISK_SCORES})"
 
 _COMPOSITE = "0.30 * anomaly + 0.25 * complained + 0.15 * attended + 0.10 * (infrastructure + history)"
 

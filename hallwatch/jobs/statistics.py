@@ -91,4 +91,4 @@ def statistics_report(
 ) -> DataFrame:
     """Run the baseline into ``<output_dir>/statistics``, and return its findings, one row per metric."""
     workspace = Workspace(spark, output_dir)
-    return run_statistics(open_star(spark, data_dir), workspace.store("statistics"), at or workspace.now())
+    return run_statistics(open_star(spark, data_dir), workspace.store("statistics"), at or datetime.now())

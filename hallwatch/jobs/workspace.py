@@ -1,27 +1,17 @@
 """Where each job keeps its results under one output folder."""
 
-from datetime import datetime
-
 from pyspark.sql import SparkSession
 
 from hallwatch.runtime import scratch_folder
 from hallwatch.sources.batches import BatchStore
 
-# Trial runs are stamped with these two consecutive months, so that their results can be compared.
-TRIAL_RUNS = (datetime(2026, 7, 1), datetime(2026, 8, 1))
-
 
 class Workspace:
     """The stores under ``root``, in which later jobs find what earlier ones stored. Without one, a scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.is_trial = root is None
         self.root = root or scratch_folder(spark, "workspace")
 
     def store(self, name: str) -> BatchStore:
         return BatchStore(self.spark, f"{self.root}/{name}")
-
-    def now(self) -> datetime:
-        """The timestamp for a run that names none."""
-        return TRIAL_RUNS[-1] if self.is_trial else datetime.now()

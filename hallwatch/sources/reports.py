@@ -1,6 +1,7 @@
 """Storing the tables of a report."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hallwatch.sources.csv_files import read_csv, write_csv
 
@@ -13,3 +14,13 @@ def store_table(rows: DataFrame, folder: str) -> DataFrame:
         return read_csv(spark, folder, rows.schema)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def with_file_place(stored: DataFrame) -> DataFrame:
+    """Add each stored row's ``_file`` and a ``_record`` number that rises within it. Spark reads large files first."""
+    return stored.withColumns({"_file": F.input_file_name(), "_record": F.monotonically_increasing_id()})
+
+
+def in_file_order(stored: DataFrame) -> DataFrame:
+    """Stored rows in the order in which they were written."""
+    return with_file_place(stored).orderBy("_file", "_record").drop("_file", "_record")

@@ -7,20 +7,37 @@ from types import SimpleNamespace
 import pytest
 
 from hallwatch.cli import main, reports
-from hallwatch.jobs import reporting_sql, warehouse_sql
+from hallwatch.jobs import exports_sql, reporting_sql, risk_history_sql, warehouse_sql
 from hallwatch.jobs.audit_queue import audit_queue
-from hallwatch.jobs.final_risk import final_risk_history, final_risk_publish
-from hallwatch.jobs.model_suite import ml_suite
-from hallwatch.jobs.reporting import sql_reporting_layer
-from hallwatch.jobs.risk_history import append_snapshots, backfill, newest_snapshots
+from hallwatch.jobs.exports import ranked_report_export
+from hallwatch.jobs.final_risk import append_final_risk, final_risk_history, final_risk_publish
+from hallwatch.jobs.model_suite import ModelRun, ml_suite
+from hallwatch.jobs.reporting import risk_dashboard, sql_reporting_layer
+from hallwatch.jobs.risk_history import (
+    append_past_snapshot,
+    append_snapshots,
+    backfill,
+    monthly_integrity_report,
+    newest_snapshots,
+)
 from hallwatch.jobs.statistics import statistics_report
-from hallwatch.jobs.warehouse import InvalidDelivery, load_warehouse, row_counts, session_totals, warehouse_append
+from hallwatch.jobs.warehouse import InvalidDelivery, load_warehouse, row_counts
 from hallwatch.jobs.workspace import Workspace
-from hallwatch.plans import dimensions_sql, distributions_sql, facts_sql, inference_sql, risk_sql
+from hallwatch.plans import (
+    classifier,
+    detection,
+    dimensions_sql,
+    distributions_sql,
+    facts_sql,
+    inference_sql,
+    risk_sql,
+    segments,
+)
 from hallwatch.plans.blend import FINAL, MODEL, STATISTICAL, top_k_recovery
 from hallwatch.plans.risk import COMPOSITE, CORRECTED_POLICY
 from hallwatch.plans.star import open_star
 from hallwatch.plans.validation import validate_warehouse_constraints
+from hallwatch.runtime import concurrently, shared_folder
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts
 from hallwatch.sources.warehouse import Warehouse
@@ -33,14 +50,20 @@ STAGES = ("warehouse", "statistics", "risk_history", "models", "final_risk", "au
 @pytest.fixture(scope="module")
 def audit(spark, sample_dir, tmp_path_factory):
     """The whole chain, stopped once just before it publishes and then started again."""
-    output = str(tmp_path_factory.mktemp("audit"))
+    output, scratch = str(tmp_path_factory.mktemp("audit")), Path(shared_folder(spark))
+    earlier_tables = set(scratch.iterdir())
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         stop_before_commit(patch, lambda root, name: root.endswith("final_risk"))
         audit_queue(spark, sample_dir, output, AT)
     workspace = Workspace(spark, output)
     finished_first = {stage: workspace.store(stage).committed() for stage in STAGES}
     queue = frame(audit_queue(spark, sample_dir, output, AT), "priority")
-    return SimpleNamespace(output=output, workspace=workspace, finished_first=finished_first, queue=queue)
+    left = set(scratch.iterdir()) - earlier_tables
+    return SimpleNamespace(output=output, workspace=workspace, finished_first=finished_first, queue=queue, left=left)
+
+
+def test_finished_and_stopped_stages_leave_no_intermediate_table(audit):
+    assert audit.left == set()
 
 
 def test_a_restart_repeats_no_finished_stage(audit):
@@ -61,7 +84,7 @@ def test_the_queue_is_the_top_of_the_final_table(audit):
 
 
 def test_final_scores_are_the_same_from_the_warehouse_and_from_the_extracts(spark, sample_dir, audit):
-    direct = final_risk_publish(spark, sample_dir)
+    direct = final_risk_publish(spark, sample_dir, at=AT)
     assert_same_rows(direct.collect(), final_risk_history(audit.workspace).collect())
     index = f"SELECT center_id, is_anomalous, {COMPOSITE} AS {STATISTICAL} FROM ({risk_sql.RISK_SCORES})"
     assert_matches_sql(direct, sample_dir, index)
@@ -95,6 +118,79 @@ def test_the_model_suite_stores_all_its_results(audit):
     }
 
 
+def test_the_model_suite_agrees_with_the_single_queries(spark, sample_dir, audit):
+    shared = {
+        detection.isolation_forest_centers: ["isolation_forest_score", "isolation_forest_anomaly"],
+        detection.local_outlier_factor: ["lof_score", "lof_anomaly"],
+        detection.dbscan_centers: ["dbscan_cluster", "dbscan_anomaly"],
+        detection.ensemble_vote: ["ensemble_anomaly_votes"],
+        classifier.risk_model_scores: ["risk_probability"],
+        segments.center_segments: ["kmeans_segment"],
+    }
+    suite = ml_suite(spark, sample_dir, audit.output, AT)
+
+    def compare(query):
+        columns = ["center_id", *shared[query]]
+        assert_same_rows(suite.select(columns).collect(), query(spark, sample_dir).select(columns).collect())
+
+    concurrently(spark, *(lambda query=query: compare(query) for query in shared))
+
+
+def test_sql_users_see_every_complete_run(spark, sample_dir, audit, tmp_path, monkeypatch, capsys):
+    warehouse_dir, workspace = f"{audit.output}/warehouse", Workspace(spark, str(tmp_path))
+    star, models = open_star(spark, warehouse_dir), ModelRun(spark, audit.workspace.store("models").latest())
+    exam_day = run_sql(sample_dir, "SELECT min(session_date)::TIMESTAMP FROM exam_session").iat[0, 0]
+    append_past_snapshot(star, workspace.store("risk_history"), exam_day)
+    append_snapshots(star, workspace.store("risk_history"), AT, datetime(2026, 9, 1))
+    for at in (exam_day, AT):
+        append_final_risk(star, workspace, models, at)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_commit(patch, lambda root, name: True)
+        append_final_risk(star, workspace, models, datetime(2026, 9, 1))
+
+    runs = frame(risk_dashboard(spark.newSession(), warehouse_dir, workspace.root), "run_at", "center_id")
+    assert runs.index.levels[0].tolist() == [exam_day, AT]
+    first, second = runs.loc[exam_day], runs.loc[AT]
+    past = run_sql(sample_dir, f"FROM ({risk_history_sql.SCORES_AS_OF_EXAM_DATES}) WHERE as_of = '{exam_day:%F}'")
+    assert first[COMPOSITE].to_dict() == past.set_index("center_id")[COMPOSITE].to_dict()
+    final = frame(final_risk_history(audit.workspace), "center_id")
+    assert second[[FINAL, MODEL, "risk_band", "top_factor_1"]].equals(final[[FINAL, MODEL, "risk_band", "top_factor_1"]])
+    assert first["score_change"].isna().all()
+    assert second["score_change"].tolist() == (final[STATISTICAL] - first[COMPOSITE]).round(1).tolist()
+    for run in (first, second):
+        in_order = run.sort_values([FINAL, "center_id"], ascending=[False, True])
+        assert in_order["priority"].tolist() == list(range(1, len(final) + 1))
+
+    main(["sql", warehouse_dir, "SELECT count(*) || ' rows' FROM fact_final_risk_score", "--results", workspace.root])
+    assert f"{len(runs)} rows" in capsys.readouterr().out
+
+
+def test_an_export_of_many_files_keeps_its_order(spark, sample_dir, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("hallwatch.sources.csv_files.ROWS_PER_FILE", 3)
+    assert_matches_sql(ranked_report_export(spark, sample_dir), sample_dir, exports_sql.RANKED_RECORDS)
+
+
+@pytest.mark.parametrize("saved", [False, True])
+def test_the_watch_list_is_printed_from_the_top(spark, sample_dir, settings, tmp_path, capsys, saved):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    main([*["--save", str(tmp_path / "list.csv")] * saved, "--rows", "5", "report", "high_risk_centers", sample_dir])
+    printed = [int(line.split("|")[1]) for line in capsys.readouterr().out.splitlines()[3:8]]
+    top = run_sql(sample_dir, f"FROM ({risk_sql.WATCH_LIST}) ORDER BY quick_risk_score DESC, center_id LIMIT 5")
+    assert printed == top["center_id"].tolist()
+
+
+def test_a_run_without_a_timestamp_is_stamped_once_and_now(spark, awkward_dir):
+    started = datetime.now()
+    [(stamp,)] = monthly_integrity_report(spark, awkward_dir).select("computed_at").distinct().collect()
+    assert started <= stamp <= datetime.now()
+
+
+def test_a_single_null_key_breaks_a_warehouse_constraint(spark, make_extracts):
+    report = validate_warehouse_constraints(spark, make_extracts(center_audit=[{"audit_trigger": "routine"}]))
+    assert tuples(report.where("violations > 0")) == [("fact_audit", "required", "audit_id", 1)]
+
+
 def test_the_findings_equal_the_single_statistics(spark, sample_dir, audit):
     def sql(query, *index):
         result = run_sql(sample_dir, query)
@@ -173,18 +269,6 @@ def test_warehouse_constraints_find_what_a_database_would_refuse(spark, awkward_
     ]
 
 
-def test_a_stopped_append_resumes_with_the_unfinished_session(spark, awkward_dir, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_commit(patch, lambda root, name: name == "3")
-        warehouse_append(spark, awkward_dir, str(tmp_path))
-    store = Workspace(spark, str(tmp_path)).store("session_facts")
-    finished = store.committed()
-    assert tuples(session_totals(store).select("session_id")) == [(1,), (2,)]
-
-    assert_matches_sql(warehouse_append(spark, awkward_dir, str(tmp_path)), awkward_dir, warehouse_sql.SESSION_TOTALS)
-    assert finished.items() < store.committed().items()
-
-
 def test_a_snapshot_is_never_replaced(spark, awkward_dir, tmp_path):
     star, history = open_star(spark, awkward_dir), BatchStore(spark, str(tmp_path))
     june, july = datetime(2026, 6, 1), datetime(2026, 7, 1)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hallwatch.jobs import risk_history, risk_history_sql, warehouse, warehouse_sql
+from hallwatch.jobs import exports, exports_sql, risk_history, risk_history_sql, warehouse, warehouse_sql
 from hallwatch.plans import (
     centers,
     centers_sql,
@@ -32,6 +32,7 @@ from hallwatch.plans import (
     validation_sql,
 )
 from hallwatch.runtime import concurrently
+from hallwatch.sources.extracts import Extracts
 from tests.support import assert_matches_sql
 
 STATED_IN_SQL = {
@@ -41,6 +42,7 @@ STATED_IN_SQL = {
     dashboards.executive_kpi_rollup: dashboards_sql.KEY_FIGURES_BY_PLACE,
     dashboards.candidate_cohort_results: dashboards_sql.COHORT_RESULTS,
     dashboards.state_session_trend: dashboards_sql.STATE_TRENDS,
+    dashboards.operations_dashboard: dashboards_sql.SESSION_OPERATIONS,
     dimensions.build_dim_date: dimensions_sql.DATE_DIMENSION,
     dimensions.build_dim_center: dimensions_sql.CENTER_DIMENSION,
     dimensions.build_dim_session: dimensions_sql.SESSION_DIMENSION,
@@ -53,6 +55,7 @@ STATED_IN_SQL = {
     distributions.state_score_summary: distributions_sql.STATE_SUMMARY,
     distributions.daily_complaints: distributions_sql.DAILY_COMPLAINTS,
     distributions.approx_score_quantiles: distributions_sql.SCORE_CUTOFFS,
+    exports.ranked_report_export: exports_sql.RANKED_RECORDS,
     facts.build_fact_exam_performance: facts_sql.PERFORMANCE_FACT,
     facts.build_fact_complaint: facts_sql.COMPLAINT_FACT,
     facts.build_audit_facts: facts_sql.AUDIT_FACTS,
@@ -77,6 +80,7 @@ STATED_IN_SQL = {
     logistics.room_staffing_coverage: logistics_sql.ROOM_COVERAGE,
     logistics.allocate_seats: logistics_sql.SEATED_CANDIDATES,
     results.publish_candidate_results: results_sql.CANDIDATE_RESULTS,
+    results.results_from_subject_marks: results_sql.SUBJECT_RESULTS,
     risk.score_anomaly_index: risk_sql.SCORE_ANOMALY_INDEX,
     risk.complaint_index: risk_sql.COMPLAINT_INDEX,
     risk.attendance_index: risk_sql.ATTENDANCE_INDEX,
@@ -85,7 +89,7 @@ STATED_IN_SQL = {
     risk.composite_risk_top: risk_sql.RISKIEST_CENTERS,
     risk.high_risk_centers: risk_sql.WATCH_LIST,
     risk.risk_policy_comparison: risk_sql.POLICY_COMPARISON,
-    risk_history.monthly_integrity_report: risk_history_sql.MONTHLY_SNAPSHOTS,
+    risk_history.monthly_integrity_report: risk_history_sql.SNAPSHOT_SCORES,
     risk_history.risk_history_backfill: risk_history_sql.SCORES_AS_OF_EXAM_DATES,
     risk_history.latest_risk_movement: risk_history_sql.BAND_MOVEMENTS,
     validation.validate_required_columns: validation_sql.MISSING_VALUES,
@@ -104,3 +108,15 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, query):
         lambda: assert_matches_sql(query(spark, sample_dir), sample_dir, STATED_IN_SQL[query]),
         lambda: assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATED_IN_SQL[query]),
     )
+
+
+def test_results_can_be_published_from_the_subject_marks(spark, sample_dir):
+    published = results.publish_candidate_results(spark, sample_dir, from_subjects=True)
+    expected = f"SELECT * EXCLUDE (reported_total, status_changed) FROM ({results_sql.SUBJECT_RESULTS})"
+    assert_matches_sql(published, sample_dir, expected)
+
+
+def test_the_main_fact_is_the_same_with_hot_candidates_set_aside(spark, sample_dir, awkward_dir):
+    for folder, hot_rows in ((sample_dir, 7), (awkward_dir, 3)):
+        fact = facts.fact_exam_performance(Extracts(spark, folder), hot_rows)
+        assert_matches_sql(fact, folder, facts_sql.PERFORMANCE_FACT)
