@@ -36,14 +36,18 @@ class _Routing(NamedTuple):
 
 
 def shard_passages(texts: DataFrame, window: int, crowd: int = CROWD, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The passages of ``texts`` (doc_id, text_key, start, content) that may be repeats, each with its ``shard``.
+    """The passages of ``texts`` (doc_id, text_key, content) that may be repeats, with their ``start`` and ``shard``.
 
     An anchor that occurs more than ``crowd`` times would make its shard grow with the corpus. Its windows are
     routed again, each as its own anchor and in short pieces, of which a shard can have only few distinct ones.
     """
     by_anchor = _Routing(window, window - (window - 3) // 2 + 1, 1024, crowd, block_bytes)
     by_window = _Routing(window, window, 64, math.inf, block_bytes // 8)
-    passages = _route(texts, by_anchor)
+    # A long text is cut into overlapping pieces, so that no block grows with it.
+    piece = block_bytes // 8
+    starts = F.expr(f"explode(sequence(0L, octet_length(content) - {window}, {piece}))")
+    cut = F.expr(f"substring(content, int(start) + 1, {piece + window - 1})")
+    passages = _route(texts.withColumn("start", starts).withColumn("content", cut), by_anchor)
     is_crowded = F.col("shard") == _CROWDED
     return passages.where(~is_crowded).unionByName(_route(passages.where(is_crowded).drop("shard"), by_window))
 
@@ -53,7 +57,7 @@ def _route(texts: DataFrame, routing: _Routing) -> DataFrame:
     anchors = KeyTotals(size // routing.block_bytes + 1, (np.add, np.add, np.minimum))
 
     def blocks():
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(anchors.senders))).groupBy("block")
+        return texts.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, start), {anchors.senders})")).groupBy("block")
 
     def count_anchors(key, rows):
         block = key[0].as_py()

@@ -40,7 +40,6 @@ def remove_repeated_passages(
     texts = documents.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)).select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64("text").alias("text_key"),
-        F.lit(0).cast("bigint").alias("start"),
         content.alias("content"),
     )
     with in_steps(documents.sparkSession) as keep:

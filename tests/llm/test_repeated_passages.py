@@ -106,7 +106,7 @@ def test_matches_do_not_cross_documents(spark):
 def test_a_line_in_every_document_does_not_make_a_large_shard(spark):
     line = prose(12, "line")
     made = documents(spark, [f"{prose(9, -number)} {line} {prose(9, f'after {number}')}" for number in range(3000)])
-    texts = made.selectExpr("doc_id", "0L AS text_key", "0L AS start", "binary(text) AS content")
+    texts = made.selectExpr("doc_id", "0L AS text_key", "binary(text) AS content")
     sizes = shard_passages(texts, 50).groupBy("shard").agg(F.count_distinct("content").alias("passages"))
     assert sizes.agg(F.max("passages")).first()[0] < 100
 
