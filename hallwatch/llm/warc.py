@@ -1,40 +1,31 @@
-"""Web archives in the WARC 1.1 format, with a capture index for reading single records back."""
+"""Web archives: a folder on shared storage with WARC files in ``warc`` and their capture index in ``index``."""
 
-import base64
 import datetime
 import itertools
-import string
-import uuid
-import zlib
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import slices_of
 from hallwatch.llm.capture_index import BLOCK_LINES, look_up, url_key, write_index
 from hallwatch.llm.shared_files import range_reader, write_file
 from hallwatch.llm.tables import arrow_schema, in_steps
-from hallwatch.operators.joins import attach
+from hallwatch.llm.warc_records import compress_page, decompress_record, scan_file
+from hallwatch.operators.joins import attach, union_all
 from hallwatch.runtime import materialize, parallelism
 
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 50_000
 
 _PLACE = "struct<name: string, offset: bigint, length: bigint>"
-_WRITTEN = f"page_id bigint, url string, digest string, size bigint, refers_to bigint, place {_PLACE}"
-_CAPTURES = f"page_id bigint, digest string, size bigint, place {_PLACE}, original {_PLACE}"
+_STORED = f"page_id bigint, url string, record_type string, digest string, size bigint, place {_PLACE}"
+_CAPTURES = f"page_id bigint, size bigint, place {_PLACE}, original {_PLACE}"
 _RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
 _BYTES_AT_ONCE = 8 << 20
 _STRETCH_BYTES = 64 << 10
-_GZIP = 16 + zlib.MAX_WBITS
-
-# Fixed values of the WARC 1.1 standard.
-_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_RESPONSE = "application/http; msgtype=response"
-_BLANK_LINE = b"\r\n\r\n"
 
 
 def write_archive(
@@ -45,33 +36,48 @@ def write_archive(
     records_per_file: int = RECORDS_PER_FILE,
     block_lines: int = BLOCK_LINES,
 ) -> None:
-    """Store a record for each ``page_id`` and ``url``, with its ``html`` in UTF-8, in a new folder on shared storage.
+    """Store and index a record for each ``page_id`` and ``url``, with its ``html`` in UTF-8, in a new folder.
 
     Of equal payloads of at least ``revisit_bytes``, the largest id is the response and the others revisit it. Null
     html is empty, a null or empty URL is ``about:blank``, and what a header cannot hold is percent-encoded. Every row
-    is stored, also one that repeats an id; one without an id is always a response. The files go to ``warc``, and the
-    index, which names only files of tasks that succeeded, to ``index``.
+    is stored, also one that repeats an id; one without an id is always a response. The index names only files of
+    tasks that succeeded.
     """
     date = f"{(captured_at or datetime.datetime.now()).astimezone(datetime.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    schema = arrow_schema(_WRITTEN)
+    schema = arrow_schema(_STORED)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = itertools.chain.from_iterable(_in_parts(batches))
         for first in rows:
-            captures = []
+            stored = []
             of_file = itertools.chain([first], itertools.islice(rows, records_per_file - 1))
-            name = write_file(f"{folder}/warc", ".warc.gz", _compressed_records(of_file, date, captures))
-            yield pa.RecordBatch.from_pylist([{**row, "place": (name, *row["place"])} for row in captures], schema)
+            name = write_file(f"{folder}/warc", ".warc.gz", _members(of_file, date, stored))
+            yield pa.RecordBatch.from_pylist([{**row, "place": (name, *row["place"])} for row in stored], schema)
 
     with in_steps(pages.sparkSession):
-        written = materialize(_with_originals(pages, revisit_bytes).mapInArrow(write_files, _WRITTEN))
-        revisited = written.where("refers_to = page_id").groupBy("digest").agg(F.min("place").alias("original"))
-        captures = attach(written, revisited, "digest").select(
-            url_key("url").alias("key"),
-            *("page_id", "digest", "size", "place"),
-            F.when(F.col("refers_to") != F.col("page_id"), F.col("original")).alias("original"),
-        )
-        write_index(materialize(captures), f"{folder}/index", block_lines)
+        _index(_with_originals(pages, revisit_bytes).mapInArrow(write_files, _STORED), folder, block_lines)
+
+
+def index_archive(spark: SparkSession, folder: str, block_lines: int = BLOCK_LINES) -> None:
+    """Index the responses and revisits in ``warc/*.warc.gz`` that a crawler wrote. A damaged file fails the job."""
+    schema = arrow_schema(_STORED)
+
+    def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with range_reader(f"{folder}/warc") as read:
+            stored = (
+                {**record._asdict(), "payload": None, "size": len(record.payload), "place": (name, offset, length)}
+                for batch in batches
+                for name in batch["name"].to_pylist()
+                for offset, length, record in scan_file(partial(read, name))
+                if record.record_type in ("response", "revisit")
+            )
+            while some := list(itertools.islice(stored, RECORDS_PER_FILE)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    files = spark.read.format("binaryFile").load(f"{folder}/warc", pathGlobFilter="*.warc.gz")
+    names = files.selectExpr("substring_index(path, '/', -1) AS name")
+    with in_steps(spark):
+        _index(names.mapInArrow(scan_files, _STORED), folder, block_lines)
 
 
 def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
@@ -82,19 +88,22 @@ def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFra
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read the records of ``captures`` by their byte ranges.
 
-    Each gives its ``page_id``, ``url``, ``record_type``, the id that it ``refers_to`` and the full ``payload``, which
-    a revisit takes from its response.
+    Each gives its ``page_id``, ``url``, ``record_type``, the id that it ``refers_to`` and the full ``payload`` as it
+    was sent. A revisit takes that from its response, and has none if the archive lacks it.
     """
     schema = arrow_schema(_RECORDS)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with range_reader(f"{folder}/warc") as read, range_reader(f"{folder}/warc") as read_original:
+
+            def whole(place: dict, original: dict | None) -> dict:
+                record = decompress_record(read(**place))._asdict()
+                if record["record_type"] == "revisit":
+                    record["payload"] = original and decompress_record(read_original(**original)).payload
+                return record
+
             for part in _in_parts(batches):
-                records = [_parse(read(**capture["place"])) for capture in part]
-                for capture, record in zip(part, records):
-                    if record["record_type"] == "revisit":
-                        record["payload"] = _parse(read_original(**capture["original"]))["payload"]
-                yield pa.RecordBatch.from_pylist(records, schema)
+                yield pa.RecordBatch.from_pylist([whole(row["place"], row["original"]) for row in part], schema)
 
     # Captures are tiny beside their records, so the number of tasks is not left to Spark.
     tasks, stretch = parallelism(captures.sparkSession), F.expr(f"place.offset DIV {_STRETCH_BYTES}")
@@ -119,7 +128,19 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
         .where("first < last.page_id")
         .selectExpr("digest", "last.page_id AS refers_to", "last.url AS refers_to_url")
     )
-    return attach(rows, materialize(originals), "digest")
+    record_type = F.expr("if(page_id < refers_to, 'revisit', 'response')")
+    return attach(rows, materialize(originals), "digest").withColumn("record_type", record_type)
+
+
+def _index(stored: DataFrame, folder: str, block_lines: int) -> None:
+    """A revisit is indexed with the place and size of its response, so that reading it takes no second lookup."""
+    stored = materialize(stored)
+    responses, revisits = (stored.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = responses.groupBy("digest").agg(F.min("place").alias("original"), F.max("size").alias("full_size"))
+    captures = union_all([responses, attach(revisits, originals, "digest")]).select(
+        url_key("url").alias("key"), "page_id", F.coalesce("full_size", "size").alias("size"), "place", "original"
+    )
+    write_index(materialize(captures), f"{folder}/index", block_lines)
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -128,58 +149,11 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
             yield batch[part].to_pylist()
 
 
-def _compressed_records(pages: Iterator[dict], date: str, captures: list[dict]) -> Iterator[bytes]:
-    """Each page as a gzip member of its own. ``captures`` gets the pages without payload, and where each went."""
+def _members(pages: Iterator[dict], date: str, stored: list[dict]) -> Iterator[bytes]:
+    """The compressed record of each page. ``stored`` gets the pages without payload, and where each went."""
     offset = 0
     for page in pages:
-        compressor = zlib.compressobj(wbits=_GZIP)
-        member = compressor.compress(_record(page, page.pop("payload"), date)) + compressor.flush()
-        captures.append({**page, "place": (offset, len(member))})
+        member = compress_page(page, date)
+        stored.append({**page, "payload": None, "place": (offset, len(member))})
         offset += len(member)
         yield member
-
-
-def _record(page: dict, payload: bytes, date: str) -> bytes:
-    def record_id(page_id: int | None, url: str | None) -> str:
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join([date, str(page_id), page['digest'], url or ''])).urn}>"
-
-    is_revisit = None not in (page["page_id"], page["refers_to"]) and page["page_id"] != page["refers_to"]
-    response = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    block = response.encode() + _BLANK_LINE + (b"" if is_revisit else payload)
-    fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": record_id(page["page_id"], page["url"]),
-        "WARC-Date": date,
-        "WARC-Target-URI": _target(page["url"]),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(page['digest'])).decode()}",
-        "Page-ID": page["page_id"],
-        "Content-Type": _HTTP_RESPONSE,
-        "Content-Length": len(block),
-    }
-    if is_revisit:
-        fields |= {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": record_id(page["refers_to"], page["refers_to_url"]),
-            "WARC-Refers-To-Target-URI": _target(page["refers_to_url"]),
-            "WARC-Refers-To-Date": date,
-            "Refers-To-Page-ID": page["refers_to"],
-        }
-    header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
-    return header.encode() + _BLANK_LINE + block + _BLANK_LINE
-
-
-def _target(url: str | None) -> str:
-    return quote(url or "about:blank", string.punctuation)
-
-
-def _parse(member: bytes) -> dict:
-    header, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
-    return {
-        "page_id": page_id,
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": refers_to,
-        "payload": rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2],
-    }

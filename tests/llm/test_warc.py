@@ -4,15 +4,16 @@ import base64
 import datetime
 import gzip
 import hashlib
+import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from hallwatch.llm import queries, queries_sql
 from hallwatch.llm.capture_index import look_up, url_key, write_index
 from hallwatch.llm.shared_files import write_file
-from hallwatch.llm.warc import find_captures, read_records, write_archive
+from hallwatch.llm.warc import find_captures, index_archive, read_records, write_archive
+from hallwatch.llm.warc_records import scan_file
 from tests.llm.support import prose
 from tests.support import assert_matches_sql, table, tuples
 
@@ -68,6 +69,36 @@ def test_a_lookup_finds_all_spellings_and_resolves_revisits(spark, archive):
     assert tuples(below.select("page_id")) == [(4,), (5,)]
 
 
+def crawler_record(kind, url, block, digest="sha1:A"):
+    header = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: <{url}>\r\nWARC-Payload-Digest: {digest}\r\n"
+    header += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    return gzip.compress(header.encode() + block + b"\r\n\r\n")
+
+
+def test_files_of_a_crawler_can_be_indexed(spark, tmp_path):
+    head, body = b"HTTP/1.1 200 OK\r\n\r\n", random.Random(1).randbytes(5 << 20)
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "one.warc.gz").write_bytes(
+        crawler_record("request", "a.org", b"GET /") + crawler_record("response", "a.org", head + body)
+    )
+    (tmp_path / "warc" / "two.warc.gz").write_bytes(
+        crawler_record("revisit", "b.org", head) + crawler_record("revisit", "c.org", head, "sha1:B")
+    )
+    index_archive(spark, str(tmp_path))
+    captures = find_captures(table(spark, "url string", [("a.org",), ("b.org",), ("c.org",)]), str(tmp_path))
+    assert tuples(read_records(captures, str(tmp_path)).selectExpr("url", "record_type", "sha1(payload)")) == [
+        ("a.org", "response", hashlib.sha1(body).hexdigest()),
+        ("b.org", "revisit", hashlib.sha1(body).hexdigest()),
+        ("c.org", "revisit", None),
+    ]
+
+
+def test_a_file_that_is_cut_short_is_refused():
+    data = (2 * crawler_record("response", "a.org", b"text"))[:-3]
+    with pytest.raises(EOFError, match="cut short"):
+        list(scan_file(lambda offset, length: data[offset : offset + length]))
+
+
 def test_url_keys(spark):
     keys = {
         "https://user:secret@WWW.Example.com:443/A/b?y=2&x=1#top": "com,example)/a/b?x=1&y=2",
@@ -115,6 +146,6 @@ def test_repeated_rows_and_missing_ids_are_all_stored(spark, tmp_path):
 
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["pages", "empty"])
 def test_the_round_trip_matches_its_sql(spark, tmp_path, pages):
-    pq.write_table(pa.table(table(spark, SCHEMA, pages).toArrow()), tmp_path / "pages.parquet")
+    pq.write_table(table(spark, SCHEMA, pages).toArrow(), tmp_path / "pages.parquet")
     found = queries.archive_round_trip(spark, str(tmp_path))
     assert_matches_sql(found, tmp_path, queries_sql.ARCHIVE_RECORDS)
