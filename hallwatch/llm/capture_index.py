@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.shared_files import range_reader, write_file
+from hallwatch.llm.tables import arrow_schema
+from hallwatch.runtime import parallelism
 
 BLOCK_LINES = 1000
 
@@ -45,6 +47,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     Shards are ranges of lines, not of keys, so a URL with very many captures spreads over several. The table of
     shards is written last, and fails if the folder already has one.
     """
+    schema = arrow_schema(_SHARDS)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in batch["line"].to_pylist())
@@ -52,9 +55,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
         if first_block := next(blocks, None):
             summary = {}
             name = write_file(folder, ".cdx.gz", _shard_parts(itertools.chain([first_block], blocks), summary))
-            yield pa.RecordBatch.from_pylist([{**summary, "shard": name}]).select(
-                ["first", "last", "shard", "offset", "length"]
-            )
+            yield pa.RecordBatch.from_pylist([{**summary, "shard": name}], schema)
 
     fields = F.to_json(F.struct(*(name for name in captures.columns if name != "key")))
     lines = captures.select(F.concat_ws(" ", "key", fields).alias("line"))
@@ -105,9 +106,10 @@ def look_up(keys: DataFrame, folder: str, schema: str, prefix: bool = False) ->
         .select(F.explode(F.arrow_udf(shards_of, "array<int>")("key")).alias("shard"), "key")
         .distinct()
     )
-    lines = routed.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key").mapInArrow(search, "line string")
+    in_order = routed.repartitionByRange(parallelism(spark), "shard", "key").sortWithinPartitions("shard", "key")
     parts = F.split("line", " ", 2)
-    return lines.select(parts[0].alias("key"), F.from_json(parts[1], schema).alias("capture")).select("key", "capture.*")
+    fields = parts[0].alias("key"), F.from_json(parts[1], schema).alias("capture")
+    return in_order.mapInArrow(search, "line string").select(*fields).select("key", "capture.*")
 
 
 def _search_shard(read, shard: tuple, keys: Iterator[str], ending: str) -> Iterator[str]:

@@ -109,7 +109,7 @@ def _verify(aligned: DataFrame, templates: list[_Template], weights: Mapping[str
     """Compare each passage with its template word by word."""
     wording = small_table(
         aligned.sparkSession,
-        "template int, label string, is_phrase boolean, expected array<struct<word: string, key: boolean, idf: double>>",
+        "template int, label string, is_phrase boolean, expected array<struct<word:string, key:boolean, idf:double>>",
         [
             (number, label, is_phrase, [(word, key, weights[word]) for word, key in zip(words, mandatory)])
             for number, (label, is_phrase, words, mandatory) in enumerate(templates)

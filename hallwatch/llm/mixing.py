@@ -6,7 +6,7 @@ any number of slots every source is less than one block from its share. With who
 repeats after their sum, so one period places every block of the corpus. Spark's own functions do all the work.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.operators.joins import join_groups, with_totals
@@ -61,7 +61,9 @@ def mix_sources(
         return F.expr(f"{block} DIV share * {period} + turns[int({block} % share)]")
 
     plan = with_totals(plan, end=F.min(slot_of("blocks")))
-    blocks = shuffled.selectExpr("*", f"position DIV {block_documents} AS block", f"position % {block_documents} AS place")
+    blocks = shuffled.withColumns(
+        {"block": F.expr(f"position DIV {block_documents}"), "place": F.col("position") % block_documents}
+    )
     return join_groups(blocks, F.broadcast(plan), ["source"]).select(
         "doc_id",
         "source",
@@ -90,7 +92,7 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
             (turns, slot) -> aggregate(
                 array({earliest}),
                 turns,
-                (so_far, winner) -> transform(so_far, (own, number) -> IF(number = winner, array_append(own, slot), own))
+                (so_far, winner) -> transform(so_far, (own, n) -> IF(n = winner, array_append(own, slot), own))
             )
         )"""
     return (

@@ -79,9 +79,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and how much of one."""
+    """Whether each document holds benchmark items, which ones, joined by commas, and how much of one."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr("doc_id", "contaminated", "bigint(size(item_ids)) AS n_items", "coverage", "reparameterized")
+    return found.withColumn("item_ids", F.concat_ws(",", F.col("item_ids").cast("array<string>")))
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ LICENSE_PHRASES = rf"""
 # DuckDB has no CRC-32, so the folds are worked out bit by bit, with the checksum's reversed polynomial.
 UNIGRAM_SCORES = rf"""
     WITH id_bits AS (
-        SELECT doc_id, doc_id::VARCHAR AS id, [(ascii(id[i // 8 + 1]) >> (i % 8)) & 1 FOR i IN range(8 * len(id))] AS bits
+        SELECT doc_id, doc_id::VARCHAR AS id,
+               [(ascii(id[i // 8 + 1]) >> (i % 8)) & 1 FOR i IN range(8 * len(id))] AS bits
         FROM documents
     ),
     folds AS (

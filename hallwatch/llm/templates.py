@@ -44,10 +44,9 @@ class TemplateReader:
         # What each UTF-16 code unit is. Surrogates, which stand for rare letters and for emoji, separate.
         units = np.arange(1 << 16, dtype=np.uint32)
         characters = np.where(units >> 11 == 0xD800 >> 11, 0, units).astype(np.uint32).view("U1")
-        is_ideograph = (units >= 0x3040) & (units < 0xA000) & np.strings.isalpha(characters)
-        self._class = np.select(
-            [is_ideograph, np.strings.isalpha(characters), np.strings.isdigit(characters)], [_IDEOGRAPH, _LETTER, _DIGIT]
-        ).astype(np.uint8)
+        is_letter, is_digit = np.strings.isalpha(characters), np.strings.isdigit(characters)
+        is_ideograph = is_letter & (units >= 0x3040) & (units < 0xA000)
+        self._class = np.select([is_ideograph, is_letter, is_digit], [_IDEOGRAPH, _LETTER, _DIGIT]).astype(np.uint8)
         self._is_capital = np.strings.isupper(characters)
         self._lower = units.astype(np.uint16)
         self._lower[self._is_capital] = [ord(capital.lower()[0]) for capital in characters[self._is_capital]]

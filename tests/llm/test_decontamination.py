@@ -51,7 +51,7 @@ def test_odd_rows_and_empty_tables(spark):
     halves = [(4, " ".join(PASSAGE.split()[:7])), (5, " ".join(PASSAGE.split()[7:14]))]
     made = documents(spark, rows + halves, "id", "hash", "item_id", "coverage").coalesce(1)
     items = benchmark(spark, [(7, ITEM), (7, ITEM), (8, ITEM), (9, PASSAGE), (10, None), (11, ""), (None, PASSAGE)])
-    found = {row.doc_id: (row.contaminated, row.item_ids, row.coverage) for row in find_contamination(made, items).collect()}
+    found = {row.doc_id: row[1:4] for row in find_contamination(made, items).collect()}
     assert found == {**dict.fromkeys([0, 1, 4, 5], (False, [], 0)), 2: (True, [7, 8], 1), 3: (True, [9], 1)}
     assert find_contamination(made, items.limit(0)).where("NOT contaminated").count() == 6
     assert find_contamination(made.limit(0), items).collect() == []

@@ -19,6 +19,8 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(2, number)}</a>' for n
 OTHER = f"<p>{prose(25, 3)}</p>"
 REMARKS = "".join(f"<article><b>Reader {number}</b><p>{prose(120, number + 9)}</p></article>" for number in range(5))
 
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <h1> <main> <article> <svg> <nav> <br> < <! <![ & x text".split()
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article></main>"
     f"<aside>{OTHER}</aside><footer>{OTHER}</footer>",
@@ -36,7 +38,7 @@ LAYOUTS = {
     f"<section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section></div><div>{OTHER * 2}</div>",
     "divisions": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{OTHER * 2}</div>",
     "breaks": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1>{'<br> <br>'.join(BLOCKS[1:])}</div><div>Made in 2026</div>",
-    "wrapped": f'<form><div class="page sidebar-left"><nav>{LINKS}</nav><div class="has-ads">{STORY}</div></div></form>',
+    "wrapped": f'<form><div class="page sidebar-left"><nav>{LINKS}</nav><div class="has-ads">{STORY}</div></div>',
     "interrupted": "<article>"
     + STORY.replace("<p>Short", f'<div class="ad">{OTHER}</div><form><label>Mail</label></form>{LINKS}<p>Short')
     + f'<p hidden>{prose(9, 4)}</p><div style="display: none">{OTHER}</div></article>',
@@ -71,7 +73,7 @@ def test_long_and_deep_pages_are_read_in_full():
     assert extract_text("<div>" * 20_000 + "<p>word</p>" * 20_000) == "\n\n".join(["word"] * 20_000)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <h1> <main> <svg> <nav> < <! <![ & x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(max_examples=300, deadline=None, database=None)
 def test_broken_markup_never_fails(parts):
     text = extract_text("".join(parts))

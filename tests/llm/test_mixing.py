@@ -28,7 +28,7 @@ def earliest_deadline_first(weights):
         taken[source] += 1
 
 
-@pytest.mark.parametrize("shares", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 60, **dict.fromkeys("bcdefgh", 3), "i": 17}])
+@pytest.mark.parametrize("shares", [dict(a=1), dict(a=5, b=3, c=2), dict(a=60, **dict.fromkeys("bcdefgh", 3), i=17)])
 def test_the_mix_is_the_earliest_deadline_schedule_and_stays_within_a_block(spark, shares):
     weights = {source: Fraction(share, sum(shares.values())) for source, share in shares.items()}
     made = corpus(spark, dict.fromkeys(shares, 400))

@@ -103,7 +103,7 @@ def clustered_vectors():
     chance = np.random.default_rng(4)
     centers = chance.normal(size=(6, 24))
     spreads = [(0.001, 150), (0.05, 60), (0.22, 60), (0.3, 30), (0, 20), (5, 200)]
-    points = [center + spread * chance.normal(size=24) for center, (spread, n) in zip(centers, spreads) for _ in range(n)]
+    points = [x for center, (spread, n) in zip(centers, spreads) for x in chance.normal(center, spread, (n, 24))]
     points += [centers[0] + 0.3 * chance.normal(size=24) for _ in range(30)]
     points += [[math.cos(angle), math.sin(angle)] for angle in np.arange(0, 3, 0.3)] + [3 * centers[4], -centers[4]]
     vectors = [np.array(point, np.float32).tolist() for point in points]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -26,7 +27,7 @@ TEXTS = st.one_of(st.binary(max_size=60), st.lists(st.sampled_from([b"a", b"b",
 def test_suffix_arrays_equal_sorted_suffixes(texts):
     data, bounds = concatenated(texts)
     expected = [
-        place for start, stop in zip(bounds, bounds[1:]) for place in sorted(range(start, stop), key=lambda i: data[i:stop])
+        place for start, stop in pairwise(bounds) for place in sorted(range(start, stop), key=lambda i: data[i:stop])
     ]
     assert suffix_arrays(data, bounds).tolist() == expected
 

@@ -50,7 +50,8 @@ def archive(spark, tmp_path_factory):
 
 
 def test_the_files_are_plain_warc(archive):
-    records = {int(fields["Page-ID"]): (fields, block) for path in archive.glob("warc/*") for fields, block in read_sequentially(path)}
+    stored = (record for path in archive.glob("warc/*") for record in read_sequentially(path))
+    records = {int(fields["Page-ID"]): (fields, block) for fields, block in stored}
     assert len({fields["WARC-Record-ID"] for fields, _ in records.values()}) == len(PAGES)
     for page_id, _, html in PAGES:
         (fields, block), payload = records[page_id], (html or "").encode()
