@@ -66,7 +66,8 @@ def partial_correlations(
     residuals = (np.eye(len(columns)) - axes @ axes.T @ covariance)[:, len(controls) :]
 
     def covariance_with(weights: np.ndarray) -> str:
-        terms = (f"{weight:.17e}D * (`{name}` - {mean or 0:.17e}D)" for weight, name, mean in zip(weights, columns, means))
+        centered = (f"(`{name}` - {mean or 0:.17e}D)" for name, mean in zip(columns, means))
+        terms = (f"{weight:.17e}D * {value}" for weight, value in zip(weights, centered))
         return f"sum(exposure * ({' + '.join(terms)})) / {count}"
 
     explained = "".join(f" - pow({covariance_with(axis)}, 2)" for axis in axes.T)

@@ -52,7 +52,8 @@ def nearest_neighbors(cells: Cells, k: int, reach: float = 1.0) -> DataFrame:
     found = materialize(found)
     searching = bounded(points, found).withColumn("near", min(reach, _NEAREST_SHARE) * F.col("tag"))
     found = materialize(improved(found, cells.visits(searching.withColumn("radius", F.col("near")), "gap <= near")))
-    return improved(found, cells.visits(bounded(searching, found).withColumn("radius", reach * F.col("tag")), "gap > near"))
+    searching = bounded(searching, found).withColumn("radius", reach * F.col("tag"))
+    return improved(found, cells.visits(searching, "gap > near"))
 
 
 def _nearest(k: int, residents: Points, visitors: Points) -> Iterator[tuple[np.ndarray, ...]]:

@@ -95,7 +95,8 @@ def operations_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     rooms = extracts["room"].withColumnRenamed("exam_center_id", "center_id")
     held = ["center_id", "exam_session_id"]
 
-    attempts = extracts["biometric_log"].selectExpr("biometric_log_id", *SHEET_KEY, "match_status <=> 'error' AS failed")
+    failed = F.col("match_status").eqNullSafe("error").alias("failed")
+    attempts = extracts["biometric_log"].select("biometric_log_id", *SHEET_KEY, failed)
     checks = attempts.distinct().selectExpr(*SHEET_KEY, "1L AS checks", "bigint(failed) AS check_errors")
     places = extracts["allocation"].select("allocation_id", *SHEET_KEY, is_present().alias("came"))
     sittings = places.distinct().selectExpr(*SHEET_KEY, "1L AS sittings", "bigint(came) AS present")

@@ -73,7 +73,7 @@ def _sittings_by_candidate(tables: Tables) -> DataFrame:
 
     # Were the sessions compared by equality, they would become part of the join key and call for new shuffles.
     same_sheet = F.expr("candidate_id = of_candidate AND exam_session_id BETWEEN in_session AND in_session")
-    centers = registrations(tables["candidate"].select("candidate_id", "assigned_center_id").repartition("candidate_id"))
+    centers = registrations(tables["candidate"].repartition("candidate_id")).select("candidate_id", "center_id")
     sittings = tables["allocation"].select(*_SITTING).repartition("candidate_id").distinct()
     sittings = sittings.join(centers, "candidate_id", "left")
     for details in (standing("score", ["score_id"]), standing("biometric_log", _CHECK_ORDER)):

@@ -78,10 +78,13 @@ def risk_index_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
 def _exposures(star: Star, extracts: Tables) -> DataFrame:
     """Each center's state and building type at ``exposure`` 1, and its candidates' categories at their shares."""
     traits = star["dim_center"].selectExpr(
-        "center_id", "stack(2, 'state', state_name, 'building_type', building_type) AS (attribute, level)", "1D AS exposure"
+        "center_id",
+        "stack(2, 'state', state_name, 'building_type', building_type) AS (attribute, level)",
+        "1D AS exposure",
     )
     names = extracts["lookup_entry"].selectExpr("entry_id AS category_id", "entry_name AS level")
-    counts = registrations(extracts["candidate"]).join(names, "category_id", "left").groupBy("center_id", "level").count()
+    candidates = registrations(extracts["candidate"]).join(names, "category_id", "left")
+    counts = candidates.groupBy("center_id", "level").count()
     shares = counts.selectExpr("center_id", "'category'", "level", "count / sum(count) OVER (PARTITION BY center_id)")
     return traits.union(shares).where("level IS NOT NULL")
 

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hallwatch.operators.joins import attach_counts
 from hallwatch.operators.scaling import Scaler

@@ -26,8 +26,8 @@ CANDIDATE_RESULTS = _RESULTS_OF_SHEETS.format(sheets=STANDING_SCORES)
 
 _SUBJECT_TOTALS = f"""
     SELECT candidate_id, exam_session_id, total_score AS reported_total,
-           CAST(round_even(CAST(10 * (physics_score::DECIMAL(12, 2) + chemistry_score + biology_score) AS DOUBLE), 0) / 10
-                AS DECIMAL(7, 2)) AS total_score
+           CAST(10 * (physics_score::DECIMAL(12, 2) + chemistry_score + biology_score) AS DOUBLE) AS tenths,
+           CAST(round_even(tenths, 0) / 10 AS DECIMAL(7, 2)) AS total_score
     FROM ({STANDING_SCORES})
 """
 

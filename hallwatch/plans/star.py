@@ -146,7 +146,8 @@ class DerivedStar(Star):
         audits = self._extracts["center_audit"].selectExpr(
             "audit_id", "exam_center_id AS center_id", "size(array_compact(findings)) AS findings"
         )
-        return audits.where("findings > 0").distinct().groupBy("center_id").agg(F.expr("sum(findings) AS finding_count"))
+        reports = audits.where("findings > 0").distinct()
+        return reports.groupBy("center_id").agg(F.sum("findings").alias("finding_count"))
 
     def stored(self, names: Collection[str]) -> Tables:
         def store(name: str) -> DataFrame:

@@ -39,7 +39,9 @@ def files(folder):
 
 
 def test_a_load_and_a_stopped_append_end_as_one_full_load(spark, awkward_dir, make_extracts, tmp_path, monkeypatch):
-    earlier = {name: [row for row in AWKWARD_ROWS[name] if row["exam_session_id"] == 2] for name in warehouse.PER_SESSION}
+    earlier = {
+        name: [row for row in AWKWARD_ROWS[name] if row["exam_session_id"] == 2] for name in warehouse.PER_SESSION
+    }
     output, root = str(tmp_path / "output"), str(tmp_path / "output" / "warehouse")
     warehouse.warehouse_load(spark, make_extracts(**{**AWKWARD_ROWS, **earlier}), output)
     loaded = files(root)

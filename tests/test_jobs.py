@@ -154,7 +154,8 @@ def test_sql_users_see_every_complete_run(spark, sample_dir, audit, tmp_path, mo
     past = run_sql(sample_dir, f"FROM ({risk_history_sql.SCORES_AS_OF_EXAM_DATES}) WHERE as_of = '{exam_day:%F}'")
     assert first[COMPOSITE].to_dict() == past.set_index("center_id")[COMPOSITE].to_dict()
     final = frame(final_risk_history(audit.workspace), "center_id")
-    assert second[[FINAL, MODEL, "risk_band", "top_factor_1"]].equals(final[[FINAL, MODEL, "risk_band", "top_factor_1"]])
+    published = [FINAL, MODEL, "risk_band", "top_factor_1"]
+    assert second[published].equals(final[published])
     assert first["score_change"].isna().all()
     assert second["score_change"].tolist() == (final[STATISTICAL] - first[COMPOSITE]).round(1).tolist()
     for run in (first, second):

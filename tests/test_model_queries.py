@@ -108,7 +108,7 @@ def test_held_out_centers_are_ranked_about_as_well_as_by_the_mean_score(spark, l
     held_out = frame(query(spark, large_dir).where("split = 'test'"), "center_id")
     assert held_out[label].value_counts().min() >= 20
     means = run_sql(large_dir, CENTER_FEATURES).set_index("center_id")["avg_score"][held_out.index]
-    model, mean_alone = (brute_force.roc_area(score, held_out[label]) for score in (held_out["risk_probability"], means))
+    model, mean_alone = (brute_force.roc_area(by, held_out[label]) for by in (held_out["risk_probability"], means))
     assert model >= mean_alone - allowance
 
 
@@ -122,7 +122,9 @@ def test_approximate_outlier_factors_stay_close_over_many_cells(spark, make_extr
     folder = make_extracts(
         exam_center=[dict(exam_center_id=id_, **dict(zip(survey, random.poisson(20, 4)))) for id_ in ids],
         candidate=[dict(candidate_id=id_, assigned_center_id=id_) for id_ in ids],
-        allocation=[dict(allocation_id=id_, candidate_id=id_, exam_session_id=1, attendance_status="present") for id_ in ids],
+        allocation=[
+            dict(allocation_id=id_, candidate_id=id_, exam_session_id=1, attendance_status="present") for id_ in ids
+        ],
         score=[dict(score_id=id_, candidate_id=id_, exam_session_id=1, **marks(*MEASURES)) for id_ in ids],
     )
     exact = frame(detection.local_outlier_factor(spark, folder), "center_id")
@@ -153,7 +155,7 @@ def test_controlled_leanings_are_correlations_of_least_squares_residuals(spark,
     expected = []
     for attribute, table in exposures.items():
         for level, exposure in table.astype(float).items():
-            r = [np.corrcoef(residual(exposure), residual(score))[0, 1] for score in (index, scores["risk_probability"])]
+            r = [np.corrcoef(residual(exposure), residual(by))[0, 1] for by in (index, scores["risk_probability"])]
             centers = int((exposure.reindex(known.ids) > 0).sum())
             expected.append((attribute, level, centers, *map(float, r), bool(np.abs(r).max() > 0.3)))
     assert_same_rows(fairness.fairness_controlled_audit(spark, sample_dir).collect(), expected)

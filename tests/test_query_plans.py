@@ -81,7 +81,8 @@ def test_an_event_fact_filters_in_the_scan(spark, awkward_dir):
 
 
 def test_the_main_fact_shuffles_each_large_table_once(spark, awkward_dir):
-    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(facts.build_fact_exam_performance(spark, awkward_dir)))
+    plan = plan_of(facts.build_fact_exam_performance(spark, awkward_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
     assert len([key for key in keys if "candidate" in key]) == 4
 
 

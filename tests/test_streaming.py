@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hallwatch.cli import main
 from hallwatch.plans.facts_sql import CURRENT_COMPLAINTS
+from hallwatch.plans.results import SHEET_KEY
 from hallwatch.plans.star import Star, open_star
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.extracts import Extracts, stream_extract
@@ -98,7 +99,7 @@ def test_a_small_batch_scans_no_more_as_the_history_grows(spark, tmp_path, setti
     def rows_scanned(kind, history):
         ids = spark.range(history)
         star = Star(lambda _: spark.sql("SELECT 1L AS center_id, 'North' AS state_name"))
-        star.attendance = ids.selectExpr("id AS candidate_id", "1L AS exam_session_id", "1L AS center_id", "1L AS present")
+        star.attendance = ids.selectExpr("id", "1L", "1L", "1L").toDF(*SHEET_KEY, "center_id", "present")
 
         def versions(rows, number):
             values = dict.fromkeys(["complaint_id", "candidate_id"], "id") | {
@@ -108,7 +109,7 @@ def test_a_small_batch_scans_no_more_as_the_history_grows(spark, tmp_path, setti
                 "received_at": f"'2026-02-0{number}'",
             }
             columns = EXTRACTS[kind.extract].columns.items()
-            return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {type_}) AS {name}" for name, type_ in columns))
+            return rows.selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {sql}) AS {name}" for name, sql in columns))
 
         monitor = kind(BatchStore(spark, f"{tmp_path}/{kind.__name__}-{history}"), star)
         monitor.absorb(versions(ids, 1), 0)
@@ -116,7 +117,8 @@ def test_a_small_batch_scans_no_more_as_the_history_grows(spark, tmp_path, setti
         with monkeypatch.context() as patch:
             patch.setattr(StreamOutput, "_save", measured)
             monitor.absorb(versions(spark.range(7, history, history // 3), 2), 1)
-        assert monitor.current().selectExpr(f"sum({'scored' if kind is CenterScoreMonitor else 'complaints'})").first()[0] == history
+        counted = "scored" if kind is CenterScoreMonitor else "complaints"
+        assert monitor.current().groupBy().sum(counted).first()[0] == history
         return sum(scanned)
 
     for kind in (DailyComplaints, CenterScoreMonitor):
