@@ -14,7 +14,7 @@ from hallwatch.llm.tables import small_table
 
 MIN_SCORE = 0.7
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 _RARE_WORDS = 3
 _MOST_TEMPLATE_WORDS = 100_000
 
@@ -76,7 +76,10 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: set[str]) -> dict[str, fl
 def _postings(template: _Template, weights: Mapping[str, float]) -> list[int]:
     """The places of a template's rarest words: mandatory ones if it has any, as every match must have those."""
     places = [place for place, mandatory in enumerate(template.mandatory) if mandatory] or range(len(template.words))
-    return sorted(places, key=lambda place: -weights[template.words[place]])[:_RARE_WORDS]
+    weight = {place: weights[template.words[place]] for place in places}
+    rarest = sorted(weight, key=weight.get, reverse=True)[:_RARE_WORDS]
+    # A far more common word would add many lookups and rule out little. Verification checks it anyway.
+    return [place for place in rarest if 2 * weight[place] >= weight[rarest[0]]]
 
 
 def _align(texts: DataFrame, templates: list[_Template], weights: Mapping[str, float]) -> DataFrame:
