@@ -66,17 +66,26 @@ class Line(NamedTuple):
     block: Element
 
 
-def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The visible lines of a page, and the block elements that hold any, inner before outer."""
+class Page(NamedTuple):
+    """A page's title, its visible lines, and the block elements that hold any, inner before outer."""
+
+    title: str
+    lines: list[Line]
+    blocks: list[Element]
+
+
+def read_page(html: str) -> Page:
+    """Read a page in one pass, without building its tree."""
     reader = _LineReader()
     reader.feed(html)
     reader.close()
-    return reader.lines, reader.blocks
+    return Page(" ".join(reader.title.split()), reader.lines, reader.blocks)
 
 
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
+        self.title = ""
         self.lines: list[Line] = []
         self.blocks: list[Element] = []
         self._open = [Element("body", 0)]
@@ -128,7 +137,9 @@ class _LineReader(HTMLParser):
             self._end_line()
 
     def handle_data(self, data):
-        if not self._unseen:
+        if self._open[-1].tag == "title":
+            self.title = self.title or data
+        elif not self._unseen:
             self._pieces.append(data)
             self._after_break &= data.isspace()
             if self._depth["a"]:

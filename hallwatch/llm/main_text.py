@@ -1,6 +1,7 @@
 """The main text of web pages, by the ratio of text to tags (after Weninger, Hsu and Han, 2010)."""
 
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import bounds_of, text_bytes
-from hallwatch.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Line, read_lines
+from hallwatch.llm.html_lines import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Line, Page, read_page
 
 SIGMA = 1.5
 
-# The article begins in the first container that has this share of the content of the fullest one.
-_LEADING_SHARE = 0.3
 _LINK_LIST_SHARE = 0.7
+# In choosing the article's container, text of the lower cluster counts less, and text under the headline more.
+_SPARSE_WEIGHT = 0.25
+_HEADLINE_WEIGHT = 10
+_HEADLINE_REACH = 4
+_SHORTEST_LEAD = 80
 
 
 def main_text(html: Column | str, sigma: float = SIGMA) -> Column:
@@ -38,36 +42,47 @@ def extract_text(html: str, sigma: float = SIGMA) -> str:
     ratio falls into the upper of two clusters are content. Content selects the containers that make up the
     article, and all their prose is kept, so that a heading or a short last paragraph is not lost for being short.
     """
-    lines, blocks = read_lines(html.removeprefix("\ufeff"))
-    if not lines:
+    page = read_page(html.removeprefix("\ufeff"))
+    if not page.lines:
         return ""
-    lengths, linked, tags = np.array([(len(line.text), line.linked, line.tags) for line in lines]).T
-    is_heading = np.array([line.block.tag in HEADINGS for line in lines])
-    is_prose = ~_in_furniture(lines, blocks, lengths - linked) & (is_heading | (linked < _LINK_LIST_SHARE * lengths))
+    lengths, linked, tags = np.array([(len(line.text), line.linked, line.tags) for line in page.lines]).T
+    is_heading = np.array([line.block.tag in HEADINGS for line in page.lines])
+    is_furniture = _in_furniture(page, lengths - linked)
+    is_link = (linked >= _LINK_LIST_SHARE * lengths) & ~is_heading
+    is_prose = ~is_furniture & ~is_link
     characters = (lengths - linked) * is_prose
     if not characters.any():
         return ""
+
     ratios = np.sqrt(_smooth(characters / np.maximum(tags, 1), sigma))
-    content = characters * (ratios >= _threshold(ratios)) * ~is_heading
-    kept = is_prose & _article(lines, blocks, content if content.any() else characters, is_prose)
-    return "\n\n".join(lines[number].text for number in np.flatnonzero(kept))
+    is_content = is_prose & ~is_heading & (ratios >= _threshold(ratios))
+    in_article = _article(page, is_prose, is_content, characters * np.where(is_content, 1, _SPARSE_WEIGHT))
+
+    # A lone paragraph, item or cell that is a link belongs to the text around it. Several in a row are a menu.
+    around = np.pad(is_link, 1)
+    is_cited = is_link & ~around[:-2] & ~around[2:] & [line.block.tag in ("p", "li", "td") for line in page.lines]
+    kept = np.flatnonzero(in_article & (is_prose | is_cited & ~is_furniture))
+    return "\n\n".join(page.lines[number].text for number in kept)
 
 
-def _in_furniture(lines: list[Line], blocks: list[Element], characters: np.ndarray) -> np.ndarray:
-    """Which lines lie in furniture. A marked element that wraps the article is none, nor is an article's title."""
-    is_title = np.array([line.block.tag == "h1" for line in lines])
-    text, titles = bounds_of(characters), bounds_of(is_title)
-    mains = [block for block in blocks if block.tag == "main"][:1]
+def _in_furniture(page: Page, characters: np.ndarray) -> np.ndarray:
+    """Which lines lie in furniture. A marked element that wraps the article is none, nor are the article's headings."""
+    text, titles = bounds_of(characters), bounds_of(np.array([line.block.tag == "h1" for line in page.lines]))
+    mains = [block for block in page.blocks if block.tag == "main"][:1]
 
     def wraps_article(block: Element) -> bool:
         has_most_text = 2 * (text[block.stop] - text[block.first]) > text[-1] and block.tag in CONTAINERS
         has_main = any(block.first <= main.first and main.stop <= block.stop for main in mains)
         return has_main or has_most_text and titles[block.stop] > titles[block.first]
 
-    furniture = _covered([block for block in blocks if block.furniture and not wraps_article(block)], len(lines))
-    headers = _covered([block for block in blocks if block.tag == "header"], len(lines))
-    articles = _covered([block for block in blocks if block.tag in ("article", "main")], len(lines))
-    return furniture > (is_title & (articles > 0) & (headers > 0))
+    def heads_article(block: Element) -> bool:
+        names = f"{block.tag} {block.classes}".lower()
+        is_inside = block.container.tag in ("article", "main", "section")
+        return "header" in names and (is_inside or any(word in names for word in ("article", "entry", "post")))
+
+    marked = [block for block in page.blocks if block.furniture and not wraps_article(block)]
+    headers = _covered(list(filter(heads_article, marked)), len(characters))
+    return _covered(marked, len(characters)) > headers * [line.block.tag in HEADINGS for line in page.lines]
 
 
 def _covered(blocks: list[Element], count: int) -> np.ndarray:
@@ -93,58 +108,78 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def _container(line: Line) -> Element:
-    """The container whose own text a line is. One that holds a single line only stands in for a paragraph."""
-    block = line.block
-    return block if block.tag in CONTAINERS and block.stop - block.first > 1 else block.container or block
+def _headlines(page: Page, is_prose: np.ndarray) -> list[int]:
+    """The lines that may be the article's headline: the longest heading that the title repeats, or else any h1."""
+    headings = {n: line for n, line in enumerate(page.lines) if is_prose[n] and line.block.tag in HEADINGS}
+    repeated = max((line.text for line in headings.values() if line.text in page.title), key=len, default="")
+    if 3 * len(repeated) > len(page.title):
+        return [number for number, line in headings.items() if line.text == repeated]
+    return [number for number, line in headings.items() if line.block.tag == "h1"]
 
 
-def _scope(blocks: list[Element], content: np.ndarray, is_title: np.ndarray) -> Element:
-    """The article or main element that has a title or most of the content, or else the whole body."""
-    before, titles = bounds_of(content), bounds_of(is_title)
+def _scope(page: Page, weights: np.ndarray, headlines: list[int]) -> Element:
+    """The article or main element that has a headline or most of the text, or else the whole body."""
+    before = np.append(0, weights.cumsum())
 
     def claim(block: Element) -> tuple[bool, float]:
-        share = (before[block.stop] - before[block.first]) / before[-1]
-        return titles[block.stop] > titles[block.first], share
+        has_headline = bisect_right(headlines, block.stop - 1) > bisect_right(headlines, block.first - 1)
+        return has_headline, (before[block.stop] - before[block.first]) / before[-1]
 
     for tag in ("article", "main"):
-        best = max((block for block in blocks if block.tag == tag), key=claim, default=None)
+        best = max((block for block in page.blocks if block.tag == tag), key=claim, default=None)
         if best and claim(best) > (False, 0.5):
             return best
-    return blocks[-1]
+    return page.blocks[-1]
+
 
+def _container(line: Line) -> Element:
+    """The container whose own text a line is.
+
+    One that holds a single line of bare text only stands in for a paragraph, and a cell with one line is part of a
+    table of data.
+    """
+    holder = line.block if line.block.tag in CONTAINERS else line.block.container
+    is_paragraph = holder.stop - holder.first == 1 and (holder is line.block or holder.tag == "td")
+    return holder.container or holder if is_paragraph else holder
 
-def _article(lines: list[Line], blocks: list[Element], content: np.ndarray, is_prose: np.ndarray) -> np.ndarray:
-    """Which lines lie in the article: its title, and the stretch of the containers that its text runs through.
+
+def _article(page: Page, is_prose: np.ndarray, is_content: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Which lines lie in the article: its headline, and the stretch of the containers that its text runs through.
 
     A thread of comments or teasers has its text one level further down, so the container around it has no content
     of its own, and is left out even where nothing marks it.
     """
-    is_title = is_prose & [line.block.tag == "h1" for line in lines]
-    scope = _scope(blocks, content, is_title)
-    inside = range(scope.first, scope.stop)
-    containers = {number: _container(lines[number]) for number in inside if is_prose[number]}
-    own = Counter()
-    for number, container in containers.items():
-        own[container] += content[number]
-    least = _LEADING_SHARE * max(own.values())
-    leading = [number for number in containers if own[containers[number]] >= least and (content[number] or not least)]
-    first_title = next((number for number in inside if is_title[number]), 0)
-    start = next((number for number in leading if number >= first_title), leading[0])
-    title = next((number for number in reversed(range(scope.first, start + 1)) if is_title[number]), start)
-    main = containers[start]
-
+    headlines = _headlines(page, is_prose)
+    scope = _scope(page, weights, headlines)
+    own = defaultdict(list)
+    for number in scope.first + np.flatnonzero(is_prose[scope.first : scope.stop]):
+        own[_container(page.lines[number])].append(number)
+
+    def headline_of(container: Element, earliest: int | None = None) -> int | None:
+        """The last headline before the container's longest line: within it, or by default shortly before it."""
+        if earliest is None:
+            earliest = max(container.first - _HEADLINE_REACH, (container.container or container).first)
+        nearest = bisect_right(headlines, max(own[container], key=weights.item)) - 1
+        return headlines[nearest] if nearest >= 0 and headlines[nearest] >= earliest else None
+
+    def claim(container: Element) -> float:
+        return weights[own[container]].sum() * (1 if headline_of(container) is None else _HEADLINE_WEIGHT)
+
+    main = max(own, key=claim)
+    headline = headline_of(main, None if scope.tag == "body" else scope.first)
     hosts = {main, scope} if scope.tag == "article" else {main}
-    may_have_siblings = main.classes or main.tag == "section" or title < main.first
-
-    def belongs(number: int) -> bool:
-        container = containers[number]
-        if container in hosts:
-            return container.tag != "body" or lines[number].block.tag in PARAGRAPHS or content[number] > 0
-        is_sibling = (container.container, container.tag, container.classes) == (main.container, main.tag, main.classes)
-        return own[container] > 0 and (container.container in hosts or is_sibling and may_have_siblings)
-
-    stretch = list(filter(belongs, containers))
-    kept = np.zeros(len(lines), bool)
-    kept[[title, *range(min(stretch, default=start), max(stretch, default=start) + 1)]] = True
+    has_parts = main.classes or main.tag == "section" or headline is not None and headline < main.first
+
+    stretch = []
+    for container, numbers in own.items():
+        is_alike = (container.container, container.tag, container.classes) == (main.container, main.tag, main.classes)
+        if container in hosts and container.tag == "body":
+            stretch += [n for n in numbers if is_content[n] or page.lines[n].block.tag in PARAGRAPHS] or numbers
+        elif container in hosts or is_alike and has_parts or container.container in hosts and is_content[numbers].any():
+            stretch += numbers
+    kept = np.zeros(len(page.lines), bool)
+    kept[min(stretch) : max(stretch) + 1] = True
+    if headline is not None:
+        leads = [n for n in range(headline, min(stretch)) if len(page.lines[n].text) >= _SHORTEST_LEAD]
+        kept[[headline, *leads]] = True
     return kept

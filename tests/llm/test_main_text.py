@@ -38,6 +38,8 @@ LAYOUTS = {
     f"<section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section></div><div>{OTHER * 2}</div>",
     "divisions": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>{OTHER * 2}</div>",
     "breaks": f"<div>{LINKS}</div><div><h1>{BLOCKS[0]}</h1>{'<br> <br>'.join(BLOCKS[1:])}</div><div>Made in 2026</div>",
+    "headline in the title": f"<title>{BLOCKS[0]} | Site</title><div><h1>Site</h1></div><div>{OTHER * 9}</div>"
+    f"<div>{STORY.replace('h1>', 'h2>')}</div>",
     "wrapped": f'<form><div class="page sidebar-left"><nav>{LINKS}</nav><div class="has-ads">{STORY}</div></div>',
     "interrupted": "<article>"
     + STORY.replace("<p>Short", f'<div class="ad">{OTHER}</div><form><label>Mail</label></form>{LINKS}<p>Short')
@@ -58,6 +60,8 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p> a &amp;amp; b&#233;&#xE9;&copy;\n\t c<br>d </p>", "a &amp; béé© c d"),
         ("<p>un<i>broken</i> <a href='/'>link</a> in a sentence</p>", "unbroken link in a sentence"),
+        ("<p>See:<p><a href='/'>the report</a><p>It is long.", "See:\n\nthe report\n\nIt is long."),
+        ("<article><p>Sizes:<table><tr><td>1<td><p>2</table></article>", "Sizes:\n\n1\n\n2"),
         ("just text, 1 < 2", "just text, 1 < 2"),
         ("<ul><li>one<li>two</ul>", "one\n\ntwo"),
         ("<![odd]><p>text</p></div></span>", "text"),
