@@ -13,8 +13,9 @@ from hallwatch.runtime import NotConverged, materialize_counted, materialize_mea
 MOST_PASSES = 300
 
 _ROWS_PER_TASK = 50_000
-# A restart has settled once its centroids' squared movement is below this share of the mean squared distance.
-_TOLERANCE = 1e-4
+# A restart has settled once its centroids' squared movement is below a share of the mean squared distance. Restarts
+# are compared at the first share, and the best one goes on to the second.
+_TOLERANCES = (1e-4, 1e-6)
 
 
 def kmeans_segments(
@@ -41,7 +42,10 @@ def kmeans_segments(
 
     points = points.coalesce(-(-count // _ROWS_PER_TASK)).persist()
     try:
-        centroids, means = _settle(points, _spread_out(points, axes, k, restarts, seed), most_passes)
+        starts = _spread_out(points, axes, k, restarts, seed)
+        for tolerance in _TOLERANCES:
+            centroids, means = _settle(points, starts, tolerance, most_passes)
+            starts = means[None]
     finally:
         points.unpersist()
 
@@ -92,7 +96,7 @@ def _spread_out(points: DataFrame, axes: list[str], k: int, restarts: int, seed:
     return chosen
 
 
-def _settle(points: DataFrame, starts: np.ndarray, most_passes: int) -> tuple[np.ndarray, np.ndarray]:
+def _settle(points: DataFrame, starts: np.ndarray, tolerance: float, most_passes: int) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's iteration for all restarts. Returns the best one's last centroids and the means of their members."""
     centroids, means = starts.copy(), starts.copy()
     costs, empty = np.zeros(len(starts)), np.zeros(len(starts), dtype=int)
@@ -105,7 +109,7 @@ def _settle(points: DataFrame, starts: np.ndarray, most_passes: int) -> tuple[np
         movement = ((means[moving] - centroids[moving]) ** 2).sum(axis=2)
         costs[moving] = (cost - weight[:, :, 0] * movement).sum(axis=1)
         empty[moving] = (weight == 0).sum(axis=(1, 2))
-        moving = moving[movement.sum(axis=1) > _TOLERANCE * np.abs(costs[moving]) / weight[0].sum()]
+        moving = moving[movement.sum(axis=1) > tolerance * np.abs(costs[moving]) / weight[0].sum()]
         if not len(moving):
             best = np.lexsort((costs.astype(np.float32), empty))[0]
             return centroids[best], means[best]
