@@ -69,12 +69,12 @@ def _findings(tables: dict[str, DataFrame]) -> DataFrame:
 def run_statistics(star: Star, store: BatchStore, at: datetime) -> DataFrame:
     """Store all tables of the baseline as the run ``at``, unless that exists, and return its findings.
 
-    The sittings are joined and graded once, and every table is computed from that copy.
+    The sittings are reduced once to counts of scores and once to centers. Every table is computed from those.
     """
     spark = store.spark
 
     def write(folder: str) -> None:
-        shared = star.with_stored_sittings()
+        shared = star.with_stored_scores("state_name", "is_anomalous", "cctv_camera_count")
 
         def compute(name: str) -> DataFrame:
             return store_table(TABLES[name](shared), f"{folder}/{name}")

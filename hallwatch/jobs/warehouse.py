@@ -50,18 +50,25 @@ def load_warehouse(
             warehouse.write_table("validation_report", validation_report(spark, tables).coalesce(1))
             if enforce:
                 _refuse_violations(warehouse.validation_report(), enforce)
-            builders = {**BUILDERS, "dim_invigilator": newest_assignments, "sessions": _sessions_in}
+            _load_tables(spark, warehouse, tables)
 
-            def load(name: str) -> None:
-                if name in FACTS:
-                    warehouse.write_fact(name, _judged(warehouse, name, tables))
-                else:
-                    warehouse.write_table(name, builders[name](tables))
+    return Warehouse(spark, store.write_once(run or uuid.uuid4().hex, write))
 
-            load("dim_center")
-            concurrently(spark, *(partial(load, name) for name in builders if name != "dim_center"))
 
-    return Warehouse(spark, store.write_once(run or uuid.uuid4().hex, write))
+def _load_tables(spark: SparkSession, warehouse: Warehouse, tables: Tables) -> None:
+    """Write the dimensions, and then the facts. What the facts need counted is counted meanwhile."""
+    dimensions = {name: BUILDERS[name] for name in DIMENSIONS}
+    dimensions |= {"dim_invigilator": newest_assignments, "sessions": _sessions_in}
+
+    def load_dimension(name: str) -> None:
+        warehouse.write_table(name, dimensions[name](tables))
+
+    def load_fact(name: str, rows: DataFrame) -> None:
+        warehouse.write_fact(name, _judged(warehouse, rows))
+
+    builds = [partial(BUILDERS[name], tables) for name in FACTS]
+    facts = concurrently(spark, *builds, *(partial(load_dimension, name) for name in dimensions))
+    concurrently(spark, *(partial(load_fact, name, rows) for name, rows in zip(FACTS, facts)))
 
 
 def _parse_once(spark: SparkSession, extracts: Extracts, names: Sequence[str]) -> Tables:
@@ -80,12 +87,11 @@ def _refuse_violations(report: DataFrame, checks: Sequence[str]) -> None:
         raise InvalidDelivery("Violations in " + "; ".join(sorted(rules)))
 
 
-def _judged(warehouse: Warehouse, name: str, tables: Tables) -> DataFrame:
+def _judged(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """The rows of a fact, each with its ``verdict`` against the stored centers."""
     known = warehouse.table("dim_center").selectExpr("center_id", "true AS known")
     verdict = F.when(F.col("center_id").isNull() | F.col("known"), LOADED).otherwise("unknown_center")
-    judged = BUILDERS[name](tables).join(known, "center_id", "left").withColumn("verdict", verdict)
-    return judged.select(*FACTS[name].columns, "verdict")
+    return rows.join(known, "center_id", "left").select(*rows.columns, verdict.alias("verdict"))
 
 
 def _sessions_in(tables: Tables, names: Sequence[str] = ("allocation", "invigilator_assignment")) -> DataFrame:
@@ -119,8 +125,10 @@ def append_sessions(extracts: Extracts, warehouse: Warehouse) -> Warehouse:
         pending, count = materialize_counted(_sessions_in(tables).join(warehouse.sessions(), "exam_session_id", "anti"))
         if count:
             tables = _of_sessions(tables, pending, (*PER_SESSION, "exam_session"))
-            batch = F.col("session_id")
-            facts = {name: _judged(warehouse, name, tables).withColumn("batch", batch) for name in SESSION_FACTS}
+            facts = {
+                name: _judged(warehouse, BUILDERS[name](tables)).withColumn("batch", F.col("session_id"))
+                for name in SESSION_FACTS
+            }
             in_order = (
                 pending.join(tables["exam_session"], "exam_session_id", "left")
                 .withColumnRenamed("exam_session_id", "batch")

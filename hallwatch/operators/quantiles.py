@@ -35,17 +35,16 @@ def exact_quantiles(
     count = values.count() if count is None else count
     if not count:
         return [None] * len(fractions)
-    quantiles = []
-    for fraction in fractions:
-        position = fraction * (count - 1)
-        lower, upper = math.floor(position), math.ceil(position)
-        found = _values_at(values, count, sorted({lower, upper}), sortable)
-        quantiles.append(found[0] + (position - lower) * (found[-1] - found[0]))
-    return quantiles
+    positions = [fraction * (count - 1) for fraction in fractions]
+    around = [sorted({math.floor(position), math.ceil(position)}) for position in positions]
+    at = {}
+    for ranks in [sum(around, [])] if count <= sortable else around:
+        at.update(zip(ranks, _values_at(values, count, ranks, sortable)))
+    return [at[ranks[0]] + position % 1 * (at[ranks[-1]] - at[ranks[0]]) for position, ranks in zip(positions, around)]
 
 
 def _values_at(values: DataFrame, count: int, ranks: list[int], sortable: int) -> list[float]:
-    """The values at neighboring zero-based ranks."""
+    """The values at zero-based ranks, which must be neighbors unless all values can be sorted."""
     if count <= sortable:
         ordered = values.agg(F.sort_array(F.collect_list("value")).alias("ordered"))
         return list(ordered.select(*(F.col("ordered")[rank] for rank in ranks)).first())

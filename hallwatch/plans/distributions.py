@@ -17,15 +17,10 @@ from hallwatch.plans.star import Star, open_star, with_center_details
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
 
-def present_scores(star: Star, *details: str) -> DataFrame:
-    """The tallies with somebody ``present`` at a known center, with the named columns of the center dimension."""
-    return with_center_details(star.sittings.where("present > 0"), star, *details)
-
-
 def describe_scores(star: Star) -> DataFrame:
     """One row with the number, mean, exact median and sample deviation of all scores."""
     moments = Moments("total_score", "equal")
-    return standings(present_scores(star), "total_score", weight="present").agg(
+    return standings(star.present_scores(), "total_score", weight="present").agg(
         moments.count.alias("n"),
         moments.mean.alias("score_mean"),
         quantile_of_standings("total_score", 0.5).alias("score_median"),
@@ -37,7 +32,7 @@ def describe_states(star: Star) -> DataFrame:
     """The mean, sample deviation and number of scores in each state, highest mean first."""
     moments = Moments("total_score", "present")
     return (
-        present_scores(star, "state_name")
+        star.present_scores("state_name")
         .where("state_name IS NOT NULL")
         .groupBy("state_name")
         .agg(moments.mean.alias("score_mean"), moments.stddev.alias("score_stddev"), moments.count.alias("n"))
@@ -47,12 +42,12 @@ def describe_states(star: Star) -> DataFrame:
 
 def bin_scores(star: Star, bins: int = 40) -> DataFrame:
     """The histogram of all scores."""
-    return histogram(present_scores(star), "total_score", bins, weight="present").drop("density")
+    return histogram(star.present_scores(), "total_score", bins, weight="present").drop("density")
 
 
 def bin_scores_by_label(star: Star, bins: int = 30) -> DataFrame:
     """A histogram with densities for the anomalous centers, and one for the normal ones."""
-    labelled = present_scores(star, "is_anomalous").where("is_anomalous IS NOT NULL")
+    labelled = star.present_scores("is_anomalous").where("is_anomalous IS NOT NULL")
     return histogram(labelled, "total_score", bins, by=["is_anomalous"], weight="present")
 
 
@@ -109,7 +104,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, percents: Sequenc
     They are approximate only in being totals that occur, not values interpolated between two. Counting each
     distinct total is as small as a sketch would be, and has no rank error.
     """
-    scores = present_scores(open_star(spark, data_dir), "state_name").where("state_name IS NOT NULL")
+    scores = open_star(spark, data_dir).present_scores("state_name").where("state_name IS NOT NULL")
     groups = ["state_name", "exam_session_id"]
     return (
         standings(scores, "total_score", groups, weight="present")

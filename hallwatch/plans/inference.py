@@ -18,7 +18,6 @@ from hallwatch.operators.hypothesis_tests import (
 from hallwatch.operators.joins import attach_counts, union_all
 from hallwatch.operators.outliers import iqr_outliers, zscore_outliers
 from hallwatch.plans.centers import center_means
-from hallwatch.plans.distributions import present_scores
 from hallwatch.plans.risk import COMPOSITE, WEIGHTS, risk_scores
 from hallwatch.plans.star import Star, open_star, with_center_details
 from hallwatch.runtime import concurrently, materialize_counted
@@ -58,7 +57,7 @@ def state_independence_tests(star: Star) -> DataFrame:
 def camera_tier_test(star: Star) -> DataFrame:
     """One-way analysis of variance of candidates' scores across the camera tiers of their centers."""
     camera_tier = tier(F.col("cctv_camera_count"), CAMERA_TIER_EDGES, CAMERA_TIERS)
-    scores = present_scores(star, "cctv_camera_count").withColumn("tier", camera_tier)
+    scores = star.present_scores("cctv_camera_count").withColumn("tier", camera_tier)
     return one_way_anova(scores, "tier", "total_score", weight="present").withColumnRenamed("groups", "tiers")
 
 

@@ -1,5 +1,6 @@
 """The star schema as reports and models see it, whether it has been loaded or is derived from extracts on the fly."""
 
+import copy
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, partial
 
@@ -43,6 +44,7 @@ class Star:
         self._table = table
         self._opened: dict[str, DataFrame] = {}
         self._stored_rates: DataFrame | None = None
+        self._stored_scores: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -104,9 +106,20 @@ class Star:
         """These tables for a job that reads each many times. Those of a loaded star are stored already."""
         return {name: self[name] for name in names}
 
-    def with_stored_sittings(self) -> "Star":
-        """The same star for a job that reads the tallies many times."""
-        return self
+    def present_scores(self, *details: str) -> DataFrame:
+        """Each ``total_score`` with the number ``present`` who have it, at known centers with these ``details``."""
+        if self._stored_scores is not None:
+            return self._stored_scores
+        return with_center_details(self.sittings.where("present > 0"), self, *details)
+
+    def with_stored_scores(self, *details: str) -> "Star":
+        """The same star for a job that describes the scores in many ways. They are counted once by all ``details``."""
+        counts = self.present_scores(*details).groupBy(*details, "total_score").agg(F.sum("present").alias("present"))
+        stored = copy.copy(self)
+        stored._stored_scores = materialize(counts)
+        if stored._stored_rates is None:
+            stored.store_center_rates()
+        return stored
 
 
 class DerivedStar(Star):
@@ -155,11 +168,6 @@ class DerivedStar(Star):
 
         return dict(zip(names, concurrently(self.centers.sparkSession, *(partial(store, name) for name in names))))
 
-    def with_stored_sittings(self) -> Star:
-        stored = Star(self.__getitem__)
-        stored.centers, stored.graded_sittings = self.centers, materialize(self.graded_sittings)
-        return stored
-
     @cached_property
     def _sheets(self) -> DataFrame:
         return standing_scores(self._extracts["score"].select(*SHEET_KEY, "score_id", *MEASURES)).drop("score_id")

@@ -18,6 +18,7 @@ from hallwatch.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TINY_TABLE_BYTES = 256 << 10
 _scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,12 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table on shared storage and return that table.
 
     Later steps neither repeat the work nor lose it with an executor. They also see the table's true size, so
-    Spark broadcasts it only if it really is small.
+    Spark broadcasts it only if it really is small. A tiny table is read as one partition, which Spark can group
+    and sort without a shuffle.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    return table.coalesce(1) if Folder(spark, folder).size() <= _TINY_TABLE_BYTES else table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

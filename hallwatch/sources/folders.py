@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of this name lies in the folder."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names_descending(self, pattern: str = "*") -> Iterator[str]:
         """The names that match a pattern, last in order first. Each is fetched from the JVM only when needed."""
         entries = self._files.globStatus(self._child(pattern)) or []
