@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from hallwatch.llm.arrays import owners_of, runs
 
 REQUESTS = "sender bigint, receiver bigint, packed binary"
 REPLIES = f"{REQUESTS}, counted_keys bigint"
 
+_MOST_TASKS = 100_000
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit integers. Bytes of equal significance go together, so small numbers take little room."""
@@ -45,6 +47,10 @@ class KeyTotals:
     fan_in: int = 512
     key_ranges: int = 1
 
+    def grouped(self, rows: DataFrame, block: str) -> GroupedData:
+        """Group by a column of senders or receivers, in so many tasks that few get more than one."""
+        return rows.repartition(min(2 * max(self.senders, 1) * self.key_ranges - 1, _MOST_TASKS), block).groupBy(block)
+
     def request(self, sender: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         """The ``REQUESTS`` rows of a block. ``keys`` are distinct ascending hashes; ``values`` has a row per kind."""
         receivers = self._receivers()
@@ -65,7 +71,7 @@ class KeyTotals:
     def replies(self, requests: DataFrame) -> DataFrame:
         """One ``REPLIES`` row per request. ``counted_keys`` adds up to the keys whose first total is not zero."""
         receivers = self._receivers()
-        received = requests.groupBy("receiver")
+        received = self.grouped(requests, "receiver")
         if receivers.senders == 1:
             return received.applyInArrow(lambda rows: self._reply(rows), REPLIES)
 
@@ -73,7 +79,7 @@ class KeyTotals:
             keys, subtotals, _ = self._merge(rows)
             return receivers.request(receiver[0].as_py(), keys, subtotals)
 
-        heard_back = receivers.replies(received.applyInArrow(pass_on, REQUESTS)).groupBy("sender")
+        heard_back = self.grouped(receivers.replies(received.applyInArrow(pass_on, REQUESTS)), "sender")
         return received.cogroup(heard_back).applyInArrow(lambda rows, heard: self._reply(rows, heard), REPLIES)
 
     def totals(self, replies: pa.Table) -> np.ndarray:

@@ -75,8 +75,8 @@ def _score_blocks(blocks: DataFrame, order: int, prior: float) -> DataFrame:
         totals = [counts.totals(replies.filter(pc.field("length") == n))[0] for n in range(1, order + 1)]
         return _Block(block).scores(totals, outcomes, prior)
 
-    scores = blocks.groupBy("block").cogroup(union_all(by_length).groupBy("sender")).applyInArrow(score, _SCORES)
-    return scores.withColumns(
+    counted = counts.grouped(blocks, "block").cogroup(counts.grouped(union_all(by_length), "sender"))
+    return counted.applyInArrow(score, _SCORES).withColumns(
         {"train_tokens": F.lit(train_tokens).cast("bigint"), "perplexity": F.expr("pow(10, -score / n_tokens)")}
     )
 

@@ -18,7 +18,7 @@ from hallwatch.llm.arrays import concatenated, integers_at_each_byte, owners_of,
 from hallwatch.llm.key_totals import REQUESTS, KeyTotals
 from hallwatch.runtime import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 CROWD = 64
 
 _PASSAGES = "doc_id bigint, text_key bigint, start bigint, content binary, shard bigint"
@@ -57,7 +57,8 @@ def _route(texts: DataFrame, routing: _Routing) -> DataFrame:
     anchors = KeyTotals(size // routing.block_bytes + 1, (np.add, np.add, np.minimum))
 
     def blocks():
-        return texts.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, start), {anchors.senders})")).groupBy("block")
+        block = F.expr(f"pmod(xxhash64(doc_id, start), {anchors.senders})")
+        return anchors.grouped(texts.withColumn("block", block), "block")
 
     def count_anchors(key, rows):
         block = key[0].as_py()
@@ -67,7 +68,7 @@ def _route(texts: DataFrame, routing: _Routing) -> DataFrame:
         return _Block(rows, routing).passages(*anchors.totals(replies))
 
     replies = anchors.replies(blocks().applyInArrow(count_anchors, REQUESTS))
-    return materialize(blocks().cogroup(replies.groupBy("sender")).applyInArrow(cut_passages, _PASSAGES))
+    return materialize(blocks().cogroup(anchors.grouped(replies, "sender")).applyInArrow(cut_passages, _PASSAGES))
 
 
 class _Block:
