@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
+    def qualified(self) -> str:
+        """The location with its file system spelled out, for readers that do not know the session's default."""
+        return self._files.makeQualified(self._path).toString()
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of this name lies in the folder."""
         return self._files.exists(self._child(name))
