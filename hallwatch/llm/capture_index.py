@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hallwatch.llm.shared_files import range_reader, write_file
 from hallwatch.llm.tables import arrow_schema
 from hallwatch.runtime import parallelism
+from hallwatch.sources.folders import Folder
 
 BLOCK_LINES = 1000
 
@@ -47,7 +48,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
     Shards are ranges of lines, not of keys, so a URL with very many captures spreads over several. The table of
     shards is written last, and fails if the folder already has one.
     """
-    schema = arrow_schema(_SHARDS)
+    schema, folder = arrow_schema(_SHARDS), Folder(captures.sparkSession, folder).qualified()
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in batch["line"].to_pylist())
@@ -82,7 +83,7 @@ def look_up(keys: DataFrame, folder: str, schema: str, prefix: bool = False) ->
     With ``prefix``, a key finds all that begin with it: ``com,example`` finds a site with its subdomains. A capture
     then comes once for each key that finds it.
     """
-    spark = keys.sparkSession
+    spark, folder = keys.sparkSession, Folder(keys.sparkSession, folder).qualified()
     table = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     if table.agg(F.expr("coalesce(sum(octet_length(first || last) + 100), 0)")).first()[0] > _MOST_SHARD_LIST_BYTES:
         raise ValueError("The index has too many shards to list. Write it with fewer shuffle partitions.")

@@ -16,6 +16,7 @@ from hallwatch.llm.tables import arrow_schema, in_steps
 from hallwatch.llm.warc_records import compress_page, decompress_record, scan_file
 from hallwatch.operators.joins import attach, union_all
 from hallwatch.runtime import materialize, parallelism
+from hallwatch.sources.folders import Folder
 
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 50_000
@@ -44,14 +45,14 @@ def write_archive(
     tasks that succeeded.
     """
     date = f"{(captured_at or datetime.datetime.now()).astimezone(datetime.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    schema = arrow_schema(_STORED)
+    schema, files = arrow_schema(_STORED), _files_in(pages.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = itertools.chain.from_iterable(_in_parts(batches))
         for first in rows:
             stored = []
             of_file = itertools.chain([first], itertools.islice(rows, records_per_file - 1))
-            name = write_file(f"{folder}/warc", ".warc.gz", _members(of_file, date, stored))
+            name = write_file(files, ".warc.gz", _members(of_file, date, stored))
             yield pa.RecordBatch.from_pylist([{**row, "place": (name, *row["place"])} for row in stored], schema)
 
     with in_steps(pages.sparkSession):
@@ -60,10 +61,10 @@ def write_archive(
 
 def index_archive(spark: SparkSession, folder: str, block_lines: int = BLOCK_LINES) -> None:
     """Index the responses and revisits in ``warc/*.warc.gz`` that a crawler wrote. A damaged file fails the job."""
-    schema = arrow_schema(_STORED)
+    schema, files = arrow_schema(_STORED), _files_in(spark, folder)
 
     def scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with range_reader(f"{folder}/warc") as read:
+        with range_reader(files) as read:
             stored = (
                 {**record._asdict(), "payload": None, "size": len(record.payload), "place": (name, offset, length)}
                 for batch in batches
@@ -74,8 +75,8 @@ def index_archive(spark: SparkSession, folder: str, block_lines: int = BLOCK_LIN
             while some := list(itertools.islice(stored, RECORDS_PER_FILE)):
                 yield pa.RecordBatch.from_pylist(some, schema)
 
-    files = spark.read.format("binaryFile").load(f"{folder}/warc", pathGlobFilter="*.warc.gz")
-    names = files.selectExpr("substring_index(path, '/', -1) AS name")
+    listed = spark.read.format("binaryFile").load(files, pathGlobFilter="*.warc.gz")
+    names = listed.selectExpr("substring_index(path, '/', -1) AS name")
     with in_steps(spark):
         _index(names.mapInArrow(scan_files, _STORED), folder, block_lines)
 
@@ -91,10 +92,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     Each gives its ``page_id``, ``url``, ``record_type``, the id that it ``refers_to`` and the full ``payload`` as it
     was sent. A revisit takes that from its response, and has none if the archive lacks it.
     """
-    schema = arrow_schema(_RECORDS)
+    schema, files = arrow_schema(_RECORDS), _files_in(captures.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with range_reader(f"{folder}/warc") as read, range_reader(f"{folder}/warc") as read_original:
+        with range_reader(files) as read, range_reader(files) as read_original:
 
             def whole(place: dict, original: dict | None) -> dict:
                 record = decompress_record(read(**place))._asdict()
@@ -111,6 +112,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     return spread.sortWithinPartitions("place").mapInArrow(fetch, _RECORDS)
 
 
+def _files_in(spark: SparkSession, folder: str) -> str:
+    return Folder(spark, f"{folder}/warc").qualified()
+
+
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """Payloads with their digest and, where it is repeated, the id and URL of the response that stores it."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
