@@ -41,6 +41,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,7 +78,7 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """Read a page in one pass, without building its tree."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     return Page(" ".join(reader.title.split()), reader.lines, reader.blocks)
 
@@ -107,8 +108,11 @@ class _LineReader(HTMLParser):
             self._end_line()
         elif tag == "br":
             self._break_line()
-        elif tag == "a" and self._depth["a"]:
-            self._close("a")
+        elif tag == "a":
+            if self._depth["a"]:
+                self._close("a")
+            if "href" not in dict(attrs):
+                return
         if tag in _VOID:
             return
         attributes, around = dict(attrs), self._open_blocks[-1]

@@ -1,6 +1,6 @@
 """The main text of web pages, by the ratio of text to tags (after Weninger, Hsu and Han, 2010)."""
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import numpy as np
@@ -67,13 +67,13 @@ def extract_text(html: str, sigma: float = SIGMA) -> str:
 
 def _in_furniture(page: Page, characters: np.ndarray) -> np.ndarray:
     """Which lines lie in furniture. A marked element that wraps the article is none, nor are the article's headings."""
-    text, titles = bounds_of(characters), bounds_of(np.array([line.block.tag == "h1" for line in page.lines]))
+    text, headlines = bounds_of(characters), _headlines(page, np.ones(len(characters), bool))
     mains = [block for block in page.blocks if block.tag == "main"][:1]
 
     def wraps_article(block: Element) -> bool:
         has_most_text = 2 * (text[block.stop] - text[block.first]) > text[-1] and block.tag in CONTAINERS
         has_main = any(block.first <= main.first and main.stop <= block.stop for main in mains)
-        return has_main or has_most_text and titles[block.stop] > titles[block.first]
+        return has_main or has_most_text and _holds_any(block, headlines)
 
     def heads_article(block: Element) -> bool:
         names = f"{block.tag} {block.classes}".lower()
@@ -85,6 +85,10 @@ def _in_furniture(page: Page, characters: np.ndarray) -> np.ndarray:
     return _covered(marked, len(characters)) > headers * [line.block.tag in HEADINGS for line in page.lines]
 
 
+def _holds_any(block: Element, numbers: list[int]) -> bool:
+    return bisect_left(numbers, block.stop) > bisect_left(numbers, block.first)
+
+
 def _covered(blocks: list[Element], count: int) -> np.ndarray:
     """In how many of the blocks each line lies."""
     changes = np.zeros(count + 1, np.int64)
@@ -122,8 +126,7 @@ def _scope(page: Page, weights: np.ndarray, headlines: list[int]) -> Element:
     before = np.append(0, weights.cumsum())
 
     def claim(block: Element) -> tuple[bool, float]:
-        has_headline = bisect_right(headlines, block.stop - 1) > bisect_right(headlines, block.first - 1)
-        return has_headline, (before[block.stop] - before[block.first]) / before[-1]
+        return _holds_any(block, headlines), (before[block.stop] - before[block.first]) / before[-1]
 
     for tag in ("article", "main"):
         best = max((block for block in page.blocks if block.tag == tag), key=claim, default=None)

@@ -62,6 +62,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>un<i>broken</i> <a href='/'>link</a> in a sentence</p>", "unbroken link in a sentence"),
         ("<p>See:<p><a href='/'>the report</a><p>It is long.", "See:\n\nthe report\n\nIt is long."),
         ("<article><p>Sizes:<table><tr><td>1<td><p>2</table></article>", "Sizes:\n\n1\n\n2"),
+        ("<a name='top'><title>Hi</title><form><h2>Hi</h2><p>All in a form</form>", "Hi\n\nAll in a form"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
         ("just text, 1 < 2", "just text, 1 < 2"),
         ("<ul><li>one<li>two</ul>", "one\n\ntwo"),
         ("<![odd]><p>text</p></div></span>", "text"),
