@@ -29,22 +29,22 @@ def tempered_shares(documents: DataFrame, exponent: float = 0.5, resolution: int
 
 
 def mix_sources(
-    documents: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, seed: int = SEED
+    documents: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, epochs: int = 1, seed: int = SEED
 ) -> DataFrame:
     """Schedule each ``doc_id`` so that every ``source`` gets its whole-numbered ``share`` of any stretch of slots.
 
     A source's documents are shuffled by a hash of their id and cut into blocks, of which the last may be short.
-    Each document comes back with its ``source``, ``target_weight``, ``block``, ``place`` in the block, and the
-    block's ``release``, ``deadline`` and ``slot``. Equal deadlines go to the source that sorts first. ``in_mix``
-    marks the slots before the first that a source cannot fill: the longest mix at the target weights that repeats
-    no document.
+    Each document comes back once per ``epoch``, with its ``source``, ``target_weight``, ``block``, ``place`` in the
+    block, and the block's ``release``, ``deadline`` and ``slot``. Equal deadlines go to the source that sorts first.
+    ``in_mix`` marks the slots before the first that a source cannot fill: the longest mix at the target weights that
+    uses no document more than ``epochs`` times.
 
     Null is a source like any other. Sources without a positive share get no slots, and the shares of sources
     without documents are ignored. Rows without an id are left out; rows with the same id count once, with the
     smallest of their sources. Shares are added up per source, and may total ``LONGEST_PERIOD`` at most.
     """
-    if block_documents < 1:
-        raise ValueError("A block needs a document.")
+    if block_documents < 1 or epochs < 1:
+        raise ValueError("A block needs a document, and a mix an epoch.")
     rows = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("source").alias("source"))
     shuffled = number_rows(rows, [lottery("doc_id", seed=seed, purpose="mix"), "doc_id"], by=["source"])
     supply = rows.groupBy("source").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
@@ -60,16 +60,19 @@ def mix_sources(
     def slot_of(block: str) -> Column:
         return F.expr(f"{block} DIV share * {period} + turns[int({block} % share)]")
 
-    plan = with_totals(plan, end=F.min(slot_of("blocks")))
-    blocks = shuffled.withColumns(
-        {"block": F.expr(f"position DIV {block_documents}"), "place": F.col("position") % block_documents}
+    plan = with_totals(plan, end=F.min(slot_of(f"(blocks * {epochs})")))
+    blocks = (
+        join_groups(shuffled, F.broadcast(plan), ["source"])
+        .withColumn("epoch", F.expr(f"explode(sequence(0, {epochs - 1}))"))
+        .withColumn("block", F.expr(f"epoch * ceil(group_size / {block_documents}) + position DIV {block_documents}"))
     )
-    return join_groups(blocks, F.broadcast(plan), ["source"]).select(
+    return blocks.select(
         "doc_id",
         "source",
         F.expr(f"coalesce(try_divide(share, {period}), 0) AS target_weight"),
+        "epoch",
         "block",
-        "place",
+        F.expr(f"position % {block_documents} AS place"),
         F.expr(f"block * {period} DIV share AS release"),
         F.expr(f"((block + 1) * {period} + share - 1) DIV share AS deadline"),
         slot_of("block").alias("slot"),

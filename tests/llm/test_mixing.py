@@ -61,6 +61,14 @@ def test_odd_rows_and_shares(spark):
         mix_sources(made, table(spark, SHARES, [("a", 10**9)]))
 
 
+def test_a_small_source_is_repeated_up_to_its_epochs(spark):
+    shares = table(spark, SHARES, [("big", 1), ("small", 1)])
+    mix = mix_sources(corpus(spark, {"big": 100, "small": 10}), shares, 1, epochs=3).where("in_mix")
+    used = mix.groupBy("source", "doc_id").count().toDF("source", "doc_id", "times").groupBy("source", "times").count()
+    assert tuples(used) == [("big", 1, 31), ("small", 3, 10)]
+    assert tuples(mix.select("slot")) == [(slot,) for slot in range(61)]
+
+
 def test_tempered_shares_lift_small_sources(spark):
     assert tuples(tempered_shares(corpus(spark, {"big": 900, None: 100}))) == [(None, 250), ("big", 750)]
 
