@@ -5,6 +5,8 @@ A stage takes a session, the documents that the stage before it kept, and the co
 passed on. A null text is empty, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hallwatch.llm.queries import QUALITY_CUTOFF, quality_model
 from hallwatch.llm.repeated_passages import remove_repeated_passages
 from hallwatch.llm.tables import in_steps, read_table
 from hallwatch.runtime import materialize
+from hallwatch.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with in_steps(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="a new folder for the mix, as Parquet files in training order")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir).orderBy("mix_slot", "mix_place").write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
