@@ -1,24 +1,25 @@
-"""Near-duplicate vectors, by random-hyperplane hashing (Charikar, 2002) and exact cosines."""
+"""Near-duplicate vectors: candidates by random hyperplanes, links by exact cosines, and their components."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hallwatch.llm.arrays import bounds_of, list_array, list_values, scramble
-from hallwatch.llm.links import CHUNK_ROWS, Measure, classes_of, collapse_copies, verify_buckets
-from hallwatch.llm.tables import in_steps
+from hallwatch.llm.arrays import list_values
+from hallwatch.llm.hyperplanes import Hashing, neighborhoods, scaled
+from hallwatch.llm.links import CHUNK_ROWS, Measure
+from hallwatch.llm.similarity_classes import similarity_classes
 from hallwatch.operators.sampling import SEED
-from hallwatch.runtime import materialize, materialize_counted
 
 THRESHOLD = 0.95
 RECALL = 0.9999
 
-_BUCKET_ROWS = 128
-_TABLES_PER_PASS = 10
-_HAS_DIRECTION = "forall(content, x -> abs(x) < double('infinity')) AND exists(content, x -> x <> 0)"
+_HAS_DIRECTION = "forall(embedding, x -> abs(x) < double('infinity')) AND exists(embedding, x -> x <> 0)"
+_DIGEST = "concat(hex(xxhash64(content)), '-', hex(xxhash64(1, content)))"
 
 
 def similar_vectors(
@@ -36,64 +37,33 @@ def similar_vectors(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Rows without an id are left out. Rows with the same id count once, with the
-    smallest of their vectors.
+    vector whose digest is smallest.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
-    digest = f"CASE WHEN {_HAS_DIRECTION} THEN concat(hex(xxhash64(content)), '-', hex(xxhash64(1, content))) END"
-    rows = (
+    hashing = Hashing.planned(vectors.count(), threshold, recall, seed)
+    contents = (
         vectors.where("vec_id IS NOT NULL")
-        .groupBy(F.col("vec_id").cast("bigint").alias("id"))
-        .agg(F.min("embedding").alias("content"))
-        .withColumn("digest", F.expr(digest))
+        .selectExpr("bigint(vec_id) AS id", f"if({_HAS_DIRECTION}, embedding, array()) AS content")
+        .withColumns({"digest": F.expr(f"if(size(content) > 0, {_DIGEST}, NULL)"), "size": 4 * F.size("content")})
     )
-    measure = Measure(_cosines, threshold, math.cos(math.acos(threshold) / 2))
-    with in_steps(vectors.sparkSession) as keep:
-        members, usable = materialize_counted(rows, "digest")
-        tables, bits = hashing_plan(usable, threshold, recall)
 
-        def buckets(contents: pa.Array) -> pa.Array:
-            return _buckets(contents, tables, bits, seed)
-
-        items = materialize(
-            collapse_copies(members, "content").withColumns(
-                {"buckets": F.arrow_udf(buckets, "array<bigint>")("content"), "size": 4 * F.size("content")}
-            )
-        )
-        found = verify_buckets(items, measure, chunk_rows, math.ceil(tables / _TABLES_PER_PASS))
-        classes = keep(classes_of(members, items, found))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, sketch = hashing.sign(batch["content"])
+            yield pa.record_batch({"id": batch["id"], "digest": batch["digest"], "keys": keys, "sketch": sketch})
+
+    classes = similarity_classes(
+        contents,
+        contents.mapInArrow(sign, "id bigint, digest string, keys array<bigint>, sketch binary"),
+        partial(neighborhoods, hashing=hashing, crowd=8 * chunk_rows),
+        Measure(_cosines, threshold, math.cos(math.acos(threshold) / 2)),
+        chunk_rows,
+    )
     return classes.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept")
 
 
-def hashing_plan(vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """The number of tables and of signs in each: enough signs to keep buckets small, enough tables for the recall."""
-    bits = max(4, math.ceil(math.log2(max(vectors, 1) / _BUCKET_ROWS)))
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    return math.ceil(math.log1p(-recall) / math.log1p(-same_bucket)), bits
-
-
-def _buckets(contents: pa.Array, tables: int, bits: int, seed: int) -> pa.Array:
-    """Each vector's bucket in every table. Every length of vector has planes and buckets of its own."""
-    values, lengths = list_values(contents)
-    starts = bounds_of(lengths)[:-1]
-    buckets = np.empty((len(lengths), tables), np.uint64)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        points = _scaled(values[starts[rows, None] + np.arange(length)])
-        random = np.random.default_rng([seed, length])
-        for table, salt in enumerate(random.integers(2**64, size=tables, dtype=np.uint64)):
-            signs = points @ random.standard_normal((length, bits)) > 0
-            buckets[rows, table] = scramble(signs @ (1 << np.arange(bits, dtype=np.uint64)) + salt)
-    return list_array(buckets.view(np.int64).ravel(), np.full(len(lengths), tables))
-
-
-def _scaled(points: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled by powers of two, which is exact, so that their squares cannot overflow."""
-    points = points.astype(np.float64)
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-
-
 def _cosines(contents: pa.ChunkedArray) -> np.ndarray:
-    points = _scaled(list_values(contents)[0].reshape(len(contents), -1))
+    points = scaled(list_values(contents)[0].reshape(len(contents), -1))
     products = points @ points.T
     return products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))

@@ -1,6 +1,7 @@
 """Near-duplicate texts: a self-join on the Jaccard similarity of their word shingles."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import bounds_of, owners_of, ranges, runs, text_slices
-from hallwatch.llm.bloom_filter import BloomFilter
-from hallwatch.llm.links import CHUNK_ROWS, Measure, classes_of, collapse_copies, overlaps, verify_buckets
+from hallwatch.llm.links import CHUNK_ROWS, Measure, overlaps
 from hallwatch.llm.lsh_forest import LshForest, neighborhoods
-from hallwatch.llm.tables import in_steps
+from hallwatch.llm.similarity_classes import similarity_classes
 from hallwatch.llm.words import split_words, window_hashes
-from hallwatch.runtime import materialize, materialize_counted
 
 SHINGLE_WORDS = 5
 
@@ -51,26 +50,16 @@ def similar_documents(
         shared = overlaps(hashes, owners_of(counts), len(counts))
         return shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
 
-    signed = texts.mapInArrow(sign, "id bigint, digest binary, elements bigint, signature binary")
-    first_of_id = F.min(F.struct("digest", "elements", "signature")).alias("first")
-    measure = Measure(similarities, forest.threshold, (1 + forest.threshold) / 2)
-    with in_steps(documents.sparkSession) as keep:
-        members = materialize(signed.groupBy("id").agg(first_of_id).select("id", "first.*"))
-        originals = materialize(collapse_copies(members, "elements", "signature"))
-        candidates = neighborhoods(originals, forest).join(originals.select("id", "digest", "copies"), "id")
-        items = materialize(_with_texts(candidates, texts))
-        classes = keep(classes_of(members, originals, verify_buckets(items, measure, chunk_rows)))
+    classes = similarity_classes(
+        texts.withColumn("size", F.octet_length("content")),
+        texts.mapInArrow(sign, "id bigint, digest binary, elements bigint, signature binary"),
+        partial(neighborhoods, forest=forest),
+        Measure(similarities, forest.threshold, (1 + forest.threshold) / 2),
+        chunk_rows,
+    )
     return classes.selectExpr("id AS doc_id", "class_id", "n_links", "id = class_id AS kept")
 
 
-def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Most texts are no candidates, and a filter keeps them out of the shuffle."""
-    candidates, count = materialize_counted(candidates)
-    wanted = texts.where(BloomFilter(candidates, F.xxhash64("id"), count).may_hold(F.xxhash64("id")))
-    distinct = wanted.join(candidates, ["id", "digest"]).dropDuplicates(["id", "digest"])
-    return distinct.withColumn("size", F.octet_length("content"))
-
-
 def shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed shingles of the texts in a row, repeats included, and how many each text has: at least one."""
     hashes, counts = split_words(texts)

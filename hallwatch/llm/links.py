@@ -1,8 +1,8 @@
-"""From buckets of candidates to verified links and classes, without ever listing pairs.
+"""From buckets of candidates to verified links, without ever listing pairs.
 
-Equal contents are collapsed first. A bucket's members are then compared as one matrix; a crowded bucket is cut into
-chunks, and every two chunks are compared in a task of their own. A task returns one row per linked member, with its
-number of links and one edge of a spanning forest.
+A bucket's members are compared as one matrix. A crowded bucket is cut into chunks, and every two chunks are compared
+as a tile of their own. A tile returns one row per linked member, with its number of links and one edge of a spanning
+forest.
 
 What crowds a bucket is mostly near copies of one item. Those within half the linking distance of a pivot are all
 linked to each other, by the triangle inequality. Such a clique is counted and not compared, so its cost is linear.
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import list_values, owners_of, runs
-from hallwatch.operators.components import connected_components, smallest_reachable
-from hallwatch.operators.joins import attach, union_all, with_totals
+from hallwatch.operators.components import smallest_reachable
+from hallwatch.operators.joins import attach, with_totals
 from hallwatch.runtime import materialize, materialize_counted, parallelism
 
 CHUNK_ROWS = 128
@@ -57,21 +57,11 @@ def overlaps(values: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     return shared
 
 
-def collapse_copies(members: DataFrame, *columns: str) -> DataFrame:
-    """One row for each non-null ``digest``: its smallest ``id``, its number of ``copies`` and their ``columns``."""
-    return (
-        members.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), *(F.first(name).alias(name) for name in columns))
-    )
-
-
-def verify_buckets(items: DataFrame, measure: Measure, chunk_rows: int = CHUNK_ROWS, passes: int = 1) -> DataFrame:
+def verify_buckets(items: DataFrame, measure: Measure, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Compare the ``items`` (id, copies, buckets, size, content) that share a bucket.
 
     A pair counts in its clique, or else in the lowest bucket that it shares. The result has rows of an ``id``, some
-    of its ``links`` and a ``root`` that it is connected to. Contents are shuffled once per bucket, so the buckets can
-    be taken in several ``passes`` to save disk.
+    of its ``links`` and a ``root`` that it is connected to.
     """
     items = items.withColumn("load", F.expr(f"least(greatest(1 / {chunk_rows}, size / {_CHUNK_BYTES}), 1)"))
     crowded, any_crowded = materialize_counted(
@@ -79,10 +69,10 @@ def verify_buckets(items: DataFrame, measure: Measure, chunk_rows: int = CHUNK_R
     )
     if not any_crowded:
         whole = _in_buckets(items).withColumns({"clique": F.col("id"), **dict.fromkeys(_PLACE_IN_TILE, F.lit(0))})
-        return _verify_tiles(whole, measure, passes)
+        return _verify_tiles(whole, measure)
     cliques = materialize(_cliques(items, crowded, measure))
     items = items.join(cliques.select("id", "root"), "id", "left").withColumn("clique", F.coalesce("root", "id"))
-    return _verify_tiles(_tiles(_in_buckets(items), crowded), measure, passes).unionByName(cliques)
+    return _verify_tiles(_tiles(_in_buckets(items), crowded), measure).unionByName(cliques)
 
 
 def _in_buckets(items: DataFrame) -> DataFrame:
@@ -144,17 +134,14 @@ def _tiles(placed: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _verify_tiles(tiled: DataFrame, measure: Measure, passes: int) -> DataFrame:
+def _verify_tiles(tiled: DataFrame, measure: Measure) -> DataFrame:
     def verify(key, rows):
         bucket, low, high = (part.as_py() for part in key)
         return _verify_tile(rows, measure, bucket, low != high)
 
-    def one_pass(turn: int) -> DataFrame:
-        rows = tiled.select("id", "copies", "clique", "buckets", "content", "bucket", *_PLACE_IN_TILE)
-        tiles = rows.where(f"pmod(bucket, {passes}) = {turn}").groupBy("bucket", "low", "high")
-        return materialize(tiles.applyInArrow(verify, "id bigint, links bigint, root bigint"))
-
-    return union_all(map(one_pass, range(passes)))
+    rows = tiled.select("id", "copies", "clique", "buckets", "content", "bucket", *_PLACE_IN_TILE)
+    tiles = rows.groupBy("bucket", "low", "high")
+    return materialize(tiles.applyInArrow(verify, "id bigint, links bigint, root bigint"))
 
 
 def _verify_tile(rows: pa.Table, measure: Measure, bucket: int, across_chunks: bool) -> pa.Table:
@@ -171,19 +158,3 @@ def _verify_tile(rows: pa.Table, measure: Measure, bucket: int, across_chunks: b
     ids, links = rows["id"].to_numpy(), linked @ rows["copies"].to_numpy()
     roots = ids[smallest_reachable(np.argwhere(np.triu(linked)), len(ids))]
     return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
-
-
-def classes_of(members: DataFrame, originals: DataFrame, found: DataFrame) -> DataFrame:
-    """For each of the ``members``, its ``id``, ``n_links`` and ``class_id``, given what ``verify_buckets`` found."""
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    components = connected_components(found.selectExpr("id AS a", "root AS b"))
-    classes = (
-        originals.select("id", "digest", "copies")
-        .join(links, "id", "left")
-        .join(components, "id", "left")
-        .selectExpr("digest", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(component, id) AS class_id")
-        .where("n_links > 0")
-    )
-    return attach(members.select("id", "digest"), classes, "digest").selectExpr(
-        "id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS class_id"
-    )

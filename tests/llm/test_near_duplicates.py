@@ -11,7 +11,8 @@ import pytest
 
 from hallwatch.llm import queries, queries_sql
 from hallwatch.llm.arrays import text_bytes
-from hallwatch.llm.embedding_dedup import hashing_plan, similar_vectors
+from hallwatch.llm.embedding_dedup import similar_vectors
+from hallwatch.llm.hyperplanes import Hashing
 from hallwatch.llm.jaccard_join import similar_documents
 from hallwatch.llm.links import Measure, verify_buckets
 from hallwatch.llm.lsh_forest import LshForest
@@ -135,9 +136,16 @@ def test_the_components_match_their_sql(spark, tmp_path):
 
 @pytest.mark.parametrize("vectors", [0, 10**3, 10**6, 10**10])
 def test_the_hashing_plan_keeps_its_recall_at_any_size(vectors):
-    tables, bits = hashing_plan(vectors, 0.95, 0.9999)
-    assert 1 - (1 - (1 - math.acos(0.95) / math.pi) ** bits) ** tables >= 0.9999
-    assert vectors / 2**bits <= 128
+    hashing, pairs = Hashing.planned(vectors, 0.95, 0.9999, seed=1), 3000
+    frames = np.linalg.qr(np.random.default_rng(2).normal(size=(pairs, 64, 2)))[0]
+    (keys, sketch), (other_keys, other_sketch) = (
+        (np.array(keys.to_pylist()), np.frombuffer(b"".join(text_bytes(sketches)), np.uint8).reshape(pairs, -1))
+        for cosine in (1, 0.95)
+        for keys, sketches in [hashing.sign(pa.array(list(frames @ [cosine, math.sqrt(1 - cosine**2)])))]
+    )
+    is_close = np.bitwise_count(sketch ^ other_sketch).sum(axis=1) <= hashing.differences
+    assert ((keys == other_keys).any(axis=1) & is_close).mean() >= 0.999
+    assert vectors / 2**hashing.bits <= 256
 
 
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
