@@ -14,7 +14,7 @@ from hallwatch.plans.distributions import complaint_series
 from hallwatch.plans.features import FEATURES, LABEL, CenterFeatures
 from hallwatch.plans.segments import profile_segments, segment_centers
 from hallwatch.plans.star import Star, open_star, with_center_details
-from hallwatch.runtime import concurrently, materialize
+from hallwatch.runtime import concurrently, materialize, scratch_scope
 from hallwatch.sources.batches import BatchStore, run_name
 from hallwatch.sources.csv_files import read_csv, write_csv
 from hallwatch.sources.models import ModelBundle
@@ -119,5 +119,6 @@ def ml_suite(
 ) -> DataFrame:
     """Run the suite into ``<output_dir>/models``, and return every model's verdict on each center."""
     workspace = Workspace(spark, output_dir)
-    run = run_model_suite(open_star(spark, data_dir), workspace.store("models"), at or datetime.now())
+    with scratch_scope():
+        run = run_model_suite(open_star(spark, data_dir), workspace.store("models"), at or datetime.now())
     return run.center_outputs().select(*_VERDICTS)

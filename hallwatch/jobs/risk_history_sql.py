@@ -7,6 +7,11 @@ from hallwatch.plans.sittings_sql import SITTINGS
 
 SNAPSHOT_SCORES = f"SELECT * EXCLUDE (center_name, state_name, building_type, is_anomalous) FROM ({RISK_SCORES})"
 
+# The history after snapshots of the same data. Fill in the list of their ``timestamps``.
+SNAPSHOT_HISTORY = f"""
+    SELECT center_id, unnest({{timestamps}}::TIMESTAMP[]) AS computed_at, * EXCLUDE (center_id) FROM ({SNAPSHOT_SCORES})
+"""
+
 _COMPOSITE = "0.30 * anomaly + 0.25 * complained + 0.15 * attended + 0.10 * (infrastructure + history)"
 
 SCORES_AS_OF_EXAM_DATES = f"""

@@ -187,6 +187,12 @@ def test_a_run_without_a_timestamp_is_stamped_once_and_now(spark, awkward_dir):
     assert started <= stamp <= datetime.now()
 
 
+def test_monthly_reports_add_up_to_a_history(spark, awkward_dir, tmp_path):
+    months = [datetime(2026, 7, 1), AT]
+    *_, history = (monthly_integrity_report(spark, awkward_dir, str(tmp_path), at) for at in months)
+    assert_matches_sql(history, awkward_dir, risk_history_sql.SNAPSHOT_HISTORY.format(timestamps=[*map(str, months)]))
+
+
 def test_a_single_null_key_breaks_a_warehouse_constraint(spark, make_extracts):
     report = validate_warehouse_constraints(spark, make_extracts(center_audit=[{"audit_trigger": "routine"}]))
     assert tuples(report.where("violations > 0")) == [("fact_audit", "required", "audit_id", 1)]
