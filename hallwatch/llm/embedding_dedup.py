@@ -56,7 +56,7 @@ def similar_vectors(
     classes = similarity_classes(
         contents,
         contents.mapInArrow(sign, "id bigint, digest string, keys array<bigint>, sketch binary"),
-        partial(neighborhoods, hashing=hashing, crowd=8 * chunk_rows),
+        partial(neighborhoods, hashing=hashing, crowd=16 * chunk_rows),
         Measure(_cosines, threshold, math.cos(math.acos(threshold) / 2)),
         chunk_rows,
     )
