@@ -34,7 +34,7 @@ class BackoffAutomaton:
     def __init__(self, levels: Sequence[Ngrams], token_probabilities: np.ndarray, prior: float):
         self._order, self._tokens = len(levels), len(token_probabilities)
         labels, weights, targets, failure_targets, failure_weights = [], [], [], [[0]], [[0.0]]
-        states, longest_state, probability = 1, np.zeros(1, np.int64), token_probabilities
+        states, longest_state, probability = 1, np.zeros(1, np.int32), token_probabilities
         for length, grams in enumerate(levels, 1):
             if length > 1:
                 followed = levels[length - 2].followed[grams.history]
@@ -47,7 +47,7 @@ class BackoffAutomaton:
                 longest_state[histories] = states + np.arange(len(histories))
                 states += len(histories)
             has_arc = (grams.count > 0) | (length == 1)
-            labels.append((source * self._tokens + grams.token)[has_arc])
+            labels.append(source[has_arc] * np.int64(self._tokens) + grams.token[has_arc])
             weights.append(np.log10(probability[has_arc]))
             targets.append(longest_state[has_arc])
         self._arcs = pd.Index(np.concatenate(labels))

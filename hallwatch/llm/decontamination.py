@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import list_array, ranges, text_slices
 from hallwatch.llm.bloom_filter import BloomFilter
+from hallwatch.llm.tables import in_steps
 from hallwatch.llm.templates import NAME, PRONOUN, WORD, TemplateReader, Tokens
 from hallwatch.llm.words import window_hashes
 from hallwatch.runtime import materialize_measured
@@ -65,6 +66,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` found in it, with ``coverage`` and ``reparameterized``."""
+    with in_steps(documents.sparkSession) as keep:
+        return keep(_leaks(documents, benchmark, matching))
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items, index = materialize_measured(
         _windows(benchmark, "item_id", lambda tokens: _item_windows(tokens, matching)).distinct(),
         count=F.count("*"),

@@ -75,7 +75,7 @@ def _score_blocks(blocks: DataFrame, order: int, prior: float) -> DataFrame:
         totals = [counts.totals(replies.filter(pc.field("length") == n))[0] for n in range(1, order + 1)]
         return _Block(block).scores(totals, outcomes, prior)
 
-    counted = counts.grouped(blocks, "block").cogroup(counts.grouped(union_all(by_length), "sender"))
+    counted = blocks.groupBy("block").cogroup(union_all(by_length).groupBy("sender"))
     return counted.applyInArrow(score, _SCORES).withColumns(
         {"train_tokens": F.lit(train_tokens).cast("bigint"), "perplexity": F.expr("pow(10, -score / n_tokens)")}
     )
@@ -129,7 +129,8 @@ class _Block:
             hashes[0] = 0
         for offset in range(1, length - 1):
             hashes[self.boundaries[:-1][self.lengths >= offset] + offset] = 0
-        return np.unique(hashes, return_inverse=True)
+        keys, numbers = np.unique(hashes, return_inverse=True)
+        return keys, numbers.astype(np.int32)
 
     def own_counts(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         keys, numbers = self.ngrams(length)

@@ -10,7 +10,12 @@ from pyspark.sql.types import StructType
 
 from hallwatch.runtime import scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffle files would otherwise stay until a garbage collection, and those of all steps would add up on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Every task holds copies of a batch outside the heap, which for texts is large at the default size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,15 +37,9 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> Data
 
 @contextlib.contextmanager
 def in_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For an operator that materializes its steps. Yields a function to materialize the result, which alone is kept.
-
-    Spark frees each step's shuffle files as soon as its table is written. They would otherwise stay until a garbage
-    collection, and add up on disk.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scratch_scope() as keep:
-            yield keep
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    """For an operator that materializes its steps. Yields a function to materialize the result, which alone stays."""
+    with contextlib.ExitStack() as afterwards, scratch_scope() as keep:
+        for name, value in _STEP_SETTINGS.items():
+            afterwards.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield keep
