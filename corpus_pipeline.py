@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of an id whose text holds a benchmark item."""
-    leaked = materialize(find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct())
+    leaked = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(leaked, docs.doc_id == leaked.doc_id, "anti")
 
 
