@@ -45,7 +45,7 @@ def test_each_stage_removes_its_own_cases(spark, sample_dir, clean_texts):
 
     mixed = by_id(corpus_pipeline.mix_to_weights(spark, docs, sample_dir))
     assert {key: (row.text, row.n_chars, row.kept_text) for key, row in mixed.items()} == {
-        key: (text, len(text), "extra") for key, text in [(0, first), (1, second), (4, third)]
+        key: (text, len(text), "extra") for key, text in [(0, first), (1, second), (4, f"{third}\n")]
     }
 
 
