@@ -18,20 +18,26 @@ BLOCK_DOCUMENTS = 4
 LONGEST_PERIOD = 20_000
 
 
-def tempered_shares(documents: DataFrame, exponent: float = 0.5, resolution: int = 1000) -> DataFrame:
+def tempered_shares(
+    documents: DataFrame, exponent: float = 0.5, max_lift: float = 1.5, resolution: int = 2000
+) -> DataFrame:
     """A ``share`` for each ``source`` by its number of documents to the ``exponent``, which lifts small sources.
 
-    Shares are whole numbers, at least 1, that add up to about ``resolution``.
+    Shares are whole parts of ``resolution``. None is above ``max_lift`` times the source's part of the documents, or
+    a few stray rows would run out at once and end the mix. A source too small for one part so gets none: give a long
+    tail of small sources one name first.
     """
-    sizes = documents.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
-    share = F.greatest(F.round(resolution * F.col("size") / F.col("total")), F.lit(1)).cast("bigint")
-    return with_totals(sizes, total=F.sum("size")).select("source", share.alias("share"))
+    sizes = documents.groupBy("source").count().withColumn("tempered", F.pow("count", exponent))
+    wanted = F.round(resolution * F.col("tempered") / F.col("all_tempered"))
+    supplied = F.floor(resolution * max_lift * F.col("count") / F.col("all_documents"))
+    totalled = with_totals(sizes, all_tempered=F.sum("tempered"), all_documents=F.sum("count"))
+    return totalled.select("source", F.least(wanted, supplied).cast("bigint").alias("share"))
 
 
 def mix_sources(
     documents: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, epochs: int = 1, seed: int = SEED
 ) -> DataFrame:
-    """Schedule each ``doc_id`` so that every ``source`` gets its whole-numbered ``share`` of any stretch of slots.
+    """Schedule each ``doc_id`` so that every ``source`` always has its whole-numbered ``share`` of the slots.
 
     A source's documents are shuffled by a hash of their id and cut into blocks, of which the last may be short.
     Each document comes back once per ``epoch``, with its ``source``, ``target_weight``, ``block``, ``place`` in the

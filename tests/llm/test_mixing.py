@@ -70,7 +70,14 @@ def test_a_small_source_is_repeated_up_to_its_epochs(spark):
 
 
 def test_tempered_shares_lift_small_sources(spark):
-    assert tuples(tempered_shares(corpus(spark, {"big": 900, None: 100}))) == [(None, 250), ("big", 750)]
+    made = corpus(spark, {"big": 900, None: 100})
+    assert tuples(tempered_shares(made, max_lift=3, resolution=1000)) == [(None, 250), ("big", 750)]
+    assert tuples(tempered_shares(made, resolution=1000)) == [(None, 150), ("big", 750)]
+
+
+def test_a_few_stray_rows_do_not_end_the_mix(spark):
+    made = corpus(spark, {"web": 30_000, "books": 20_000, None: 40, "typo": 1})
+    assert mix_sources(made, tempered_shares(made)).where("in_mix").count() > 33_000
 
 
 def test_the_schedule_does_not_depend_on_partitioning_and_runs_no_python(spark, sample_dir, settings):
