@@ -22,10 +22,10 @@ from hallwatch.operators.components import smallest_reachable
 from hallwatch.operators.joins import attach, with_totals
 from hallwatch.runtime import materialize, materialize_counted, parallelism
 
-CHUNK_ROWS = 64
+CHUNK_ROWS = 128
 
-_CHUNK_BYTES = 1 << 19
-_LARGEST_CHUNK = 8
+_CHUNK_BYTES = 1 << 20
+_LARGEST_CHUNK = 4
 _COLUMNS_AT_ONCE = 4096
 _PLACE_IN_TILE = ("chunk", "low", "high")
 
