@@ -13,9 +13,12 @@ from hallwatch.llm.bloom_filter import BloomFilter
 from hallwatch.llm.tables import in_steps
 from hallwatch.llm.templates import NAME, PRONOUN, WORD, TemplateReader, Tokens
 from hallwatch.llm.words import window_hashes
-from hallwatch.runtime import materialize_measured
+from hallwatch.operators.joins import attach
+from hallwatch.runtime import materialize, materialize_counted, materialize_measured
 
 _BYTES_AT_ONCE = 1 << 19
+_WORDING = ["templated", "hash"]
+_ITEM = ["item_id", "templated", "length"]
 _WINDOWS = (
     "id bigint, templated boolean, hash bigint, position bigint, length bigint, "
     "fillers array<bigint>, kinds array<tinyint>"
@@ -28,6 +31,10 @@ class Matching(NamedTuple):
     Windows of ``window`` tokens are matched; an item with fewer, but at least ``shortest``, is one window. They
     must cover ``tokens`` of the item's tokens, or else ``share`` of them. In a template match, ``consistency`` of
     the slots must be filled as one renaming would fill them.
+
+    Windows that more than ``crowd`` items have are common wording, such as an instruction. Of items with the same
+    common wording, a document that holds nothing else of them is reported with the shortest alone. That has no
+    effect on which documents are found, or on their coverage.
     """
 
     window: int = 8
@@ -35,6 +42,7 @@ class Matching(NamedTuple):
     tokens: int = 13
     share: float = 0.8
     consistency: float = 0.85
+    crowd: int = 16
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -80,8 +88,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     widths = list(index["widths"])
     candidates = _windows(documents, "doc_id", lambda tokens: _document_windows(tokens, widths, sieve))
 
-    matched = candidates.selectExpr("id AS doc_id", "templated", "hash", "position AS at", "fillers AS found").join(
-        items.withColumnRenamed("id", "item_id"), ["templated", "hash"]
+    matched = _matched_windows(
+        candidates.selectExpr("id AS doc_id", *_WORDING, "position AS at", "fillers AS found"),
+        items.withColumnRenamed("id", "item_id"),
+        matching.crowd,
     )
     tokens = (
         matched.selectExpr("*", "posexplode(arrays_zip(kinds, fillers, found)) AS (step, token)")
@@ -99,6 +109,42 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     )
 
 
+def _matched_windows(candidates: DataFrame, items: DataFrame, crowd: int) -> DataFrame:
+    """Join the windows of documents to those of items, without pairing all that have some common wording.
+
+    Common windows meet all documents only for the items that stand in for the others. Any other item has its common
+    windows looked up in the few documents that have one of its rare windows.
+    """
+    holders = items.groupBy(*_WORDING).agg(F.count_distinct("item_id").alias("holders"))
+    crowded = holders.where(F.col("holders") > crowd).drop("holders")
+    common, any_common = materialize_counted(attach(items, crowded, _WORDING, "inner"))
+    if not any_common:
+        return candidates.join(items, _WORDING)
+    candidates, deferred = materialize(candidates), materialize(common.join(_stand_ins(common), _ITEM, "anti"))
+    direct = materialize(candidates.join(items.join(deferred, [*_ITEM, "hash"], "anti"), _WORDING))
+    wanted = direct.select("doc_id", *_ITEM).distinct().join(deferred, _ITEM)
+    return direct.unionByName(wanted.join(candidates, ["doc_id", *_WORDING]))
+
+
+def _stand_ins(common: DataFrame) -> DataFrame:
+    """The shortest of each set of items whose ``common`` windows match the same texts equally well.
+
+    Such items have the same windows at the same distances, and equal values in the same slots.
+    """
+    tokens = (
+        common.withColumn("offset", F.col("position") - F.min("position").over(Window.partitionBy(*_ITEM)))
+        .selectExpr(*_ITEM, "hash", "offset", "posexplode(arrays_zip(kinds, fillers)) AS (step, token)")
+        .withColumn("first_equal", F.min(F.expr("offset + step")).over(Window.partitionBy(*_ITEM, "token")))
+    )
+    return (
+        tokens.groupBy(*_ITEM)
+        .agg(F.bit_xor(F.xxhash64("hash", "offset", "step", "first_equal")).alias("pattern"))
+        .groupBy("templated", "pattern")
+        .agg(F.min(F.struct("length", "item_id")).alias("shortest"))
+        .select("templated", "shortest.*")
+    )
+
+
 def _in_consistent_alignments(tokens: DataFrame, least: float) -> DataFrame:
     """Keep the alignments, each a shift of an item against a document, whose slots are filled consistently.
 

@@ -1,11 +1,12 @@
 """Finding benchmark items in documents. The questions here are made up for the test."""
 
+import random
 import re
 
 import pyarrow.parquet as pq
 
 from hallwatch.llm import queries
-from hallwatch.llm.decontamination import find_contamination
+from hallwatch.llm.decontamination import Matching, find_contamination
 from tests.llm.support import by_id, documents, prose
 from tests.support import table
 
@@ -46,6 +47,35 @@ def test_items_are_found_verbatim_and_with_other_values(spark):
     assert dict(zip(expected, verdicts(spark, list(expected), items))) == expected
 
 
+def test_wording_that_many_items_share_is_not_paired_with_each_of_them(spark):
+    instruction = prose(15, "instruction")
+    items = [f"{instruction} {prose(30 - (number == 7), f'item {number}')}" for number in range(200)]
+    texts = [instruction, items[120], " ".join(instruction.split()[:12])]
+    assert verdicts(spark, texts, items) == [([7], False), ([7, 120], False), ([], False)]
+
+
+def test_items_that_stand_in_for_others_change_no_verdict(spark):
+    chance = random.Random(4)
+
+    def question():
+        who, whom, again, last = chance.choices(["Ann", "Tom", "Eve"], [6, 1, 1], k=4)
+        there, cakes, back = chance.choices(range(3), k=3)
+        return QUESTION.format(who, there, "km", whom, "she", cakes, again, back, "km", last)
+
+    def patchwork():
+        return " ".join(prose(5 + part, part) for part in chance.sample(range(6), 3))
+
+    items = benchmark(spark, list(enumerate(make() for make in [question, patchwork] * 25)))
+    made = documents(spark, [make() for make in [question, patchwork] * 40])
+    few, every = (by_id(find_contamination(made, items, Matching(crowd=crowd))) for crowd in (2, 50))
+    assert {key: (row.contaminated, row.coverage) for key, row in few.items()} == {
+        key: (row.contaminated, row.coverage) for key, row in every.items()
+    }
+    assert {row.contaminated for row in every.values()} == {False, True}
+    pairs = [{(key, item) for key, row in found.items() for item in row.item_ids} for found in (few, every)]
+    assert pairs[0] < pairs[1]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(0, None), (1, ""), (2, ITEM), (2, ITEM), (None, ITEM), (3, f"{prose(150_000, 1)} {PASSAGE}")]
     halves = [(4, " ".join(PASSAGE.split()[:7])), (5, " ".join(PASSAGE.split()[7:14]))]
