@@ -4,6 +4,9 @@ A source with weight w has its block j, counted from 0, released at slot floor(j
 ceil((j + 1) / w). Giving each slot to the released block with the earliest deadline meets all deadlines, so after
 any number of slots every source is less than one block from its share. With whole-numbered shares the schedule
 repeats after their sum, so one period places every block of the corpus. Spark's own functions do all the work.
+
+Sources of equal weight have equal deadlines, so they can be scheduled as one pool whose slots they take in turn.
+Each is then still less than one block from its share, and the period does not grow with the number of sources.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +20,8 @@ from hallwatch.runtime import materialize, materialize_measured
 BLOCK_DOCUMENTS = 4
 LONGEST_PERIOD = 20_000
 
+_POOLS_PER_DOUBLING = 2
+
 
 def tempered_shares(
     documents: DataFrame, exponent: float = 0.5, max_lift: float = 1.5, resolution: int = 2000
@@ -24,14 +29,23 @@ def tempered_shares(
     """A ``share`` for each ``source`` by its number of documents to the ``exponent``, which lifts small sources.
 
     Shares are whole parts of ``resolution``. None is above ``max_lift`` times the source's part of the documents, or
-    a few stray rows would run out at once and end the mix. A source too small for one part so gets none: give a long
-    tail of small sources one name first.
+    a few stray rows would run out at once and end the mix. Sources too small for one part form a ``pool`` with those
+    of about their size, and have its share together. Only a pool that is still too small gets none.
     """
+
+    def whole_parts(wanted: Column, supplied: Column) -> Column:
+        return F.least(F.round(wanted), F.floor(supplied)).cast("bigint")
+
     sizes = documents.groupBy("source").count().withColumn("tempered", F.pow("count", exponent))
-    wanted = F.round(resolution * F.col("tempered") / F.col("all_tempered"))
-    supplied = F.floor(resolution * max_lift * F.col("count") / F.col("all_documents"))
-    totalled = with_totals(sizes, all_tempered=F.sum("tempered"), all_documents=F.sum("count"))
-    return totalled.select("source", F.least(wanted, supplied).cast("bigint").alias("share"))
+    wanted = resolution * F.col("tempered") / F.col("all_tempered")
+    supplied = resolution * max_lift * F.col("count") / F.col("all_documents")
+    alone = (
+        with_totals(sizes, all_tempered=F.sum("tempered"), all_documents=F.sum("count"))
+        .withColumn("share", whole_parts(wanted, supplied))
+        .withColumn("pool", F.when(F.col("share") < 1, F.floor(_POOLS_PER_DOUBLING * F.log2("count"))))
+    )
+    pooled = with_totals(alone, ["pool"], together=whole_parts(F.sum(wanted), F.count("*") * F.min(supplied)))
+    return pooled.selectExpr("source", "if(pool IS NULL, share, together) AS share", "pool")
 
 
 def mix_sources(
@@ -45,6 +59,9 @@ def mix_sources(
     ``in_mix`` marks the slots before the first that a source cannot fill: the longest mix at the target weights that
     uses no document more than ``epochs`` times.
 
+    ``shares`` may name a ``pool`` for a source. Those with the same pool and share divide that share equally, and
+    it counts once. Pools go after single sources where deadlines are equal.
+
     Null is a source like any other. Sources without a positive share get no slots, and the shares of sources
     without documents are ignored. Rows without an id are left out; rows with the same id count once, with the
     smallest of their sources. Shares are added up per source, and may total ``LONGEST_PERIOD`` at most.
@@ -53,41 +70,52 @@ def mix_sources(
         raise ValueError("A block needs a document, and a mix an epoch.")
     rows = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("source").alias("source"))
     shuffled = number_rows(rows, [lottery("doc_id", seed=seed, purpose="mix"), "doc_id"], by=["source"])
-    supply = rows.groupBy("source").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
-    wanted = shares.groupBy("source").agg(F.sum("share").cast("bigint").alias("share"))
-    sources, measured = materialize_measured(
-        join_groups(supply, wanted, ["source"]).where("share > 0"), period=F.coalesce(F.sum("share"), F.lit(0))
+    seats = materialize(_seats(rows, shares, block_documents))
+    lanes, measured = materialize_measured(
+        seats.where("seat = 0").select("lane", "lane.share"), period=F.coalesce(F.sum("share"), F.lit(0))
     )
     period = measured["period"]
     if period > LONGEST_PERIOD:
         raise ValueError(f"The shares add up to {period}. Use coarser ones that add up to {LONGEST_PERIOD} at most.")
-    plan = materialize(join_groups(sources, _one_period(sources, period), ["source"]))
+    plan = F.broadcast(materialize(_one_period(lanes, period)))
 
     def slot_of(block: str) -> Column:
-        return F.expr(f"{block} DIV share * {period} + turns[int({block} % share)]")
+        turn = f"({block} * seats + seat)"
+        return F.expr(f"{turn} DIV share * {period} + turns[int({turn} % share)]")
 
-    plan = with_totals(plan, end=F.min(slot_of(f"(blocks * {epochs})")))
+    end = join_groups(seats, plan, ["lane"]).agg(F.min(slot_of(f"blocks * {epochs}"))).scalar()
     blocks = (
-        join_groups(shuffled, F.broadcast(plan), ["source"])
+        join_groups(join_groups(shuffled, seats, ["source"]), plan, ["lane"])
         .withColumn("epoch", F.expr(f"explode(sequence(0, {epochs - 1}))"))
         .withColumn("block", F.expr(f"epoch * ceil(group_size / {block_documents}) + position DIV {block_documents}"))
     )
     return blocks.select(
         "doc_id",
         "source",
-        F.expr(f"coalesce(try_divide(share, {period}), 0) AS target_weight"),
+        F.expr(f"coalesce(try_divide(share, seats * {period}), 0) AS target_weight"),
         "epoch",
         "block",
         F.expr(f"position % {block_documents} AS place"),
-        F.expr(f"block * {period} DIV share AS release"),
-        F.expr(f"((block + 1) * {period} + share - 1) DIV share AS deadline"),
+        F.expr(f"block * seats * {period} DIV share AS release"),
+        F.expr(f"((block + 1) * seats * {period} + share - 1) DIV share AS deadline"),
         slot_of("block").alias("slot"),
-        F.coalesce(slot_of("block") < F.col("end"), F.lit(False)).alias("in_mix"),
+        F.coalesce(slot_of("block") < end, F.lit(False)).alias("in_mix"),
     )
 
 
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """For each source its ``turns``: the slots of one period that earliest-deadline-first gives it."""
+def _seats(rows: DataFrame, shares: DataFrame, block_documents: int) -> DataFrame:
+    """Each source's ``blocks``, the ``lane`` that is its own or its pool's, and its ``seat`` of the ``seats``."""
+    supply = rows.groupBy("source").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
+    pool = F.min("pool") if "pool" in shares.columns else F.lit(None)
+    wanted = shares.groupBy("source").agg(F.expr("bigint(sum(share)) AS share"), pool.cast("string").alias("pool"))
+    sources = join_groups(supply, wanted, ["source"]).where("share > 0")
+    in_lanes = sources.selectExpr("source", "blocks", "(pool, if(pool IS NULL, source, NULL) AS source, share) AS lane")
+    seated = number_rows(in_lanes, ["source"], by=["lane"])
+    return seated.withColumnsRenamed({"position": "seat", "group_size": "seats"})
+
+
+def _one_period(lanes: DataFrame, period: int) -> DataFrame:
+    """For each ``lane`` its ``share`` and ``turns``: the slots of one period that earliest-deadline-first gives it."""
     earliest = f"""
         array_min(transform(turns, (taken, number) -> CASE
             WHEN size(taken) * {period} DIV shares[number] <= slot
@@ -105,8 +133,8 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
             )
         )"""
     return (
-        sources.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("listed"))
-        .selectExpr("listed.source AS source", "listed.share AS shares")
-        .selectExpr("source", f"{schedule} AS turns")
-        .selectExpr("inline(arrays_zip(source, turns))")
+        lanes.agg(F.sort_array(F.collect_list("lane")).alias("lane"))
+        .selectExpr("lane", "lane.share AS shares")
+        .selectExpr("lane", "shares AS share", f"{schedule} AS turns")
+        .selectExpr("inline(arrays_zip(lane, share, turns))")
     )

@@ -71,8 +71,8 @@ def test_a_small_source_is_repeated_up_to_its_epochs(spark):
 
 def test_tempered_shares_lift_small_sources(spark):
     made = corpus(spark, {"big": 900, None: 100})
-    assert tuples(tempered_shares(made, max_lift=3, resolution=1000)) == [(None, 250), ("big", 750)]
-    assert tuples(tempered_shares(made, resolution=1000)) == [(None, 150), ("big", 750)]
+    assert tuples(tempered_shares(made, max_lift=3, resolution=1000)) == [(None, 250, None), ("big", 750, None)]
+    assert tuples(tempered_shares(made, resolution=1000)) == [(None, 150, None), ("big", 750, None)]
 
 
 def test_a_few_stray_rows_do_not_end_the_mix(spark):
@@ -80,6 +80,21 @@ def test_a_few_stray_rows_do_not_end_the_mix(spark):
     assert mix_sources(made, tempered_shares(made)).where("in_mix").count() > 33_000
 
 
+def test_a_long_tail_of_small_sources_is_mixed_within_a_block_of_its_weights(spark):
+    sizes = {"hot": 12_000, None: 3, **{f"site {number}": 3 + number % 4 for number in range(5000)}}
+    made = corpus(spark, sizes)
+    rows = mix_sources(made, tempered_shares(made), 1).collect()
+    assert len({row.slot for row in rows} - {None}) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert sum({row.source: row.target_weight for row in rows}.values()) == pytest.approx(1)
+
+    mix = [row for row in rows if row.in_mix]
+    assert sorted(row.slot for row in mix) == list(range(len(mix)))
+    assert {row.source for row in mix} == set(sizes)
+    # A source is furthest behind its weight just before one of its blocks, and furthest ahead just after it.
+    assert all(row.slot * row.target_weight - 1 < row.block < (row.slot + 1) * row.target_weight for row in rows)
+
+
 def test_the_schedule_does_not_depend_on_partitioning_and_runs_no_python(spark, sample_dir, settings):
     schedule = queries.source_schedule(spark, sample_dir)
     expected = tuples(schedule)
