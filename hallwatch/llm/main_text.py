@@ -58,13 +58,22 @@ def extract_text(html: str, sigma: float = SIGMA) -> str:
     is_content = is_prose & ~is_heading & (ratios >= _threshold(ratios))
     in_article = _article(page, is_prose, is_content, characters * np.where(is_content, 1, _SPARSE_WEIGHT))
 
-    # A lone paragraph, item or cell that is a link belongs to the text around it. Several in a row are a menu.
-    around = np.pad(is_link, 1)
-    is_cited = is_link & ~around[:-2] & ~around[2:] & [line.block.tag in ("p", "li", "td") for line in page.lines]
-    kept = np.flatnonzero(in_article & (is_prose | is_cited & ~is_furniture))
+    kept = np.flatnonzero(in_article & (is_prose | _cited(page, is_link) & ~is_furniture))
     return "\n\n".join(page.lines[number].text for number in kept)
 
 
+def _cited(page: Page, is_link: np.ndarray) -> np.ndarray:
+    """Which links belong to the text around them: those that are a lone paragraph, item or cell.
+
+    Several in a row are a menu, and a table that holds nothing else is the frame of an advert.
+    """
+    around = np.pad(is_link, 1)
+    is_lone = is_link & ~around[:-2] & ~around[2:] & [line.block.tag in ("p", "li", "td") for line in page.lines]
+    frames = [block.first for block in page.blocks if block.tag == "table" and block.stop - block.first == 1]
+    is_lone[frames] = False
+    return is_lone
+
+
 def _in_furniture(page: Page, characters: np.ndarray) -> np.ndarray:
     """Which lines lie in furniture. A marked element that wraps the article is none, nor are the article's headings."""
     text, headlines = bounds_of(characters), _headlines(page, np.ones(len(characters), bool))

@@ -29,6 +29,8 @@ LAYOUTS = {
     "unmarked": f"<div>{LINKS}</div><div><span>We use</span> <b>biscuits</b></div><div>{STORY}</div><div>{LINKS}</div>"
     "<div>Made in 2026</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Made in 2026</table>",
+    "advert in a table": f"<table><tr><td>{LINKS}<td>"
+    + STORY.replace("<p>Short", '<table><tr><td><a href="/buy">Buy one today</a></table><p>Short'),
     "long comments": f'<article>{STORY}</article><section id="comments">{REMARKS}</section>',
     "unmarked comments": f"<article>{STORY}</article><section>{REMARKS}</section>",
     "meaningless classes": f'<div class="a1">{LINKS}</div><div class="a2"><div class="a3">{OTHER * 2}</div>'
@@ -62,6 +64,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>un<i>broken</i> <a href='/'>link</a> in a sentence</p>", "unbroken link in a sentence"),
         ("<p>See:<p><a href='/'>the report</a><p>It is long.", "See:\n\nthe report\n\nIt is long."),
         ("<article><p>Sizes:<table><tr><td>1<td><p>2</table></article>", "Sizes:\n\n1\n\n2"),
+        ("<p>Get:<table><tr><td>1<td><a href='/'>map</a></table><p>Done.", "Get:\n\n1\n\nmap\n\nDone."),
         ("<a name='top'><title>Hi</title><form><h2>Hi</h2><p>All in a form</form>", "Hi\n\nAll in a form"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
         ("just text, 1 < 2", "just text, 1 < 2"),
