@@ -80,6 +80,14 @@ def test_a_few_stray_rows_do_not_end_the_mix(spark):
     assert mix_sources(made, tempered_shares(made)).where("in_mix").count() > 33_000
 
 
+def test_the_sources_of_a_pool_take_its_slots_in_turn(spark):
+    rows = [("big", 1, None), (None, 1, "rest"), ("small", 1, "rest"), ("absent", 1, "rest")]
+    made = corpus(spark, {"big": 20, None: 1, "small": 2})
+    mix = mix_sources(made, table(spark, f"{SHARES}, pool string", rows), 1, epochs=2).where("in_mix")
+    assert [row.source for row in mix.orderBy("slot").collect()] == [*["big", None, "big", "small"] * 2, "big"]
+    assert tuples(mix.select("source", "target_weight").distinct()) == [(None, 0.25), ("big", 0.5), ("small", 0.25)]
+
+
 def test_a_long_tail_of_small_sources_is_mixed_within_a_block_of_its_weights(spark):
     sizes = {"hot": 12_000, None: 3, **{f"site {number}": 3 + number % 4 for number in range(5000)}}
     made = corpus(spark, sizes)
