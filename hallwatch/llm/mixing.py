@@ -2,25 +2,31 @@
 
 A source with weight w has its block j, counted from 0, released at slot floor(j / w) and due before slot
 ceil((j + 1) / w). Giving each slot to the released block with the earliest deadline meets all deadlines, so after
-any number of slots every source is less than one block from its share. With whole-numbered shares the schedule
-repeats after their sum, so one period places every block of the corpus. Spark's own functions do all the work.
+any number of slots every source is less than one block from its share. The blocks that wait at any slot follow from
+the release times alone, so frames of slots are scheduled side by side. With whole-numbered shares the schedule
+repeats after their sum, and one period is enough. Spark's own functions do all the work.
 
 Sources of equal weight have equal deadlines, so they can be scheduled as one pool whose slots they take in turn.
-Each is then still less than one block from its share, and the period does not grow with the number of sources.
+Each is then still less than one block from its share, and the work does not grow with the size of the pool.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hallwatch.operators.joins import join_groups, with_totals
+from hallwatch.operators.joins import attach, join_groups, with_totals
 from hallwatch.operators.ranking import number_rows
 from hallwatch.operators.sampling import SEED, lottery
-from hallwatch.runtime import materialize, materialize_measured
+from hallwatch.runtime import materialize, materialize_measured, task_count
 
 BLOCK_DOCUMENTS = 4
 LONGEST_PERIOD = 20_000
 
-_POOLS_PER_DOUBLING = 2
+# Fractional shares become fixed-point numbers, rounded up, so that release times and deadlines are exact.
+_FIXED_POINT = 1 << 48
+_FRAME_SLOTS = 256
+_COMPARISONS_PER_TASK = 200_000
 
 
 def tempered_shares(
@@ -28,30 +34,28 @@ def tempered_shares(
 ) -> DataFrame:
     """A ``share`` for each ``source`` by its number of documents to the ``exponent``, which lifts small sources.
 
-    Shares are whole parts of ``resolution``. None is above ``max_lift`` times the source's part of the documents, or
-    a few stray rows would run out at once and end the mix. Sources too small for one part form a ``pool`` with those
-    of about their size, and have its share together. Only a pool that is still too small gets none.
+    Shares are parts of ``resolution``, positive and not rounded. None is above ``max_lift`` times the source's part of
+    the documents, or a few stray rows would run out at once and end the mix. Sources with less than one part form a
+    ``pool`` with those of the same size, and have its share together.
     """
-
-    def whole_parts(wanted: Column, supplied: Column) -> Column:
-        return F.least(F.round(wanted), F.floor(supplied)).cast("bigint")
-
-    sizes = documents.groupBy("source").count().withColumn("tempered", F.pow("count", exponent))
+    sizes = materialize(documents.groupBy("source").count()).withColumn("tempered", F.pow("count", exponent))
     wanted = resolution * F.col("tempered") / F.col("all_tempered")
     supplied = resolution * max_lift * F.col("count") / F.col("all_documents")
-    alone = (
-        with_totals(sizes, all_tempered=F.sum("tempered"), all_documents=F.sum("count"))
-        .withColumn("share", whole_parts(wanted, supplied))
-        .withColumn("pool", F.when(F.col("share") < 1, F.floor(_POOLS_PER_DOUBLING * F.log2("count"))))
+    # A sum of decimals does not depend on the order of the rows.
+    all_tempered = F.sum(F.col("tempered").cast("decimal(38, 15)")).cast("double")
+    alone = materialize(
+        with_totals(sizes, all_tempered=all_tempered, all_documents=F.sum("count"))
+        .withColumn("share", F.least(wanted, supplied))
+        .withColumn("pool", F.when(F.col("share") < 1, F.col("count")))
     )
-    pooled = with_totals(alone, ["pool"], together=whole_parts(F.sum(wanted), F.count("*") * F.min(supplied)))
+    pooled = with_totals(alone, ["pool"], together=F.count("*") * F.min("share"))
     return pooled.selectExpr("source", "if(pool IS NULL, share, together) AS share", "pool")
 
 
 def mix_sources(
     documents: DataFrame, shares: DataFrame, block_documents: int = BLOCK_DOCUMENTS, epochs: int = 1, seed: int = SEED
 ) -> DataFrame:
-    """Schedule each ``doc_id`` so that every ``source`` always has its whole-numbered ``share`` of the slots.
+    """Schedule each ``doc_id`` so that every ``source`` always has its ``share`` of the slots.
 
     A source's documents are shuffled by a hash of their id and cut into blocks, of which the last may be short.
     Each document comes back once per ``epoch``, with its ``source``, ``target_weight``, ``block``, ``place`` in the
@@ -64,42 +68,57 @@ def mix_sources(
 
     Null is a source like any other. Sources without a positive share get no slots, and the shares of sources
     without documents are ignored. Rows without an id are left out; rows with the same id count once, with the
-    smallest of their sources. Shares are added up per source, and may total ``LONGEST_PERIOD`` at most.
+    smallest of their sources. Shares may be fractions, are added up per source, and total ``LONGEST_PERIOD`` at most.
     """
     if block_documents < 1 or epochs < 1:
         raise ValueError("A block needs a document, and a mix an epoch.")
     rows = documents.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("source").alias("source"))
     shuffled = number_rows(rows, [lottery("doc_id", seed=seed, purpose="mix"), "doc_id"], by=["source"])
-    seats = materialize(_seats(rows, shares, block_documents))
-    lanes, measured = materialize_measured(
-        seats.where("seat = 0").select("lane", "lane.share"), period=F.coalesce(F.sum("share"), F.lit(0))
+    seats, measured = materialize_measured(
+        _seats(rows, shares, block_documents),
+        lanes=F.expr("count_if(seat = 0)"),
+        total=F.expr("coalesce(sum(if(seat = 0, lane.share, 0)), 0)"),
+        fractions=F.expr("count_if(lane.share % 1 > 0)"),
+        periods=F.expr(f"coalesce(max((blocks * {epochs} + 1) * seats / lane.share), 0)"),
     )
-    period = measured["period"]
-    if period > LONGEST_PERIOD:
-        raise ValueError(f"The shares add up to {period}. Use coarser ones that add up to {LONGEST_PERIOD} at most.")
-    plan = F.broadcast(materialize(_one_period(lanes, period)))
+    total = measured["total"]
+    if total > LONGEST_PERIOD:
+        raise ValueError(f"The shares add up to {total}. Use coarser ones that add up to {LONGEST_PERIOD} at most.")
+    scale = _FIXED_POINT if measured["fractions"] else 1
+    lanes, scaled = materialize_measured(
+        seats.where("seat = 0")
+        .agg(F.sort_array(F.collect_list("lane")).alias("lanes"))
+        .selectExpr("posexplode(lanes) AS (number, lane)")
+        .withColumn("share", F.ceil(F.col("lane.share") * scale)),
+        period=F.coalesce(F.sum("share"), F.lit(1)),
+    )
+    period = scaled["period"]
+    slots = math.ceil(measured["periods"] * period / scale) + 1 if measured["fractions"] else period
+    plan = materialize(_schedule(lanes, measured["lanes"], period, slots))
 
-    def slot_of(block: str) -> Column:
+    def with_slot(seated: DataFrame, block: str) -> DataFrame:
         turn = f"({block} * seats + seat)"
-        return F.expr(f"{turn} DIV share * {period} + turns[int({turn} % share)]")
+        placed = attach(seated.withColumn("turn", F.expr(f"{turn} % share")), plan, ["number", "turn"])
+        return placed.withColumn("slot", F.expr(f"{turn} DIV share * {period} + slot"))
 
-    end = join_groups(seats, plan, ["lane"]).agg(F.min(slot_of(f"blocks * {epochs}"))).scalar()
+    seats = join_groups(seats, lanes, ["lane"])
+    end = with_slot(seats, f"blocks * {epochs}").agg(F.min("slot")).scalar()
     blocks = (
-        join_groups(join_groups(shuffled, seats, ["source"]), plan, ["lane"])
+        join_groups(shuffled, seats, ["source"])
         .withColumn("epoch", F.expr(f"explode(sequence(0, {epochs - 1}))"))
         .withColumn("block", F.expr(f"epoch * ceil(group_size / {block_documents}) + position DIV {block_documents}"))
     )
-    return blocks.select(
+    return with_slot(blocks, "block").select(
         "doc_id",
         "source",
-        F.expr(f"coalesce(try_divide(share, seats * {period}), 0) AS target_weight"),
+        F.expr(f"coalesce(share / (double(seats) * {period}), 0) AS target_weight"),
         "epoch",
         "block",
         F.expr(f"position % {block_documents} AS place"),
-        F.expr(f"block * seats * {period} DIV share AS release"),
-        F.expr(f"((block + 1) * seats * {period} + share - 1) DIV share AS deadline"),
-        slot_of("block").alias("slot"),
-        F.coalesce(slot_of("block") < end, F.lit(False)).alias("in_mix"),
+        F.expr(_floor("block * seats", period, "share")).alias("release"),
+        F.expr(_ceil("(block + 1) * seats", period, "share")).alias("deadline"),
+        "slot",
+        F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -107,34 +126,96 @@ def _seats(rows: DataFrame, shares: DataFrame, block_documents: int) -> DataFram
     """Each source's ``blocks``, the ``lane`` that is its own or its pool's, and its ``seat`` of the ``seats``."""
     supply = rows.groupBy("source").agg(F.ceil(F.count("*") / block_documents).alias("blocks"))
     pool = F.min("pool") if "pool" in shares.columns else F.lit(None)
-    wanted = shares.groupBy("source").agg(F.expr("bigint(sum(share)) AS share"), pool.cast("string").alias("pool"))
+    wanted = shares.groupBy("source").agg(F.expr("double(sum(share)) AS share"), pool.cast("string").alias("pool"))
     sources = join_groups(supply, wanted, ["source"]).where("share > 0")
     in_lanes = sources.selectExpr("source", "blocks", "(pool, if(pool IS NULL, source, NULL) AS source, share) AS lane")
     seated = number_rows(in_lanes, ["source"], by=["lane"])
     return seated.withColumnsRenamed({"position": "seat", "group_size": "seats"})
 
 
-def _one_period(lanes: DataFrame, period: int) -> DataFrame:
-    """For each ``lane`` its ``share`` and ``turns``: the slots of one period that earliest-deadline-first gives it."""
-    earliest = f"""
-        array_min(transform(turns, (taken, number) -> CASE
-            WHEN size(taken) * {period} DIV shares[number] <= slot
-            THEN struct(((size(taken) + 1) * {period} + shares[number] - 1) DIV shares[number] AS due, number AS number)
-        END)).number"""
-    # The inner aggregate over one element only names the winner, so that it is found once per slot.
-    schedule = f"""
+def _floor(count: str, times: int | str, over: int | str) -> str:
+    """SQL for ``count * times / over`` rounded down. The product may be beyond 64 bits."""
+    return f"(CAST({count} AS decimal(38, 0)) * {times} DIV {over})"
+
+
+def _ceil(count: str, times: int | str, over: int | str) -> str:
+    """SQL for ``count * times / over`` rounded up."""
+    return f"((CAST({count} AS decimal(38, 0)) * {times} + {over} - 1) DIV {over})"
+
+
+def _schedule(lanes: DataFrame, lane_count: int, period: int, slots: int) -> DataFrame:
+    """For the first ``slots`` at least, the lane's ``number`` and ``turn`` that have the earliest deadline there."""
+    spark, length = lanes.sparkSession, max(_FRAME_SLOTS, lane_count)
+    tasks = task_count(spark, slots * lane_count, _COMPARISONS_PER_TASK)
+    shares = lanes.agg(F.expr("sort_array(collect_list(struct(number, share))).share AS shares"))
+    frames = spark.range(0, slots, length, tasks).toDF("start").crossJoin(F.broadcast(shares))
+
+    def head(turn: str) -> str:
+        return f"""named_struct(
+            'due', {_ceil(f"{turn} + 1", period, "lane.share")}, 'number', lane.number,
+            'release', {_floor(turn, period, "lane.share")}, 'turn', {turn}, 'share', lane.share
+        )"""
+
+    # The turns that still wait at a frame's start are those with the latest deadlines that had room to wait together.
+    heads = f"""
         aggregate(
-            sequence(0, {max(period, 1)} - 1),
-            transform(shares, share -> CAST(array() AS array<int>)),
-            (turns, slot) -> aggregate(
-                array({earliest}),
-                turns,
-                (so_far, winner) -> transform(so_far, (own, n) -> IF(n = winner, array_append(own, slot), own))
+            latest,
+            slice(latest, 1, 0),
+            (waiting, lane) -> IF(
+                array_min(transform(sort_array(array_append(waiting.room, lane.room)), (room, n) -> room - n)) > 0,
+                array_append(waiting, lane),
+                waiting
+            ),
+            waiting -> concat(
+                transform(waiting, lane -> {head("lane.turn")}),
+                transform(array_except(latest, waiting), lane -> {head("lane.turn + 1")})
             )
         )"""
+    # The transform over one element only names the winner, so that it is found once per slot.
+    winners = f"""
+        aggregate(
+            sequence(start, start + {length - 1}),
+            named_struct('heads', heads, 'winners', slice(heads, 1, 0)),
+            (so_far, slot) -> transform(
+                array(array_min(filter(so_far.heads, lane -> lane.release <= slot))),
+                winner -> named_struct(
+                    'heads', transform(so_far.heads, lane -> IF(
+                        lane.number = winner.number, {head("lane.turn + 1")}, lane
+                    )),
+                    'winners', array_append(so_far.winners, winner)
+                )
+            )[0]
+        ).winners"""
+    return (
+        _latest_turns(frames, length, period)
+        .repartition(tasks, "start")
+        .groupBy("start")
+        .agg(F.expr("sort_array(collect_list(struct(due, number, turn, share, room)), false) AS latest"))
+        .selectExpr("start", f"{heads} AS heads")
+        .selectExpr("start", f"posexplode_outer({winners}) AS (step, winner)")
+        .selectExpr("winner.number", "winner.turn", "start + step AS slot")
+    )
+
+
+def _latest_turns(frames: DataFrame, length: int, period: int) -> DataFrame:
+    """Each lane's last ``turn`` released before a frame's ``start``, or -1, and when it is ``due``.
+
+    Every slot serves one turn, so the number that wait at a slot is the number released before it, less the slot.
+    A turn's ``room`` is the least that this number has been since its release.
+    """
+    before, now = (_ceil(slot, "share", period) for slot in (f"greatest(start - {length}, 0)", "start"))
+    releases = f"transform(sequence({before}, {now}), turn -> least({_floor('turn', period, 'share')}, start))"
+    latest = f"""named_struct(
+        'number', number, 'share', share, 'turn', {now} - 1,
+        'release', {_floor(f"{now} - 1", period, "share")}, 'due', {_ceil(now, period, "share")}
+    )"""
+    least_in_frame = F.expr("earlier + array_min(transform(releases, (slot, n) -> IF(slot > release, n - slot, NULL)))")
     return (
-        lanes.agg(F.sort_array(F.collect_list("lane")).alias("lane"))
-        .selectExpr("lane", "lane.share AS shares")
-        .selectExpr("lane", "shares AS share", f"{schedule} AS turns")
-        .selectExpr("inline(arrays_zip(lane, share, turns))")
+        frames.selectExpr(
+            "*",
+            f"aggregate(shares, 0L, (so_far, share) -> so_far + {before}) AS earlier",
+            f"sort_array(flatten(transform(shares, share -> {releases}))) AS releases",
+        )
+        .selectExpr("start", "earlier", "releases", f"inline(transform(shares, (share, number) -> {latest}))")
+        .withColumn("room", F.min(least_in_frame).over(Window.partitionBy("number", "turn").orderBy("start")))
     )

@@ -80,6 +80,29 @@ def test_a_few_stray_rows_do_not_end_the_mix(spark):
     assert mix_sources(made, tempered_shares(made)).where("in_mix").count() > 33_000
 
 
+def test_the_smallest_sources_are_in_the_mix_at_their_unrounded_weights(spark):
+    sizes = {"web": 30_000, "books": 15_000, "code": 4_959, "notes": 30, "rare": 6, "one in 10,000": 5}
+    roots = sum(map(math.sqrt, sizes.values()))
+    shares = {source: min(math.sqrt(size) / roots, 1.5 * size / 50_000) for source, size in sizes.items()}
+    made = corpus(spark, sizes)
+    rows = mix_sources(made, tempered_shares(made)).collect()
+    assert {row.source for row in rows if row.in_mix} == set(sizes)
+    assert {row.source: row.target_weight for row in rows} == pytest.approx(
+        {source: share / sum(shares.values()) for source, share in shares.items()}, rel=1e-9
+    )
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+@pytest.mark.parametrize("parts", [[7.3, 0.004], [5.7, 3.1, 1.9, 0.61, 0.3, 0.05, 0.021, 0.009, 0.004, 0.004, 0.0007]])
+def test_fractional_shares_give_the_earliest_deadline_schedule(spark, parts):
+    shares = dict(zip("abcdefghijk", parts))
+    weights = {source: Fraction(share) / sum(map(Fraction, parts)) for source, share in shares.items()}
+    made = corpus(spark, {source: math.ceil(9000 * weight) for source, weight in weights.items()})
+    rows = mix_sources(made, table(spark, "source string, share double", shares.items()), 1).collect()
+    expected = list(itertools.islice(earliest_deadline_first(weights), max(row.slot for row in rows) + 1))
+    assert all(expected[row.slot] == (row.source, row.block) for row in rows)
+
+
 def test_the_sources_of_a_pool_take_its_slots_in_turn(spark):
     rows = [("big", 1, None), (None, 1, "rest"), ("small", 1, "rest"), ("absent", 1, "rest")]
     made = corpus(spark, {"big": 20, None: 1, "small": 2})
