@@ -19,6 +19,8 @@ from hallwatch.runtime import materialize, materialize_counted, materialize_meas
 _BYTES_AT_ONCE = 1 << 19
 _WORDING = ["templated", "hash"]
 _ITEM = ["item_id", "templated", "length"]
+_ALIGNMENT = ["doc_id", *_ITEM, "shift"]
+_HAS_WORD = f"array_contains(kinds, {WORD})"
 _WINDOWS = (
     "id bigint, templated boolean, hash bigint, position bigint, length bigint, "
     "fillers array<bigint>, kinds array<tinyint>"
@@ -30,7 +32,8 @@ class Matching(NamedTuple):
 
     Windows of ``window`` tokens are matched; an item with fewer, but at least ``shortest``, is one window. They
     must cover ``tokens`` of the item's tokens, or else ``share`` of them. In a template match, ``consistency`` of
-    the slots must be filled as one renaming would fill them.
+    the slots must be filled as one renaming would fill them, and the windows at one shift must together hold half a
+    window of plain words, as slots alone would match any table or title.
 
     Windows that more than ``crowd`` items have are common wording, such as an instruction. Of items with the same
     common wording, a document that holds nothing else of them is reported with the shortest alone. That has no
@@ -82,25 +85,19 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     items, index = materialize_measured(
         _windows(benchmark, "item_id", lambda tokens: _item_windows(tokens, matching)).distinct(),
         count=F.count("*"),
+        bare=F.expr(f"count_if(NOT {_HAS_WORD})"),
         widths=F.collect_set(F.size("fillers")),
     )
     sieve = BloomFilter(items, F.col("hash"), index["count"])
     widths = list(index["widths"])
-    candidates = _windows(documents, "doc_id", lambda tokens: _document_windows(tokens, widths, sieve))
+    windows = _windows(documents, "doc_id", lambda tokens: _document_windows(tokens, widths, sieve))
+    candidates = materialize(windows.selectExpr("id AS doc_id", *_WORDING, "position AS at", "fillers AS found"))
+    items = items.withColumnRenamed("id", "item_id")
+    worded, bare = items.where(_HAS_WORD), items.where(f"NOT {_HAS_WORD}") if index["bare"] else items.limit(0)
 
-    matched = _matched_windows(
-        candidates.selectExpr("id AS doc_id", *_WORDING, "position AS at", "fillers AS found"),
-        items.withColumnRenamed("id", "item_id"),
-        matching.crowd,
-    )
-    tokens = (
-        matched.selectExpr("*", "posexplode(arrays_zip(kinds, fillers, found)) AS (step, token)")
-        .withColumns({"shift": F.expr("at - position"), "place": F.expr("position + step")})
-        .select("doc_id", "item_id", "templated", "length", "shift", "place", "token.*")
-        .distinct()
-    )
+    matched = _matched_windows(candidates, worded, matching.crowd)
     return (
-        _in_consistent_alignments(tokens, matching.consistency)
+        _in_sound_alignments(_aligned_tokens(matched, candidates, bare), matching)
         .groupBy("doc_id", "item_id", "templated", "length")
         .agg(F.count_distinct("place").alias("covered"))
         .where((F.col("covered") >= matching.tokens) | (F.col("covered") >= matching.share * F.col("length")))
@@ -120,7 +117,7 @@ def _matched_windows(candidates: DataFrame, items: DataFrame, crowd: int) -> Dat
     common, any_common = materialize_counted(attach(items, crowded, _WORDING, "inner"))
     if not any_common:
         return candidates.join(items, _WORDING)
-    candidates, deferred = materialize(candidates), materialize(common.join(_stand_ins(common), _ITEM, "anti"))
+    deferred = materialize(common.join(_stand_ins(common), _ITEM, "anti"))
     direct = materialize(candidates.join(items.join(deferred, [*_ITEM, "hash"], "anti"), _WORDING))
     wanted = direct.select("doc_id", *_ITEM).distinct().join(deferred, _ITEM)
     return direct.unionByName(wanted.join(candidates, ["doc_id", *_WORDING]))
@@ -145,24 +142,41 @@ def _stand_ins(common: DataFrame) -> DataFrame:
     )
 
 
-def _in_consistent_alignments(tokens: DataFrame, least: float) -> DataFrame:
-    """Keep the alignments, each a shift of an item against a document, whose slots are filled consistently.
+def _aligned_tokens(matched: DataFrame, candidates: DataFrame, bare: DataFrame) -> DataFrame:
+    """The tokens of each alignment, a shift of an item against a document, that the ``matched`` windows give.
+
+    ``bare`` windows, which are all slots, start no alignment. They are looked up where they would extend one.
+    """
+    seeds = matched.withColumn("shift", F.expr("at - position"))
+    wanted = seeds.select(*_ALIGNMENT).distinct().join(bare, _ITEM).withColumn("at", F.expr("position + shift"))
+    return (
+        seeds.unionByName(wanted.join(candidates, ["doc_id", *_WORDING, "at"]))
+        .selectExpr("*", "posexplode(arrays_zip(kinds, fillers, found)) AS (step, token)")
+        .selectExpr(*_ALIGNMENT, "position + step AS place", "token.*")
+        .distinct()
+    )
+
+
+def _in_sound_alignments(tokens: DataFrame, matching: Matching) -> DataFrame:
+    """Keep the alignments that have enough plain words, and whose slots are filled consistently.
 
     Equal values of the item must have become equal values, and different names different names. A slot is
     consistent to the extent that the other slots with its old value, or with its new name, agree with it.
     """
-    alignment = ["doc_id", "item_id", "templated", "shift"]
+    alignment = Window.partitionBy(*_ALIGNMENT)
 
     def alike(*columns: str):
-        return F.count("*").over(Window.partitionBy(*alignment, "kinds", *columns))
+        return F.count("*").over(Window.partitionBy(*_ALIGNMENT, "kinds", *columns))
 
     rivals = F.greatest(alike("fillers"), F.when(F.col("kinds") == NAME, alike("found")))
     agreement = F.when(~F.col("kinds").isin(WORD, PRONOUN), alike("fillers", "found") / rivals)
     return (
         tokens.repartition("doc_id", "item_id")
         .withColumn("agreement", agreement)
-        .withColumn("consistency", F.avg("agreement").over(Window.partitionBy(*alignment)))
-        .where(F.col("consistency").isNull() | (F.col("consistency") >= least))
+        .withColumn("consistency", F.avg("agreement").over(alignment))
+        .withColumn("words", F.count_if(F.col("kinds") == WORD).over(alignment))
+        .where(F.col("consistency").isNull() | (F.col("consistency") >= matching.consistency))
+        .where(f"2 * words >= least(length, {matching.window})")
     )
 
 
@@ -205,12 +219,11 @@ def _hashes(tokens: Tokens, width: int) -> np.ndarray:
 
 
 def _item_windows(tokens: Tokens, matching: Matching) -> Iterator[tuple]:
-    """All windows of the items but those that are mostly slots, which would match any table or title."""
+    """All windows of the items. An item that is shorter than a window is one."""
     lengths = np.bincount(tokens.text)[tokens.text]
     for width in range(matching.shortest, min(matching.window, len(lengths)) + 1):
         starts = np.flatnonzero(tokens.text[: len(lengths) - width + 1] == tokens.text[width - 1 :])
-        words = np.convolve(tokens.kind == WORD, np.ones(width, np.int64), "valid")[starts]
-        starts = starts[(np.minimum(lengths[starts], matching.window) == width) & (2 * words >= width)]
+        starts = starts[np.minimum(lengths[starts], matching.window) == width]
         yield width, starts, _hashes(tokens, width)[starts]
 
 

@@ -47,6 +47,21 @@ def test_items_are_found_verbatim_and_with_other_values(spark):
     assert dict(zip(expected, verdicts(spark, list(expected), items))) == expected
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    items = [
+        "Tom drives 60 miles per hour for 3 hours. How far does he go?",
+        "What is the mean of 1 kg, 2 kg, 3 kg, 4 kg, 5 kg, 6 kg, 7 kg, 8 kg?",
+        "Tom ran 1 mile, 2 miles and 3 miles; Bob swam 4 miles, 5 miles or 6 miles.",
+    ]
+    expected = {
+        "Ann drives 45 km per hour for 2 hours. How far does she go?": ([0], True),
+        "What is the mean of 9 g, 8 g, 7 g, 6 g, 5 g, 4 g, 3 g, 2 g?": ([1], True),
+        "Eve ran 7 km, 8 km and 9 km; Ann swam 1 km, 2 km or 3 km.": ([2], True),
+        "A table of 9 g, 8 g, 7 g, 6 g, 5 g, 4 g, 3 g, 2 g": ([], False),
+    }
+    assert dict(zip(expected, verdicts(spark, list(expected), items))) == expected
+
+
 def test_wording_that_many_items_share_is_not_paired_with_each_of_them(spark):
     instruction = prose(15, "instruction")
     items = [f"{instruction} {prose(30 - (number == 7), f'item {number}')}" for number in range(200)]
