@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hallwatch.llm.decontamination import find_leaks
+from hallwatch.llm.decontamination import leaked_documents
 from hallwatch.llm.jaccard_join import similar_documents
 from hallwatch.llm.mixing import mix_sources, tempered_shares
 from hallwatch.llm.queries import QUALITY_CUTOFF, quality_model
@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of an id whose text holds a benchmark item."""
-    leaked = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    leaked = leaked_documents(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(leaked, docs.doc_id == leaked.doc_id, "anti")
 
 

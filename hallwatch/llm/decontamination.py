@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hallwatch.llm.arrays import list_array, ranges, text_slices
@@ -13,13 +13,14 @@ from hallwatch.llm.bloom_filter import BloomFilter
 from hallwatch.llm.tables import in_steps
 from hallwatch.llm.templates import NAME, PRONOUN, WORD, TemplateReader, Tokens
 from hallwatch.llm.words import window_hashes
-from hallwatch.operators.joins import attach
+from hallwatch.operators.joins import attach, with_totals
 from hallwatch.runtime import materialize, materialize_counted, materialize_measured
 
 _BYTES_AT_ONCE = 1 << 19
 _WORDING = ["templated", "hash"]
 _ITEM = ["item_id", "templated", "length"]
-_ALIGNMENT = ["doc_id", *_ITEM, "shift"]
+_MATCH = ["doc_id", *_ITEM, "for_group"]
+_ALIGNMENT = [*_MATCH, "shift"]
 _HAS_WORD = f"array_contains(kinds, {WORD})"
 _WINDOWS = (
     "id bigint, templated boolean, hash bigint, position bigint, length bigint, "
@@ -35,9 +36,8 @@ class Matching(NamedTuple):
     the slots must be filled as one renaming would fill them, and the windows at one shift must together hold half a
     window of plain words, as slots alone would match any table or title.
 
-    Windows that more than ``crowd`` items have are common wording, such as an instruction. Of items with the same
-    common wording, a document that holds nothing else of them is reported with the shortest alone. That has no
-    effect on which documents are found, or on their coverage.
+    Windows that more than ``crowd`` items have are common wording, such as an instruction. It is matched once
+    for all items that have the same, which saves work and has no effect on the result.
     """
 
     window: int = 8
@@ -78,10 +78,42 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` found in it, with ``coverage`` and ``reparameterized``."""
     with in_steps(documents.sparkSession) as keep:
-        return keep(_leaks(documents, benchmark, matching))
+        own, shared, members = _matches(documents, benchmark, matching)
+        through_group = shared.join(members, "group").join(own, ["doc_id", *_ITEM], "anti").drop("group")
+        return keep(
+            own.unionByName(through_group)
+            .where(_is_leak(matching))
+            .groupBy("doc_id", "item_id")
+            .agg(F.max(F.expr("covered / length")).alias("coverage"), F.min("templated").alias("reparameterized"))
+        )
+
+
+def leaked_documents(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Each ``doc_id`` of ``find_leaks`` once. Items with the same common wording are counted instead of listed."""
+    with in_steps(documents.sparkSession) as keep:
+        own, shared, members = _matches(documents, benchmark, matching)
+        is_leak, pair = _is_leak(matching), ["doc_id", "group"]
+        reached = shared.select("group", "covered").distinct().join(members, "group").where(is_leak)
+        overruled = own.drop("covered").join(members, _ITEM).join(shared, pair).where(is_leak)
+        through_group = (
+            attach(shared, reached.groupBy("group", "covered").agg(F.expr("count(*) AS reached")), ["group", "covered"])
+            .join(overruled.groupBy(*pair).agg(F.expr("count(*) AS overruled")), pair, "left")
+            .where("reached > coalesce(overruled, 0)")
+        )
+        return keep(own.where(is_leak).select("doc_id").union(through_group.select("doc_id")).distinct())
+
+
+def _is_leak(matching: Matching) -> Column:
+    covered = F.col("covered")
+    return (covered > 0) & ((covered >= matching.tokens) | (covered >= matching.share * F.col("length")))
+
 
+def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tokens ``covered`` per document and item, those per document and ``group``, and the members of the groups.
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    A group's common wording meets the documents once, and its count holds for every member. Only where a document
+    also has a rare window of an item is the item matched on its own, and that count, even 0, overrules the group's.
+    """
     items, index = materialize_measured(
         _windows(benchmark, "item_id", lambda tokens: _item_windows(tokens, matching)).distinct(),
         count=F.count("*"),
@@ -95,51 +127,48 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     items = items.withColumnRenamed("id", "item_id")
     worded, bare = items.where(_HAS_WORD), items.where(f"NOT {_HAS_WORD}") if index["bare"] else items.limit(0)
 
-    matched = _matched_windows(candidates, worded, matching.crowd)
-    return (
-        _in_sound_alignments(_aligned_tokens(matched, candidates, bare), matching)
-        .groupBy("doc_id", "item_id", "templated", "length")
-        .agg(F.count_distinct("place").alias("covered"))
-        .where((F.col("covered") >= matching.tokens) | (F.col("covered") >= matching.share * F.col("length")))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.expr("covered / length")).alias("coverage"), F.min("templated").alias("reparameterized"))
+    holders = worded.groupBy(*_WORDING).agg(F.count_distinct("item_id").alias("holders"))
+    crowded = holders.where(F.col("holders") > matching.crowd).drop("holders")
+    common, any_common = materialize_counted(attach(worded, crowded, _WORDING, "inner"))
+    if any_common:
+        members = materialize(_groups(common.unionByName(bare.join(common, _ITEM, "semi"))))
+        stand_ins = common.join(members.select("group.*"), _ITEM, "semi")
+        rare = materialize(candidates.join(worded.join(crowded, _WORDING, "anti"), _WORDING))
+        wanted = rare.select("doc_id", *_ITEM).distinct().join(common, _ITEM)
+        matched = (
+            rare.unionByName(wanted.join(candidates, ["doc_id", *_WORDING]))
+            .withColumn("for_group", F.lit(False))
+            .unionByName(candidates.join(stand_ins, _WORDING).withColumn("for_group", F.lit(True)))
+        )
+    else:
+        members = items.select(*_ITEM, F.struct(*_ITEM).alias("group")).limit(0)
+        matched = candidates.join(worded, _WORDING).withColumn("for_group", F.lit(False))
+    counts = materialize(
+        _with_soundness(_aligned_tokens(matched, candidates, bare), matching)
+        .groupBy(*_MATCH)
+        .agg(F.count_distinct(F.when(F.col("is_sound"), F.col("place"))).alias("covered"))
     )
+    shared = counts.where("for_group").select("doc_id", F.struct(*_ITEM).alias("group"), "covered")
+    return counts.where("NOT for_group").drop("for_group"), shared, members
 
 
-def _matched_windows(candidates: DataFrame, items: DataFrame, crowd: int) -> DataFrame:
-    """Join the windows of documents to those of items, without pairing all that have some common wording.
-
-    Common windows meet all documents only for the items that stand in for the others. Any other item has its common
-    windows looked up in the few documents that have one of its rare windows.
-    """
-    holders = items.groupBy(*_WORDING).agg(F.count_distinct("item_id").alias("holders"))
-    crowded = holders.where(F.col("holders") > crowd).drop("holders")
-    common, any_common = materialize_counted(attach(items, crowded, _WORDING, "inner"))
-    if not any_common:
-        return candidates.join(items, _WORDING)
-    deferred = materialize(common.join(_stand_ins(common), _ITEM, "anti"))
-    direct = materialize(candidates.join(items.join(deferred, [*_ITEM, "hash"], "anti"), _WORDING))
-    wanted = direct.select("doc_id", *_ITEM).distinct().join(deferred, _ITEM)
-    return direct.unionByName(wanted.join(candidates, ["doc_id", *_WORDING]))
-
+def _groups(windows: DataFrame) -> DataFrame:
+    """Each item's ``group``: the first of the items whose given ``windows`` match the same texts equally well.
 
-def _stand_ins(common: DataFrame) -> DataFrame:
-    """The shortest of each set of items whose ``common`` windows match the same texts equally well.
-
-    Such items have the same windows at the same distances, and equal values in the same slots.
+    Such items have the same windows at the same distances, and equal values in the same slots. An id that has several
+    texts with windows at the same place is a group of its own.
     """
     tokens = (
-        common.withColumn("offset", F.col("position") - F.min("position").over(Window.partitionBy(*_ITEM)))
+        windows.withColumn("offset", F.col("position") - F.min("position").over(Window.partitionBy(*_ITEM)))
         .selectExpr(*_ITEM, "hash", "offset", "posexplode(arrays_zip(kinds, fillers)) AS (step, token)")
         .withColumn("first_equal", F.min(F.expr("offset + step")).over(Window.partitionBy(*_ITEM, "token")))
     )
-    return (
-        tokens.groupBy(*_ITEM)
-        .agg(F.bit_xor(F.xxhash64("hash", "offset", "step", "first_equal")).alias("pattern"))
-        .groupBy("templated", "pattern")
-        .agg(F.min(F.struct("length", "item_id")).alias("shortest"))
-        .select("templated", "shortest.*")
+    patterns = tokens.groupBy(*_ITEM).agg(
+        F.bit_xor(F.xxhash64("hash", "offset", "step", "first_equal")).alias("pattern"),
+        F.when(F.count("*") > F.count_distinct("offset", "step"), F.col("item_id")).alias("apart"),
     )
+    grouped = with_totals(materialize(patterns), ["templated", "pattern", "apart"], group=F.min(F.struct(*_ITEM)))
+    return grouped.select(*_ITEM, "group")
 
 
 def _aligned_tokens(matched: DataFrame, candidates: DataFrame, bare: DataFrame) -> DataFrame:
@@ -157,8 +186,8 @@ def _aligned_tokens(matched: DataFrame, candidates: DataFrame, bare: DataFrame)
     )
 
 
-def _in_sound_alignments(tokens: DataFrame, matching: Matching) -> DataFrame:
-    """Keep the alignments that have enough plain words, and whose slots are filled consistently.
+def _with_soundness(tokens: DataFrame, matching: Matching) -> DataFrame:
+    """Add whether a token's alignment ``is_sound``: it has enough plain words, and its slots are filled consistently.
 
     Equal values of the item must have become equal values, and different names different names. A slot is
     consistent to the extent that the other slots with its old value, or with its new name, agree with it.
@@ -170,13 +199,13 @@ def _in_sound_alignments(tokens: DataFrame, matching: Matching) -> DataFrame:
 
     rivals = F.greatest(alike("fillers"), F.when(F.col("kinds") == NAME, alike("found")))
     agreement = F.when(~F.col("kinds").isin(WORD, PRONOUN), alike("fillers", "found") / rivals)
+    is_consistent = F.col("consistency").isNull() | (F.col("consistency") >= matching.consistency)
     return (
         tokens.repartition("doc_id", "item_id")
         .withColumn("agreement", agreement)
         .withColumn("consistency", F.avg("agreement").over(alignment))
         .withColumn("words", F.count_if(F.col("kinds") == WORD).over(alignment))
-        .where(F.col("consistency").isNull() | (F.col("consistency") >= matching.consistency))
-        .where(f"2 * words >= least(length, {matching.window})")
+        .withColumn("is_sound", is_consistent & F.expr(f"2 * words >= least(length, {matching.window})"))
     )
 
 

@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 
 from hallwatch.llm import queries
-from hallwatch.llm.decontamination import Matching, find_contamination
+from hallwatch.llm.decontamination import Matching, find_contamination, leaked_documents
 from tests.llm.support import by_id, documents, prose
 from tests.support import table
 
@@ -62,11 +62,17 @@ def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
     assert dict(zip(expected, verdicts(spark, list(expected), items))) == expected
 
 
-def test_wording_that_many_items_share_is_not_paired_with_each_of_them(spark):
+def test_wording_that_many_items_share_is_reported_with_each_of_them(spark):
     instruction = prose(15, "instruction")
     items = [f"{instruction} {prose(30 - (number == 7), f'item {number}')}" for number in range(200)]
     texts = [instruction, items[120], " ".join(instruction.split()[:12])]
-    assert verdicts(spark, texts, items) == [([7], False), ([7, 120], False), ([], False)]
+    assert verdicts(spark, texts, items) == [(list(range(200)), False), (list(range(200)), False), ([], False)]
+
+
+def test_every_item_of_a_large_family_is_reported(spark):
+    family = [QUESTION.format("Ann", n, "km", "Tom", "she", 50 + n, "Ann", n, "km", "Ann") for n in range(17)]
+    found = verdicts(spark, [ITEM, family[0], PASSAGE], family + [PASSAGE] * 17)
+    assert found == [(list(range(17)), True), (list(range(17)), True), (list(range(17, 34)), False)]
 
 
 def test_items_that_stand_in_for_others_change_no_verdict(spark):
@@ -88,7 +94,9 @@ def test_items_that_stand_in_for_others_change_no_verdict(spark):
     }
     assert {row.contaminated for row in every.values()} == {False, True}
     pairs = [{(key, item) for key, row in found.items() for item in row.item_ids} for found in (few, every)]
-    assert pairs[0] < pairs[1]
+    assert pairs[0] == pairs[1]
+    assert few == every
+    assert set(by_id(leaked_documents(made, items, Matching(crowd=2)))) == {key for key, _ in pairs[1]}
 
 
 def test_odd_rows_and_empty_tables(spark):
