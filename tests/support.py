@@ -54,6 +54,21 @@ def tuples(rows):
     return _in_order(tuple(row) for row in rows.collect())
 
 
+def shuffled_rows(rows):
+    """Compute a result, and return the number of rows that its plan shuffled."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB query over the Parquet tables in a folder."""
     with duckdb.connect() as database:
