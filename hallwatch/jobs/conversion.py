@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hallwatch.operators.joins import attach
+from hallwatch.operators.versions import without_copies
 from hallwatch.plans.facts import registrations
 from hallwatch.plans.star import DerivedStar
 from hallwatch.plans.validation import primary_key_report
-from hallwatch.runtime import concurrently
+from hallwatch.runtime import COMPACT_PARQUET, concurrently
 from hallwatch.sources.extracts import Extracts, Tables
 from hallwatch.sources.normalized import NormalizedExport
 from hallwatch.sources.schemas import EXTRACTS
@@ -18,8 +19,11 @@ def store_extracts(spark: SparkSession, export_dir: str, output_dir: str) -> Ext
     """Write the twelve extracts of an export to a new folder. Nothing is written if a file or column is missing."""
     export = NormalizedExport(spark, export_dir)
     tables = concurrently(spark, *(partial(export.extract, name) for name in EXTRACTS))
-    writes = (partial(rows.write.parquet, f"{output_dir}/{name}.parquet") for name, rows in zip(EXTRACTS, tables))
-    concurrently(spark, *writes)
+
+    def store(name: str, rows: DataFrame) -> None:
+        rows.write.options(**COMPACT_PARQUET).parquet(f"{output_dir}/{name}.parquet")
+
+    concurrently(spark, *(partial(store, name, rows) for name, rows in zip(EXTRACTS, tables)))
     return Extracts(spark, output_dir)
 
 
@@ -32,7 +36,7 @@ def trace_sittings(extracts: Tables) -> DataFrame:
     sittings = extracts["allocation"].select(
         "allocation_id", "candidate_id", "exam_session_id", "attendance_status", "entry_timestamp", "room_id", "seat_no"
     )
-    return attach(attach(sittings.distinct(), candidates, "candidate_id"), centers, "center_id")
+    return attach(without_copies(sittings, "allocation_id"), attach(candidates, centers, "center_id"), "candidate_id")
 
 
 def convert_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from hallwatch.jobs import warehouse
+from hallwatch.jobs.conversion import trace_sittings
 from hallwatch.operators import versions
 from hallwatch.plans.dimensions import build_dim_candidate
 from hallwatch.sources.batches import BatchStore
@@ -50,3 +51,15 @@ def test_the_warehouse_is_smaller_than_default_parquet(spark, make_extracts, tmp
     loaded = warehouse.load_warehouse(Extracts(spark, folder), store)
     loaded.table("dim_candidate").write.parquet(str(tmp_path / "default"))
     assert stored_bytes(f"{store.latest()}/dim_candidate") < 0.7 * stored_bytes(tmp_path / "default")
+
+
+def test_traced_sittings_are_shuffled_once(spark, make_extracts, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = make_extracts(
+        exam_center=[dict(exam_center_id=1, cctv_camera_count=4)],
+        candidate=[dict(candidate_id=n, assigned_center_id=1) for n in range(10)],
+        allocation=[dict(allocation_id=n % 1000, candidate_id=n % 10, exam_session_id=1) for n in range(1010)],
+    )
+    traced = trace_sittings(Extracts(spark, folder))
+    assert tuples(traced.select("allocation_id", "cctv_camera_count")) == [(n, 4) for n in range(1000)]
+    assert shuffled_rows(traced) < 1100
