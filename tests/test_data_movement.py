@@ -11,6 +11,7 @@ from hallwatch.plans.dimensions import build_dim_candidate
 from hallwatch.sources.batches import BatchStore
 from hallwatch.sources.csv_files import read_csv, write_csv
 from hallwatch.sources.extracts import Extracts
+from hallwatch.sources.warehouse import Warehouse
 from tests.support import shuffled_rows, table, tuples
 
 
@@ -63,3 +64,24 @@ def test_traced_sittings_are_shuffled_once(spark, make_extracts, settings):
     traced = trace_sittings(Extracts(spark, folder))
     assert tuples(traced.select("allocation_id", "cctv_camera_count")) == [(n, 4) for n in range(1000)]
     assert shuffled_rows(traced) < 1100
+
+
+def test_facts_are_judged_without_a_shuffle_by_center(spark, make_extracts, settings, tmp_path, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    folder = make_extracts(
+        exam_center=[dict(exam_center_id=n**3) for n in range(20_000)],
+        candidate=[dict(candidate_id=n, assigned_center_id=center) for n, center in enumerate([8, 9, None])],
+        allocation=[dict(allocation_id=n, candidate_id=n, exam_session_id=1) for n in range(3)],
+    )
+    plans, write_fact = {}, Warehouse.write_fact
+
+    def recorded(stored, name, judged):
+        plans[name] = judged._jdf.queryExecution().executedPlan().toString()
+        write_fact(stored, name, judged)
+
+    monkeypatch.setattr(Warehouse, "write_fact", recorded)
+    loaded = warehouse.load_warehouse(Extracts(spark, folder), BatchStore(spark, str(tmp_path)))
+    assert tuples(loaded.table("fact_exam_performance").select("center_id")) == [(None,), (8,)]
+    assert tuples(loaded.quarantine("fact_exam_performance").select("center_id")) == [(9,)]
+    assert len(plans) == 8
+    assert [name for name, plan in plans.items() if "hashpartitioning(center_id" in plan] == []
