@@ -85,3 +85,22 @@ def test_facts_are_judged_without_a_shuffle_by_center(spark, make_extracts, sett
     assert tuples(loaded.quarantine("fact_exam_performance").select("center_id")) == [(9,)]
     assert len(plans) == 8
     assert [name for name, plan in plans.items() if "hashpartitioning(center_id" in plan] == []
+
+
+def test_an_append_builds_only_the_candidates_that_it_adds(spark, make_extracts, tmp_path, monkeypatch):
+    first = make_extracts(candidate=[dict(candidate_id=n) for n in range(100)])
+    later = make_extracts(
+        candidate=[dict(candidate_id=n) for n in (*range(102), 100)],
+        allocation=[dict(allocation_id=n, candidate_id=n, exam_session_id=1) for n in (99, 100, 500)],
+    )
+    loaded = warehouse.load_warehouse(Extracts(spark, first), BatchStore(spark, str(tmp_path)))
+    given, build = [], warehouse.BUILDERS["dim_candidate"]
+
+    def recorded(tables):
+        given.extend(tuples(tables["candidate"].select("candidate_id")))
+        return build(tables)
+
+    monkeypatch.setitem(warehouse.BUILDERS, "dim_candidate", recorded)
+    grown = warehouse.append_sessions(Extracts(spark, later), loaded)
+    assert tuples(grown.table("dim_candidate").select("candidate_id")) == [(n,) for n in range(101)]
+    assert set(given) == {(100,)}
